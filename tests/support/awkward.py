@@ -13,8 +13,20 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tests.support.rows import INFINITY, NAN, RAW, REISSUED, ZONES, record
-from tripmart.schemas import DOUBLE, DROPOFF, FACT, FLOAT, LONG, PICKUP, STRING, schema_of
+from tests.support.rows import INFINITY, NAN, ZONES, record
+from tripmart.schemas import (
+    DOUBLE,
+    DROPOFF,
+    FACT,
+    FLOAT,
+    INT,
+    LONG,
+    PICKUP,
+    RAW,
+    REISSUED,
+    STRING,
+    schema_of,
+)
 
 _MOMENTS = [
     datetime.fromisoformat(text)
@@ -92,7 +104,6 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
 
     codes = dict.fromkeys(["passenger_count", "ratecodeid", "payment_type"], DOUBLE)
     ids = dict.fromkeys(["vendorid", "pulocationid", "dolocationid"], LONG)
-    zone = RAW["pulocationid"].dataType
     renamed = [
         row | {"pickup_zone_id": row["pulocationid"], "dropoff_zone_id": row["dolocationid"]}
         for row in other_records()
@@ -108,7 +119,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     write(
         "raw_trips_renamed",
         renamed,
-        layout(("pulocationid", "dolocationid"), pickup_zone_id=zone, dropoff_zone_id=zone),
+        layout(("pulocationid", "dolocationid"), pickup_zone_id=INT, dropoff_zone_id=INT),
     )
     write("stored_facts", _facts(chance, 600), FACT)
     write("zone_lookup", _zones(), ZONES)

@@ -7,33 +7,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.frames import literal_frame
-from tripmart.schemas import DOUBLE, DROPOFF, INT, LONG, PICKUP, STRING, WALL_CLOCK, schema_of
+from tripmart.schemas import DROPOFF, LONG, PICKUP, RAW, REISSUED, STRING, schema_of
 from tripmart.staging.trips import stage
 
-RAW = schema_of(
-    vendorid=INT,
-    tpep_pickup_datetime=WALL_CLOCK,
-    tpep_dropoff_datetime=WALL_CLOCK,
-    passenger_count=LONG,
-    trip_distance=DOUBLE,
-    ratecodeid=LONG,
-    store_and_fwd_flag=STRING,
-    pulocationid=INT,
-    dolocationid=INT,
-    payment_type=LONG,
-    fare_amount=DOUBLE,
-    extra=DOUBLE,
-    mta_tax=DOUBLE,
-    tip_amount=DOUBLE,
-    tolls_amount=DOUBLE,
-    improvement_surcharge=DOUBLE,
-    total_amount=DOUBLE,
-    congestion_surcharge=DOUBLE,
-    airport_fee=DOUBLE,
-    source_year=INT,
-    source_month=INT,
-)
-REISSUED = schema_of(RAW, delivered_at=WALL_CLOCK)
 ZONES = schema_of(locationid=LONG, borough=STRING, zone_name=STRING, service_zone=STRING)
 
 NAN = float("nan")

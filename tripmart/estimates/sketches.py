@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import period_label
+from tripmart.functions.keys import fingerprint
 from tripmart.schemas import NATURAL_KEY, PERIOD, ROUTE, SOURCE_PERIOD
 from tripmart.star.zones import with_pickup_borough
 
@@ -21,7 +22,7 @@ def distinct_counts(raw: DataFrame, log2_registers: int = 14) -> DataFrame:
     """
     keys = {"distinct_trips": NATURAL_KEY, "distinct_routes": ROUTE}
     fingerprints = raw.select(
-        *SOURCE_PERIOD, *[_fingerprint(columns).alias(name) for name, columns in keys.items()]
+        *SOURCE_PERIOD, *[fingerprint(columns).alias(name) for name, columns in keys.items()]
     )
     monthly = fingerprints.groupBy(*SOURCE_PERIOD).agg(
         F.count("*").alias("raw_rows"),
@@ -77,9 +78,3 @@ def frequent_routes(raw: DataFrame, min_share: float = 0.002) -> DataFrame:
         .where(F.col("count") / F.col("year_rows") >= min_share)
         .withColumnRenamed("count", "estimated_rows")
     )
-
-
-def _fingerprint(columns: Sequence[str]) -> Column:
-    """A 64-bit hash that tells where the nulls are, which ``xxhash64`` alone skips."""
-    null_positions = sum(F.isnull(name).cast("int") * 2**bit for bit, name in enumerate(columns))
-    return F.xxhash64(null_positions, *columns)

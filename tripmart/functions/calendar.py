@@ -12,13 +12,18 @@ from tripmart.months import Month
 from tripmart.schemas import PERIOD
 
 
-def month_ordinal(period: Sequence[str | Column] = PERIOD) -> Column:
+def month_ordinal(period: Sequence[str] = PERIOD) -> Column:
     """``Month.ordinal`` of a year and a month column."""
-    year, month = (F.col(part) if isinstance(part, str) else part for part in period)
-    return year * 12 + month - 1
+    year, month = period
+    return F.col(year) * 12 + F.col(month) - 1
 
 
-def period_label(period: Sequence[str | Column] = PERIOD) -> Column:
+def month_ordinal_at(time: str | Column) -> Column:
+    """``Month.ordinal`` of the month in which a date or time lies."""
+    return F.year(time) * 12 + F.month(time) - 1
+
+
+def period_label(period: Sequence[str] = PERIOD) -> Column:
     """A year and a month column as ``YYYY-MM``."""
     return F.format_string("%04d-%02d", *period)
 
@@ -64,6 +69,12 @@ def part_of_day(hour: Column) -> Column:
     )
 
 
+def days_of_month(period: Sequence[str] = PERIOD) -> Column:
+    """An array of every date in the month."""
+    first_day = F.make_date(*period, F.lit(1))
+    return F.sequence(first_day, F.last_day(first_day))
+
+
 def days_of_year(year: Column) -> Column:
     """An array of every date in the year."""
     return F.sequence(F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31)))

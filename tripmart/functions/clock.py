@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
-DAY = 24 * HOUR
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
@@ -32,7 +31,7 @@ def whole_seconds(time: Column) -> Column:
 
 def micros(time: Column) -> Column:
     """Microseconds since the origin."""
-    return ((time - F.expr(_ORIGIN)).cast("decimal(18,6)") * SECOND).cast("long")
+    return _in_micros(time - F.expr(_ORIGIN))
 
 
 def from_micros(count: Column) -> Column:
@@ -42,7 +41,7 @@ def from_micros(count: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, with their fraction."""
-    return (end - start).cast("decimal(18,6)").cast("double")
+    return _in_micros(end - start) / SECOND
 
 
 def slot(count: Column, length: int) -> Column:
@@ -58,3 +57,7 @@ def hour_number(time: Column) -> Column:
 def hour_start(number: Column) -> Column:
     """The time at which the hour with that ``hour_number`` begins."""
     return from_micros(number * HOUR)
+
+
+def _in_micros(interval: Column) -> Column:
+    return (interval.cast("decimal(18,6)") * SECOND).cast("long")

@@ -1,5 +1,7 @@
 """Surrogate and foreign keys. They are computed, never looked up, so they cost no join."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +25,9 @@ def date_key(time: Column) -> Column:
 def time_key(hour: Column, day_of_week: Column) -> Column:
     """An hour of the week: 870 is 08:00 on weekday 7."""
     return hour * 100 + day_of_week * 10
+
+
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A 64-bit hash that tells where the nulls are, which ``xxhash64`` alone skips."""
+    null_positions = sum(F.isnull(name).cast("int") * 2**bit for bit, name in enumerate(columns))
+    return F.xxhash64(null_positions, *columns)

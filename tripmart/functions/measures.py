@@ -34,8 +34,3 @@ def ratios(minutes: Column) -> dict[str, Column]:
         "fare_per_minute": F.try_divide("fare_amount", minutes),
         "avg_speed_mph": F.try_divide("trip_distance", minutes / 60),
     }
-
-
-def trips_and_revenue() -> list[Column]:
-    """The two aggregates that most summaries report."""
-    return [F.count("*").alias("trips"), F.sum("revenue").alias("revenue")]

@@ -5,6 +5,7 @@ from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def all_of(checks: Iterable[Column]) -> Column:
@@ -18,3 +19,8 @@ def any_of(checks: Iterable[Column]) -> Column:
 def fails(check: Column) -> Column:
     """True unless ``check`` is true, so a check of a missing value fails."""
     return ~check.eqNullSafe(True)
+
+
+def within(value: Column, lowest: int, highest: int) -> Column:
+    """``between`` for a costly value: a filter would compute it once for each bound."""
+    return F.abs(value - (lowest + highest) / 2) <= (highest - lowest) / 2

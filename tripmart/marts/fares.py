@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.aggregates import trips_and_revenue
 from tripmart.functions.casts import is_finite
 from tripmart.functions.keys import trip_key
 from tripmart.functions.labels import CARD_PAYMENT, PAYMENT_LABELS
-from tripmart.functions.measures import trips_and_revenue
 from tripmart.operators.gaps import fill_gaps
 from tripmart.operators.joins import join_null_safe
 from tripmart.operators.percentiles import Percentile, exact_percentiles

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.aggregates import trips_and_revenue
 from tripmart.functions.calendar import days_of_year, month_ordinal, period_label
 from tripmart.functions.clock import slot
 from tripmart.functions.keys import time_key
-from tripmart.functions.measures import trips_and_revenue
 from tripmart.operators.gaps import fill_gaps
+from tripmart.operators.joins import join_null_safe
 from tripmart.operators.percentiles import Percentile, exact_percentiles
 from tripmart.schemas import PERIOD, PICKUP
 from tripmart.star.dimensions import dim_time
@@ -57,8 +58,8 @@ def slot_demand(trips: DataFrame) -> DataFrame:
     speeds = exact_percentiles(
         slotted, ["time_key"], {"median_speed_mph": Percentile("avg_speed_mph", 0.5)}
     )
-    figures = totals.join(speeds.drop("group_size"), "time_key", "left")
-    slots = dim_time(trips.sparkSession).join(figures, "time_key", "left")
+    figures = join_null_safe(totals, speeds.drop("group_size"), ["time_key"], "left")
+    slots = join_null_safe(dim_time(trips.sparkSession), figures, ["time_key"], "left")
     return slots.fillna(0, ["trips", "passengers"])
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.aggregates import trips_and_revenue
 from tripmart.functions.calendar import part_of_day
 from tripmart.functions.clock import hour_number, hour_start, slot
-from tripmart.functions.measures import trips_and_revenue
 from tripmart.operators.gaps import fill_gaps
 from tripmart.operators.percentiles import Percentile, exact_percentiles
 from tripmart.schemas import DROPOFF, PICKUP, ROUTE

@@ -1,20 +1,17 @@
 """Scoring every trip by how far it lies from trips like it."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import part_of_day
+from tripmart.functions.keys import fingerprint
 from tripmart.operators.percentiles import Percentile, exact_percentiles
 from tripmart.schemas import PERIOD, ROUTE
 from tripmart.scratch import materialize
 from tripmart.star.zones import with_pickup_borough, with_zone
 
-# The 10th and 90th percentile of a normal distribution lie this many standard deviations apart.
-_DECILE_SPAN = 2.563
-
 
 class Aspect(NamedTuple):
     """Something that can be odd about a trip.
@@ -23,10 +20,27 @@ class Aspect(NamedTuple):
     small difference from looking extreme among peers that all agree, as those with a flat fare do.
     """
 
-    value: Column
-    peers: Sequence[Sequence[str | Column]]
+    name: str
+    peers: list[tuple[str, ...]]
     least_spread: float
 
+    @property
+    def peer_columns(self) -> dict[str, tuple[str, ...]]:
+        return {f"{self.name}_peers_{level}": alike for level, alike in enumerate(self.peers)}
+
+
+ASPECTS = (
+    Aspect("speed", [("length", "pickup_borough", "day_part", "pickup_weekend"), ("length",)], 0.15),
+    Aspect("fare", [("year", "ratecodeid", "length", "duration"), ("ratecodeid", "duration")], 0.1),
+    Aspect("tip", [("payment_type",)], 0.1),
+    Aspect("route", [ROUTE, ("pickup_borough", "dropoff_borough")], 0.15),
+)
+
+# The 10th and 90th percentile of a normal distribution lie this many standard deviations apart.
+_DECILE_SPAN = 2.563
+
+_SHOWN = ("trip_id", *PERIOD, *ROUTE)
+
 
 def anomaly_scores(
     trips: DataFrame, zones: DataFrame, min_peers: int = 20, review_above: float = 6.0
@@ -37,83 +51,78 @@ def anomaly_scores(
     trips, in robust standard deviations, and 0 if there is no such group. The ``anomaly_score`` is
     their Euclidean length, so a mix of mildly odd aspects also stands out.
     """
-    aspects = _aspects()
-    located = with_pickup_borough(trips, zones)
-    scored = with_zone(located, zones, "dolocationid", dropoff_borough="borough")
-    norms = materialize(_norms(scored, aspects, min_peers), "trip-norms")
-    for name, aspect in aspects.items():
-        scored = _with_deviation(scored, norms, name, aspect)
+    scored = materialize(_features(trips, zones), "anomaly-features")
+    norms = materialize(_norms(scored, min_peers), "anomaly-norms")
+    for aspect in ASPECTS:
+        scored = _with_deviation(scored, norms, aspect)
 
-    deviations = {name: F.col(f"{name}_deviation") for name in aspects}
+    deviations = {aspect.name: F.col(f"{aspect.name}_deviation") for aspect in ASPECTS}
     score = F.sqrt(sum(deviation * deviation for deviation in deviations.values()))
-    sizes = [F.struct(F.abs(size), F.lit(name).alias("name")) for name, size in deviations.items()]
+    largest = F.greatest(*map(F.abs, deviations.values()))
+    reasons = [F.when(F.abs(size) == largest, name) for name, size in deviations.items()]
     return scored.select(
-        "trip_id",
-        *PERIOD,
-        *ROUTE,
+        *_SHOWN,
         *deviations.values(),
         score.alias("anomaly_score"),
-        F.when(score > 0, F.greatest(*sizes)["name"]).alias("main_reason"),
+        F.when(largest > 0, F.coalesce(*reasons)).alias("main_reason"),
         (score > review_above).alias("needs_review"),
     )
 
 
-def _aspects() -> dict[str, Aspect]:
-    miles, minutes = _log("trip_distance"), _log("trip_duration_minutes")
-    length, duration = F.floor(miles * 4), F.floor(minutes * 4)
-    when = [part_of_day(F.col("pickup_hour")), "pickup_weekend"]
-    tip = F.when(F.col("tip_rate").isNotNull(), _bounded(F.asinh("tip_rate")))
-    return {
-        "speed": Aspect(miles - minutes, [[length, "pickup_borough", *when], [length], []], 0.15),
-        "fare": Aspect(
-            _log("fare_amount"),
-            [["year", "rate_code_name", length, duration], ["rate_code_name", duration]],
-            0.1,
-        ),
-        "tip": Aspect(tip, [["payment_type_name"]], 0.1),
-        "route": Aspect(miles, [ROUTE, ["pickup_borough", "dropoff_borough"]], 0.15),
-    }
-
-
-def _log(measure: str) -> Column:
-    return _bounded(F.log(measure))
-
-
-def _bounded(value: Column) -> Column:
-    return F.least(F.greatest(value, F.lit(-20.0)), F.lit(20.0))
+def _features(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each trip's value for every aspect, on a logarithmic scale, and a hash for every peer group."""
 
+    def bounded(value: Column) -> Column:
+        return F.least(F.greatest(value, F.lit(-20.0)), F.lit(20.0))
 
-def _peer_groups(name: str, aspect: Aspect) -> list[Column]:
-    """A hash for each of the trip's peer groups, so that one table holds the norms of them all."""
-    return [
-        F.xxhash64(F.lit(f"{name} {level}"), *[F.xxhash64(column) for column in likeness])
-        for level, likeness in enumerate(aspect.peers)
-    ]
+    miles, minutes = bounded(F.log("trip_distance")), F.log("trip_duration_minutes")
+    values = {
+        "speed": miles - minutes,
+        "fare": bounded(F.log("fare_amount")),
+        "tip": F.when(F.col("tip_rate").isNotNull(), bounded(F.asinh("tip_rate"))),
+        "route": miles,
+    }
+    bands = {
+        # The outermost bands, below 0.4 and above 20 miles, are open, so every trip has peers.
+        "length": F.least(F.greatest(F.floor(miles * 4), F.lit(-5)), F.lit(12)),
+        "duration": F.floor(minutes * 4),
+        "day_part": part_of_day(F.col("pickup_hour")),
+    }
+    located = with_pickup_borough(trips, zones)
+    located = with_zone(located, zones, "dolocationid", dropoff_borough="borough")
+    return located.withColumns(bands).select(
+        *_SHOWN,
+        *[(F.rint(value * 100) / 100).alias(name) for name, value in values.items()],
+        *[
+            F.xxhash64(F.lit(column), fingerprint(alike)).alias(column)
+            for aspect in ASPECTS
+            for column, alike in aspect.peer_columns.items()
+        ],
+    )
 
 
-def _norms(trips: DataFrame, aspects: dict[str, Aspect], min_peers: int) -> DataFrame:
-    """The ``centre`` and ``spread`` of every large enough peer group, to a hundredth."""
+def _norms(features: DataFrame, min_peers: int) -> DataFrame:
+    """The ``centre`` and ``spread`` of every large enough peer group, of all aspects at once."""
     observations = [
-        F.struct(group.alias("peer_group"), F.rint(aspect.value * 100).alias("hundredths"))
-        for name, aspect in aspects.items()
-        for group in _peer_groups(name, aspect)
+        F.struct(F.col(column).alias("peer_group"), F.col(aspect.name).alias("observed"))
+        for aspect in ASPECTS
+        for column in aspect.peer_columns
     ]
-    wanted = {f"p{rank}": Percentile("hundredths", rank / 100) for rank in (10, 50, 90)}
-    centre, spread = F.col("p50") / 100, (F.col("p90") - F.col("p10")) / 100 / _DECILE_SPAN
+    wanted = {f"p{rank}": Percentile("observed", rank / 100) for rank in (10, 50, 90)}
+    spread = (F.col("p90") - F.col("p10")) / _DECILE_SPAN
     return (
-        exact_percentiles(trips.select(F.inline(F.array(*observations))), ["peer_group"], wanted)
+        exact_percentiles(features.select(F.inline(F.array(*observations))), ["peer_group"], wanted)
         .where(F.col("group_size") >= min_peers)
-        .select("peer_group", F.struct(centre.alias("centre"), spread.alias("spread")).alias("norm"))
+        .select("peer_group", F.col("p50").alias("centre"), spread.alias("spread"))
     )
 
 
-def _with_deviation(trips: DataFrame, norms: DataFrame, name: str, aspect: Aspect) -> DataFrame:
-    rows, found = trips, []
-    for level, group in enumerate(_peer_groups(name, aspect)):
-        found.append(f"norm_{level}")
-        level_norms = norms.withColumnRenamed("norm", found[-1])
-        rows = rows.withColumn("peer_group", group).join(level_norms, "peer_group", "left")
-    norm = F.coalesce(*found)
-    spread = F.greatest(norm["spread"], F.lit(aspect.least_spread))
-    deviation = F.coalesce((aspect.value - norm["centre"]) / spread, F.lit(0.0))
-    return rows.select(*trips.columns, deviation.alias(f"{name}_deviation"))
+def _with_deviation(features: DataFrame, norms: DataFrame, aspect: Aspect) -> DataFrame:
+    rows, by_closeness = features, []
+    for column in aspect.peer_columns:
+        centre, spread = f"{column}_centre", f"{column}_spread"
+        rows = rows.join(norms.toDF(column, centre, spread), column, "left")
+        scale = F.greatest(spread, F.lit(aspect.least_spread))
+        by_closeness.append((F.col(aspect.name) - F.col(centre)) / scale)
+    deviation = F.coalesce(*by_closeness, F.lit(0.0))
+    return rows.select(*features.columns, deviation.alias(f"{aspect.name}_deviation"))

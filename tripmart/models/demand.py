@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.aggregates import sum_where
 from tripmart.schemas import PICKUP
 from tripmart.scratch import checkpoint
 
@@ -71,7 +72,7 @@ def _weekday_rates(history: DataFrame, half_life_days: float) -> DataFrame:
         if weekday not in by_weekday:
             return share * (city_trips / city_days)
         expected = share * by_weekday[weekday].trips
-        observed = F.sum(F.when(_weekday() == weekday, recent).otherwise(0))
+        observed = sum_where(_weekday() == weekday, recent)
         leaning = (observed + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
         return expected / by_weekday[weekday].days * leaning
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import calendar
 import re
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 
@@ -30,14 +28,6 @@ class Month(NamedTuple):
         """A number that rises by one a month, across year ends."""
         return self.year * 12 + self.month - 1
 
-    @property
-    def first_day(self) -> date:
-        return date(self.year, self.month, 1)
-
-    @property
-    def last_day(self) -> date:
-        return date(self.year, self.month, calendar.monthrange(self.year, self.month)[1])
-
     def __str__(self) -> str:
         return f"{self.year:04d}-{self.month:02d}"
 
@@ -56,6 +46,11 @@ def month_range(first: Month, last: Month) -> list[Month]:
     return [Month.from_ordinal(ordinal) for ordinal in range(first.ordinal, last.ordinal + 1)]
 
 
+def span_of(months: Collection[Month]) -> list[Month]:
+    """Every month from the earliest of ``months`` to the latest."""
+    return month_range(min(months), max(months)) if months else []
+
+
 def months_of(years: Iterable[int | str] | None) -> list[Month] | None:
     """The twelve months of each year. ``None``, which jobs read as "all", stays ``None``."""
     if years is None:

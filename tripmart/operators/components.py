@@ -8,7 +8,7 @@ around its smallest node.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.scratch import checkpoint
+from tripmart.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = checkpoint(links.where(F.col("high") != F.col("low")).distinct())
+    links = materialize(links.where(F.col("high") != F.col("low")).distinct(), "links")
     while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        # Not a checkpoint, which would carry over size estimates that each pass's joins multiply.
+        links = materialize(_small_star(_large_star(links)), "links")
     return links.toDF("node", "root")
 
 

@@ -13,20 +13,19 @@ from tripmart.months import Month
 from tripmart.schemas import INT, PERIOD, schema_of
 
 
-def project(
-    rows: DataFrame, schema: StructType, derived: Mapping[str, Column], keep: Sequence[str] = ()
-) -> DataFrame:
-    """Select the columns of ``schema`` with its types, then ``keep``.
-
-    A column comes from ``derived`` if it is named there, and from ``rows`` otherwise.
-    """
-    columns = [
+def projection(schema: StructType, derived: Mapping[str, Column]) -> list[Column]:
+    """The columns of ``schema`` with its types: from ``derived`` if named there, else as they are."""
+    return [
         (derived[field.name] if field.name in derived else F.col(field.name))
         .cast(field.dataType.simpleString())
         .alias(field.name)
         for field in schema
     ]
-    return rows.select(*columns, *keep)
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = dict.fromkeys(schema.names, F.lit(None))
+    return spark.range(1).select(projection(schema, nulls)).limit(0)
 
 
 def column_frame(spark: SparkSession, columns: Sequence[Sequence], schema: StructType) -> DataFrame:
@@ -37,7 +36,8 @@ def column_frame(spark: SparkSession, columns: Sequence[Sequence], schema: Struc
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows, or none, as a DataFrame."""
-    return column_frame(spark, list(zip(*rows)) or [()] * len(schema), schema)
+    columns = list(zip(*rows))
+    return column_frame(spark, columns, schema) if columns else empty_frame(spark, schema)
 
 
 def month_frame(spark: SparkSession, months: Iterable[Month]) -> DataFrame:

@@ -40,21 +40,25 @@ def running_totals(
 ) -> DataFrame:
     """Add ``w_running`` and ``w_total`` for each weight ``w``, per group of ``by``.
 
-    ``block`` must never be null, and never fall as ``order`` rises. ``only_blocks`` is a condition
+    ``block`` is a whole number that never falls as ``order`` rises. ``only_blocks`` is a condition
     on the columns of :func:`block_offsets`; rows of other blocks are counted but not returned.
     """
-    # As fields of one struct, null keys match each other in a plain equi-join, whose partitioning
-    # the window below can then reuse.
-    keyed = rows.withColumns({"_group": F.struct(*by), "_block": block}).drop(*by)
+    # As fields of one struct, null keys match in a plain equi-join, whose partitioning the window
+    # reuses. No key is nullable, so the join adds no filters and both sides share one computation
+    # of ``rows``. Sorting by a struct is slow, hence the hash in front of it.
+    keys = {"_group": F.struct(*by), "_block": F.coalesce(block, F.lit(0))}
+    with_hash, place = {"_hash": F.xxhash64(*keys)}, ["_hash", *keys]
+    keyed = rows.withColumns(keys).drop(*by)
     offsets = block_offsets(keyed, ["_group"], "_block", weights)
     if only_blocks is not None:
         offsets = offsets.where(only_blocks)
     in_block = (
-        Window.partitionBy("_group", "_block")
+        Window.partitionBy(*place)
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return keyed.join(offsets, ["_group", "_block"]).select(
+    placed = keyed.withColumns(with_hash).join(offsets.withColumns(with_hash), place)
+    return placed.select(
         "_group.*",
         *[name for name in rows.columns if name not in by],
         *[f"{weight}_total" for weight in weights],

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import HOUR, from_micros, micros, seconds_between, slot
+from tripmart.functions.keys import trip_key
 from tripmart.operators.asof import join_next
-from tripmart.schemas import DROPOFF, PICKUP
+from tripmart.schemas import DROPOFF, NATURAL_KEY, PICKUP
 
 
 def daily_peaks(trips: DataFrame) -> DataFrame:
@@ -49,15 +50,13 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
 
 def waits_for_next_pickup(trips: DataFrame) -> DataFrame:
     """For each trip, the next pickup in the zone where it ended, however much later that is."""
-
-    def ends(zone: str, time: str) -> DataFrame:
-        return trips.select("trip_id", F.col(zone).alias("zone"), F.col(time).alias("time"))
-
-    dropoffs, pickups = ends("dolocationid", DROPOFF), ends("pulocationid", PICKUP)
-    return join_next(dropoffs, pickups, key="zone", time="time", payload="trip_id").select(
-        "trip_id",
-        F.col("zone").alias("dolocationid"),
-        F.col("time").alias(DROPOFF),
+    pickups = trips.select("trip_id", "pulocationid", PICKUP).toDF("trip_id", "dolocationid", DROPOFF)
+    # The natural key is a third the size of its hash, so it is the one that gets shuffled.
+    arrivals = trips.select(*NATURAL_KEY)
+    return join_next(arrivals, pickups, key="dolocationid", time=DROPOFF, payload="trip_id").select(
+        trip_key().alias("trip_id"),
+        "dolocationid",
+        DROPOFF,
         F.col("next.trip_id").alias("next_trip_id"),
-        seconds_between(F.col("time"), F.col("next.time")).alias("wait_seconds"),
+        seconds_between(F.col(DROPOFF), F.col("next")[DROPOFF]).alias("wait_seconds"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.aggregates import sum_where
 from tripmart.functions.calendar import period_of
 from tripmart.functions.clock import HOUR, SECOND, from_micros, micros, slot
 from tripmart.schemas import PERIOD, PICKUP, ROUTE
@@ -27,13 +28,13 @@ def sharing_potential(trips: DataFrame, max_seconds_apart: int = 300, seats: int
     out_of_reach = in_order.rangeBetween(Window.unboundedPreceding, -reach - 1)
 
     def nearby(largest_party: int) -> Column:
-        fitting = F.sum(F.when(party <= largest_party, F.col("trips")).otherwise(0))
+        fitting = sum_where(party <= largest_party, "trips")
         return fitting.over(until_reach) - F.coalesce(fitting.over(out_of_reach), F.lit(0))
 
     by_free_seats = F.array(F.lit(0), *[nearby(free) for free in range(1, seats)])
     itself = (2 * party <= seats).cast("int")
     companions = F.coalesce(F.get(by_free_seats, seats - party), F.lit(0)) - itself
-    shareable = F.sum(F.when(F.col("companions") > 0, F.col("trips")).otherwise(0))
+    shareable = sum_where(F.col("companions") > 0, "trips")
     return (
         departures.withColumn("companions", companions)
         .where(F.col("hour") == slot(at, HOUR))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tripmart.months import Month, months_of
 from tripmart.quality.fact_gate import fact_report
 from tripmart.rules import MIN_FACT_ROWS
+from tripmart.session import concurrently
 from tripmart.sources.lake import DIMENSION_SCHEMAS, Lake
 from tripmart.sources.zones import read_zone_csv
 from tripmart.star.dimensions import Dimensions, days_in_months, dim_location
@@ -33,9 +34,12 @@ def build_dimensions(lake: Lake, zones: DataFrame, days: DataFrame | None = None
     if days is None:
         days = days_in_months(lake.spark, months_of(month.year for month in lake.fact.months()))
     dimensions = Dimensions.build(zones, days)
-    for name in DIMENSION_SCHEMAS:
+
+    def write(name: str) -> None:
         lake.dimension(name).overwrite(getattr(dimensions, name))
 
+    concurrently(lake.spark, write, DIMENSION_SCHEMAS)
+
 
 def curate(lake: Lake, zones: DataFrame, months: Sequence[Month] | None = None) -> None:
     """Build the star for ``months``, or for all that are staged. Other months stay resolvable."""

@@ -10,22 +10,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import period_label
-from tripmart.months import Month, month_range, months_of
-from tripmart.operators.frames import months_in
+from tripmart.months import Month, months_of
+from tripmart.operators.frames import months_in, projection
+from tripmart.operators.joins import side_by_side
 from tripmart.plans.curation import build_dimensions, build_fact, curate, star_report
 from tripmart.plans.landing import land_months
 from tripmart.plans.staging import stage_compact_months, stage_months
-from tripmart.plans.summaries import monthly_totals, side_by_side
+from tripmart.plans.summaries import monthly_totals
 from tripmart.quality.raw_gate import raw_verdicts, refusals, require_accepted
 from tripmart.quality.report import WHOLE_YEAR, require_passed
 from tripmart.rules import MIN_FACT_ROWS, RAW_LIMITS, RawLimits
-from tripmart.schemas import PERIOD
+from tripmart.schemas import BOOLEAN, DOUBLE, INT, LONG, PERIOD, STRING, schema_of
 from tripmart.scratch import checkpoint
 from tripmart.sources.lake import Lake
 from tripmart.sources.tables import MonthlyTable
 from tripmart.staging.conform import conform_all
 from tripmart.star.dimensions import days_in_months
 
+YEAR_SUMMARY = schema_of(
+    year=INT,
+    month=INT,
+    raw_rows=LONG,
+    raw_passed=BOOLEAN,
+    staged_rows=LONG,
+    fact_rows=LONG,
+    orphan_keys=LONG,
+    revenue=DOUBLE,
+    status=STRING,
+)
+
 
 class YearLoad(NamedTuple):
     """How a year's load ended. ``checks`` is ``None`` if the raw gate blocked the year."""
@@ -99,13 +112,12 @@ def catch_up(
 
 
 def load_range(
-    lake: Lake, sources: Sequence[DataFrame], zones: DataFrame, first: Month, last: Month
+    lake: Lake, sources: Sequence[DataFrame], zones: DataFrame, months: Sequence[Month]
 ) -> None:
-    """Build one star from ``first`` to ``last`` out of layouts that may differ from year to year.
+    """Build one star for a range of ``months``, out of layouts that may differ from year to year.
 
     The date dimension gets the days of that range, and of any other month that the fact holds.
     """
-    months = month_range(first, last)
     stage_months(lake, conform_all(sources), months)
     build_fact(lake, months)
     build_dimensions(lake, zones, days_in_months(lake.spark, {*months, *lake.fact.months()}))
@@ -114,15 +126,13 @@ def load_range(
 def load_monthly(
     lake: Lake,
     sources: Sequence[DataFrame],
-    first: Month,
-    last: Month,
+    months: Sequence[Month],
     limits: RawLimits = RAW_LIMITS,
 ) -> DataFrame:
     """The scheduled load: each month that passes the raw gate is staged in compact form, once.
 
     A refused month does not hold up the others. Returns each month's status and stored figures.
     """
-    months = month_range(first, last)
     land_months(lake, sources, months)
     verdicts = checkpoint(raw_verdicts(lake.raw.layouts(months), limits, months))
     accepted = months_in(verdicts.where("passed"))
@@ -145,10 +155,9 @@ def _raw_summary(verdicts: DataFrame) -> DataFrame:
 
 
 def _blocked_summary(verdicts: DataFrame) -> DataFrame:
-    counts = dict.fromkeys(["staged_rows", "fact_rows", "orphan_keys"], F.lit(0).cast("long"))
-    return _raw_summary(verdicts).withColumns(
-        counts | {"revenue": F.lit(None).cast("double"), "status": F.lit("blocked")}
-    )
+    nothing = dict.fromkeys(["staged_rows", "fact_rows", "orphan_keys"], F.lit(0))
+    blocked = nothing | {"revenue": F.lit(None), "status": F.lit("blocked")}
+    return _raw_summary(verdicts).select(projection(YEAR_SUMMARY, blocked))
 
 
 def _loaded_summary(
@@ -165,7 +174,4 @@ def _loaded_summary(
     )
     staged = monthly_totals(lake.staged.read(months), "staged_rows")
     fact = monthly_totals(lake.fact.read(months), "fact_rows", revenue="revenue")
-    raw = _raw_summary(verdicts)
-    return side_by_side([raw, staged, fact, outcomes]).select(
-        *raw.columns, "staged_rows", "fact_rows", "orphan_keys", "revenue", "status"
-    )
+    return side_by_side([_raw_summary(verdicts), staged, fact, outcomes]).select(YEAR_SUMMARY.names)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import in_months, period_label
 from tripmart.functions.casts import nan_to_null
-from tripmart.months import Month, months_of
-from tripmart.operators.frames import month_frame, months_in, only_months
+from tripmart.months import Month, months_of, span_of
+from tripmart.operators.frames import empty_frame, month_frame, months_in, only_months
 from tripmart.operators.gaps import fill_months
-from tripmart.operators.joins import union_all
+from tripmart.operators.joins import side_by_side, union_all
 from tripmart.plans import curation, landing, loads, reissues, repair, staging
-from tripmart.plans.summaries import monthly_totals, raw_totals, side_by_side
+from tripmart.plans.summaries import monthly_totals, raw_totals
 from tripmart.rules import RAW_LIMITS
 from tripmart.schemas import DELIVERED_AT, DROPOFF, MEASURES, PERIOD, PICKUP, ROUTE, SOURCE_PERIOD
 from tripmart.scratch import checkpoint, scratch_path
@@ -21,7 +21,7 @@ from tripmart.sources import catalog, inputs
 from tripmart.sources.lake import Lake
 from tripmart.sources.zones import write_zone_csv
 from tripmart.staging.deliveries import latest_deliveries
-from tripmart.staging.queries import staged_trips
+from tripmart.staging.trips import stage_by_month
 from tripmart.star import dimensions
 from tripmart.star.facts import fact_rows
 from tripmart.star.queries import stored_star
@@ -144,8 +144,8 @@ def build_star_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per day, from one star over all the years and layouts of the folder."""
     lake = Lake.scratch(spark)
     layouts = list(inputs.raw_layouts(spark, data_dir).values())
-    months = _source_months(*layouts)
-    loads.load_range(lake, layouts, inputs.zones(spark, data_dir), months[0], months[-1])
+    months = span_of(_source_months(*layouts))
+    loads.load_range(lake, layouts, inputs.zones(spark, data_dir), months)
     daily = (
         lake.fact.read()
         .groupBy("year", F.col("pickup_date_id").alias("date_key"))
@@ -157,9 +157,9 @@ def build_star_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calendar from the first source month to the last."""
-    months = _source_months(inputs.raw_trips(spark, data_dir))
+    months = span_of(_source_months(inputs.raw_trips(spark, data_dir)))
     table = Lake.scratch(spark).date_range
-    table.create(dimensions.dim_date_range(spark, months[0].first_day, months[-1].last_day))
+    table.create(dimensions.dim_date_range(dimensions.days_in_months(spark, months)))
     return table.read()
 
 
@@ -194,9 +194,9 @@ def run_year_load(spark: SparkSession, data_dir: str, min_rows: int = EXTRACT_MI
     raw, zones = inputs.raw_trips(spark, data_dir), inputs.zones(spark, data_dir)
     limits = replace(RAW_LIMITS, min_rows=min_rows)
     years = sorted({month.year for month in _source_months(raw)})
-    return union_all(
-        [loads.attempt_year(lake, [raw], zones, year, limits, min_rows).summary for year in years]
-    )
+    outcomes = [loads.attempt_year(lake, [raw], zones, year, limits, min_rows) for year in years]
+    no_months = empty_frame(spark, loads.YEAR_SUMMARY)
+    return union_all([no_months, *[outcome.summary for outcome in outcomes]])
 
 
 def run_monthly_load(
@@ -204,9 +204,9 @@ def run_monthly_load(
 ) -> DataFrame:
     """How each month from the first source month to the last fared in the scheduled load."""
     raw = inputs.raw_trips(spark, data_dir)
-    months = _source_months(raw)
+    months = span_of(_source_months(raw))
     limits = replace(RAW_LIMITS, min_rows=min_rows)
-    return loads.load_monthly(Lake.scratch(spark), [raw], months[0], months[-1], limits)
+    return loads.load_monthly(Lake.scratch(spark), [raw], months, limits)
 
 
 def reload_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +280,8 @@ def repair_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_with_fact(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake whose fact is built straight from the raw trips, with no staged copy between."""
     lake = Lake.scratch(spark)
-    lake.fact.replace_months(fact_rows(staged_trips(spark, data_dir)))
+    trips = stage_by_month(inputs.raw_trips(spark, data_dir))
+    lake.fact.replace_months(fact_rows(trips), clustered=True)
     return lake
 
 

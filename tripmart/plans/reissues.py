@@ -15,7 +15,7 @@ from tripmart.rules import TRIP_RULES, TripRules
 from tripmart.schemas import DELIVERED_AT, FACT, PERIOD, SOURCE_PERIOD, WALL_CLOCK
 from tripmart.sources.lake import Lake
 from tripmart.staging.deliveries import latest_deliveries, merge_versions
-from tripmart.staging.trips import stage
+from tripmart.staging.trips import in_time_ranges, stage, stage_by_month
 from tripmart.staging.validity import valid_records
 from tripmart.star.facts import fact_rows
 
@@ -35,7 +35,8 @@ def merge_deliveries(lake: Lake, reissued: DataFrame, rules: TripRules = TRIP_RU
     """
     target = lake.staged_with_lineage
     stored = target.read(months_in(valid_records(reissued, rules), SOURCE_PERIOD))
-    return target.replace_months(merge_versions(stored, stage(reissued, rules, per=[DELIVERED_AT])))
+    merged = merge_versions(stored, stage(reissued, rules, per=[DELIVERED_AT]))
+    return target.replace_months(in_time_ranges(merged), clustered=True)
 
 
 def publish_versions(lake: Lake, reissued: DataFrame, rules: TripRules = TRIP_RULES) -> list[Month]:
@@ -47,10 +48,10 @@ def publish_versions(lake: Lake, reissued: DataFrame, rules: TripRules = TRIP_RU
     history = lake.fact_versions
     never_reissued = set(months).difference(history.months())
     originals = lake.fact.read(never_reissued).withColumn(DELIVERED_AT, F.lit(None).cast(WALL_CLOCK))
-    history.replace_months(originals, clustered=True)
+    history.record(originals)
 
-    delivered = stage(reissued, rules, per=[DELIVERED_AT])
-    history.replace_months(fact_rows(delivered, keep=[DELIVERED_AT]))
+    delivered = stage_by_month(reissued, rules, per=[DELIVERED_AT])
+    history.record(fact_rows(delivered, keep=[DELIVERED_AT]))
     _put_newest_in_place(lake, history.read(months), months)
     return months
 

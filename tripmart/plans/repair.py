@@ -8,7 +8,8 @@ from tripmart.functions.casts import nan_to_null
 from tripmart.functions.labels import names_where
 from tripmart.functions.predicates import fails
 from tripmart.months import months_of
-from tripmart.quality.fact_gate import contested_ids, fact_report
+from tripmart.operators.repeats import flag_possible_repeats
+from tripmart.quality.fact_gate import fact_report
 from tripmart.quality.layouts import require_schema
 from tripmart.quality.report import require_passed
 from tripmart.schemas import FACT
@@ -26,15 +27,13 @@ def repair_fact(lake: Lake, faulty: DataFrame, dimensions: Dimensions) -> None:
     Among a trip's usable rows the one in the earliest month is kept, then the one with the greatest
     total. The result is checked again. ``faulty`` may be the lake's own fact.
 
-    Only ids are shuffled in full. The rows in doubt are set aside and numbered, which tells even
+    Only hashes of ids are shuffled in full. The rows in doubt are set aside and numbered, which tells even
     identical copies apart and lets an id with millions of copies spread over all tasks.
     """
     require_schema(faulty, FACT, "the fact table")
-    judged = _with_reason(faulty, dimensions)
+    marked = _with_reason(flag_possible_repeats(faulty, ["trip_id"], "contested"), dimensions)
     usable = F.col("reason").isNull()
-    contested = contested_ids(judged.where(usable)).withColumn("contested", F.lit(True))
-    marked = judged.join(contested, "trip_id", "left")
-    sound = usable & F.col("contested").isNull()
+    sound = usable & ~F.col("contested")
 
     doubtful = marked.where(~sound).withColumn("row_number", F.monotonically_increasing_id())
     doubtful = materialize(doubtful, "doubtful-facts")
@@ -58,7 +57,7 @@ def _with_reason(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
         rows = rows.join(members.select(*on, F.lit(True).alias(known)), on, "left")
         faults[f"orphan_{foreign_key}"] = F.col(known).isNull()
     faults["date_outside_month"] = ~day_in_period(F.col("pickup_date_id"))
-    return rows.select(*FACT.names, names_where(faults).alias("reason"))
+    return rows.select(*fact.columns, names_where(faults).alias("reason"))
 
 
 def _preferred_rows(copies: DataFrame) -> DataFrame:

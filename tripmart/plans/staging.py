@@ -14,7 +14,7 @@ from tripmart.schemas import PERIOD, SOURCE_PERIOD, STAGED
 from tripmart.scratch import materialize
 from tripmart.sources.lake import Lake
 from tripmart.staging.compact import stage_compact
-from tripmart.staging.trips import best_copies, enrich, stage
+from tripmart.staging.trips import best_copies, enrich, stage_by_month
 from tripmart.staging.validity import rejected_records, stray_records
 
 
@@ -22,12 +22,13 @@ def stage_months(
     lake: Lake, raw: DataFrame, months: Sequence[Month] | None = None, rules: TripRules = TRIP_RULES
 ) -> list[Month]:
     """Stage ``months``, or all, in one pass, and return those written. Other months stay."""
-    return lake.staged.replace_months(stage(only_months(raw, months, SOURCE_PERIOD), rules))
+    trips = stage_by_month(only_months(raw, months, SOURCE_PERIOD), rules)
+    return lake.staged.replace_months(trips, clustered=True)
 
 
 def rebuild_staged(lake: Lake, raw: DataFrame, rules: TripRules = TRIP_RULES) -> None:
     """Replace the whole staged table, so that no earlier month survives."""
-    lake.staged.overwrite(stage(raw, rules))
+    lake.staged.overwrite(stage_by_month(raw, rules), clustered=True)
 
 
 def stage_compact_months(lake: Lake, raw: DataFrame, rules: TripRules = TRIP_RULES) -> list[Month]:

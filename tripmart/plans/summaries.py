@@ -1,12 +1,12 @@
 """Monthly figures of stored tables, from which jobs report what they did."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.months import Month
-from tripmart.operators.joins import union_all
+from tripmart.operators.joins import side_by_side, union_all
 from tripmart.schemas import PERIOD, SOURCE_PERIOD
 from tripmart.sources.lake import Lake
 
@@ -24,17 +24,6 @@ def raw_totals(lake: Lake, months: Iterable[Month] | None = None) -> DataFrame:
     return monthly_totals(union_all(periods), "raw_rows")
 
 
-def side_by_side(summaries: Sequence[DataFrame]) -> DataFrame:
-    """Merge summaries with one row per month each, for every month that any of them has.
-
-    Where a summary lacks a month, its counts are 0 and its other columns null.
-    """
-    stacked = union_all(summaries)
-    figures = {name: kind for name, kind in stacked.dtypes if name not in PERIOD}
-    merged = stacked.groupBy(*PERIOD).agg(*[F.max(name).alias(name) for name in figures])
-    return merged.fillna(0, [name for name, kind in figures.items() if kind == "bigint"])
-
-
 def layer_totals(lake: Lake) -> DataFrame:
     """Each month's stored rows in the three layers, with the fact's distinct trips and revenue."""
     fact = (

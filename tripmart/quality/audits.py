@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.aggregates import sum_where
 from tripmart.functions.calendar import period_of
 from tripmart.functions.casts import is_finite, nan_to_null
 from tripmart.functions.keys import trip_key
 from tripmart.functions.labels import names_where
 from tripmart.functions.predicates import fails
 from tripmart.operators.joins import join_null_safe, union_all
+from tripmart.operators.repeats import possible_repeats
 from tripmart.rules import TRIP_RULES, TripRules
 from tripmart.schemas import DROPOFF, MEASURES, PERIOD, PICKUP, ROUTE, SOURCE_PERIOD
 from tripmart.scratch import materialize
@@ -41,16 +43,13 @@ def rejection_rates(raw: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
         .count()
         .withColumn("broken_rules", sum(F.col(rule).cast("int") for rule in checks))
     )
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
+    alone = F.col("broken_rules") == 1
     per_rule = [
         F.struct(
             F.lit(rule).alias("rule"),
             F.sum("count").alias("raw_rows"),
-            rows_where(F.col(rule)).alias("failed_rows"),
-            rows_where(F.col(rule) & (F.col("broken_rules") == 1)).alias("only_failure_rows"),
+            sum_where(F.col(rule), "count").alias("failed_rows"),
+            sum_where(F.col(rule) & alone, "count").alias("only_failure_rows"),
         )
         for rule in checks
     ]
@@ -71,7 +70,7 @@ def duplicate_trips(raw: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
         return some_null | (F.min(name) < F.max(name))
 
     return (
-        valid_records(raw, rules)
+        possible_repeats(valid_records(raw, rules), TRIP)
         .groupBy(*TRIP, *MEASURES)
         .count()
         .groupBy(*TRIP)
@@ -181,8 +180,8 @@ def charge_gaps(raw: DataFrame) -> DataFrame:
             F.count("*").alias("checked_rows"),
             F.count_if(over).alias("over_rows"),
             F.count_if(under).alias("under_rows"),
-            F.sum(F.when(over, gap).otherwise(0)).alias("over_amount"),
-            F.sum(F.when(under, -gap).otherwise(0)).alias("under_amount"),
+            sum_where(over, gap).alias("over_amount"),
+            sum_where(under, -gap).alias("under_amount"),
         )
     )
 
@@ -194,6 +193,6 @@ def _sum_without_greatest(amount: Column) -> Column:
     the sum instead.
     """
     absurd = amount > 1e9
-    return F.when(F.count_if(absurd) == 1, F.sum(F.when(absurd, 0).otherwise(amount))).otherwise(
+    return F.when(F.count_if(absurd) == 1, sum_where(~absurd, amount)).otherwise(
         F.nanvl(F.sum(amount) - F.max(amount), F.lit(float("inf")))
     )

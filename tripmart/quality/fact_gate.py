@@ -5,18 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.aggregates import sum_where
 from tripmart.functions.calendar import day_in_period, period_label
 from tripmart.functions.casts import nan_to_null
 from tripmart.functions.predicates import fails
 from tripmart.months import Month
 from tripmart.operators.gaps import fill_gaps, fill_months
 from tripmart.operators.histograms import value_counts
-from tripmart.operators.joins import union_all
+from tripmart.operators.joins import side_by_side, union_all
+from tripmart.operators.repeats import possible_repeats
 from tripmart.quality.layouts import require_schema
 from tripmart.quality.report import WHOLE_YEAR, as_report, at_least, at_most
 from tripmart.rules import MIN_FACT_ROWS, TRIP_RULES, TripRules
 from tripmart.schemas import FACT, PERIOD
-from tripmart.scratch import materialize
 from tripmart.star.dimensions import Dimensions
 from tripmart.star.relations import relations
 
@@ -30,8 +31,8 @@ def fact_report(
     )
 
 
-def orphans(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Each foreign key value that its dimension lacks, null included, with its rows per month.
+def key_values(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The distinct values of each foreign key per month, and whether the dimension has them.
 
     One scan counts the values of all five keys, and only those counts meet the dimensions.
     """
@@ -50,11 +51,35 @@ def orphans(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
         & (F.col("value") == F.col("known_value"))
         & (F.col("known_year").isNull() | (F.col("known_year") == F.col("year")))
     )
-    return used.join(known, is_known, "left_anti").select(
+    return used.join(known.distinct(), is_known, "left").select(
         *PERIOD,
         F.col("column_name").alias("foreign_key"),
         F.col("value").alias("key_value"),
         F.col("copies").alias("fact_rows"),
+        F.col("known_key").isNotNull().alias("known"),
+    )
+
+
+def orphans(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Each foreign key value that its dimension lacks, null included, with its rows per month."""
+    return key_values(fact, dimensions).where(~F.col("known")).drop("known")
+
+
+def key_usage(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Per month and foreign key, how many values are in use and how evenly.
+
+    A key that a faulty load filled with one default value has no orphans, but shows here.
+    """
+    rows, known = F.sum("fact_rows"), F.col("known")
+    return (
+        key_values(fact, dimensions)
+        .groupBy(*PERIOD, "foreign_key")
+        .agg(
+            F.count("*").alias("distinct_values"),
+            F.count_if(known).alias("known_values"),
+            (sum_where(known, "fact_rows") / rows).alias("resolved_share"),
+            (F.max("fact_rows") / rows).alias("top_value_share"),
+        )
     )
 
 
@@ -75,23 +100,21 @@ def key_report(
 ) -> DataFrame:
     """Null ids, repeated ids and row counts per month, and repeated ids per year as month 0.
 
-    Ids are shuffled once: each gets an array of its copies in the year and in each month.
+    Within a month, null is not an id that can repeat; within the year it counts as one value.
     """
-    copies = F.array(F.count("*"), *[F.count_if(F.col("month") == m) for m in range(1, 13)])
-    repeated, has_id = F.col("copies") > 1, F.col("trip_id").isNotNull()
-    figures = (
-        fact.groupBy("year", "trip_id")
-        .agg(copies.alias("copies"))
-        .select("year", "trip_id", F.posexplode("copies").alias("month", "copies"))
-        .where(F.col("copies") > 0)
+    sizes = fact.groupBy(*PERIOD).agg(
+        F.count("*").alias("fact_rows"), F.count_if(F.isnull("trip_id")).alias("null_ids")
+    )
+    repeats = (
+        possible_repeats(fact, ["year", "trip_id"])
+        .withColumn("month", F.explode(F.array("month", F.lit(WHOLE_YEAR))))
+        .groupBy(*PERIOD, "trip_id")
+        .count()
+        .where(F.col("count") > 1)
         .groupBy(*PERIOD)
-        .agg(
-            F.sum("copies").alias("fact_rows"),
-            F.sum(F.when(~has_id, F.col("copies"))).alias("null_ids"),
-            F.count_if(repeated & has_id).alias("repeated_ids"),
-            F.count_if(repeated).alias("repeated_values"),
-        )
+        .agg(F.count("trip_id").alias("repeated_ids"), F.count("*").alias("repeated_values"))
     )
+    figures = side_by_side([sizes, repeats])
     if months is None:
         figures = fill_gaps(figures, ["year"], "month", F.sequence(F.lit(WHOLE_YEAR), F.lit(12)))
     else:
@@ -110,19 +133,9 @@ def key_report(
     )
 
 
-def contested_ids(fact: DataFrame) -> DataFrame:
-    """The non-null ids that occur more than once.
-
-    They are stored, so that joining them back is a broadcast when they are few. When they are many
-    it is a plain shuffle join, in which Spark can split an id that has a great number of copies.
-    """
-    counts = fact.where(F.col("trip_id").isNotNull()).groupBy("trip_id").count()
-    return materialize(counts.where(F.col("count") > 1).select("trip_id"), "contested-ids")
-
-
 def repeated_ids(fact: DataFrame) -> DataFrame:
     """Each id that occurs more than once: how often, where, and with how many different totals."""
-    copies = fact.join(contested_ids(fact), "trip_id", "left_semi")
+    copies = possible_repeats(fact.where(F.col("trip_id").isNotNull()), ["trip_id"])
     places = (
         copies.groupBy("trip_id", *PERIOD)
         .count()
@@ -139,7 +152,7 @@ def repeated_ids(fact: DataFrame) -> DataFrame:
     totals = copies.groupBy("trip_id").agg(
         F.count_distinct(nan_to_null(F.col("total_amount"))).alias("distinct_totals")
     )
-    return places.join(totals, "trip_id")
+    return places.where(F.col("copies") > 1).join(totals, "trip_id")
 
 
 def rule_violations(fact: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:

@@ -1,21 +1,29 @@
 """What the values of each month look like, for setting thresholds and spotting silent changes."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tripmart.functions.calendar import period_label
+from tripmart.functions.aggregates import sum_where
 from tripmart.functions.casts import nan_to_null
+from tripmart.operators.frames import literal_frame, months_in
 from tripmart.operators.histograms import magnitude_band, value_counts
 from tripmart.operators.joins import union_all
 from tripmart.operators.running import running_totals
-from tripmart.schemas import MEASURES, PERIOD, ROUTE, SOURCE_PERIOD
+from tripmart.schemas import BOOLEAN, INT, MEASURES, PERIOD, ROUTE, SOURCE_PERIOD, STRING, schema_of
+from tripmart.scratch import materialize
 
 PROFILED_COLUMNS = ("vendorid", "ratecodeid", *ROUTE, "payment_type", *MEASURES)
 DRIFT_MEASURES = ("trip_distance", "fare_amount", "trip_duration_minutes")
 
+# A month, and a comparison of two months that it is one side of.
+_SIDES = schema_of(
+    year=INT, month=INT, is_later=BOOLEAN, later_year=INT, later_month=INT, previous_period=STRING
+)
+
 
 def column_profile(raw: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
     """Missing, zero, negative, distinct and extreme values per source month and numeric column."""
@@ -30,16 +38,12 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) ->
         for group in (integers, fractions)
         if group
     )
-
-    def rows_where(condition):
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
-
     value = F.col("value")
     return counts.groupBy(*SOURCE_PERIOD, "column_name").agg(
         F.sum("copies").alias("row_count"),
-        rows_where(value.isNull()).alias("missing"),
-        rows_where(value == 0).alias("zeros"),
-        rows_where(value < 0).alias("negatives"),
+        sum_where(value.isNull(), "copies").alias("missing"),
+        sum_where(value == 0, "copies").alias("zeros"),
+        sum_where(value < 0, "copies").alias("negatives"),
         F.count(value).alias("distinct_values"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
@@ -51,52 +55,27 @@ def monthly_drift(trips: DataFrame, measures: Sequence[str] = DRIFT_MEASURES) ->
 
     A change of units passes every gate but moves this distance far from its usual level.
     """
-    counts = value_counts(trips, PERIOD, measures)
+    counts = materialize(value_counts(trips, PERIOD, measures), "monthly-histograms")
+    sides = [
+        (*month, month == later, *later, str(earlier))
+        for earlier, later in pairwise(months_in(counts))
+        for month in (earlier, later)
+    ]
+    comparison = ["later_year", "later_month", "column_name", "previous_period"]
     histograms = (
-        counts.join(F.broadcast(_month_comparisons(counts)), [*PERIOD, "column_name"])
-        .groupBy("comparison", "column_name", "value")
+        counts.join(F.broadcast(literal_frame(trips.sparkSession, sides, _SIDES)), list(PERIOD))
+        .groupBy(*comparison, "value")
         .agg(
-            F.sum(F.when(F.col("is_later"), F.col("copies")).otherwise(0)).alias("later"),
-            F.sum(F.when(F.col("is_later"), 0).otherwise(F.col("copies"))).alias("earlier"),
+            sum_where(F.col("is_later"), "copies").alias("later"),
+            sum_where(~F.col("is_later"), "copies").alias("earlier"),
         )
     )
-    cumulative = running_totals(
-        histograms,
-        by=["comparison", "column_name"],
-        order="value",
-        block=magnitude_band(F.col("value")),
-        weights=["later", "earlier"],
-    )
+    block = magnitude_band(F.col("value"))
+    cumulative = running_totals(histograms, comparison, "value", block, ["later", "earlier"])
     later_share = F.col("later_running") / F.col("later_total")
     earlier_share = F.col("earlier_running") / F.col("earlier_total")
-    return cumulative.groupBy(
-        "comparison.year",
-        "comparison.month",
-        F.col("column_name").alias("measure"),
-        "comparison.previous_period",
-    ).agg(
-        F.max("later_total").alias("trips"),
-        F.max("earlier_total").alias("previous_trips"),
-        F.max(F.abs(later_share - earlier_share)).alias("max_gap"),
-    )
-
-
-def _month_comparisons(counts: DataFrame) -> DataFrame:
-    """For each month and measure, the one or two comparisons that it is a side of."""
-    month = F.struct(*PERIOD)
-    in_order = Window.partitionBy("column_name").orderBy(*PERIOD)
-    neighbours = (
-        counts.select("column_name", *PERIOD)
-        .distinct()
-        .withColumn("previous", F.lag(month).over(in_order))
-        .where(F.col("previous").isNotNull())
-    )
-    label = period_label(["previous.year", "previous.month"]).alias("previous_period")
-    sides = F.array(
-        month.withField("is_later", F.lit(True)),
-        F.col("previous").withField("is_later", F.lit(False)),
-    )
-    comparison = F.struct(*PERIOD, label).alias("comparison")
-    return neighbours.select("column_name", comparison, sides.alias("sides")).select(
-        "column_name", "comparison", F.inline("sides")
+    return (
+        cumulative.groupBy(*comparison)
+        .agg(F.max("later_total"), F.max("earlier_total"), F.max(F.abs(later_share - earlier_share)))
+        .toDF(*PERIOD, "measure", "previous_period", "trips", "previous_trips", "max_gap")
     )

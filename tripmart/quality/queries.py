@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import union_all
-from tripmart.quality import audits, fact_gate, layouts, profiles, raw_gate
+from tripmart.quality import audits, coverage, fact_gate, layouts, profiles, raw_gate
 from tripmart.sources import inputs
+from tripmart.staging.conform import conform_all
 from tripmart.staging.queries import staged_trips
 from tripmart.staging.trips import stage
 from tripmart.star.facts import fact_rows
@@ -40,6 +41,22 @@ def measure_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.monthly_drift(staged_trips(spark, data_dir))
 
 
+def raw_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that are missing or thin within a monthly file."""
+    return coverage.thin_days(inputs.raw_trips(spark, data_dir))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months early or late each vendor's records arrive."""
+    return coverage.arrival_delays(inputs.raw_trips(spark, data_dir))
+
+
+def unlisted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment and rate codes in any raw table that have no label."""
+    raw = conform_all(inputs.raw_layouts(spark, data_dir).values())
+    return coverage.codes_without_label(raw)
+
+
 def vendor_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rules cost each vendor the most rows, and what relaxing one would recover."""
     return audits.rejection_rates(inputs.raw_trips(spark, data_dir))
@@ -79,6 +96,12 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_gate.orphans(star.fact, star.dimensions)
 
 
+def foreign_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct values each foreign key of the stored facts takes in each month."""
+    star = stored_star(spark, data_dir)
+    return fact_gate.key_usage(star.fact, star.dimensions)
+
+
 def fact_key_and_volume_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null ids, repeated ids and thin months in the stored facts."""
     return fact_gate.key_report(inputs.stored_facts(spark, data_dir))

@@ -8,7 +8,7 @@ class TripRules:
     """Inclusive ranges that a single trip must lie in to be staged."""
 
     passengers: tuple[int, int] = (1, 6)
-    minutes: tuple[float, float] = (1, 120)
+    minutes: tuple[int, int] = (1, 120)
     zones: tuple[int, int] = (1, 265)
 
 

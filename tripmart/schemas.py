@@ -45,6 +45,32 @@ def schema_of(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+# The publisher's current layout, which streams declare. Batch jobs take each file as it is.
+RAW = schema_of(
+    vendorid=INT,
+    tpep_pickup_datetime=WALL_CLOCK,
+    tpep_dropoff_datetime=WALL_CLOCK,
+    passenger_count=LONG,
+    trip_distance=DOUBLE,
+    ratecodeid=LONG,
+    store_and_fwd_flag=STRING,
+    pulocationid=INT,
+    dolocationid=INT,
+    payment_type=LONG,
+    fare_amount=DOUBLE,
+    extra=DOUBLE,
+    mta_tax=DOUBLE,
+    tip_amount=DOUBLE,
+    tolls_amount=DOUBLE,
+    improvement_surcharge=DOUBLE,
+    total_amount=DOUBLE,
+    congestion_surcharge=DOUBLE,
+    airport_fee=DOUBLE,
+    source_year=INT,
+    source_month=INT,
+)
+REISSUED = schema_of(RAW, delivered_at=WALL_CLOCK)
+
 # The raw columns that staging needs, once a file's own layout has been converted.
 CONFORMED = schema_of(
     source_year=INT,
@@ -199,3 +225,31 @@ DIM_LOCATION = schema_of(location_key=INT, borough=STRING, zone=STRING)
 DIM_PAYMENT = schema_of(payment_key=LONG, payment_type_id=LONG, payment_type=STRING, is_cash=LONG)
 
 VOLUME_MART = schema_of(year=INT, month=INT, part_of_day=STRING, trips=LONG, revenue=DOUBLE)
+
+# The tables that streams keep up to date.
+HOURLY_DEMAND = schema_of(
+    pulocationid=INT,
+    window_start=WALL_CLOCK,
+    trips=LONG,
+    passengers=LONG,
+    revenue=DOUBLE,
+    year=INT,
+    month=INT,
+)
+SLIDING_TAKINGS = schema_of(
+    pickup_borough=STRING,
+    window_start=WALL_CLOCK,
+    window_end=WALL_CLOCK,
+    reports=LONG,
+    takings=DOUBLE,
+    year=INT,
+    month=INT,
+)
+BUSY_SPELLS = schema_of(
+    pulocationid=INT,
+    first_pickup=WALL_CLOCK,
+    last_pickup=WALL_CLOCK,
+    trips=LONG,
+    year=INT,
+    month=INT,
+)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tripmart import schemas
 from tripmart.schemas import DELIVERED_AT, STRING, WALL_CLOCK, schema_of
 from tripmart.scratch import scratch_path
 from tripmart.sources.raw import RawLayer
-from tripmart.sources.tables import MonthlyTable, Table
+from tripmart.sources.tables import MonthlyLog, MonthlyTable, Table
 
 DIMENSION_SCHEMAS = {
     "dim_date": schemas.DIM_DATE,
@@ -66,7 +66,7 @@ class Lake:
 
     @property
     def fact(self) -> MonthlyTable:
-        return MonthlyTable(self.spark, f"{self.curated_dir}/fact_trips", schemas.FACT)
+        return self._curated("fact_trips", schemas.FACT)
 
     @property
     def fact_with_lineage(self) -> MonthlyTable:
@@ -75,20 +75,18 @@ class Lake:
 
     @property
     def sequenced_fact(self) -> MonthlyTable:
-        path = f"{self.curated_dir}/fact_trips_sequenced"
-        return MonthlyTable(self.spark, path, schemas.SEQUENCED_FACT)
+        return self._curated("fact_trips_sequenced", schemas.SEQUENCED_FACT)
 
     @property
-    def fact_versions(self) -> MonthlyTable:
+    def fact_versions(self) -> MonthlyLog:
         """Every version of each reissued fact month. The original has a null ``delivered_at``."""
         path = f"{self.curated_dir}/fact_versions"
-        return MonthlyTable(self.spark, path, _VERSIONED_FACT, subfolders=(DELIVERED_AT,))
+        return MonthlyLog(self.spark, path, _VERSIONED_FACT, entry=DELIVERED_AT)
 
     @property
     def removed_facts(self) -> MonthlyTable:
         """Rows that a repair took out of the fact, with their reason."""
-        schema = schema_of(schemas.FACT, reason=STRING)
-        return MonthlyTable(self.spark, f"{self.curated_dir}/removed_facts", schema)
+        return self._curated("removed_facts", schema_of(schemas.FACT, reason=STRING))
 
     @property
     def date_range(self) -> Table:
@@ -96,7 +94,7 @@ class Lake:
 
     @property
     def volume_mart(self) -> MonthlyTable:
-        return MonthlyTable(self.spark, f"{self.curated_dir}/mart_trip_volume", schemas.VOLUME_MART)
+        return self._curated("mart_trip_volume", schemas.VOLUME_MART)
 
     @property
     def fares_mart(self) -> Table:
@@ -106,5 +104,24 @@ class Lake:
     def flows_mart(self) -> Table:
         return Table(self.spark, f"{self.curated_dir}/mart_zone_flows")
 
+    @property
+    def raw_quality(self) -> Table:
+        return Table(self.spark, f"{self.curated_dir}/live_raw_quality")
+
+    @property
+    def hourly_demand(self) -> MonthlyTable:
+        return self._curated("live_hourly_demand", schemas.HOURLY_DEMAND)
+
+    @property
+    def sliding_takings(self) -> MonthlyTable:
+        return self._curated("live_sliding_takings", schemas.SLIDING_TAKINGS)
+
+    @property
+    def busy_spells(self) -> MonthlyTable:
+        return self._curated("live_busy_spells", schemas.BUSY_SPELLS)
+
     def dimension(self, name: str) -> Table:
         return Table(self.spark, f"{self.curated_dir}/{name}", DIMENSION_SCHEMAS[name])
+
+    def _curated(self, name: str, schema: StructType) -> MonthlyTable:
+        return MonthlyTable(self.spark, f"{self.curated_dir}/{name}", schema)

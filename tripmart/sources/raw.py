@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.months import Month
-from tripmart.operators.frames import literal_frame
+from tripmart.operators.frames import empty_frame
 from tripmart.operators.joins import union_all
 from tripmart.schemas import CONFORMED, SOURCE_PERIOD
+from tripmart.session import concurrently
 from tripmart.sources.storage import Folder
 from tripmart.sources.tables import FINISHED, MonthlyTable
 
@@ -37,11 +38,10 @@ def read_monthly_files(
     spark: SparkSession, template: str, months: Iterable[Month]
 ) -> list[DataFrame]:
     """The layouts of those ``months`` that have a file; a missing file is left to the raw gate."""
+    present = [month for month in months if Folder(spark, month_path(template, month)).has()]
     by_schema = defaultdict(list)
-    for month in months:
-        if Folder(spark, month_path(template, month)).has():
-            rows = read_monthly_file(spark, template, month)
-            by_schema[tuple(rows.dtypes)].append(rows)
+    for rows in concurrently(spark, lambda month: read_monthly_file(spark, template, month), present):
+        by_schema[tuple(rows.dtypes)].append(rows)
     return [union_all(files) for files in by_schema.values()]
 
 
@@ -64,7 +64,7 @@ class RawLayer(MonthlyTable):
             self._read_folders(group, StructType.fromJson(json.loads(schema)))
             for schema, group in by_schema.items()
         ]
-        return layouts or [literal_frame(self.spark, [], CONFORMED)]
+        return layouts or [empty_frame(self.spark, CONFORMED)]
 
     def _schema_text(self, month: Month) -> str:
         """The schema that the month's marker records, which saves a job to infer it."""

@@ -38,5 +38,12 @@ class Folder:
         finally:
             stream.close()
 
+    def make_subfolder(self, name: str) -> None:
+        self._files.mkdirs(self._entry(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"could not move {name} to {new_name} in {self._path}")
+
     def _entry(self, name: str):
         return self._as_hadoop_path(f"{self._path}/{name}")

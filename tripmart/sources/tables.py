@@ -1,19 +1,19 @@
-"""Parquet tables in folders, with writes that are safe to repeat."""
+"""Parquet tables in folders, with writes that are safe to repeat. One job writes at a time."""
 
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart.errors import TripmartError
-from tripmart.functions.calendar import in_months, month_ordinal
+from tripmart.functions.calendar import in_months
 from tripmart.months import Month
-from tripmart.operators.frames import literal_frame
+from tripmart.operators.frames import empty_frame
 from tripmart.schemas import PERIOD
+from tripmart.session import concurrently
 from tripmart.sources.storage import Folder
 
 # Written into a folder after all its data, so a folder without it may be half-written.
@@ -41,7 +41,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._save_whole(rows.write)
+        self._replace_all(rows.write)
 
     def create(self, rows: DataFrame) -> bool:
         """Write the table unless it is there, and say whether it was written.
@@ -53,7 +53,7 @@ class Table:
         self.overwrite(rows)
         return True
 
-    def _save_whole(self, writer: DataFrameWriter) -> None:
+    def _replace_all(self, writer: DataFrameWriter) -> None:
         writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
         if not self.is_finished():
             self.folder.write_text(FINISHED)
@@ -61,14 +61,14 @@ class Table:
 
 @dataclass(frozen=True)
 class MonthlyTable(Table):
-    """A table with one folder per month, optionally divided further by ``subfolders``.
+    """A table with one folder per month.
 
-    Writes take ``clustered`` for rows that come month by month already, as from a scan of monthly
-    files, and then need no shuffle.
+    After a shuffle every task holds every month and would write a sliver of each, so writes first
+    rebalance: small months are gathered and large ones split, to Spark's advisory size. Rows that
+    come month by month already, as from a scan of monthly files, skip that with ``clustered``.
     """
 
     period: tuple[str, str] = PERIOD
-    subfolders: tuple[str, ...] = ()
 
     def months(self) -> list[Month]:
         """The months that have a folder."""
@@ -86,7 +86,7 @@ class MonthlyTable(Table):
 
     def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the whole table: months that ``rows`` lack disappear."""
-        self._save_whole(self._writer(rows, clustered))
+        self._replace_all(self._writer(rows, clustered))
         self._finish(self.months(), rows.schema)
 
     def replace_months(
@@ -97,15 +97,19 @@ class MonthlyTable(Table):
         Other months stay as they are, except that those named in ``including`` are replaced by an
         empty month.
         """
-        observation = Observation()
-        ordinals = F.collect_set(month_ordinal(self.period)).alias("ordinals")
-        writer = self._writer(rows.observe(observation, ordinals), clustered)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        written = sorted(map(Month.from_ordinal, observation.get["ordinals"]))
+        # A replaced folder has lost its marker, which shows what was written without another pass
+        # over the rows. Only folders that had no marker before need a closer look.
+        leftovers = {month: self._files(month) for month in self._unfinished_months()}
+        self._replace_folders(self._writer(rows, clustered))
+        written = [
+            month
+            for month in self._unfinished_months()
+            if month not in leftovers or self._files(month) != leftovers[month]
+        ]
 
         emptied = sorted(set(including).difference(written))
         for month in emptied:
-            nothing = literal_frame(self.spark, [], rows.drop(*self.period).schema)
+            nothing = empty_frame(self.spark, rows.drop(*self.period).schema)
             nothing.write.parquet(f"{self.path}/{self._name(month)}", mode="overwrite")
         self._finish(written + emptied, rows.schema)
         return written
@@ -117,15 +121,16 @@ class MonthlyTable(Table):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows beside the stored ones."""
-        self._writer(rows).parquet(self.path, mode="append")
+        self._writer(rows, clustered=False).parquet(self.path, mode="append")
 
-    def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
-        # After a shuffle every task holds every month and would write a sliver of each. Rebalancing
-        # gathers small months and splits large ones, so files get Spark's advisory size.
-        partitions = (*self.period, *self.subfolders)
+    def _writer(self, rows: DataFrame, clustered: bool, *subfolders: str) -> DataFrameWriter:
+        partitions = (*self.period, *subfolders)
         arranged = rows if clustered else rows.hint("rebalance", *partitions)
         return arranged.write.partitionBy(*partitions)
 
+    def _replace_folders(self, writer: DataFrameWriter) -> None:
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
     def _read_folders(self, months: list[Month], schema: StructType | None) -> DataFrame:
         if months:
             paths = [f"{self.path}/{self._name(month)}" for month in months]
@@ -133,11 +138,17 @@ class MonthlyTable(Table):
             return rows if schema is None else rows.select(*schema.names)
         if schema is None:
             raise TripmartError(f"{self.path} holds none of the requested months")
-        return literal_frame(self.spark, [], schema)
+        return empty_frame(self.spark, schema)
 
     def _finish(self, months: Iterable[Month], schema: StructType) -> None:
-        for month in months:
-            self.folder.write_text(f"{self._name(month)}/{FINISHED}", schema.json())
+        markers = [f"{self._name(month)}/{FINISHED}" for month in months]
+        concurrently(self.spark, lambda name: self.folder.write_text(name, schema.json()), markers)
+
+    def _unfinished_months(self) -> list[Month]:
+        return sorted(set(self.months()).difference(self.finished_months()))
+
+    def _files(self, month: Month) -> list[str]:
+        return self.folder.find(f"{self._name(month)}/*")
 
     def _name(self, month: Month) -> str:
         return "/".join(f"{column}={value}" for column, value in zip(self.period, month))
@@ -147,3 +158,17 @@ class MonthlyTable(Table):
         pattern = re.compile(rf"{year}=(\d+)/{month}=(\d+){entry}$")
         matches = map(pattern.search, self.folder.find(f"{year}=*/{month}=*{entry}"))
         return sorted(Month(int(match[1]), int(match[2])) for match in matches if match)
+
+
+@dataclass(frozen=True, kw_only=True)
+class MonthlyLog(MonthlyTable):
+    """A monthly table that keeps each value of the column ``entry`` in a subfolder of its own."""
+
+    entry: str
+
+    def record(self, rows: DataFrame) -> None:
+        """Write clustered ``rows``, replacing only what their own entries held in their months."""
+        self._replace_folders(self._writer(rows, True, self.entry))
+
+    def months_of_entry(self, value: int) -> list[Month]:
+        return self._months_with(f"/{self.entry}={value}")

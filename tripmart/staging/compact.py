@@ -7,8 +7,8 @@ from tripmart.functions.calendar import day_of_week, period_of, weekend_flag
 from tripmart.functions.casts import to_integer
 from tripmart.functions.labels import PAYMENT_LABELS, RATE_LABELS, decode
 from tripmart.functions.measures import exact_minutes, ratios
-from tripmart.functions.predicates import all_of
-from tripmart.operators.frames import project
+from tripmart.functions.predicates import all_of, within
+from tripmart.operators.frames import projection
 from tripmart.rules import TRIP_RULES, TripRules
 from tripmart.schemas import COMPACT, PICKUP, SHORT
 from tripmart.staging.conform import conform
@@ -22,7 +22,7 @@ def stage_compact(raw: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
     fractions of a second in the duration, and gives unlisted codes no label.
     """
     pickup, minutes = F.col(PICKUP), F.col("trip_duration")
-    checks = trip_checks(rules) | {"duration": minutes.between(*rules.minutes)}
+    checks = trip_checks(rules) | {"duration": within(minutes, *rules.minutes)}
     valid = conform(raw).withColumn("trip_duration", exact_minutes()).where(all_of(checks.values()))
     unchecked_codes = ("vendorid", "ratecodeid", "payment_type")
     derived = {
@@ -35,4 +35,4 @@ def stage_compact(raw: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
         **ratios(minutes),
         **period_of(pickup),
     }
-    return project(valid, COMPACT, derived)
+    return valid.select(projection(COMPACT, derived))

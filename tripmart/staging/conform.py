@@ -2,13 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripmart.errors import SchemaError
+from tripmart.errors import SchemaError, TripmartError
 from tripmart.functions.casts import convert, parse_time
 from tripmart.operators.joins import union_all
 from tripmart.schemas import CONFORMED, DROPOFF, PICKUP, SOURCE_PERIOD
+from tripmart.session import built_once
 
 # Names that the publisher has also used for a column.
 ALTERNATIVE_NAMES = {"pulocationid": "pickup_zone_id", "dolocationid": "dropoff_zone_id"}
@@ -20,24 +22,15 @@ def conform(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Columns are found by name, in any case and position. No row is dropped and no value raises: NaN,
     unreadable times and codes beyond 32 bits become null. Conforming twice changes nothing.
     """
-    stored = {field.name.lower(): field for field in raw.schema}
-    sources = {
-        name: stored.get(name) or stored.get(ALTERNATIVE_NAMES.get(name))
-        for name in CONFORMED.names
-    }
-    missing = [name for name, source in sources.items() if source is None]
-    if missing:
-        raise SchemaError(f"raw trips lack the columns {', '.join(missing)}")
-    converted = [
-        convert(F.col(source.name), source.dataType, CONFORMED[name].dataType).alias(name)
-        for name, source in sources.items()
-    ]
-    return raw.select(*converted, *keep)
+    return raw.select(*_conversions(raw.schema), *keep)
 
 
 def conform_all(layouts: Iterable[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """The rows of several layouts as one table."""
-    return union_all(conform(layout, keep) for layout in layouts)
+    conformed = [conform(layout, keep) for layout in layouts]
+    if not conformed:
+        raise TripmartError("there are no raw files to read")
+    return union_all(conformed)
 
 
 def parse_text_times(raw: DataFrame) -> DataFrame:
@@ -49,3 +42,19 @@ def parse_text_times(raw: DataFrame) -> DataFrame:
         parse_time(F.col(PICKUP)).alias(PICKUP),
         parse_time(F.col(DROPOFF)).alias(DROPOFF),
     ).withColumn("usable", F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull())
+
+
+@built_once
+def _conversions(layout: StructType) -> list[Column]:
+    stored = {field.name.lower(): field for field in layout}
+    sources = {
+        name: stored.get(name) or stored.get(ALTERNATIVE_NAMES.get(name))
+        for name in CONFORMED.names
+    }
+    missing = [name for name, source in sources.items() if source is None]
+    if missing:
+        raise SchemaError(f"raw trips lack the columns {', '.join(missing)}")
+    return [
+        convert(F.col(source.name), source.dataType, CONFORMED[name].dataType).alias(name)
+        for name, source in sources.items()
+    ]

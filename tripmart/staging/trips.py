@@ -9,9 +9,10 @@ from tripmart.functions.calendar import day_of_week, period_of, weekend_flag
 from tripmart.functions.keys import trip_key
 from tripmart.functions.labels import PAYMENT_LABELS, RATE_LABELS, decode
 from tripmart.functions.measures import metered_minutes, ratios, revenue
-from tripmart.operators.frames import project
+from tripmart.operators.frames import projection
 from tripmart.rules import TRIP_RULES, TripRules
 from tripmart.schemas import NATURAL_KEY, PICKUP, STAGED
+from tripmart.session import built_once
 from tripmart.staging.validity import valid_records
 
 # Among the copies of a trip, the greatest in these columns survives; nulls lose.
@@ -39,6 +40,25 @@ def stage(raw: DataFrame, rules: TripRules = TRIP_RULES, per: Sequence[str] = ()
     return enrich(best_copies(valid_records(raw, rules, keep=per), per), keep=per)
 
 
+def stage_by_month(
+    raw: DataFrame, rules: TripRules = TRIP_RULES, per: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of :func:`stage`, clustered by month for writing.
+
+    They are moved before they are enriched, while they are a third of their final size.
+    """
+    return enrich(in_time_ranges(best_copies(valid_records(raw, rules, keep=per), per)), keep=per)
+
+
+def in_time_ranges(trips: DataFrame) -> DataFrame:
+    """Give each task one stretch of pickup time, all with about as many trips.
+
+    A busy month is spread over many tasks, a task writes few files, and each file covers its own
+    stretch, which later scans can skip by.
+    """
+    return trips.repartitionByRange(*TRIP)
+
+
 def best_copies(
     records: DataFrame, per: Sequence[str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:
@@ -55,6 +75,11 @@ def best_copies(
 
 def enrich(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Add the key, calendar parts, labels and ratios. Arithmetic is in doubles, narrowed last."""
+    return trips.select(*_staged_columns(), *keep)
+
+
+@built_once
+def _staged_columns() -> list[Column]:
     pickup = F.col(PICKUP)
     derived = {
         "trip_id": trip_key(),
@@ -64,8 +89,8 @@ def enrich(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "rate_code_name": decode(F.col("ratecodeid"), RATE_LABELS, "Unknown"),
         "payment_type_name": decode(F.col("payment_type"), PAYMENT_LABELS, "Unknown"),
         "revenue": revenue(),
-        **ratios(F.col("trip_duration_minutes")),
+        "trip_duration_minutes": metered_minutes(),
+        **ratios(metered_minutes()),
         **period_of(pickup),
     }
-    timed = trips.withColumn("trip_duration_minutes", metered_minutes())
-    return project(timed, STAGED, derived, keep)
+    return projection(STAGED, derived)

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.labels import names_where
 from tripmart.functions.measures import metered_minutes
-from tripmart.functions.predicates import all_of, fails
+from tripmart.functions.predicates import all_of, fails, within
 from tripmart.rules import TRIP_RULES, TripRules
 from tripmart.schemas import DROPOFF, PICKUP
+from tripmart.session import built_once
 from tripmart.staging.conform import conform
 
 
-def trip_checks(rules: TripRules = TRIP_RULES) -> dict[str, Column]:
+@built_once
+def trip_checks(rules: TripRules) -> dict[str, Column]:
     """Each rule by name, over conformed rows. A check is null where a value is missing."""
     pickup, dropoff = F.col(PICKUP), F.col(DROPOFF)
     return {
@@ -23,7 +25,7 @@ def trip_checks(rules: TripRules = TRIP_RULES) -> dict[str, Column]:
         "distance": F.col("trip_distance") > 0,
         "fare": F.col("fare_amount") > 0,
         "total": F.col("total_amount") > 0,
-        "duration": metered_minutes().between(*rules.minutes),
+        "duration": within(metered_minutes(), *rules.minutes),
         "pickup_zone": F.col("pulocationid").between(*rules.zones),
         "dropoff_zone": F.col("dolocationid").between(*rules.zones),
         "period": (F.year(pickup) == F.col("source_year"))
@@ -40,7 +42,7 @@ def valid_records(
 
 def stray_records(raw: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
     """The conformed raw records whose only fault is that they came in another month's file."""
-    checks = trip_checks(rules)
+    checks = dict(trip_checks(rules))
     in_own_month = checks.pop("period")
     return conform(raw).where(~in_own_month & all_of(checks.values()))
 

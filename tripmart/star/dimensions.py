@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.calendar import day_of_week, part_of_day, weekend_flag
+from tripmart.functions.calendar import day_of_week, days_of_month, part_of_day, weekend_flag
 from tripmart.functions.casts import to_integer
 from tripmart.functions.keys import date_key, time_key
 from tripmart.functions.labels import CASH_PAYMENT, PAYMENT_LABELS, name_at
 from tripmart.months import Month
-from tripmart.operators.frames import literal_frame, month_frame, project
-from tripmart.schemas import DIM_PAYMENT, DIM_TIME, PERIOD
+from tripmart.operators.frames import literal_frame, month_frame, projection
+from tripmart.schemas import DIM_PAYMENT, DIM_TIME
 
 # Looked up, because formatting a date passes through the session's time zone, which may skip it.
 MONTH_NAMES = (
@@ -40,30 +39,20 @@ class Dimensions:
 
 def days_in_months(spark: SparkSession, months: Iterable[Month]) -> DataFrame:
     """A ``full_date`` row for every day of each month."""
-    first_day = F.make_date(*PERIOD, F.lit(1))
-    days = F.explode(F.sequence(first_day, F.last_day(first_day))).alias("full_date")
+    days = F.explode(days_of_month()).alias("full_date")
     return month_frame(spark, sorted(set(months))).coalesce(1).select(days)
 
 
-def days_between(spark: SparkSession, first: date, last: date) -> DataFrame:
-    """A ``full_date`` row for every day from ``first`` to ``last``, both included."""
-    offsets = spark.range(0, (last - first).days + 1, numPartitions=1)
-    start = F.lit(first.isoformat()).cast("date")
-    return offsets.select(F.date_add(start, F.col("id").cast("int")).alias("full_date"))
-
-
 def dim_date(days: DataFrame) -> DataFrame:
     """The calendar that facts refer to by ``year`` and ``date_key`` together."""
     key = date_key(F.col("full_date")).alias("date_key")
     return days.select("full_date", key, *_calendar_columns(monday_first=False))
 
 
-def dim_date_range(spark: SparkSession, first: date, last: date) -> DataFrame:
+def dim_date_range(days: DataFrame) -> DataFrame:
     """A calendar whose ``date_id`` counts from 1 across year ends, with weekdays from Monday 0."""
-    key = F.datediff("full_date", F.lit(first.isoformat()).cast("date")) + 1
-    return days_between(spark, first, last).select(
-        key.alias("date_id"), "full_date", *_calendar_columns(monday_first=True)
-    )
+    key = F.datediff("full_date", days.agg(F.min("full_date")).scalar()) + 1
+    return days.select(key.alias("date_id"), "full_date", *_calendar_columns(monday_first=True))
 
 
 def dim_time(spark: SparkSession) -> DataFrame:
@@ -75,7 +64,7 @@ def dim_time(spark: SparkSession) -> DataFrame:
         "time_key": time_key(F.col("hour"), F.col("day_of_week")),
         "part_of_day": part_of_day(F.col("hour")),
     }
-    return project(slots, DIM_TIME, derived)
+    return slots.select(projection(DIM_TIME, derived))
 
 
 def dim_location(zones: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.keys import date_key, time_key
 from tripmart.functions.measures import revenue
-from tripmart.operators.frames import project
+from tripmart.operators.frames import projection
 from tripmart.operators.numbering import number_rows
 from tripmart.schemas import FACT, PICKUP, ROUTE, SEQUENCED_FACT
+from tripmart.session import built_once
 
 _SEQUENCE_ORDER = (
     PICKUP,
@@ -36,13 +37,18 @@ _SEQUENCE_ORDER = (
 
 def fact_rows(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One fact row for each staged trip, under the same ``trip_id``, without a shuffle."""
-    return project(staged, FACT, _foreign_keys(), keep)
+    return staged.select(*_fact_columns(), *keep)
 
 
 def sequenced_fact_rows(compact: DataFrame) -> DataFrame:
     """The older fact form, in which ``trip_id`` numbers the compact rows from 1 in time order."""
     numbered = number_rows(compact, _SEQUENCE_ORDER, "trip_id")
-    return project(numbered, SEQUENCED_FACT, _foreign_keys() | {"revenue": revenue()})
+    return numbered.select(projection(SEQUENCED_FACT, _foreign_keys() | {"revenue": revenue()}))
+
+
+@built_once
+def _fact_columns() -> list[Column]:
+    return projection(FACT, _foreign_keys())
 
 
 def _foreign_keys() -> dict[str, Column]:

@@ -8,42 +8,13 @@ from tripmart.functions.calendar import period_of
 from tripmart.functions.clock import hour_number, hour_start
 from tripmart.months import Month
 from tripmart.rules import TRIP_RULES, TripRules
-from tripmart.schemas import (
-    DOUBLE,
-    INT,
-    LONG,
-    PERIOD,
-    PICKUP,
-    SOURCE_PERIOD,
-    STRING,
-    WALL_CLOCK,
-    schema_of,
-)
+from tripmart.schemas import PERIOD, PICKUP, SLIDING_TAKINGS, SOURCE_PERIOD
 from tripmart.sources.tables import MonthlyTable
 from tripmart.staging.trips import best_copies, enrich
 from tripmart.staging.validity import valid_records
 from tripmart.star.zones import with_pickup_borough
 from tripmart.streaming.state import BATCH, StreamState
 
-HOURLY_DEMAND = schema_of(
-    pulocationid=INT,
-    window_start=WALL_CLOCK,
-    trips=LONG,
-    passengers=LONG,
-    revenue=DOUBLE,
-    year=INT,
-    month=INT,
-)
-SLIDING_TAKINGS = schema_of(
-    pickup_borough=STRING,
-    window_start=WALL_CLOCK,
-    window_end=WALL_CLOCK,
-    reports=LONG,
-    takings=DOUBLE,
-    year=INT,
-    month=INT,
-)
-
 
 def maintain_hourly_demand(
     raw: DataFrame, target: MonthlyTable, state: StreamState, rules: TripRules = TRIP_RULES

@@ -1,59 +1,48 @@
 """An inbox folder as a stream, and the replay of a stored table through one."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tripmart.functions.calendar import in_months
+from tripmart.functions.calendar import month_ordinal
 from tripmart.operators.frames import months_in
 from tripmart.schemas import SOURCE_PERIOD
+from tripmart.scratch import scratch_path
+from tripmart.sources.storage import Folder
 
 
-@dataclass(frozen=True)
-class Inbox:
-    """A folder in which Parquet files of one declared ``schema`` arrive."""
+def read_inbox(
+    spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = 2**40
+) -> DataFrame:
+    """The Parquet files that arrive in a folder or its subfolders, as a stream."""
+    options = {"maxBytesPerTrigger": max_batch_bytes, "recursiveFileLookup": True}
+    return spark.readStream.load(path, "parquet", schema, **options)
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    max_batch_bytes: int = 2**40
 
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(self.path)
+def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], parts: int = 3) -> None:
+    """Backfill a streaming job from a stored table, in order of source month.
 
-    def deliver(self, rows: DataFrame) -> None:
-        rows.write.parquet(self.path, mode="append")
-
-
-def instalments(rows: DataFrame, count: int) -> list[DataFrame]:
-    """Cut a table into ``count`` parts in order of source month, each cut falling within a month."""
-    months = months_in(rows, SOURCE_PERIOD)
-    if not months:
-        return [rows]
-    share = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
-
-    def before_cut(cut: int):
-        at = cut * len(months) // count
-        within = in_months(months[at : at + 1], SOURCE_PERIOD) & (share < cut)
-        return in_months(months[:at], SOURCE_PERIOD) | within
-
-    return [rows.where(before_cut(part + 1) & ~before_cut(part)) for part in range(count)]
-
-
-def replay(
-    rows: DataFrame, path: str, start: Callable[[DataFrame], StreamingQuery], parts: int = 3
-) -> None:
-    """Backfill a streaming job from a stored table, through a new inbox at ``path``.
-
-    The job is started for each part and stops when it has caught up, as on a schedule, so it resumes
-    from its checkpoint every time.
+    The parts are written in one pass and then moved into a new inbox one by one. The job is started
+    for each and stops when it has caught up, as on a schedule, so it resumes every time.
     """
-    inbox = Inbox(rows.sparkSession, path, rows.schema)
-    for part in instalments(rows, parts):
-        inbox.deliver(part)
-        start(inbox.stream()).awaitTermination()
+    spark = rows.sparkSession
+    root = scratch_path(spark, "replay")
+    folder = Folder(spark, root)
+    rows.withColumn("part", _part_number(rows, parts)).write.parquet(root, partitionBy="part")
+    folder.make_subfolder("inbox")
+    for part in range(parts):
+        if folder.has(f"part={part}"):
+            folder.move(f"part={part}", f"inbox/{part}")
+        start(read_inbox(spark, f"{root}/inbox", rows.schema)).awaitTermination()
+
+
+def _part_number(rows: DataFrame, parts: int) -> Column:
+    """Deal the source months out in order, with each cut falling in the middle of a month."""
+    months = months_in(rows, SOURCE_PERIOD)
+    position = month_ordinal(SOURCE_PERIOD) * parts + F.pmod(F.xxhash64(*rows.columns), parts)
+    cuts = range(1, parts) if months else []
+    passed = [position >= months[cut * len(months) // parts].ordinal * parts + cut for cut in cuts]
+    return sum((cut.cast("int") for cut in passed), F.lit(0))

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.predicates import all_of
 from tripmart.months import Month
+from tripmart.operators.frames import empty_frame
 from tripmart.quality.raw_gate import NULL_COUNTS, content_findings, month_figures, volume_finding
 from tripmart.rules import RAW_LIMITS, TRIP_RULES, RawLimits, TripRules
 from tripmart.schemas import DELIVERED_AT, SOURCE_PERIOD
 from tripmart.sources.tables import MonthlyTable, Table
 from tripmart.staging.deliveries import latest_deliveries
-from tripmart.staging.trips import best_copies, enrich
+from tripmart.staging.trips import stage_by_month
 from tripmart.staging.validity import valid_records
 from tripmart.star.facts import fact_rows
 from tripmart.streaming.state import StreamState
@@ -33,6 +34,7 @@ def maintain_raw_quality(
         volume_finding(limits)["passed"].alias("enough_rows"),
         all_of(finding["passed"] for finding in content_findings(limits)).alias("content_passed"),
     )
+    target.create(empty_frame(raw.sparkSession, figures.schema))
     return state.start(figures, lambda all_months, _: target.overwrite(all_months), "complete")
 
 
@@ -46,7 +48,7 @@ def maintain_staged(
     """
 
     def restage(records: DataFrame, _: list[Month]) -> None:
-        staged.replace_months(enrich(best_copies(records)))
+        staged.replace_months(stage_by_month(records, rules), clustered=True)
 
     return state.start_journaled(valid_records(raw, rules), restage, SOURCE_PERIOD)
 
@@ -60,8 +62,8 @@ def maintain_latest_facts(
     """
 
     def replace(records: DataFrame, _: list[Month]) -> None:
-        trips = best_copies(latest_deliveries(records), per=[DELIVERED_AT])
-        fact.replace_months(fact_rows(enrich(trips, keep=[DELIVERED_AT]), keep=[DELIVERED_AT]))
+        trips = stage_by_month(latest_deliveries(records), rules, per=[DELIVERED_AT])
+        fact.replace_months(fact_rows(trips, keep=[DELIVERED_AT]), clustered=True)
 
     records = valid_records(reissued, rules, keep=[DELIVERED_AT])
     return state.start_journaled(records, replace, SOURCE_PERIOD)

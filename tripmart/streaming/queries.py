@@ -11,7 +11,6 @@ from tripmart.schemas import DELIVERED_AT, DROPOFF, PERIOD, PICKUP, ROUTE
 from tripmart.scratch import scratch_path
 from tripmart.sources import inputs
 from tripmart.sources.lake import Lake
-from tripmart.sources.tables import MonthlyTable, Table
 from tripmart.streaming import dashboards, layers, spells
 from tripmart.streaming.feed import replay
 from tripmart.streaming.state import StreamState
@@ -19,7 +18,7 @@ from tripmart.streaming.state import StreamState
 
 def stream_raw_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw month's running quality figures and verdict, once all its files have come."""
-    figures = Table(spark, scratch_path(spark, "raw-quality"))
+    figures = Lake.scratch(spark).raw_quality
     _run(layers.maintain_raw_quality, inputs.raw_trips(spark, data_dir), figures)
     return figures.read()
 
@@ -63,14 +62,14 @@ def stream_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, passengers and revenue per pickup zone and clock hour."""
-    demand = MonthlyTable(spark, scratch_path(spark, "hourly-demand"), dashboards.HOURLY_DEMAND)
+    demand = Lake.scratch(spark).hourly_demand
     _run(dashboards.maintain_hourly_demand, inputs.raw_trips(spark, data_dir), demand)
     return demand.read().drop(*PERIOD)
 
 
 def stream_borough_sliding_takings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's reports and takings over the last hour, every fifteen minutes."""
-    takings = MonthlyTable(spark, scratch_path(spark, "takings"), dashboards.SLIDING_TAKINGS)
+    takings = Lake.scratch(spark).sliding_takings
     raw, zones = inputs.raw_trips(spark, data_dir), inputs.zones(spark, data_dir)
     _run(dashboards.maintain_sliding_takings, raw, zones, takings)
     return takings.read().drop(*PERIOD)
@@ -78,13 +77,12 @@ def stream_borough_sliding_takings(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's spells of pickups that are at most ten minutes apart."""
-    busy = MonthlyTable(spark, scratch_path(spark, "busy-spells"), spells.BUSY_SPELLS)
+    busy = Lake.scratch(spark).busy_spells
     _run(spells.maintain_busy_spells, inputs.raw_trips(spark, data_dir), busy)
     return busy.read().drop(*PERIOD)
 
 
 def _run(job: Callable[..., StreamingQuery], rows: DataFrame, *arguments) -> None:
     """Replay ``rows`` through ``job(stream, *arguments, state)``, in a new working folder."""
-    folder = scratch_path(rows.sparkSession, "stream")
-    state = StreamState(f"{folder}/state")
-    replay(rows, f"{folder}/inbox", lambda stream: job(stream, *arguments, state))
+    state = StreamState(scratch_path(rows.sparkSession, "stream"))
+    replay(rows, lambda stream: job(stream, *arguments, state))

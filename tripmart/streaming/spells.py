@@ -9,35 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions.calendar import month_ordinal, period_of
+from tripmart.functions.calendar import month_ordinal_at, period_of
 from tripmart.functions.clock import SECOND, from_micros, micros, slot
 from tripmart.months import Month
 from tripmart.operators.frames import only_months
 from tripmart.operators.spans import merge_spans
 from tripmart.rules import TRIP_RULES, TripRules
-from tripmart.schemas import (
-    BOOLEAN,
-    INT,
-    LONG,
-    PERIOD,
-    PICKUP,
-    SOURCE_PERIOD,
-    WALL_CLOCK,
-    schema_of,
-)
+from tripmart.schemas import BOOLEAN, INT, LONG, PERIOD, PICKUP, SOURCE_PERIOD, schema_of
 from tripmart.sources.tables import MonthlyTable
 from tripmart.staging.trips import TRIP
 from tripmart.staging.validity import valid_records
 from tripmart.streaming.state import StreamState
 
-BUSY_SPELLS = schema_of(
-    pulocationid=INT,
-    first_pickup=WALL_CLOCK,
-    last_pickup=WALL_CLOCK,
-    trips=LONG,
-    year=INT,
-    month=INT,
-)
 _PIECES = schema_of(
     pulocationid=INT, first=LONG, last=LONG, events=LONG, at_edge=BOOLEAN, year=INT, month=INT
 )
@@ -102,4 +85,4 @@ def _months_reached(spells: DataFrame, months: list[Month]) -> list[Month]:
 
 
 def _month_at(count: Column) -> Column:
-    return month_ordinal(list(period_of(from_micros(count)).values()))
+    return month_ordinal_at(from_micros(count))

@@ -1,16 +1,16 @@
 """What a streaming job remembers between batches and across restarts."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.months import Month
 from tripmart.schemas import LONG, PERIOD, schema_of
-from tripmart.sources.tables import MonthlyTable
+from tripmart.session import settings
+from tripmart.sources.tables import MonthlyLog
 
 BATCH = "batch"
 
@@ -41,7 +41,9 @@ class StreamState:
         )
         if mode == "append":
             return writer.start()
-        with _shuffle_partitions(rows.sparkSession, self.state_partitions):
+        # A stream copies the session's settings when it starts, so they can be put back at once.
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with settings(rows.sparkSession, partitions):
             return writer.start()
 
     def start_journaled(
@@ -57,24 +59,12 @@ class StreamState:
         replaces its own entries, and outputs derive from the journal alone, so repeating is safe at
         any point. The work of a batch depends on its months and not on the length of the history.
         """
-        schema = schema_of(rows.schema, batch=LONG)
-        journal = MonthlyTable(rows.sparkSession, f"{self.folder}/journal", schema, period, (BATCH,))
+        path, schema = f"{self.folder}/journal", schema_of(rows.schema, batch=LONG)
+        journal = MonthlyLog(rows.sparkSession, path, schema, period, entry=BATCH)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            entries = batch.withColumn(BATCH, F.lit(batch_id))
-            if months := journal.replace_months(entries, clustered=True):
+            journal.record(batch.withColumn(BATCH, F.lit(batch_id)))
+            if months := journal.months_of_entry(batch_id):
                 rebuild(journal.read(months), months)
 
         return self.start(rows, handle, mode)
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be put back at once."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
