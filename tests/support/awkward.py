@@ -110,7 +110,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     ]
     write("raw_trips", raw, RAW)
     write("reissued_trips", _deliveries(chance, raw), REISSUED)
-    write("raw_trips_wide", [_widen(chance, row) for row in other_records()], layout(**codes, **ids))
+    wide = [_widen(chance, row) for row in other_records()]
+    write("raw_trips_wide", wide, layout(**codes, **ids))
     write(
         "raw_trips_text",
         [_as_text(chance, row) for row in other_records()],
@@ -217,7 +218,8 @@ def _facts(chance: random.Random, count: int) -> list[dict]:
     }
     rows = []
     for _ in range(count):
-        day = datetime(chance.choice([2019, 2020]), chance.choice([2, 3, 12]), chance.randint(1, 28))
+        year, month = chance.choice([2019, 2020]), chance.choice([2, 3, 12])
+        day = datetime(year, month, chance.randint(1, 28))
         row = dict.fromkeys(FACT.names, 1) | {
             "trip_id": f"trip {chance.randrange(count)}",
             "pickup_date_id": day.timetuple().tm_yday,

@@ -16,7 +16,7 @@ NAN = float("nan")
 INFINITY = float("inf")
 
 
-def record(pickup: str | datetime = "2024-01-06 08:00:00", seconds: float = 1800, **changes) -> dict:
+def record(pickup: str | datetime = "2024-01-06 08:00", seconds: float = 1800, **changes) -> dict:
     """A valid raw record, in the file of its own month unless ``changes`` say otherwise."""
     start = datetime.fromisoformat(pickup) if isinstance(pickup, str) else pickup
     return {

@@ -15,7 +15,8 @@ def publisher(spark, zones, tmp_path_factory):
     """A year of monthly files, each with a rejected row and a stray, and the zone list."""
     folder = tmp_path_factory.mktemp("publisher")
     for month in range(1, 13):
-        rows = [*month_of_records(2024, month), record(passenger_count=0), record(seconds=60 * month)]
+        rejected, from_january = record(passenger_count=0), record(seconds=60 * month)
+        rows = [*month_of_records(2024, month), rejected, from_january]
         files = raw_frame(spark, rows).drop(*SOURCE_PERIOD).coalesce(1)
         files.write.parquet(f"{folder}/trips_2024-{month:02d}")
     write_zone_csv(zones, f"{folder}/zones")
@@ -26,7 +27,7 @@ def publisher(spark, zones, tmp_path_factory):
 
 @pytest.fixture
 def run(publisher, tmp_path):
-    """Run a command line on the ``lake`` fixture; SOURCE, ZONES and DELIVERIES stand for options."""
+    """Run a command line on the ``lake`` fixture. Words in capitals stand for options."""
     options = {
         "SOURCE": f"--source={publisher}/trips_{{year}}-{{month}}",
         "ZONES": f"--zones={publisher}/zones",
@@ -40,7 +41,8 @@ def test_a_year_is_loaded_published_reissued_and_rolled_back(spark, run, lake, c
     assert run("load-year --year 2024 SOURCE ZONES --min-rows 5 --min-fact-rows 3") == 0
     assert capsys.readouterr().out.count(" passed") == 12
     assert run("publish-marts ZONES") == run("register --database loaded") == 0
-    assert values(lake.flows_mart.read(), "trips") == [spark.table("loaded.fact_trips").count()] == [37]
+    assert values(lake.flows_mart.read(), "trips") == [37]
+    assert spark.table("loaded.fact_trips").count() == 37
 
     assert run("publish-versions DELIVERIES") == 0
     assert lake.fact.read().count() == 39
@@ -77,10 +79,22 @@ def test_ranges_of_months_are_loaded_in_both_forms(run, lake):
     assert lake.fact.read().count() == 37
 
 
-def test_a_stream_catches_up_with_its_inbox(spark, run, lake, tmp_path):
-    raw_frame(spark, [record(), record()]).write.parquet(f"{tmp_path}/inbox")
-    assert run(f"stream --table staged --inbox {tmp_path}/inbox ZONES") == 0
-    assert lake.staged.read().count() == 1
+@pytest.mark.parametrize(
+    ("command", "table", "rows"),
+    [
+        ("stream-raw-quality", "raw_quality", 1),
+        ("stream-staged", "staged", 1),
+        ("stream-deliveries", "fact", 1),
+        ("stream-demand", "hourly_demand", 1),
+        ("stream-takings ZONES", "sliding_takings", 4),
+        ("stream-spells", "busy_spells", 1),
+    ],
+)
+def test_a_stream_catches_up_with_its_inbox(spark, run, lake, tmp_path, command, table, rows):
+    copies = [record(delivered_at=datetime(2024, 6, 1))] * 2
+    raw_frame(spark, copies).write.parquet(f"{tmp_path}/inbox")
+    assert run(f"{command} --inbox {tmp_path}/inbox --state {tmp_path}/state") == 0
+    assert getattr(lake, table).read().count() == rows
 
 
 def test_a_failed_gate_gives_exit_code_1_and_says_why(run, capsys):

@@ -18,7 +18,8 @@ MAY, JUNE = datetime(2024, 5, 1), datetime(2024, 6, 1)
 @pytest.fixture
 def loaded(spark, lake):
     """A lake with three trips in each of January and February, staged and in the fact."""
-    staging.stage_months(lake, raw_frame(spark, month_of_records(2024, 1) + month_of_records(2024, 2)))
+    raw = raw_frame(spark, month_of_records(2024, 1) + month_of_records(2024, 2))
+    staging.stage_months(lake, raw)
     curation.build_fact(lake)
     return lake
 
@@ -78,7 +79,8 @@ def test_merging_gives_one_result_in_any_order_and_when_repeated(spark, loaded,
 
 def test_the_fact_can_be_rolled_back_and_forward(spark, loaded):
     original = loaded.fact.read().toArrow()
-    june = month_of_records(2024, 1, 2, delivered_at=JUNE) + month_of_records(2024, 3, 1, delivered_at=JUNE)
+    june = month_of_records(2024, 1, 2, delivered_at=JUNE)
+    june += month_of_records(2024, 3, 1, delivered_at=JUNE)
     may = month_of_records(2024, 1, 1, delivered_at=MAY)
     for delivery in (june, may, june):
         reissues.publish_versions(loaded, raw_frame(spark, delivery))

@@ -13,8 +13,9 @@ from tripmart.estimates.sketches import QUANTILE_MEASURES
 from tripmart.schemas import PICKUP
 
 
-def by_stratum(statement, data_dir):
-    rows = run_sql(statement, data_dir).to_pylist()
+def by_stratum(aggregates, data_dir):
+    columns = f"year, month, pickup_borough, {aggregates}"
+    rows = run_sql(f"SELECT {columns} FROM (${{located_trips}}) GROUP BY ALL", data_dir).to_pylist()
     return {(row["year"], row["month"], row["pickup_borough"]): row for row in rows}
 
 
@@ -41,8 +42,7 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_dir):
     lists = ", ".join(f"list_sort(list({name})) AS {name}" for name in QUANTILE_MEASURES)
-    statement = f"SELECT year, month, pickup_borough, {lists} FROM (${{located_trips}}) GROUP BY ALL"
-    groups = by_stratum(statement, data_dir)
+    groups = by_stratum(lists, data_dir)
 
     rows = queries.approx_trip_quantiles(spark, data_dir).collect()
 
@@ -70,13 +70,7 @@ def test_frequent_routes_are_those_with_a_fifth_of_a_percent(spark, data_dir):
 
 
 def test_the_sample_has_the_exact_size_in_every_stratum(spark, data_dir):
-    strata = by_stratum(
-        """
-        SELECT year, month, pickup_borough, list(trip_id) AS ids, count_if(day(pickup) <= 15) AS early
-        FROM (${located_trips}) GROUP BY ALL
-        """,
-        data_dir,
-    )
+    strata = by_stratum("list(trip_id) AS ids, count_if(day(pickup) <= 15) AS early", data_dir)
 
     sample = queries.stratified_trip_sample(spark, data_dir).collect()
 

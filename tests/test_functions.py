@@ -39,8 +39,8 @@ def test_only_complete_iso_times_are_read(check):
         "0001-01-01 23:59:59.5": datetime(1, 1, 1, 23, 59, 59, 500_000),
     }
     # Damaged on purpose for this test.
-    unreadable = ["2023-02-29", "0000-01-01", "2024-01", "2024-01-01 10:00", "2024-01-01\n", "", None]
-    check(casts.parse_time, STRING, readable | dict.fromkeys(unreadable))
+    unreadable = ["2023-02-29", "0000-01-01", "2024-01", "2024-01-01 10:00", "2024-01-01\n", ""]
+    check(casts.parse_time, STRING, readable | dict.fromkeys([*unreadable, None]))
 
 
 def test_numbers_stored_as_text_are_converted(check):
@@ -62,15 +62,16 @@ def test_the_clock_counts_exactly_and_ignores_clock_changes(check):
         datetime(2024, 3, 10, 2, 30),
         datetime(9999, 12, 31, 23, 59, 59, 999_999),
     ]
-    elapsed = {time: time - datetime(1, 1, 1) for time in times}
-    check(clock.micros, WALL_CLOCK, {t: e // timedelta(microseconds=1) for t, e in elapsed.items()})
-    check(clock.whole_seconds, WALL_CLOCK, {t: e // timedelta(seconds=1) for t, e in elapsed.items()})
+    units = {clock.micros: timedelta(microseconds=1), clock.whole_seconds: timedelta(seconds=1)}
+    for count, unit in units.items():
+        check(count, WALL_CLOCK, {time: (time - datetime(1, 1, 1)) // unit for time in times})
     check(lambda time: clock.from_micros(clock.micros(time)), WALL_CLOCK, dict(zip(times, times)))
 
 
 def test_parts_of_the_day_change_at_12_17_and_22(check):
     parts = {0: "Morning", 11: "Morning", 12: "Afternoon", 16: "Afternoon"}
-    check(calendar.part_of_day, INT, parts | {17: "Evening", 21: "Evening", 22: "Night", None: None})
+    parts |= {17: "Evening", 21: "Evening", 22: "Night", None: None}
+    check(calendar.part_of_day, INT, parts)
 
 
 def test_every_listed_code_gets_its_label(check):

@@ -89,7 +89,8 @@ def test_the_curated_gate_names_every_failure(spark, zones):
 def test_a_fact_with_another_schema_is_refused_with_every_mismatch(spark):
     fact = fact_rows(staged_frame(spark, [record()]))
     changed = fact.withColumnRenamed("extra", "surcharge").withColumn("trip_id", F.lit(1))
-    with pytest.raises(SchemaError, match="trip_id is int.*extra is missing.*surcharge is unexpected"):
+    mismatches = "trip_id is int.*extra is missing.*surcharge is unexpected"
+    with pytest.raises(SchemaError, match=mismatches):
         rule_violations(changed)
 
 

@@ -111,7 +111,8 @@ def test_the_monthly_load_skips_bad_months_and_repeats_nothing(spark, lake):
 
 
 def test_only_the_requested_months_are_staged_and_built(spark, lake):
-    staging.stage_months(lake, raw_frame(spark, year_of_records(2024)), [Month(2024, 2), Month(2024, 5)])
+    raw = raw_frame(spark, year_of_records(2024))
+    staging.stage_months(lake, raw, [Month(2024, 2), Month(2024, 5)])
     assert curation.build_fact(lake, [Month(2024, 5), Month(2024, 6)]) == [Month(2024, 5)]
     assert lake.staged.months() == [Month(2024, 2), Month(2024, 5)]
 

@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_table, run_sql
 from tests.support.rows import month_of_records, record, staged_frame, values
@@ -131,8 +130,8 @@ def distances_to_segment_means(segmented):
 
 def test_trips_lie_nearest_to_their_own_segment(spark, data_dir):
     segmented = queries.trip_segments(spark, data_dir)
-    finite = f"SELECT trip_id, {', '.join(MEASURES)} FROM (${{staged_trips}}) WHERE isfinite(trip_distance)"
-    assert_same_table(segmented.drop("segment"), run_sql(finite, data_dir))
+    finite = run_sql("SELECT * FROM (${staged_trips}) WHERE isfinite(trip_distance)", data_dir)
+    assert_same_table(segmented.drop("segment"), finite.select(["trip_id", *MEASURES]))
     distances, own = distances_to_segment_means(segmented.toPandas())
     assert (distances.argmin(axis=1) == own).mean() >= 0.98
 
@@ -144,7 +143,11 @@ def test_segments_explain_four_fifths_of_the_variance(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("distances", "expected"),
-    [([5.0] * 3, [1]), ([1.0, 9.0], [1, 2]), ([1.0] * 50 + [1.001, 1.002, 1.003, 90.0], [1, 2, 3, 4, 5])],
+    [
+        ([5.0] * 3, [1]),
+        ([1.0, 9.0], [1, 2]),
+        ([1.0] * 50 + [1.001, 1.002, 1.003, 90.0], [1, 2, 3, 4, 5]),
+    ],
 )
 def test_as_many_segments_are_used_as_the_points_allow(spark, distances, expected):
     records = [record(vendorid=n, trip_distance=miles) for n, miles in enumerate(distances)]
@@ -159,7 +162,8 @@ def test_planted_oddities_are_flagged_for_the_right_reason(spark, zones):
     def trip(number, miles, minutes_per_mile=5, **changes):
         miles *= chance.uniform(0.9, 1.1)
         fare = 3 + 3 * miles
-        usual = {"trip_distance": miles, "fare_amount": fare, "tip_amount": fare * chance.random() / 4}
+        tip = fare * chance.uniform(0, 0.25)
+        usual = {"trip_distance": miles, "fare_amount": fare, "tip_amount": tip}
         return record(seconds=60 * miles * minutes_per_mile, vendorid=number, **usual | changes)
 
     usual = [trip(n, 2) for n in range(200)] + [trip(n, 12, dolocationid=30) for n in range(200)]
@@ -171,10 +175,12 @@ def test_planted_oddities_are_flagged_for_the_right_reason(spark, zones):
     }
     trips = staged_frame(spark, [*usual, *planted.values()])
     flagged = anomaly_scores(trips, zones).where("needs_review").join(trips, "trip_id")
-    assert [row.main_reason for row in flagged.orderBy(F.desc("vendorid")).collect()] == list(planted)
+    expected = {row["vendorid"]: reason for reason, row in planted.items()}
+    assert dict(values(flagged, "vendorid", "main_reason")) == expected
 
 
 def test_every_trip_gets_a_finite_anomaly_score(spark, data_dir):
     scores = queries.trip_anomaly_scores(spark, data_dir).toPandas()
-    assert sorted(scores.trip_id) == sorted(run_sql("${staged_trips}", data_dir)["trip_id"].to_pylist())
+    trips = run_sql("${staged_trips}", data_dir).to_pandas()
+    assert sorted(scores.trip_id) == sorted(trips.trip_id)
     assert np.isfinite(scores.anomaly_score).all()

@@ -10,9 +10,10 @@ from tests.support.compare import run_sql
 from tests.support.rows import record, staged_frame, values
 from tripmart.errors import TripmartError
 from tripmart.network import queries
-from tripmart.network.matrix import MAX_ZONES, trip_matrix
+from tripmart.network.matrix import trip_matrix
 from tripmart.network.paths import fastest_paths
 from tripmart.network.regions import travel_regions
+from tripmart.rules import MAX_ZONE_ID
 
 ROUTE_TRIPS = "SELECT pulocationid, dolocationid, count(*) FROM (${staged_trips}) GROUP BY ALL"
 
@@ -110,6 +111,6 @@ def test_two_cliques_with_one_bridge_are_two_regions(spark, zones):
 
 def test_a_graph_of_too_many_zones_is_refused(spark):
     zone = F.col("id").cast("int")
-    trips = spark.range(MAX_ZONES + 1).withColumns({"pulocationid": zone, "dolocationid": zone})
+    trips = spark.range(MAX_ZONE_ID + 1).withColumns({"pulocationid": zone, "dolocationid": zone})
     with pytest.raises(TripmartError, match="at most"):
         trip_matrix(trips)

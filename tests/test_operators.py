@@ -29,7 +29,8 @@ def chance():
 
 def test_percentiles_equal_those_of_numpy(spark, chance):
     def value():
-        return chance.choice([None, 0.0, -0.0, 5.0, chance.gauss(0, 3), chance.lognormvariate(0, 9)])
+        any_magnitude = chance.lognormvariate(0, 9)
+        return chance.choice([None, 0.0, -0.0, 5.0, chance.gauss(0, 3), any_magnitude])
 
     rows = [(chance.choice(["hot"] * 6 + ["a", "b", None]), value()) for _ in range(3000)]
     rows += [("single", 2.5), ("pair", 1.0), ("pair", 1000.0)]

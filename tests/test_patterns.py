@@ -14,11 +14,8 @@ NEW_YEAR = datetime(2024, 1, 1)
 
 def test_resend_groups_equal_those_from_all_pairs(spark):
     chance = random.Random(3)
-    records = [
-        record(NEW_YEAR + timedelta(seconds=10 * chance.randint(-90, 90)), 10 * chance.randint(6, 180))
-        for _ in range(500)
-    ]
-    staged = staged_frame(spark, records)
+    pickups = [NEW_YEAR + timedelta(seconds=10 * chance.randint(-90, 90)) for _ in range(500)]
+    staged = staged_frame(spark, [record(at, 10 * chance.randint(6, 180)) for at in pickups])
     trips = values(staged, PICKUP, "trip_id", DROPOFF)
 
     def linked(one, other):

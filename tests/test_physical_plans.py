@@ -34,7 +34,7 @@ def plan_of(spark, capsys):
         yield run
 
 
-def test_staging_shuffles_once_after_combining_copies_and_before_hashing(spark, sample_dir, plan_of):
+def test_staging_combines_copies_then_shuffles_once_then_hashes(spark, sample_dir, plan_of):
     after, before = plan_of(staged_trips(spark, sample_dir)).split("Exchange hashpartitioning")
     assert "partial_max" in before
     assert "sha2" in after and "sha2" not in before

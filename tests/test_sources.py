@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import data_files, month_of_records, raw_frame, values
-from tripmart.errors import SchemaError
+from tripmart.errors import SchemaError, TripmartError
 from tripmart.months import Month, months_of
 from tripmart.operators.frames import literal_frame
 from tripmart.schemas import INT, SOURCE_PERIOD, STRING, schema_of
@@ -79,6 +79,13 @@ def test_a_table_is_created_once_even_in_a_folder_that_exists(spark, tmp_path, n
     assert values(table.read(), "note") == ["first"]
 
 
+def test_creating_never_replaces_data_of_unknown_origin(table, notes):
+    table.replace_months(notes("precious", JANUARY))
+    with pytest.raises(TripmartError, match="holds data"):
+        table.create(notes("new", FEBRUARY))
+    assert values(table.read(), "note") == ["precious"]
+
+
 def test_monthly_files_keep_their_own_schemas_through_landing(spark, lake, tmp_path):
     for month, kind in [(1, "long"), (2, "double"), (4, "long")]:
         rows = raw_frame(spark, month_of_records(2024, month)).drop(*SOURCE_PERIOD)

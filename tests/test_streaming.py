@@ -77,7 +77,8 @@ def test_the_verdict_of_a_month_follows_its_files(spark, feed, lake):
 
 
 def test_deliveries_never_mix_in_whatever_order_their_pieces_come(spark, feed, lake):
-    staging.stage_months(lake, raw_frame(spark, month_of_records(2024, 1) + month_of_records(2024, 2)))
+    raw = raw_frame(spark, month_of_records(2024, 1) + month_of_records(2024, 2))
+    staging.stage_months(lake, raw)
     curation.build_fact(lake)
     february = data_files(f"{lake.fact.path}/year=2024/month=2")
     may, june, july = (datetime(2024, month, 1) for month in (5, 6, 7))

@@ -10,8 +10,10 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.errors import TripmartError
 from tripmart.months import Month, month_range, months_of, parse_year
@@ -31,8 +33,6 @@ from tripmart.streaming import dashboards, layers, spells
 from tripmart.streaming.feed import read_inbox
 from tripmart.streaming.state import StreamState
 
-_STREAMS = ("raw-quality", "staged", "facts", "hourly-demand", "takings", "busy-spells")
-
 # An option is required unless it has a default.
 _OPTIONS = {
     "lake": {"help": "root folder of the raw, staging and curated layers"},
@@ -46,12 +46,19 @@ _OPTIONS = {
     "as_of": {"type": datetime.fromisoformat, "help": "a wall-clock time in ISO form"},
     "min_fact_rows": {"type": int, "default": MIN_FACT_ROWS},
     "database": {"default": "default"},
-    "table": {"choices": _STREAMS},
     "inbox": {"help": "folder in which Parquet files arrive"},
+    "state": {"help": "the stream's own folder for its checkpoint and journal"},
     "interval": {"default": None, "help": "such as '5 minutes'; without it, stop when caught up"},
+    **{limit.name: {"type": limit.type, "default": limit.default} for limit in fields(RawLimits)},
+}
+
+# Parameters that are made from several options.
+_OPTION_GROUPS = {
+    "limits": [limit.name for limit in fields(RawLimits)],
+    "state": ["state", "interval"],
 }
 
-_COMMANDS: list[Callable[..., DataFrame | None]] = []
+_COMMANDS: list[Callable[..., DataFrame | StreamingQuery | None]] = []
 
 
 def command(function: Callable) -> Callable:
@@ -183,39 +190,56 @@ def register(lake, database):
 
 
 @command
-def stream(lake, table, inbox, zones, interval):
-    """Keep a table up to date from the files that arrive in an inbox."""
-    job, *arguments = {
-        "raw-quality": (layers.maintain_raw_quality, lake.raw_quality),
-        "staged": (layers.maintain_staged, lake.staged),
-        "facts": (layers.maintain_latest_facts, lake.fact_with_lineage),
-        "hourly-demand": (dashboards.maintain_hourly_demand, lake.hourly_demand),
-        "takings": (dashboards.maintain_sliding_takings, zones, lake.sliding_takings),
-        "busy-spells": (spells.maintain_busy_spells, lake.busy_spells),
-    }[table]
-    rows = read_inbox(lake.spark, inbox, REISSUED if table == "facts" else RAW)
-    state = StreamState(f"{lake.staging_dir}/streams/{table}", interval)
-    job(rows, *arguments, state).awaitTermination()
+def stream_raw_quality(lake, inbox, state):
+    """Keep each raw month's quality figures and verdict up to date."""
+    return layers.maintain_raw_quality(read_inbox(lake.spark, inbox, RAW), lake.raw_quality, state)
+
+
+@command
+def stream_staged(lake, inbox, state):
+    """Stage raw files as they arrive."""
+    return layers.maintain_staged(read_inbox(lake.spark, inbox, RAW), lake.staged, state)
+
+
+@command
+def stream_deliveries(lake, inbox, state):
+    """Keep each fact month at its latest delivery."""
+    reissued = read_inbox(lake.spark, inbox, REISSUED)
+    return layers.maintain_latest_facts(reissued, lake.fact_with_lineage, state)
+
+
+@command
+def stream_demand(lake, inbox, state):
+    """Keep each zone's hourly demand up to date."""
+    raw = read_inbox(lake.spark, inbox, RAW)
+    return dashboards.maintain_hourly_demand(raw, lake.hourly_demand, state)
+
+
+@command
+def stream_takings(lake, inbox, state, zones):
+    """Keep each borough's takings over the last hour up to date."""
+    raw = read_inbox(lake.spark, inbox, RAW)
+    return dashboards.maintain_sliding_takings(raw, zones, lake.sliding_takings, state)
+
+
+@command
+def stream_spells(lake, inbox, state):
+    """Keep each zone's busy spells up to date."""
+    return spells.maintain_busy_spells(read_inbox(lake.spark, inbox, RAW), lake.busy_spells, state)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    options = vars(_parser().parse_args(argv))
-    run = options.pop("run")
-    spark = create_session(f"tripmart {run.__name__}")
-    opened = {
-        "lake": lambda: Lake.under(spark, options["lake"]),
-        "zones": lambda: read_zone_csv(spark, options["zones"]),
-        "deliveries": lambda: spark.read.parquet(options["deliveries"]),
-        "limits": lambda: RawLimits(*[options[limit.name] for limit in fields(RawLimits)]),
-    }
+    options = _parser().parse_args(argv)
     try:
-        names = inspect.signature(run).parameters
-        summary = run(*[opened[name]() if name in opened else options[name] for name in names])
+        outcome = options.run(**_arguments(options))
     except TripmartError as error:
         print(error, file=sys.stderr)
         return 1
-    if summary is not None:
-        print(summary.orderBy(summary.columns).toPandas().to_string(index=False))
+    if isinstance(outcome, StreamingQuery):
+        outcome.awaitTermination()
+    elif outcome is not None:
+        # A job's summary has at most one row per month.
+        print(outcome.orderBy(outcome.columns).toPandas().to_string(index=False))
     return 0
 
 
@@ -223,20 +247,31 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmart", description="Load and check taxi trips.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for run in _COMMANDS:
-        subparser = commands.add_parser(_dashed(run.__name__), help=run.__doc__)
+        subparser = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__)
         subparser.set_defaults(run=run)
-        for name, settings in _options_of(run).items():
-            subparser.add_argument(f"--{_dashed(name)}", required="default" not in settings, **settings)
+        for names in _options_by_parameter(run).values():
+            for name in names:
+                flag, settings = f"--{name.replace('_', '-')}", _OPTIONS[name]
+                subparser.add_argument(flag, required="default" not in settings, **settings)
     return parser
 
 
-def _options_of(run: Callable) -> dict[str, dict]:
-    limits = {limit.name: {"type": limit.type, "default": limit.default} for limit in fields(RawLimits)}
-    options = {}
-    for name in inspect.signature(run).parameters:
-        options |= limits if name == "limits" else {name: _OPTIONS[name]}
-    return options
+def _arguments(options: argparse.Namespace) -> dict[str, object]:
+    """The arguments of the chosen command, with paths opened as what they point to."""
+    spark = create_session(f"tripmart {options.run.__name__}")
+    openers = {
+        "lake": partial(Lake.under, spark),
+        "zones": partial(read_zone_csv, spark),
+        "deliveries": spark.read.parquet,
+        "limits": RawLimits,
+        "state": StreamState,
+    }
+    arguments = {}
+    for parameter, names in _options_by_parameter(options.run).items():
+        given = [getattr(options, name) for name in names]
+        arguments[parameter] = openers[parameter](*given) if parameter in openers else given[0]
+    return arguments
 
 
-def _dashed(name: str) -> str:
-    return name.replace("_", "-")
+def _options_by_parameter(run: Callable) -> dict[str, list[str]]:
+    return {name: _OPTION_GROUPS.get(name, [name]) for name in inspect.signature(run).parameters}

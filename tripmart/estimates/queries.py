@@ -7,7 +7,7 @@ from tripmart.estimates.sketches import distinct_counts, frequent_routes, monthl
 from tripmart.functions.keys import trip_key
 from tripmart.schemas import NATURAL_KEY, PERIOD, PICKUP
 from tripmart.sources import inputs
-from tripmart.staging.queries import staged_trips
+from tripmart.staging.queries import staged_trips, stored_trips
 from tripmart.star.zones import with_pickup_borough
 
 
@@ -29,7 +29,8 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_trip_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A weighted one percent sample of the trips that covers every month and pickup borough."""
     strata = [*PERIOD, "pickup_borough"]
-    trips = with_pickup_borough(staged_trips(spark, data_dir), inputs.zones(spark, data_dir))
+    trips = stored_trips(spark, data_dir, *PERIOD, "trip_distance", "total_amount")
+    trips = with_pickup_borough(trips, inputs.zones(spark, data_dir))
     return stratified_sample(trips, strata, NATURAL_KEY, one_in=100, seed=seed).select(
         trip_key().alias("trip_id"), *strata, PICKUP, "trip_distance", "total_amount", "weight"
     )

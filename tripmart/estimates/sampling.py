@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import slot
-from tripmart.operators.joins import join_null_safe
+from tripmart.operators.joins import join_null_safe, stored_lookup
 from tripmart.operators.running import block_offsets
-from tripmart.scratch import materialize
 
 # The draw is cut into 2**14 lots by the leading bits of each row's ticket.
 _LOT_BITS = 14
@@ -20,8 +19,8 @@ def stratified_sample(
     """Draw one in ``one_in`` rows of each stratum, rounded up, and add their ``weight``.
 
     A row's ticket is a hash of the seed and its unique ``key``, and the lowest tickets win, so the
-    sample does not depend on the order or splitting of the input. A first pass counts the tickets per
-    lot. Only the rows of winning lots are then shuffled, and each lot is ranked on its own.
+    sample does not depend on the order or splitting of the input. A first pass counts the tickets
+    per lot. Only the rows of winning lots are then shuffled, and each lot is ranked on its own.
     """
     ticketed = rows.withColumn("_ticket", F.xxhash64(F.lit(seed), *key))
     ticketed = ticketed.withColumn("_lot", F.shiftright("_ticket", 64 - _LOT_BITS))
@@ -32,7 +31,7 @@ def stratified_sample(
     )
     in_lot = Window.partitionBy("_lot", *strata).orderBy("_ticket", *key)
     return (
-        join_null_safe(ticketed, materialize(winning_lots, "winning-lots"), ["_lot", *strata])
+        join_null_safe(ticketed, stored_lookup(winning_lots, "winning-lots"), ["_lot", *strata])
         .withColumn("_rank", F.col("_rows_before") + F.row_number().over(in_lot))
         .where(F.col("_rank") <= F.col("_drawn"))
         .select(*rows.columns, (F.col("_rows_total") / F.col("_drawn")).alias("weight"))

@@ -28,7 +28,8 @@ def distinct_counts(raw: DataFrame, log2_registers: int = 14) -> DataFrame:
         F.count("*").alias("raw_rows"),
         *[F.hll_sketch_agg(name, log2_registers).alias(name) for name in keys],
     )
-    periods = F.array(period_label(SOURCE_PERIOD), F.col("source_year").cast("string"), F.lit("all"))
+    year = F.col("source_year").cast("string")
+    periods = F.array(period_label(SOURCE_PERIOD), year, F.lit("all"))
     return (
         monthly.withColumn("period", F.explode(periods))
         .groupBy("period")
@@ -68,8 +69,8 @@ def monthly_quantiles(
 def frequent_routes(raw: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The routes that hold at least ``min_share`` of a source year's rows.
 
-    Routes are so few beside rows that each task's partial counts are no larger than a sketch of this
-    accuracy would be. The counts are therefore exact.
+    Routes are so few beside rows that each task's partial counts are no larger than a sketch of
+    this accuracy would be. The counts are therefore exact.
     """
     routes = raw.dropna(subset=list(ROUTE)).groupBy("source_year", *ROUTE).count()
     one_per_year = routes.groupBy("source_year").agg(F.sum("count").alias("year_rows"))

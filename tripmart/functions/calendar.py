@@ -77,4 +77,5 @@ def days_of_month(period: Sequence[str] = PERIOD) -> Column:
 
 def days_of_year(year: Column) -> Column:
     """An array of every date in the year."""
-    return F.sequence(F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31)))
+    first_day = F.make_date(year, F.lit(1), F.lit(1))
+    return F.sequence(first_day, F.make_date(year, F.lit(12), F.lit(31)))

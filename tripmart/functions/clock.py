@@ -3,7 +3,7 @@
 Spark's ``unix_micros``, ``date_trunc`` and ``timestampdiff`` place a ``timestamp_ntz`` in the
 session's time zone first, which shifts results around clock changes. These helpers count from a
 fixed wall-clock origin instead. The origin precedes every date, so counts are never negative and
-integer division always rounds down.
+integer division is always the floor.
 """
 
 from datetime import datetime
@@ -45,7 +45,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def slot(count: Column, length: int) -> Column:
-    """The number of the slot of ``length`` units that ``count`` falls in, without rounding error."""
+    """Which slot of ``length`` units ``count`` falls in: an exact integer division."""
     return F.call_function("div", count.cast("long"), F.lit(length))
 
 

@@ -8,16 +8,15 @@ from tripmart.functions.casts import is_finite
 from tripmart.functions.keys import trip_key
 from tripmart.functions.labels import CARD_PAYMENT, PAYMENT_LABELS
 from tripmart.operators.gaps import fill_gaps
-from tripmart.operators.joins import join_null_safe
+from tripmart.operators.joins import join_null_safe, stored_lookup
 from tripmart.operators.percentiles import Percentile, exact_percentiles
 from tripmart.schemas import PERIOD, ROUTE
-from tripmart.scratch import materialize
 from tripmart.star.dimensions import dim_payment
 from tripmart.star.zones import with_pickup_borough, with_zone
 
 
 def fare_summary(fact: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips, revenue, mean fare and tips as a share of fares, by payment type and pickup borough."""
+    """Trips, revenue, mean fare and tips per dollar of fare, by payment type and borough."""
     payments = dim_payment(fact.sparkSession).select("payment_type_id", "payment_type")
     return (
         with_zone(fact, zones, "pickup_location_id", pickup_borough="borough")
@@ -88,14 +87,13 @@ def fares_by_length(trips: DataFrame, longest_band: int = 30) -> DataFrame:
 def fare_outliers(trips: DataFrame, min_peers: int = 5, factor: float = 3) -> DataFrame:
     """Trips that cost more than ``factor`` times the median of their year, route and rate.
 
-    Fares are compared in whole cents, which doubles hold exactly. The medians are stored before they
-    are joined back, so that the trips need no shuffle when the medians are few enough to broadcast.
+    Fares are compared in whole cents, which doubles hold exactly. ``trips`` is read twice.
     """
     peer_group = ["year", *ROUTE, "ratecodeid"]
     scaled = F.col("fare_amount").cast("double") * 100
     priced = trips.withColumn("cents", F.when(is_finite(scaled), F.round(scaled)).otherwise(scaled))
     medians = exact_percentiles(priced, peer_group, {"median_cents": Percentile("cents", 0.5)})
-    medians = materialize(medians.where(F.col("group_size") >= min_peers), "median-fares")
+    medians = stored_lookup(medians.where(F.col("group_size") >= min_peers), "median-fares")
     return (
         join_null_safe(priced, medians, peer_group)
         .where(F.col("cents") > factor * F.col("median_cents"))

@@ -8,7 +8,7 @@ from tripmart.plans import publishing, reissues
 from tripmart.plans.queries import lake_with_fact
 from tripmart.sources import inputs
 from tripmart.sources.lake import Lake
-from tripmart.staging.queries import staged_trips
+from tripmart.staging.queries import staged_trips, stored_trips
 from tripmart.star.facts import fact_rows
 
 
@@ -20,7 +20,7 @@ def mart_trip_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_volume_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored volume mart after the reissued months are reloaded and recomputed, and no others."""
+    """The stored volume mart after only the reissued months are reloaded and recomputed."""
     lake = lake_with_fact(spark, data_dir)
     publishing.refresh_volume(lake, lake.fact.months())
     reloaded = reissues.reload_months(lake, inputs.reissued_trips(spark, data_dir))
@@ -79,7 +79,7 @@ def fare_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely overcharges: fares far above the usual one for their route and rate."""
-    return fares.fare_outliers(staged_trips(spark, data_dir))
+    return fares.fare_outliers(stored_trips(spark, data_dir, "year", "fare_amount"))
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.aggregates import trips_and_revenue
+from tripmart.functions.aggregates import sum_where, trips_and_revenue
 from tripmart.functions.calendar import days_of_year, month_ordinal, period_label
 from tripmart.functions.clock import slot
 from tripmart.functions.keys import time_key
@@ -23,32 +23,35 @@ def trip_volume(fact: DataFrame) -> DataFrame:
 
 
 def daily_trend(trips: DataFrame) -> DataFrame:
-    """Trips and revenue on every day of each year with trips, with weekly and year-to-date figures."""
+    """Trips and revenue on every day of each year with trips, with weekly and yearly trends."""
     daily = trips.groupBy("year", F.col(PICKUP).cast("date").alias("full_date")).agg(
         *trips_and_revenue()
     )
     calendar = fill_gaps(daily, ["year"], "full_date", days_of_year(F.col("year")))
-    calendar = calendar.withColumns(
-        {name: F.coalesce(name, F.lit(0)) for name in ("trips", "revenue")}
-    )
 
-    # The weekly window has no partitions, since it crosses year ends; it sees one row per day.
-    by_day = Window.orderBy(F.unix_date("full_date"))
-    year_to_date = Window.partitionBy("year").orderBy("full_date")
-    return calendar.select(
-        "full_date",
-        "trips",
-        "revenue",
-        F.avg("trips").over(by_day.rangeBetween(-6, 0)).alias("mean_trips_7d"),
-        F.max("trips").over(by_day.rangeBetween(-7, -7)).alias("trips_week_before"),
-        F.sum("trips").over(year_to_date).alias("trips_ytd"),
-        F.sum("revenue").over(year_to_date).alias("revenue_ytd"),
+    # A year's last week is lent to the next year, whose first days look back on it.
+    seen_from = F.explode(F.sequence("year", F.year(F.date_add("full_date", 7))))
+    by_day = Window.partitionBy("seen_from").orderBy(F.unix_date("full_date"))
+    own_year = F.col("year") == F.col("seen_from")
+    trends = {
+        "mean_trips_7d": F.avg("trips").over(by_day.rangeBetween(-6, 0)),
+        "trips_week_before": F.max("trips").over(by_day.rangeBetween(-7, -7)),
+        "trips_ytd": sum_where(own_year, "trips").over(by_day),
+        "revenue_ytd": sum_where(own_year, "revenue").over(by_day),
+    }
+    return (
+        calendar.fillna(0)
+        .withColumn("seen_from", seen_from)
+        .withColumns(trends)
+        .where(own_year)
+        .select("full_date", "trips", "revenue", *trends)
     )
 
 
 def slot_demand(trips: DataFrame) -> DataFrame:
     """Demand, earnings and speed in each of the 168 hours of the week."""
-    slotted = trips.withColumn("time_key", time_key(F.col("pickup_hour"), F.col("pickup_dayofweek")))
+    hour_of_week = time_key(F.col("pickup_hour"), F.col("pickup_dayofweek"))
+    slotted = trips.withColumn("time_key", hour_of_week)
     totals = slotted.groupBy("time_key").agg(
         F.count("*").alias("trips"),
         F.sum("passenger_count").alias("passengers"),

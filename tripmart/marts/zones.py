@@ -50,7 +50,7 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def net_flows(trips: DataFrame) -> DataFrame:
-    """Dropoffs minus pickups per zone and hour of the day, and their running sum through the day."""
+    """Dropoffs minus pickups per zone and hour of the day, with their running sum."""
 
     def movement(zone: str, time: str, pickups: int):
         return F.struct(

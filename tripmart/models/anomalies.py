@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import part_of_day
 from tripmart.functions.keys import fingerprint
+from tripmart.operators.joins import stored_lookup
 from tripmart.operators.percentiles import Percentile, exact_percentiles
 from tripmart.schemas import PERIOD, ROUTE
 from tripmart.scratch import materialize
@@ -30,10 +31,18 @@ class Aspect(NamedTuple):
 
 
 ASPECTS = (
-    Aspect("speed", [("length", "pickup_borough", "day_part", "pickup_weekend"), ("length",)], 0.15),
-    Aspect("fare", [("year", "ratecodeid", "length", "duration"), ("ratecodeid", "duration")], 0.1),
-    Aspect("tip", [("payment_type",)], 0.1),
-    Aspect("route", [ROUTE, ("pickup_borough", "dropoff_borough")], 0.15),
+    Aspect(
+        "speed",
+        peers=[("length", "pickup_borough", "day_part", "pickup_weekend"), ("length",)],
+        least_spread=0.15,
+    ),
+    Aspect(
+        "fare",
+        peers=[("year", "ratecodeid", "length", "duration"), ("ratecodeid", "duration")],
+        least_spread=0.1,
+    ),
+    Aspect("tip", peers=[("payment_type",)], least_spread=0.1),
+    Aspect("route", peers=[ROUTE, ("pickup_borough", "dropoff_borough")], least_spread=0.15),
 )
 
 # The 10th and 90th percentile of a normal distribution lie this many standard deviations apart.
@@ -52,7 +61,7 @@ def anomaly_scores(
     their Euclidean length, so a mix of mildly odd aspects also stands out.
     """
     scored = materialize(_features(trips, zones), "anomaly-features")
-    norms = materialize(_norms(scored, min_peers), "anomaly-norms")
+    norms = stored_lookup(_norms(scored, min_peers), "anomaly-norms")
     for aspect in ASPECTS:
         scored = _with_deviation(scored, norms, aspect)
 
@@ -70,7 +79,7 @@ def anomaly_scores(
 
 
 def _features(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each trip's value for every aspect, on a logarithmic scale, and a hash for every peer group."""
+    """Each trip's value for every aspect, on a log scale, and a hash for every peer group."""
 
     def bounded(value: Column) -> Column:
         return F.least(F.greatest(value, F.lit(-20.0)), F.lit(20.0))

@@ -17,10 +17,10 @@ _KNOTS = {f"miles_beyond_{index}": knot for index, knot in enumerate((-3, 0, 1,
 def predict_durations(
     trips: DataFrame, zones: DataFrame, cutoff: datetime, rules: TripRules = TRIP_RULES
 ) -> DataFrame:
-    """Learn from the trips before ``cutoff`` and predict the others, beside the median as a baseline.
+    """Learn from the trips before ``cutoff`` and predict the others; the baseline is the median.
 
-    The model is a ridge regression of log minutes, so place and time act as factors on the duration.
-    Without earlier trips, prediction and baseline are null.
+    The model is a ridge regression of log minutes, so place and time act as factors on the
+    duration. Without earlier trips, prediction and baseline are null.
     """
     slopes = {name: F.greatest(log_miles() - knot, F.lit(0)) for name, knot in _KNOTS.items()}
     history, upcoming = split_at(with_context(trips, zones).withColumns(slopes), cutoff)

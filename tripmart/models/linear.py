@@ -77,8 +77,8 @@ def fit_cells(
     """Fit ``learner`` to groups of like trips, each with a ``label`` and its number of ``trips``.
 
     Grouping first means that the learner's passes run over the groups and not over the trips. The
-    ridge ``penalty`` does not grow with the data: it holds back rare categories and fades for common
-    ones. Returns ``None`` if there is nothing to learn from.
+    ridge ``penalty`` does not grow with the data: it holds back rare categories and fades for
+    common ones. Returns ``None`` if there is nothing to learn from.
     """
     cells = materialize(cells, "training-cells")
     trips = cells.agg(F.sum("trips")).first()[0]

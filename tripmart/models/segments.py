@@ -71,7 +71,8 @@ def _grid_centres(cells: np.ndarray, k: int, max_steps: int = 200) -> np.ndarray
     for _ in range(max_steps):
         members = [labels == label for label in np.unique(labels)]
         centres = np.array([np.average(places[m], axis=0, weights=weights[m]) for m in members])
-        previous, labels = labels, ((centres**2).sum(axis=1) - 2 * places @ centres.T).argmin(axis=1)
+        distances = ((places[:, None] - centres) ** 2).sum(axis=2)
+        previous, labels = labels, distances.argmin(axis=1)
         if np.array_equal(previous, labels):
             break
     return centres
@@ -80,7 +81,7 @@ def _grid_centres(cells: np.ndarray, k: int, max_steps: int = 200) -> np.ndarray
 def _refine(
     points: DataFrame, centres: np.ndarray, k: int, max_unsettled: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's algorithm on all trips. Returns the centres to assign by, and their segments' means."""
+    """Lloyd's algorithm on all trips. Returns the centres to assign by and the resulting means."""
     candidate = None
     while True:
         nearest = _nearest(centres)
@@ -106,13 +107,11 @@ def _refine(
 
 def _nearest(centres: np.ndarray) -> Column:
     """The ``index`` of the nearest centre, with the squared ``distance`` to it."""
-    options = [
-        F.struct(
-            sum((F.col(a) - at) * (F.col(a) - at) for a, at in zip(_AXES, centre)).alias("distance"),
-            F.lit(index).alias("index"),
-        )
-        for index, centre in enumerate(centres.tolist())
-    ]
+    options = []
+    for index, centre in enumerate(centres.tolist()):
+        offsets = [F.col(axis) - coordinate for axis, coordinate in zip(_AXES, centre)]
+        distance = sum(offset * offset for offset in offsets)
+        options.append(F.struct(distance.alias("distance"), F.lit(index).alias("index")))
     return F.array_min(F.array(*options))
 
 

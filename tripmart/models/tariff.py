@@ -14,9 +14,9 @@ _COLLINEAR = 1e-12
 def monthly_tariffs(trips: DataFrame, min_trips: int = 30, max_miles: float = 100) -> DataFrame:
     """Fit ``fare = base_fare + per_mile * miles + per_minute * minutes`` by least squares.
 
-    Only standard-rate trips up to ``max_miles`` count; longer ones are meter faults. One aggregation
-    yields the centred moments of every month, from which the fit follows in closed form. It is null
-    where it is not unique or a fare is infinite.
+    Only standard-rate trips up to ``max_miles`` count; longer ones are meter faults. One
+    aggregation yields the centred moments of every month, from which the fit follows in closed
+    form. It is null where it is not unique or a fare is infinite.
     """
     miles, minutes, fare = "trip_distance", "trip_duration_minutes", "fare_amount"
     var_miles, var_minutes = F.var_pop(miles), F.var_pop(minutes)

@@ -30,4 +30,4 @@ def predict_tipping(trips: DataFrame, zones: DataFrame, cutoff: datetime) -> Dat
     learner = LogisticRegression(family="binomial", tol=1e-4)
     model = fit_cells(cells, _FEATURES, [], learner, penalty=5.0)
     chance = F.lit(None).cast("double") if model is None else 1 / (1 + F.exp(-model.score()))
-    return upcoming.select("trip_id", F.col("label").alias("tipped"), chance.alias("tip_probability"))
+    return upcoming.select("trip_id", "label", chance).toDF("trip_id", "tipped", "tip_probability")

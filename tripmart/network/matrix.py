@@ -6,11 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tripmart.errors import TripmartError
+from tripmart.rules import MAX_ZONE_ID
 from tripmart.schemas import ROUTE
 
-# Far above what the default zone rule admits, and still only a few megabytes.
-MAX_ZONES = 1_000
-
 
 class ZoneMatrix(NamedTuple):
     """``values[i, j]`` is the figure from ``zones[i]`` to ``zones[j]``, 0 without such a route."""
@@ -22,13 +20,13 @@ class ZoneMatrix(NamedTuple):
 def zone_matrix(routes: DataFrame, figure: str) -> ZoneMatrix:
     """Fetch a table with one row per route. Zones come in ascending order.
 
-    Raises instead of fetching the routes of more than ``MAX_ZONES`` zones.
+    Staged trips cannot have more than ``MAX_ZONE_ID`` zones; any other table that does is refused.
     """
-    table = routes.select(*ROUTE, figure).limit(MAX_ZONES**2 + 1).toArrow()
+    table = routes.select(*ROUTE, figure).limit(MAX_ZONE_ID**2 + 1).toArrow()
     origins, destinations, figures = (column.to_numpy() for column in table.columns)
     zones = np.union1d(origins, destinations)
-    if len(zones) > MAX_ZONES:
-        raise TripmartError(f"the zone graph is meant for at most {MAX_ZONES} zones")
+    if len(zones) > MAX_ZONE_ID:
+        raise TripmartError(f"the zone graph is meant for at most {MAX_ZONE_ID} zones")
     values = np.zeros((len(zones), len(zones)))
     values[np.searchsorted(zones, origins), np.searchsorted(zones, destinations)] = figures
     return ZoneMatrix(zones, values)

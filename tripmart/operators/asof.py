@@ -6,18 +6,16 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import hour_number
 
 
-def join_next(
-    probes: DataFrame, events: DataFrame, key: str, time: str, payload: str
-) -> DataFrame:
+def join_next(probes: DataFrame, events: DataFrame, key: str, time: str, payload: str) -> DataFrame:
     """Give each probe the first event of its ``key`` at or after its ``time``.
 
     Both sides have the columns ``key`` and ``time``, without nulls. The result is ``probes`` with a
-    struct ``next`` of the event's ``time`` and ``payload``, null if there is none. Among simultaneous
-    events the smallest payload wins.
+    struct ``next`` of the event's ``time`` and ``payload``, null if there is none. Among
+    simultaneous events the smallest payload wins.
 
-    Both sides are first reduced to one timeline of distinct instants. Each hour of a key is searched
-    on its own, and falls back on the first event of a later hour, which a window over one row per
-    hour supplies. So no task holds more than an hour of instants, however busy a key is.
+    Both sides are first reduced to one timeline of distinct instants. Each hour of a key is
+    searched on its own, and falls back on the first event of a later hour, which a window over one
+    row per hour supplies. So no task holds more than an hour of instants, however busy a key is.
     """
     timeline = (
         events.select(key, time, payload, F.lit(False).alias("_probed"))

@@ -14,7 +14,7 @@ from tripmart.schemas import INT, PERIOD, schema_of
 
 
 def projection(schema: StructType, derived: Mapping[str, Column]) -> list[Column]:
-    """The columns of ``schema`` with its types: from ``derived`` if named there, else as they are."""
+    """The columns of ``schema`` with its types, taken from ``derived`` if they are named there."""
     return [
         (derived[field.name] if field.name in derived else F.col(field.name))
         .cast(field.dataType.simpleString())

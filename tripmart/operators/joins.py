@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.predicates import all_of
 from tripmart.schemas import PERIOD
+from tripmart.scratch import materialize
 
-MAX_BROADCAST_ROWS = 100_000
+# Lookups have a few short columns, so this is some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,7 +33,16 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 
     A larger one is returned as it is and joins by shuffle, where Spark splits skewed keys.
     """
-    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+
+
+def stored_lookup(summary: DataFrame, purpose: str) -> DataFrame:
+    """Prepare a summary of unknown size for being joined back to the rows that it came from.
+
+    Inside one plan Spark would shuffle the rows before it learned that the summary is small, and it
+    could not split a skewed key, because the summary would already be partitioned by that key.
+    """
+    return broadcast_if_small(materialize(summary, purpose))
 
 
 def side_by_side(summaries: Sequence[DataFrame]) -> DataFrame:

@@ -5,19 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.scratch import materialize
+from tripmart.operators.joins import stored_lookup
 
 
 def flag_possible_repeats(rows: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``, which is true for every row whose ``key`` is repeated and for hardly any other.
 
-    Only 64-bit hashes of the key are shuffled, so a collision can flag a unique row. The repeated
-    hashes are stored before they are joined back: Spark then broadcasts them if they are few, and
-    otherwise runs a plain shuffle join, in which it can split a key with a great many copies.
+    Only 64-bit hashes of the key are shuffled, so a collision can flag a unique row.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*key))
     repeated = hashed.groupBy("_hash").agg((F.count("*") > 1).alias(flag)).where(flag)
-    flagged = hashed.join(materialize(repeated, "repeated-keys"), "_hash", "left")
+    flagged = hashed.join(stored_lookup(repeated, "repeated-keys"), "_hash", "left")
     return flagged.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 

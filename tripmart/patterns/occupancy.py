@@ -10,10 +10,10 @@ from tripmart.schemas import DROPOFF, NATURAL_KEY, PICKUP
 
 
 def daily_peaks(trips: DataFrame) -> DataFrame:
-    """Each day's greatest number of trips under way, when it was first reached, and the hours driven.
+    """Each day's peak of trips under way, when it was first reached, and the hours driven.
 
-    A trip is cut at every full hour, so that each hour starts from zero and can be swept on its own.
-    Starts and ends are netted per instant before the sweep.
+    A trip is cut at every full hour, so that each hour starts from zero and can be swept on its
+    own. Starts and ends are netted per instant before the sweep.
     """
     start, end, hour = F.col("start"), F.col("end"), F.col("hour")
     pieces = (
@@ -50,7 +50,9 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
 
 def waits_for_next_pickup(trips: DataFrame) -> DataFrame:
     """For each trip, the next pickup in the zone where it ended, however much later that is."""
-    pickups = trips.select("trip_id", "pulocationid", PICKUP).toDF("trip_id", "dolocationid", DROPOFF)
+    pickups = trips.select(
+        "trip_id", F.col("pulocationid").alias("dolocationid"), F.col(PICKUP).alias(DROPOFF)
+    )
     # The natural key is a third the size of its hash, so it is the one that gets shuffled.
     arrivals = trips.select(*NATURAL_KEY)
     return join_next(arrivals, pickups, key="dolocationid", time=DROPOFF, payload="trip_id").select(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.patterns.occupancy import daily_peaks, waits_for_next_pickup
 from tripmart.patterns.resends import resend_groups
 from tripmart.patterns.sharing import sharing_potential
-from tripmart.staging.queries import staged_trips
+from tripmart.staging.queries import staged_trips, stored_trips
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,4 +25,4 @@ def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of staged trips that are one trip sent several times with shifted times."""
-    return resend_groups(staged_trips(spark, data_dir))
+    return resend_groups(stored_trips(spark, data_dir, "trip_distance"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import SECOND, micros, slot
 from tripmart.functions.keys import trip_key
 from tripmart.operators.components import connected_components
+from tripmart.operators.joins import broadcast_if_small, stored_lookup
 from tripmart.schemas import DROPOFF, PICKUP, ROUTE
 from tripmart.scratch import materialize
 
@@ -39,12 +40,13 @@ def resend_groups(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     points = materialize(points, "resend-candidates")
 
     roots = connected_components(_linked_cells(points)).withColumnRenamed("node", "cell")
-    members = points.join(roots, "cell", "left").withColumn("root", F.coalesce("root", "cell"))
+    members = points.join(broadcast_if_small(roots), "cell", "left")
+    members = members.withColumn("root", F.coalesce("root", "cell"))
     groups = members.groupBy("root").agg(
         F.min(F.struct(PICKUP, "trip_id"))["trip_id"].alias("group_id"),
         F.count("*").alias("group_size"),
     )
-    groups = materialize(groups.where(F.col("group_size") > 1), "resend-groups")
+    groups = stored_lookup(groups.where(F.col("group_size") > 1), "resend-groups")
     is_first = (F.col("trip_id") == F.col("group_id")).alias("is_first")
     return members.join(groups, "root").select("trip_id", "group_id", "group_size", is_first)
 
@@ -52,7 +54,8 @@ def resend_groups(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
 def _with_company(trips: DataFrame, strip: Column) -> DataFrame:
     """The trips that have a look-alike in their own strip of pickup time or the next to it.
 
-    Most have none. This test shuffles only hashes, and a collision merely lets an extra trip through.
+    Most have none. This test shuffles only hashes, and a collision merely lets an extra trip
+    through.
     """
 
     def strip_hash(offset: int) -> Column:
@@ -66,7 +69,7 @@ def _with_company(trips: DataFrame, strip: Column) -> DataFrame:
         .where(F.col("trips") > 1)
         .select(F.explode(F.array_distinct("strips")).alias("strip"))
     )
-    return trips.join(materialize(crowded, "crowded-strips"), own == F.col("strip"), "left_semi")
+    return trips.join(stored_lookup(crowded, "crowded-strips"), own == F.col("strip"), "left_semi")
 
 
 def _linked_cells(points: DataFrame) -> DataFrame:
@@ -95,7 +98,7 @@ def _linked_cells(points: DataFrame) -> DataFrame:
             F.min(F.when(far == 1, F.col("y") * dy)).alias("far_y"),
         )
     )
-    sweep = Window.partitionBy("near", dx, dy).orderBy("x")
+    sweep = Window.partitionBy("near.column", "near", dx, dy).orderBy("x")
     return (
         depths.withColumn("linked", F.min("far_y").over(sweep) <= F.col("near_y"))
         .where("linked")

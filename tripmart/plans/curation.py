@@ -33,8 +33,10 @@ def build_dimensions(lake: Lake, zones: DataFrame, days: DataFrame | None = None
     """Replace the four dimensions. By default the dates cover every year of the stored fact."""
     if days is None:
         days = days_in_months(lake.spark, months_of(month.year for month in lake.fact.months()))
-    dimensions = Dimensions.build(zones, days)
+    store_dimensions(lake, Dimensions.build(zones, days))
 
+
+def store_dimensions(lake: Lake, dimensions: Dimensions) -> None:
     def write(name: str) -> None:
         lake.dimension(name).overwrite(getattr(dimensions, name))
 

@@ -188,7 +188,9 @@ def register_star_catalog(
     return catalog.table_sizes(spark, database)
 
 
-def run_year_load(spark: SparkSession, data_dir: str, min_rows: int = EXTRACT_MIN_ROWS) -> DataFrame:
+def run_year_load(
+    spark: SparkSession, data_dir: str, min_rows: int = EXTRACT_MIN_ROWS
+) -> DataFrame:
     """How each month fared when every source year is loaded, through both gates, into one lake."""
     lake = Lake.scratch(spark)
     raw, zones = inputs.raw_trips(spark, data_dir), inputs.zones(spark, data_dir)

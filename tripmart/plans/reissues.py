@@ -47,8 +47,8 @@ def publish_versions(lake: Lake, reissued: DataFrame, rules: TripRules = TRIP_RU
     months = months_in(valid_records(reissued, rules), SOURCE_PERIOD)
     history = lake.fact_versions
     never_reissued = set(months).difference(history.months())
-    originals = lake.fact.read(never_reissued).withColumn(DELIVERED_AT, F.lit(None).cast(WALL_CLOCK))
-    history.record(originals)
+    originals = lake.fact.read(never_reissued)
+    history.record(originals.withColumn(DELIVERED_AT, F.lit(None).cast(WALL_CLOCK)))
 
     delivered = stage_by_month(reissued, rules, per=[DELIVERED_AT])
     history.record(fact_rows(delivered, keep=[DELIVERED_AT]))
@@ -59,8 +59,8 @@ def publish_versions(lake: Lake, reissued: DataFrame, rules: TripRules = TRIP_RU
 def restore_as_of(lake: Lake, moment: datetime) -> DataFrame:
     """Roll the fact back, or forward, to its state at ``moment``, from the kept versions alone.
 
-    A month that was first delivered later becomes empty. Returns the ``delivered_at`` of the version
-    now in place for each restored month.
+    A month that was first delivered later becomes empty. Returns the ``delivered_at`` of the
+    version now in place for each restored month.
     """
     delivered_at, cutoff = F.col(DELIVERED_AT), wall_clock(moment)
     known = lake.fact_versions.read().where(delivered_at.isNull() | (delivered_at <= cutoff))

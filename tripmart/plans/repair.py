@@ -27,8 +27,8 @@ def repair_fact(lake: Lake, faulty: DataFrame, dimensions: Dimensions) -> None:
     Among a trip's usable rows the one in the earliest month is kept, then the one with the greatest
     total. The result is checked again. ``faulty`` may be the lake's own fact.
 
-    Only hashes of ids are shuffled in full. The rows in doubt are set aside and numbered, which tells even
-    identical copies apart and lets an id with millions of copies spread over all tasks.
+    Only hashes of ids are shuffled in full. The rows in doubt are set aside and numbered, which
+    tells even identical copies apart and lets an id with millions of copies spread over all tasks.
     """
     require_schema(faulty, FACT, "the fact table")
     marked = _with_reason(flag_possible_repeats(faulty, ["trip_id"], "contested"), dimensions)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.calendar import in_months, month_ordinal
 from tripmart.months import Month
 from tripmart.operators.frames import months_in, only_months
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.rules import TRIP_RULES, TripRules
 from tripmart.schemas import PERIOD, SOURCE_PERIOD, STAGED
 from tripmart.scratch import materialize
@@ -66,7 +67,8 @@ def refile_strays(
 
     # The staged table is the large side, so it is filtered by the strays instead of shuffled.
     staged_ids = lake.staged.read(months_in(strays)).select("trip_id")
-    known = staged_ids.join(strays, "trip_id", "left_semi").withColumn("is_staged", F.lit(True))
+    known = staged_ids.join(broadcast_if_small(strays.select("trip_id")), "trip_id", "left_semi")
+    known = known.withColumn("is_staged", F.lit(True))
     outcome = (
         F.when(F.col("is_staged"), "already_staged")
         .when(~F.col("year").isin(list(years)), "out_of_range")

@@ -9,11 +9,10 @@ from tripmart.functions.casts import is_finite, nan_to_null
 from tripmart.functions.keys import trip_key
 from tripmart.functions.labels import names_where
 from tripmart.functions.predicates import fails
-from tripmart.operators.joins import join_null_safe, union_all
+from tripmart.operators.joins import join_null_safe, stored_lookup, union_all
 from tripmart.operators.repeats import possible_repeats
 from tripmart.rules import TRIP_RULES, TripRules
 from tripmart.schemas import DROPOFF, MEASURES, PERIOD, PICKUP, ROUTE, SOURCE_PERIOD
-from tripmart.scratch import materialize
 from tripmart.staging.conform import conform
 from tripmart.staging.trips import TRIP, best_copies, enrich
 from tripmart.staging.validity import trip_checks, valid_records
@@ -141,8 +140,7 @@ def reconcile_layers(
 def reversals(raw: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
     """The staged trips that a negative record cancels. Staging drops it and so overstates revenue.
 
-    Refunds are reduced to one row per ride and stored, so they are broadcast when they are few, and
-    only the records that they match go on to be deduplicated.
+    Refunds are reduced to one row per ride, and only the records that they match are deduplicated.
     """
     ride = [PICKUP, DROPOFF, *ROUTE, "vendorid"]
     refunds = (
@@ -152,7 +150,7 @@ def reversals(raw: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
         .agg(F.count("*").alias("reversal_rows"), F.max(-F.col("total_amount")).alias("refund"))
     )
     refund_columns = ["reversal_rows", "refund"]
-    matched = join_null_safe(valid_records(raw, rules), materialize(refunds, "refunds"), ride)
+    matched = join_null_safe(valid_records(raw, rules), stored_lookup(refunds, "refunds"), ride)
     return enrich(best_copies(matched, per=refund_columns), keep=refund_columns).select(
         "trip_id",
         *PERIOD,
@@ -189,8 +187,8 @@ def charge_gaps(raw: DataFrame) -> DataFrame:
 def _sum_without_greatest(amount: Column) -> Column:
     """Aggregate positive amounts to their sum less one copy of the greatest.
 
-    Subtracting an absurd amount would wipe out the cents of the others, so a lone one is left out of
-    the sum instead.
+    Subtracting an absurd amount would wipe out the cents of the others, so a lone one is left out
+    of the sum instead.
     """
     absurd = amount > 1e9
     return F.when(F.count_if(absurd) == 1, sum_where(~absurd, amount)).otherwise(

@@ -74,8 +74,9 @@ def monthly_drift(trips: DataFrame, measures: Sequence[str] = DRIFT_MEASURES) ->
     cumulative = running_totals(histograms, comparison, "value", block, ["later", "earlier"])
     later_share = F.col("later_running") / F.col("later_total")
     earlier_share = F.col("earlier_running") / F.col("earlier_total")
+    gap = F.abs(later_share - earlier_share)
     return (
         cumulative.groupBy(*comparison)
-        .agg(F.max("later_total"), F.max("earlier_total"), F.max(F.abs(later_share - earlier_share)))
+        .agg(F.max("later_total"), F.max("earlier_total"), F.max(gap))
         .toDF(*PERIOD, "measure", "previous_period", "trips", "previous_trips", "max_gap")
     )

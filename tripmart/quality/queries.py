@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import union_all
+from tripmart.plans.curation import store_dimensions, stored_dimensions
 from tripmart.quality import audits, coverage, fact_gate, layouts, profiles, raw_gate
 from tripmart.sources import inputs
+from tripmart.sources.lake import Lake
 from tripmart.staging.conform import conform_all
 from tripmart.staging.queries import staged_trips
 from tripmart.staging.trips import stage
@@ -85,9 +87,10 @@ def charge_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curated_integrity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the dimensions know all foreign keys of each month of the stored facts."""
-    star = stored_star(spark, data_dir)
-    return fact_gate.integrity_report(star.fact, star.dimensions, star.months)
+    """Whether the stored dimensions know all foreign keys of each month of the stored facts."""
+    lake, star = Lake.scratch(spark), stored_star(spark, data_dir)
+    store_dimensions(lake, star.dimensions)
+    return fact_gate.integrity_report(star.fact, stored_dimensions(lake), star.months)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+# No rules admit a higher zone id, which bounds every table that has a row per zone or route.
+MAX_ZONE_ID = 1_000
+
 
 @dataclass(frozen=True)
 class TripRules:
@@ -11,6 +14,10 @@ class TripRules:
     minutes: tuple[int, int] = (1, 120)
     zones: tuple[int, int] = (1, 265)
 
+    def __post_init__(self):
+        if not 1 <= self.zones[0] <= self.zones[1] <= MAX_ZONE_ID:
+            raise ValueError(f"zones must be a range within 1 to {MAX_ZONE_ID}, got {self.zones}")
+
 
 @dataclass(frozen=True)
 class RawLimits:

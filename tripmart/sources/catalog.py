@@ -56,7 +56,7 @@ def _register(table: Table, name: str) -> None:
             raise TripmartError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in table.schema)
-    layout = f"PARTITIONED BY ({', '.join(table.period)})" if isinstance(table, MonthlyTable) else ""
+    layout = f"PARTITIONED BY ({', '.join(PERIOD)})" if isinstance(table, MonthlyTable) else ""
     location = _literal(table.path)
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {location}")
 

@@ -9,6 +9,7 @@ import json
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def read_monthly_files(
     """The layouts of those ``months`` that have a file; a missing file is left to the raw gate."""
     present = [month for month in months if Folder(spark, month_path(template, month)).has()]
     by_schema = defaultdict(list)
-    for rows in concurrently(spark, lambda month: read_monthly_file(spark, template, month), present):
+    for rows in concurrently(spark, partial(read_monthly_file, spark, template), present):
         by_schema[tuple(rows.dtypes)].append(rows)
     return [union_all(files) for files in by_schema.values()]
 

@@ -46,10 +46,13 @@ class Table:
     def create(self, rows: DataFrame) -> bool:
         """Write the table unless it is there, and say whether it was written.
 
-        Spark's ``ignore`` mode would also skip a folder that a stopped write left behind.
+        Spark's ``ignore`` mode would also skip a folder that a stopped write left behind. Data
+        without a marker can be neither trusted nor thrown away, so it is an error.
         """
         if self.is_finished():
             return False
+        if self.folder.find("[^_.]*"):
+            raise TripmartError(f"{self.path} holds data, but no write of it has finished")
         self.overwrite(rows)
         return True
 

@@ -11,10 +11,9 @@ from tripmart.functions.calendar import period_of
 from tripmart.functions.keys import trip_key
 from tripmart.functions.labels import names_where
 from tripmart.operators.frames import months_in, only_months
-from tripmart.operators.joins import join_null_safe, union_all
+from tripmart.operators.joins import join_null_safe, stored_lookup, union_all
 from tripmart.rules import TRIP_RULES, TripRules
 from tripmart.schemas import DELIVERED_AT, MEASURES, PERIOD, PICKUP, SOURCE_PERIOD
-from tripmart.scratch import materialize
 from tripmart.staging.conform import conform
 from tripmart.staging.trips import SURVIVOR_ORDER, TRIP
 from tripmart.staging.validity import valid_records
@@ -53,7 +52,7 @@ def delivery_changes(
     Every record takes part in at most two comparisons, as the new side of its own delivery and the
     old side of the next. One aggregation then picks the surviving copy on both sides at once.
     """
-    versions = materialize(_successive_versions(reissued), "versions")
+    versions = stored_lookup(_successive_versions(reissued), "versions")
     originals = only_months(raw, months_in(versions, SOURCE_PERIOD), SOURCE_PERIOD)
     records = union_all([conform(originals), conform(reissued, keep=[DELIVERED_AT])])
     sides = F.array(

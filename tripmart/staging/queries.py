@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.schemas import CONFORMED
+from tripmart.schemas import CONFORMED, NATURAL_KEY
+from tripmart.scratch import materialize
 from tripmart.sources import inputs
 from tripmart.staging.conform import conform_all, parse_text_times
 from tripmart.staging.deliveries import delivery_changes
@@ -15,6 +16,11 @@ def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(inputs.raw_trips(spark, data_dir))
 
 
+def stored_trips(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The staged trips' natural key and ``columns``, stored for a job that makes two passes."""
+    return materialize(staged_trips(spark, data_dir).select(*NATURAL_KEY, *columns), "trips")
+
+
 def parse_text_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Times that came as text, with their values; unreadable rows are marked, not dropped."""
     return parse_text_times(inputs.table(spark, data_dir, "raw_trips_text"))

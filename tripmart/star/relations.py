@@ -42,7 +42,8 @@ def relations(dimensions: Dimensions) -> list[Relation]:
 def for_lookup(dimensions: Dimensions) -> Dimensions:
     """Mark the dimensions for broadcast, so that joining them never shuffles the fact.
 
-    The calendar and the code lists bound three of them. The zone list is an input, so it is counted.
+    The calendar and the code lists bound three of them. The zone list is an input, so it is
+    counted.
     """
     return Dimensions(
         dim_date=F.broadcast(dimensions.dim_date),
@@ -53,7 +54,7 @@ def for_lookup(dimensions: Dimensions) -> Dimensions:
 
 
 def flatten(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Every fact row once, with the attributes of all its dimensions; null where a key is unknown."""
+    """Every fact row once, with the attributes of its dimensions; null for an unknown key."""
     wide = fact
     for relation in relations(for_lookup(dimensions)):
         wide = wide.join(relation.members, relation.on, "left")

@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.rules import TRIP_RULES, TripRules
+from tripmart.rules import MAX_ZONE_ID
 
 
-def with_zone(
-    rows: DataFrame, zones: DataFrame, zone_id: str, rules: TripRules = TRIP_RULES, **columns: str
-) -> DataFrame:
+def with_zone(rows: DataFrame, zones: DataFrame, zone_id: str, **columns: str) -> DataFrame:
     """Add attributes of the zone in ``zone_id``, given as ``new_name="zone list column"``.
 
-    They are null for an unlisted zone. Zone ids are unique and a staged trip has only those that
-    ``rules`` allow, which bounds the broadcast however long the zone list is.
+    They are null for an unlisted zone. Zone ids are unique and no staged trip has one above
+    ``MAX_ZONE_ID``, which bounds the broadcast however long the zone list is.
     """
-    lookup = zones.where(F.col("locationid").between(*rules.zones)).select(
+    lookup = zones.where(F.col("locationid").between(1, MAX_ZONE_ID)).select(
         F.col("locationid").cast("int").alias(zone_id),
         *[F.col(source).alias(name) for name, source in columns.items()],
     )

@@ -21,8 +21,8 @@ def maintain_hourly_demand(
 ) -> StreamingQuery:
     """Keep the trips, passengers and revenue of each pickup zone and clock hour in ``target``.
 
-    A better copy of a trip takes back what the earlier copy added, which a running sum cannot do, so
-    the touched months are summed again from their surviving copies.
+    A better copy of a trip takes back what the earlier copy added, which a running sum cannot do,
+    so the touched months are summed again from their surviving copies.
     """
 
     def recount(records: DataFrame, _: list[Month]) -> None:

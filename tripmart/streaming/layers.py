@@ -21,7 +21,7 @@ from tripmart.streaming.state import StreamState
 def maintain_raw_quality(
     raw: DataFrame, target: Table, state: StreamState, limits: RawLimits = RAW_LIMITS
 ) -> StreamingQuery:
-    """Keep each source month's running figures and verdict in ``target``, as the raw gate sees them."""
+    """Keep each source month's running figures and verdict in ``target``."""
     nulls = [F.col(name) for name in NULL_COUNTS.values()]
     figures = month_figures(raw).select(
         F.col("year").alias("source_year"),

@@ -35,8 +35,8 @@ def maintain_busy_spells(
 ) -> StreamingQuery:
     """Keep one row per spell in ``target``, under the month in which the spell began.
 
-    A spell goes on while each trip starts at most ``max_gap_seconds`` after the one before. Each trip
-    counts once, and one that arrives late may join two spells.
+    A spell goes on while each trip starts at most ``max_gap_seconds`` after the one before. Each
+    trip counts once, and one that arrives late may join two spells.
     """
     max_gap = max_gap_seconds * SECOND
     pieces = MonthlyTable(raw.sparkSession, f"{state.folder}/pieces", _PIECES)
@@ -62,7 +62,8 @@ def maintain_busy_spells(
 def _spells_within_months(records: DataFrame, max_gap: int) -> DataFrame:
     """Each month's spells on their own, with ``at_edge`` where one may go on in another month.
 
-    Pickups in one slot as long as the gap always share a spell, so the window sees slots, not trips.
+    Pickups in one slot as long as the gap always share a spell, so the window sees slots, not
+    trips.
     """
     at = micros(F.col(PICKUP))
     slots = (

@@ -20,13 +20,13 @@ class StreamState:
     """One job's folder in shared storage, and how the job is run.
 
     Without an ``interval`` such as ``"5 minutes"``, the job stops once it has caught up.
-    ``state_partitions`` replaces the session's shuffle partitions for jobs that use the state store:
-    their state is small, and each partition costs a file in every batch.
+    ``max_state_partitions`` limits the shuffle partitions of jobs that use the state store: their
+    state is small, and each partition costs a file in every batch.
     """
 
     folder: str
     interval: str | None = None
-    state_partitions: int = 4
+    max_state_partitions: int = 16
 
     def start(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -42,8 +42,9 @@ class StreamState:
         if mode == "append":
             return writer.start()
         # A stream copies the session's settings when it starts, so they can be put back at once.
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
-        with settings(rows.sparkSession, partitions):
+        spark, name = rows.sparkSession, "spark.sql.shuffle.partitions"
+        partitions = min(int(spark.conf.get(name)), self.max_state_partitions)
+        with settings(spark, {name: str(partitions)}):
             return writer.start()
 
     def start_journaled(
