@@ -7,19 +7,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripmart.sql_text import expand
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement, which may have placeholders, over the tables of a data folder."""
+    """Run a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
-        return pa.table(connection.sql(expand(statement)))
+        return pa.table(connection.sql(statement))
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Require equal names, types and rows in any order. Doubles may differ by summation order."""
+    """Require equal columns, and equal rows in any order. Doubles may differ in last digits."""
     actual, expected = _in_order(actual), _in_order(expected)
     assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
@@ -34,8 +32,8 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             raise AssertionError(f"{name} differs:\n  got    {first[0]}\n  wanted {first[1]}")
 
 
-def _types(table: pa.Table) -> dict[str, str]:
-    return {field.name: str(field.type) for field in table.schema}
+def _types(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, str(field.type)) for field in table.schema]
 
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:

@@ -48,7 +48,7 @@ def test_a_year_is_loaded_published_reissued_and_rolled_back(spark, run, lake, c
     assert lake.fact.read().count() == 39
     assert run("restore --as-of 2024-05-01") == 0
     assert lake.fact.read().count() == 37
-    assert run("reload DELIVERIES") == 0
+    assert run("reload DELIVERIES") == run("refresh-volume --first 2024-03 --last 2024-03") == 0
     assert sum(values(lake.volume_mart.read(), "trips")) == 39
 
 
@@ -79,6 +79,22 @@ def test_ranges_of_months_are_loaded_in_both_forms(run, lake):
     assert lake.fact.read().count() == 37
 
 
+def test_the_status_shows_how_far_each_month_has_come(run, capsys):
+    assert run("land --years 2024 SOURCE") == run("status --years 2023 2024 SOURCE") == 0
+    lines = {line.split()[0]: line.split()[2:] for line in capsys.readouterr().out.splitlines()}
+    assert lines["period"] == ["published", "landed", "staged", "curated"]
+    assert lines["2023-12"] == ["False"] * 4
+    assert lines["2024-01"] == ["True", "True", "False", "False"]
+
+
+def test_single_dimensions_are_built(run, lake):
+    assert run("load-zones ZONES") == 0
+    assert run("calendar --first-day 2023-12-31 --last-day 2024-01-01") == 0
+    assert lake.dimension("dim_location").read().count() == 265
+    days = values(lake.date_range.read(), "date_id", "day_name", "day_of_week")
+    assert days == [(1, "Sunday", 6), (2, "Monday", 0)]
+
+
 @pytest.mark.parametrize(
     ("command", "table", "rows"),
     [

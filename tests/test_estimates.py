@@ -5,35 +5,22 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_table, run_sql
+from tests.support.compare import run_sql
 from tests.support.rows import values
 from tripmart.estimates import queries
 from tripmart.estimates.sampling import stratified_sample
 from tripmart.estimates.sketches import QUANTILE_MEASURES
 from tripmart.schemas import PICKUP
+from tripmart.sql_text import sql_text
 
 
-def by_stratum(aggregates, data_dir):
-    columns = f"year, month, pickup_borough, {aggregates}"
-    rows = run_sql(f"SELECT {columns} FROM (${{located_trips}}) GROUP BY ALL", data_dir).to_pylist()
+def strata_of(data_dir):
+    rows = run_sql(sql_text("stratum_contents"), data_dir).to_pylist()
     return {(row["year"], row["month"], row["pickup_borough"]): row for row in rows}
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    exact = run_sql(
-        """
-        SELECT period, count(*) AS raw_rows,
-            count(DISTINCT (vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid,
-                dolocationid, ratecodeid, payment_type)) AS distinct_trips,
-            count(DISTINCT (pulocationid, dolocationid)) AS distinct_routes
-        FROM (
-            SELECT *, unnest([printf('%d-%02d', source_year, source_month), source_year::VARCHAR,
-                'all']) AS period
-            FROM raw_trips)
-        GROUP BY period ORDER BY period
-        """,
-        data_dir,
-    ).to_pydict()
+    exact = run_sql(sql_text("exact_distinct_counts"), data_dir).to_pydict()
     found = queries.approx_distinct_trips(spark, data_dir).orderBy("period").toArrow().to_pydict()
     assert (found["period"], found["raw_rows"]) == (exact["period"], exact["raw_rows"])
     for name in ("distinct_trips", "distinct_routes"):
@@ -41,8 +28,7 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_dir):
-    lists = ", ".join(f"list_sort(list({name})) AS {name}" for name in QUANTILE_MEASURES)
-    groups = by_stratum(lists, data_dir)
+    groups = strata_of(data_dir)
 
     rows = queries.approx_trip_quantiles(spark, data_dir).collect()
 
@@ -56,21 +42,8 @@ def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_dir):
             assert ordered[lowest - 1] <= estimate <= ordered[highest - 1]
 
 
-def test_frequent_routes_are_those_with_a_fifth_of_a_percent(spark, data_dir):
-    expected = run_sql(
-        """
-        SELECT source_year, pulocationid, dolocationid, count(*) AS estimated_rows,
-            sum(count(*)) OVER (PARTITION BY source_year)::BIGINT AS year_rows
-        FROM raw_trips WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL
-        GROUP BY 1, 2, 3 QUALIFY estimated_rows * 500 >= year_rows
-        """,
-        data_dir,
-    )
-    assert_same_table(queries.approx_frequent_routes(spark, data_dir), expected)
-
-
 def test_the_sample_has_the_exact_size_in_every_stratum(spark, data_dir):
-    strata = by_stratum("list(trip_id) AS ids, count_if(day(pickup) <= 15) AS early", data_dir)
+    strata = strata_of(data_dir)
 
     sample = queries.stratified_trip_sample(spark, data_dir).collect()
 
@@ -81,7 +54,7 @@ def test_the_sample_has_the_exact_size_in_every_stratum(spark, data_dir):
         assert {row.trip_id for row in drawn} <= set(stratum["ids"])
         assert sum(row.weight for row in drawn) == pytest.approx(len(stratum["ids"]))
     early = sum(row.weight for row in sample if row[PICKUP].day <= 15)
-    error = abs(early - sum(int(stratum["early"]) for stratum in strata.values()))
+    error = abs(early - sum(stratum["early"] for stratum in strata.values()))
     assert error / sum(row.weight for row in sample) <= 3 / math.sqrt(len(sample))
 
 

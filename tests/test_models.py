@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from tests.support.compare import assert_same_table, run_sql
@@ -16,8 +17,10 @@ from tripmart.models.duration import predict_durations
 from tripmart.models.segments import MEASURES, segment_trips
 from tripmart.models.tariff import monthly_tariffs
 from tripmart.models.tipping import predict_tipping
+from tripmart.sql_text import sql_text
 
 CUTOFF = queries.HOLDOUT_START
+STAGED_TRIPS = sql_text("staged_trips")
 
 
 def test_the_tariff_is_recovered_from_the_fares(spark):
@@ -51,7 +54,7 @@ def test_predicted_durations_halve_the_error_of_the_median(spark, sample_dir):
 
 
 def test_every_later_trip_gets_a_duration_in_range(spark, awkward_dir):
-    trips = run_sql("${staged_trips}", awkward_dir).to_pandas()
+    trips = run_sql(STAGED_TRIPS, awkward_dir).to_pandas()
     later = trips.tpep_pickup_datetime >= CUTOFF
     held_out = queries.trip_duration_model(spark, awkward_dir).toPandas()
     assert sorted(held_out.trip_id) == sorted(trips.trip_id[later])
@@ -96,7 +99,7 @@ def test_the_forecast_beats_repeating_last_week(spark, large_sample_dir):
 
 
 def test_the_forecast_is_shown_beside_the_right_counts(spark, data_dir):
-    trips = run_sql("${staged_trips}", data_dir).to_pandas()
+    trips = run_sql(STAGED_TRIPS, data_dir).to_pandas()
     pickups = Counter(zip(trips.pulocationid, trips.tpep_pickup_datetime.dt.date))
     first = max(day for _, day in pickups) - timedelta(27)
     expected = [
@@ -130,7 +133,7 @@ def distances_to_segment_means(segmented):
 
 def test_trips_lie_nearest_to_their_own_segment(spark, data_dir):
     segmented = queries.trip_segments(spark, data_dir)
-    finite = run_sql("SELECT * FROM (${staged_trips}) WHERE isfinite(trip_distance)", data_dir)
+    finite = run_sql(STAGED_TRIPS, data_dir).filter(pc.is_finite(pc.field("trip_distance")))
     assert_same_table(segmented.drop("segment"), finite.select(["trip_id", *MEASURES]))
     distances, own = distances_to_segment_means(segmented.toPandas())
     assert (distances.argmin(axis=1) == own).mean() >= 0.98
@@ -181,6 +184,6 @@ def test_planted_oddities_are_flagged_for_the_right_reason(spark, zones):
 
 def test_every_trip_gets_a_finite_anomaly_score(spark, data_dir):
     scores = queries.trip_anomaly_scores(spark, data_dir).toPandas()
-    trips = run_sql("${staged_trips}", data_dir).to_pandas()
+    trips = run_sql(STAGED_TRIPS, data_dir).to_pandas()
     assert sorted(scores.trip_id) == sorted(trips.trip_id)
     assert np.isfinite(scores.anomaly_score).all()

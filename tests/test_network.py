@@ -14,12 +14,12 @@ from tripmart.network.matrix import trip_matrix
 from tripmart.network.paths import fastest_paths
 from tripmart.network.regions import travel_regions
 from tripmart.rules import MAX_ZONE_ID
+from tripmart.sources import inputs
+from tripmart.sql_text import sql_text
 
-ROUTE_TRIPS = "SELECT pulocationid, dolocationid, count(*) FROM (${staged_trips}) GROUP BY ALL"
 
-
-def tuples(statement, data_dir):
-    return [tuple(row.values()) for row in run_sql(statement, data_dir).to_pylist()]
+def tuples(name, data_dir):
+    return [tuple(row.values()) for row in run_sql(sql_text(name), data_dir).to_pylist()]
 
 
 def leg(start, end, seconds=600):
@@ -27,7 +27,7 @@ def leg(start, end, seconds=600):
 
 
 def test_flow_rank_is_the_limit_of_passing_scores_on(spark, data_dir):
-    routes = tuples(ROUTE_TRIPS, data_dir)
+    routes = tuples("route_trips", data_dir)
     pickups, dropoffs = Counter(), Counter()
     for start, end, trips in routes:
         pickups[start] += trips
@@ -49,7 +49,7 @@ def test_flow_rank_is_the_limit_of_passing_scores_on(spark, data_dir):
 
 def test_fastest_paths_equal_those_of_dijkstra(spark, data_dir):
     legs = defaultdict(dict)
-    for start, end, seconds in tuples("${leg_times}", data_dir):
+    for start, end, seconds in tuples("leg_times", data_dir):
         legs[start][end] = seconds
     expected = []
     for origin in list(legs):
@@ -75,7 +75,7 @@ def test_of_equally_fast_chains_the_one_with_fewer_legs_counts(spark):
 
 def test_regions_beat_boroughs_and_no_zone_would_rather_move(spark, data_dir):
     links = defaultdict(Counter)
-    for start, end, trips in tuples(ROUTE_TRIPS, data_dir):
+    for start, end, trips in tuples("route_trips", data_dir):
         if start != end:
             links[start][end] += trips
             links[end][start] += trips
@@ -91,7 +91,7 @@ def test_regions_beat_boroughs_and_no_zone_would_rather_move(spark, data_dir):
     result = queries.zone_travel_regions(spark, data_dir)
 
     region = dict(values(result, "location_id", "region_id"))
-    boroughs = dict(tuples("SELECT locationid, borough FROM zone_lookup", data_dir))
+    boroughs = dict(values(inputs.zones(spark, data_dir), "locationid", "borough"))
     assert dict(values(result, "location_id", "linked_trips")) == degree
     assert all(region[name] == name <= zone for zone, name in region.items())
     assert modularity(region) >= modularity(boroughs)

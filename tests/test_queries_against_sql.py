@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support.compare import assert_same_table, run_sql
+from tripmart.estimates import queries as estimates
 from tripmart.marts import queries as marts
 from tripmart.models import queries as models
 from tripmart.patterns import queries as patterns
@@ -78,6 +79,7 @@ STATED_QUERIES = [
     patterns.next_pickup_wait,
     patterns.shareable_trips,
     patterns.near_duplicate_trip_groups,
+    estimates.approx_frequent_routes,
     models.meter_tariff_fit,
     streaming.stream_raw_quality,
     streaming.stream_stage_trips,

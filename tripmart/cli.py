@@ -9,7 +9,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.errors import TripmartError
 from tripmart.months import Month, month_range, months_of, parse_year
+from tripmart.operators.frames import month_frame
 from tripmart.plans import curation, landing, loads, publishing, reissues, staging
 from tripmart.plans.repair import repair_fact
 from tripmart.quality.raw_gate import raw_verdicts, require_accepted
@@ -29,6 +30,7 @@ from tripmart.sources.lake import Lake
 from tripmart.sources.raw import read_monthly_files
 from tripmart.sources.zones import read_zone_csv
 from tripmart.staging.conform import conform_all
+from tripmart.star.dimensions import days_between, dim_date_range
 from tripmart.streaming import dashboards, layers, spells
 from tripmart.streaming.feed import read_inbox
 from tripmart.streaming.state import StreamState
@@ -43,6 +45,8 @@ _OPTIONS = {
     "years": {"type": parse_year, "nargs": "+"},
     "first": {"type": Month.parse, "metavar": "YYYY-MM"},
     "last": {"type": Month.parse, "metavar": "YYYY-MM"},
+    "first_day": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "last_day": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "as_of": {"type": datetime.fromisoformat, "help": "a wall-clock time in ISO form"},
     "min_fact_rows": {"type": int, "default": MIN_FACT_ROWS},
     "database": {"default": "default"},
@@ -94,6 +98,12 @@ def catch_up(lake, source, zones, years):
     loads.catch_up(lake, read_monthly_files(lake.spark, source, months), zones, months)
 
 
+@command
+def status(lake, source, years):
+    """Show how far each month has come, from the source to the fact."""
+    return landing.month_manifest(lake, source, months_of(years))
+
+
 @command
 def land(lake, source, years):
     """Copy the source months that have not landed yet."""
@@ -135,6 +145,18 @@ def curate(lake, zones, years):
     curation.curate(lake, zones, months_of(years))
 
 
+@command
+def load_zones(lake, zones):
+    """Replace the location dimension alone."""
+    curation.build_locations(lake, zones)
+
+
+@command
+def calendar(lake, first_day, last_day):
+    """Build the calendar whose key runs on across years, unless it exists."""
+    lake.date_range.create(dim_date_range(days_between(lake.spark, first_day, last_day)))
+
+
 @command
 def sequence(lake):
     """Build the gaplessly numbered fact from the compact months, unless it exists."""
@@ -155,8 +177,8 @@ def repair(lake):
 
 @command
 def reload(lake, deliveries):
-    """Replace reissued months by their latest delivery, and refresh them in the volume mart."""
-    publishing.refresh_volume(lake, reissues.reload_months(lake, deliveries))
+    """Replace reissued months of the staged table and the fact by their latest delivery."""
+    return month_frame(lake.spark, reissues.reload_months(lake, deliveries))
 
 
 @command
@@ -183,6 +205,12 @@ def publish_marts(lake, zones):
     publishing.publish_marts(lake, zones)
 
 
+@command
+def refresh_volume(lake, first, last):
+    """Recompute a range of months in the volume mart."""
+    publishing.refresh_volume(lake, month_range(first, last))
+
+
 @command
 def register(lake, database):
     """Make the star queryable by name, with all months of the fact."""

@@ -5,7 +5,6 @@ from collections.abc import Iterable, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmart.functions.calendar import in_months
@@ -30,8 +29,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def column_frame(spark: SparkSession, columns: Sequence[Sequence], schema: StructType) -> DataFrame:
     """Short lists or arrays as a DataFrame. Through Arrow, it needs no Python worker to be read."""
-    table = pa.table(list(columns), names=schema.names).cast(to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+    return spark.createDataFrame(pa.table(list(columns), names=schema.names), schema)
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -30,7 +30,7 @@ def resend_groups(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     """
     width = tolerance_seconds * SECOND
     pickup, dropoff = micros(F.col(PICKUP)), micros(F.col(DROPOFF))
-    points = _with_company(trips, slot(pickup, width)).select(
+    points = _with_company(trips, width).select(
         trip_key().alias("trip_id"),
         PICKUP,
         _cell(slot(pickup, width), slot(dropoff, width), F.struct(*ALIKE)).alias("cell"),
@@ -51,25 +51,24 @@ def resend_groups(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     return members.join(groups, "root").select("trip_id", "group_id", "group_size", is_first)
 
 
-def _with_company(trips: DataFrame, strip: Column) -> DataFrame:
-    """The trips that have a look-alike in their own strip of pickup time or the next to it.
+def _with_company(trips: DataFrame, reach: int) -> DataFrame:
+    """All trips with a look-alike whose pickup is within ``reach``, and a few without one.
 
-    Most have none. This test shuffles only hashes, and a collision merely lets an extra trip
-    through.
+    Most trips have none, and this finds them by shuffling one number each: a hash of the look plus
+    a slot of time. A trip near the end of its slot also counts in the next. A collision of numbers
+    can only let more trips through.
     """
-
-    def strip_hash(offset: int) -> Column:
-        return F.xxhash64(strip + offset, *ALIKE)
-
-    own = strip_hash(0)
+    look, pickup = F.shiftright(F.xxhash64(*ALIKE), 1), micros(F.col(PICKUP))
+    own, reached = (look + slot(pickup + ahead, 8 * reach) for ahead in (0, reach))
     crowded = (
-        trips.select(own.alias("strip"), F.explode(F.array(own, strip_hash(1))).alias("pair"))
-        .groupBy("pair")
-        .agg(F.count("*").alias("trips"), F.array(F.min("strip"), F.max("strip")).alias("strips"))
+        trips.select(own.alias("own"), F.sequence(own, reached).alias("slots"))
+        .select("own", F.explode("slots").alias("slot"))
+        .groupBy("slot")
+        .agg(F.count("*").alias("trips"), F.min("own").alias("earliest"))
         .where(F.col("trips") > 1)
-        .select(F.explode(F.array_distinct("strips")).alias("strip"))
+        .select(F.explode(F.sequence("earliest", "slot")).alias("slot"))
     )
-    return trips.join(stored_lookup(crowded, "crowded-strips"), own == F.col("strip"), "left_semi")
+    return trips.join(stored_lookup(crowded, "crowded-slots"), own == F.col("slot"), "left_semi")
 
 
 def _linked_cells(points: DataFrame) -> DataFrame:

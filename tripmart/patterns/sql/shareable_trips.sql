@@ -5,7 +5,8 @@ WITH counted AS (
         EXCLUDE CURRENT ROW) AS parties
     FROM (${staged_trips})
 )
-SELECT year, month, pulocationid, count(*) AS trips, count(*) FILTER (fitting > 0) AS shareable_trips,
+SELECT year, month, pulocationid, count(*) AS trips,
+    count(*) FILTER (fitting > 0) AS shareable_trips,
     coalesce(sum(fitting), 0)::BIGINT AS companions, shareable_trips / trips AS shareable_share
 FROM (
     SELECT *, len(list_filter(parties, lambda party: party + passenger_count <= 6)) AS fitting

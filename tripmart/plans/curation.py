@@ -9,7 +9,6 @@ from tripmart.quality.fact_gate import fact_report
 from tripmart.rules import MIN_FACT_ROWS
 from tripmart.session import concurrently
 from tripmart.sources.lake import DIMENSION_SCHEMAS, Lake
-from tripmart.sources.zones import read_zone_csv
 from tripmart.star.dimensions import Dimensions, days_in_months, dim_location
 from tripmart.star.facts import fact_rows, sequenced_fact_rows
 
@@ -49,9 +48,9 @@ def curate(lake: Lake, zones: DataFrame, months: Sequence[Month] | None = None)
     build_dimensions(lake, zones)
 
 
-def load_zone_csv(lake: Lake, path: str) -> None:
-    """Replace the location dimension with the zones of a CSV file."""
-    lake.dimension("dim_location").overwrite(dim_location(read_zone_csv(lake.spark, path)))
+def build_locations(lake: Lake, zones: DataFrame) -> None:
+    """Replace the location dimension alone, as when the publisher updates its zone list."""
+    lake.dimension("dim_location").overwrite(dim_location(zones))
 
 
 def stored_dimensions(lake: Lake) -> Dimensions:

@@ -5,9 +5,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from tripmart.months import Month
-from tripmart.operators.frames import only_months
-from tripmart.schemas import SOURCE_PERIOD
+from tripmart.operators.frames import literal_frame, only_months
+from tripmart.schemas import BOOLEAN, SOURCE_PERIOD, STRING, schema_of
 from tripmart.sources.lake import Lake
+from tripmart.sources.raw import has_monthly_file, month_path
+
+_MANIFEST = schema_of(
+    period=STRING, source=STRING, published=BOOLEAN, landed=BOOLEAN, staged=BOOLEAN, curated=BOOLEAN
+)
 
 
 def land_months(
@@ -22,3 +27,18 @@ def land_months(
     for source in sources:
         landed += lake.raw.add_months(only_months(source, months, SOURCE_PERIOD))
     return sorted(landed)
+
+
+def month_manifest(lake: Lake, template: str, months: Iterable[Month]) -> DataFrame:
+    """Each month's source path, whether that file exists, and which layers have finished it."""
+    layers = [table.finished_months() for table in (lake.raw, lake.staged, lake.fact)]
+    rows = [
+        (
+            str(month),
+            month_path(template, month),
+            has_monthly_file(lake.spark, template, month),
+            *[month in finished for finished in layers],
+        )
+        for month in months
+    ]
+    return literal_frame(lake.spark, rows, _MANIFEST)

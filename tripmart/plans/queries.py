@@ -19,7 +19,7 @@ from tripmart.schemas import DELIVERED_AT, DROPOFF, MEASURES, PERIOD, PICKUP, RO
 from tripmart.scratch import checkpoint, scratch_path
 from tripmart.sources import catalog, inputs
 from tripmart.sources.lake import Lake
-from tripmart.sources.zones import write_zone_csv
+from tripmart.sources.zones import read_zone_csv, write_zone_csv
 from tripmart.staging.deliveries import latest_deliveries
 from tripmart.staging.trips import stage_by_month
 from tripmart.star import dimensions
@@ -116,8 +116,8 @@ def build_fact_sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored fact with the attributes that its keys lead to in the stored dimensions."""
-    lake = lake_with_fact(spark, data_dir)
-    curation.build_dimensions(lake, inputs.zones(spark, data_dir))
+    lake = _lake_with_staged(spark, data_dir)
+    curation.curate(lake, inputs.zones(spark, data_dir))
     return flatten(lake.fact.read(), curation.stored_dimensions(lake)).select(
         "trip_id",
         *PERIOD,
@@ -167,7 +167,7 @@ def dim_location_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored location dimension, loaded from the zone list in the publisher's CSV format."""
     lake, csv_path = Lake.scratch(spark), scratch_path(spark, "zones")
     write_zone_csv(inputs.zones(spark, data_dir), csv_path)
-    curation.load_zone_csv(lake, csv_path)
+    curation.build_locations(lake, read_zone_csv(spark, csv_path))
     return lake.dimension("dim_location").read()
 
 

@@ -1,5 +1,7 @@
 WITH first_run AS (SELECT source_year, source_month, count(*) AS size FROM raw_trips GROUP BY ALL),
-second_run AS (SELECT year AS source_year, month AS source_month, size FROM (${latest_delivery_sizes})),
+second_run AS (
+    SELECT year AS source_year, month AS source_month, size FROM (${latest_delivery_sizes})
+),
 calendar AS (
     SELECT source_year, unnest(range(1, 13)) AS source_month
     FROM (SELECT source_year FROM first_run UNION SELECT source_year FROM second_run)

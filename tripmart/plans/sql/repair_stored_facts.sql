@@ -8,4 +8,5 @@ WITH usable AS (
 )
 SELECT *, count(*) OVER (PARTITION BY trip_id) - 1 AS copies_removed
 FROM usable
-QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY year, month, total_amount DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY trip_id ORDER BY year, month, total_amount DESC NULLS LAST) = 1

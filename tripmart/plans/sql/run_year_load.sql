@@ -6,7 +6,9 @@ WITH verdicts AS (
 stored_facts AS (
     SELECT * FROM (${fact_rows}) WHERE year IN (SELECT year FROM verdicts WHERE loaded)
 ),
-sizes AS (SELECT year, month, count(*) AS size, sum(revenue) AS revenue FROM stored_facts GROUP BY ALL),
+sizes AS (
+    SELECT year, month, count(*) AS size, sum(revenue) AS revenue FROM stored_facts GROUP BY ALL
+),
 orphans AS (SELECT year, month, count(*) AS orphan_values FROM (${orphan_keys}) GROUP BY ALL)
 SELECT year, month, raw_rows, raw_passed, coalesce(size, 0) AS staged_rows,
     coalesce(size, 0) AS fact_rows, coalesce(orphan_values, 0) AS orphan_keys, revenue,

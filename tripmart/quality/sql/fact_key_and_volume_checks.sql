@@ -5,10 +5,12 @@ WITH monthly AS (
         USING (year, month)
 ),
 findings(year, month, check_name, subject, observed, threshold) AS (
-    SELECT year, month, 'key_unique', 'trip_id', count(trip_id) FILTER (copies > 1)::DOUBLE, 0::DOUBLE
+    SELECT year, month, 'key_unique', 'trip_id',
+        count(trip_id) FILTER (copies > 1)::DOUBLE, 0::DOUBLE
     FROM monthly GROUP BY year, month
     UNION ALL
-    SELECT year, month, 'key_not_null', 'trip_id', coalesce(sum(copies) FILTER (trip_id IS NULL), 0), 0
+    SELECT year, month, 'key_not_null', 'trip_id',
+        coalesce(sum(copies) FILTER (trip_id IS NULL), 0), 0
     FROM monthly GROUP BY year, month
     UNION ALL
     SELECT year, month, 'min_rows', 'all', coalesce(sum(copies), 0), 100000

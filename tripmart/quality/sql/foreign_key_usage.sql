@@ -1,4 +1,5 @@
-SELECT year, month, foreign_key, count(*) AS distinct_values, count(*) FILTER (known) AS known_values,
+SELECT year, month, foreign_key, count(*) AS distinct_values,
+    count(*) FILTER (known) AS known_values,
     coalesce(sum(size) FILTER (known), 0) / sum(size) AS resolved_share,
     max(size) / sum(size) AS top_value_share
 FROM (

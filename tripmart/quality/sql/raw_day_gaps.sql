@@ -2,7 +2,8 @@ WITH days AS (
     SELECT source_year, source_month,
         unnest(generate_series(first_day, last_day(first_day), INTERVAL 1 DAY))::DATE AS full_date
     FROM (
-        SELECT DISTINCT source_year, source_month, make_date(source_year, source_month, 1) AS first_day
+        SELECT DISTINCT source_year, source_month,
+            make_date(source_year, source_month, 1) AS first_day
         FROM raw_trips)
 ),
 sizes AS (

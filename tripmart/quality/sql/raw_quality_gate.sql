@@ -11,14 +11,18 @@ sizes AS (
 ),
 calendar AS (
     SELECT source_table, year, unnest(range(1, 13))::INTEGER AS month FROM sizes GROUP BY 1, 2
+),
+verdicts AS (
+    SELECT source_table, year, month, size,
+        CASE WHEN size IS NULL THEN 'source_present' ELSE coalesce(
+            layout_failure,
+            nullif(concat_ws(',', if(size < 10000, 'min_rows', NULL), failures), ''))
+        END AS failed_checks
+    FROM calendar
+    JOIN layouts USING (source_table)
+    LEFT JOIN sizes USING (source_table, year, month)
+    LEFT JOIN (SELECT year, month, failures FROM (${raw_content_failures})) USING (year, month)
 )
-SELECT source_table, year, month, coalesce(size, 0) AS row_count,
-    CASE WHEN size IS NULL THEN 'source_present' ELSE coalesce(
-        layout_failure, nullif(concat_ws(',', if(size < 10000, 'min_rows', NULL), failures), ''))
-    END AS failed_checks,
-    failed_checks IS NULL AS passed,
-    string_split(failed_checks, ',')[1] AS first_failure
-FROM calendar
-JOIN layouts USING (source_table)
-LEFT JOIN sizes USING (source_table, year, month)
-LEFT JOIN (SELECT year, month, failures FROM (${raw_content_failures})) USING (year, month)
+SELECT source_table, year, month, coalesce(size, 0) AS row_count, failed_checks IS NULL AS passed,
+    string_split(failed_checks, ',')[1] AS first_failure, failed_checks
+FROM verdicts

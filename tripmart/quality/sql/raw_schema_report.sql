@@ -12,7 +12,7 @@ expected AS (
             'double', 'double', 'double', 'double']) AS expected_type
     FROM stored GROUP BY source_table
 )
-SELECT e.*, e.column_name <> 'passenger_count' AS required,
+SELECT e.source_table, e.column_name, e.column_name <> 'passenger_count' AS required, expected_type,
     CASE column_type WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'INTEGER' THEN 'int'
         WHEN 'VARCHAR' THEN 'string' ELSE lower(column_type) END AS actual_type,
     CASE WHEN actual_type IS NULL THEN 'missing'

@@ -1,5 +1,6 @@
 WITH raw AS (
-    SELECT *, printf('%04d-%02d', source_year, source_month) AS period FROM (${union_drifted_months})
+    SELECT *, printf('%04d-%02d', source_year, source_month) AS period
+    FROM (${union_drifted_months})
 ),
 unlisted(column_name, code, period) AS (
     SELECT 'payment_type', payment_type, period FROM raw WHERE payment_type NOT BETWEEN 0 AND 6

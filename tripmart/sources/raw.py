@@ -29,6 +29,10 @@ def month_path(template: str, month: Month) -> str:
     return template.format(year=f"{month.year:04d}", month=f"{month.month:02d}")
 
 
+def has_monthly_file(spark: SparkSession, template: str, month: Month) -> bool:
+    return Folder(spark, month_path(template, month)).has()
+
+
 def read_monthly_file(spark: SparkSession, template: str, month: Month) -> DataFrame:
     """One month's Parquet file or folder with its own schema, tagged with its source month."""
     source_month = {name: F.lit(value) for name, value in zip(SOURCE_PERIOD, month)}
@@ -39,7 +43,7 @@ def read_monthly_files(
     spark: SparkSession, template: str, months: Iterable[Month]
 ) -> list[DataFrame]:
     """The layouts of those ``months`` that have a file; a missing file is left to the raw gate."""
-    present = [month for month in months if Folder(spark, month_path(template, month)).has()]
+    present = [month for month in months if has_monthly_file(spark, template, month)]
     by_schema = defaultdict(list)
     for rows in concurrently(spark, partial(read_monthly_file, spark, template), present):
         by_schema[tuple(rows.dtypes)].append(rows)

@@ -1,7 +1,8 @@
 WITH versions AS (${staged_versions}),
 deliveries AS (
     SELECT source_year AS year, source_month AS month, delivered_at,
-        lag(delivered_at) OVER (PARTITION BY source_year, source_month ORDER BY delivered_at) AS replaces
+        lag(delivered_at) OVER (PARTITION BY source_year, source_month ORDER BY delivered_at)
+            AS replaces
     FROM (SELECT DISTINCT source_year, source_month, delivered_at FROM reissued_trips)
 ),
 earlier AS (
@@ -24,9 +25,9 @@ compared AS (
     FROM earlier o FULL JOIN (SELECT * FROM versions WHERE delivered_at IS NOT NULL) n
         USING (year, month, delivered_at, trip_id)
 )
-SELECT * EXCLUDE (differences),
-    CASE WHEN old_total IS NULL THEN 'added' WHEN new_total IS NULL THEN 'removed' ELSE 'amended' END
-        AS change_type,
-    if(change_type = 'amended', differences, NULL) AS changed_columns
+SELECT year, month, delivered_at, trip_id,
+    CASE WHEN old_total IS NULL THEN 'added' WHEN new_total IS NULL THEN 'removed'
+        ELSE 'amended' END AS change_type,
+    if(change_type = 'amended', differences, NULL) AS changed_columns, old_total, new_total
 FROM compared
 WHERE differences <> ''

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tripmart.functions.calendar import day_of_week, days_of_month, part_of_day,
 from tripmart.functions.casts import to_integer
 from tripmart.functions.keys import date_key, time_key
 from tripmart.functions.labels import CASH_PAYMENT, PAYMENT_LABELS, name_at
-from tripmart.months import Month
+from tripmart.months import Month, month_range
 from tripmart.operators.frames import literal_frame, month_frame, projection
 from tripmart.schemas import DIM_PAYMENT, DIM_TIME
 
@@ -43,6 +44,12 @@ def days_in_months(spark: SparkSession, months: Iterable[Month]) -> DataFrame:
     return month_frame(spark, sorted(set(months))).coalesce(1).select(days)
 
 
+def days_between(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """A ``full_date`` row for every day from ``first`` to ``last``, both included."""
+    months = month_range(Month(first.year, first.month), Month(last.year, last.month))
+    return days_in_months(spark, months).where(F.col("full_date").between(str(first), str(last)))
+
+
 def dim_date(days: DataFrame) -> DataFrame:
     """The calendar that facts refer to by ``year`` and ``date_key`` together."""
     key = date_key(F.col("full_date")).alias("date_key")
