@@ -118,7 +118,14 @@ def test_a_failed_gate_gives_exit_code_1_and_says_why(run, capsys):
     assert "2024-07: min_rows" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("year", ["", "--year 24", "--year next"])
-def test_a_missing_or_malformed_year_gives_exit_code_2(run, year):
+def test_a_missing_zone_list_gives_exit_code_1(run, tmp_path, capsys):
+    assert run(f"publish-marts --zones {tmp_path}/absent.csv") == 1
+    assert "no zone list" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    "line", ["load-year", "load-year --year 24", "load-range --first 2024-02 --last 2024-01"]
+)
+def test_a_missing_or_malformed_argument_gives_exit_code_2(run, line):
     with pytest.raises(SystemExit, match="2"):
-        run(f"load-year {year} SOURCE ZONES")
+        run(f"{line} SOURCE ZONES")

@@ -257,7 +257,11 @@ def stream_spells(lake, inbox, state):
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    for first, last in [("first", "last"), ("first_day", "last_day")]:
+        if first in options and getattr(options, last) < getattr(options, first):
+            parser.error("the range ends before it starts")
     try:
         outcome = options.run(**_arguments(options))
     except TripmartError as error:

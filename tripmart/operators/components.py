@@ -1,15 +1,18 @@
 """Connected components of a graph of any size and depth.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each
-pass about halves the length of every chain and never adds edges, until each component is a star
+The method follows Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each pass
+cuts every chain to a fraction of its length and never adds edges, until each component is a star
 around its smallest node.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.joins import stored_lookup
 from tripmart.scratch import materialize
 
+_HOPS_PER_PASS = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the smallest node of its component, its ``root``.
@@ -18,28 +21,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(links.where(F.col("high") != F.col("low")).distinct(), "links")
-    while not _are_stars(links):
+    links = links.where(F.col("high") != F.col("low"))
+    while True:
         # Not a checkpoint, which would carry over size estimates that each pass's joins multiply.
-        links = materialize(_small_star(_large_star(links)), "links")
-    return links.toDF("node", "root")
-
-
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+        links = materialize(links.distinct(), "links")
+        if _are_stars(links):
+            return links.toDF("node", "root")
+        links = _shorten(links)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's higher neighbours over to its lowest neighbour."""
-    joined = links.join(_lowest_neighbours(links), F.col("low") == F.col("node"), "left")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+def _shorten(links: DataFrame) -> DataFrame:
+    """Rewire the links towards lower nodes, keeping every component connected.
 
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Hand each node's other lower neighbours over to its lowest neighbour."""
-    joined = links.join(_lowest_neighbours(links), F.col("high") == F.col("node"))
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    A node's parent is its lowest neighbour. Its other lower neighbours are handed over to that
+    parent, and then the low end of every link climbs from parent to parent.
+    """
+    parents = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
+    parents = stored_lookup(parents, "parents")
+    handed_over = F.when(F.col("low") == F.col("parent"), F.col("node")).otherwise(F.col("low"))
+    links = links.toDF("node", "low").join(parents, "node").select(handed_over, "parent")
+    for _ in range(_HOPS_PER_PASS):
+        climbed = links.toDF("high", "node").join(parents, "node", "left")
+        links = climbed.select("high", F.coalesce("parent", "node").alias("low"))
+    return links
 
 
 def _are_stars(links: DataFrame) -> bool:

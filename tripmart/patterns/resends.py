@@ -19,8 +19,8 @@ from tripmart.scratch import materialize
 # What the records of one trip have in common.
 ALIKE = ("trip_distance", *ROUTE, "vendorid")
 
-# Steps in pickup and dropoff time to half of a cell's neighbours; the other half step to it.
-_DIRECTIONS = ((0, 1), (1, -1), (1, 0), (1, 1))
+# The four cells around a corner, as steps east (later pickup) and north (later dropoff).
+_AROUND_CORNER = {"sw": [0, 0], "se": [1, 0], "nw": [0, 1], "ne": [1, 1]}
 
 
 def resend_groups(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
@@ -30,7 +30,7 @@ def resend_groups(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     """
     width = tolerance_seconds * SECOND
     pickup, dropoff = micros(F.col(PICKUP)), micros(F.col(DROPOFF))
-    points = _with_company(trips, width).select(
+    points = _with_company(trips, slot(pickup, width)).select(
         trip_key().alias("trip_id"),
         PICKUP,
         _cell(slot(pickup, width), slot(dropoff, width), F.struct(*ALIKE)).alias("cell"),
@@ -51,63 +51,63 @@ def resend_groups(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     return members.join(groups, "root").select("trip_id", "group_id", "group_size", is_first)
 
 
-def _with_company(trips: DataFrame, reach: int) -> DataFrame:
-    """All trips with a look-alike whose pickup is within ``reach``, and a few without one.
+def _with_company(trips: DataFrame, column: Column) -> DataFrame:
+    """The trips with a look-alike in their own ``column`` of the grid or in one next to it.
 
-    Most trips have none, and this finds them by shuffling one number each: a hash of the look plus
-    a slot of time. A trip near the end of its slot also counts in the next. A collision of numbers
-    can only let more trips through.
+    Most trips have none, and this drops them by shuffling only numbers: a hash of the look plus the
+    column, once for each of two overlapping pairs of columns. A collision lets more trips through.
     """
-    look, pickup = F.shiftright(F.xxhash64(*ALIKE), 1), micros(F.col(PICKUP))
-    own, reached = (look + slot(pickup + ahead, 8 * reach) for ahead in (0, reach))
+    own = F.shiftright(F.xxhash64(*ALIKE), 1) + column
     crowded = (
-        trips.select(own.alias("own"), F.sequence(own, reached).alias("slots"))
-        .select("own", F.explode("slots").alias("slot"))
-        .groupBy("slot")
-        .agg(F.count("*").alias("trips"), F.min("own").alias("earliest"))
+        trips.select(own.alias("own"))
+        .withColumn("pair", F.explode(F.array("own", F.col("own") + 1)))
+        .groupBy("pair")
+        .agg(F.count("*").alias("trips"), F.sequence(F.min("own"), F.max("own")).alias("members"))
         .where(F.col("trips") > 1)
-        .select(F.explode(F.sequence("earliest", "slot")).alias("slot"))
+        .select(F.explode("members").alias("member"))
     )
-    return trips.join(stored_lookup(crowded, "crowded-slots"), own == F.col("slot"), "left_semi")
+    return trips.join(stored_lookup(crowded, "crowded"), own == F.col("member"), "left_semi")
 
 
 def _linked_cells(points: DataFrame) -> DataFrame:
     """The pairs of neighbouring cells that hold two points within the tolerance of each other.
 
-    A point one cell further on is within reach exactly if it lies no deeper in its cell than the
-    near point does in its own. Sweeping a border by ``x`` and keeping the least ``y`` of the far
-    side tests that for all points in one pass.
+    A point one cell further east is within reach exactly if its ``x`` is no greater, and one
+    further north if its ``y`` is no greater. Neighbours share a corner of the grid, so one sweep by
+    ``x`` around each corner, keeping the most favourable ``y`` of each cell, tests all their
+    points.
     """
-    steps = [
-        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(far).alias("far"))
-        for dx, dy in _DIRECTIONS
-        for far in (0, 1)
-    ]
-    dx, dy, far = F.col("dx"), F.col("dy"), F.col("far")
-    depths = (
-        points.select("cell", "x", "y", F.inline(F.array(*steps)))
-        .groupBy(
-            _moved(F.col("cell"), -far * dx, -far * dy).alias("near"),
-            dx,
-            dy,
-            (F.col("x") * dx).alias("x"),
-        )
+    y, step = F.col("y"), F.col("step")
+
+    def of_cell(name: str) -> Column:
+        return F.when(step == F.lit(_AROUND_CORNER[name]), y)
+
+    extremes = (
+        points.withColumn("step", F.explode(F.lit(list(_AROUND_CORNER.values()))))
+        .groupBy(_moved(F.col("cell"), -step[0], -step[1]).alias("corner"), "x")
         .agg(
-            F.max(F.when(far == 0, F.col("y") * dy)).alias("near_y"),
-            F.min(F.when(far == 1, F.col("y") * dy)).alias("far_y"),
+            *[F.max(of_cell(name)).alias(name) for name in ("sw", "se")],
+            *[F.min(of_cell(name)).alias(name) for name in ("nw", "ne")],
         )
     )
-    sweep = Window.partitionBy("near.column", "near", dx, dy).orderBy("x")
-    return (
-        depths.withColumn("linked", F.min("far_y").over(sweep) <= F.col("near_y"))
-        .where("linked")
-        .select("near", _moved(F.col("near"), dx, dy).alias("neighbour"))
-    )
+    so_far = Window.partitionBy("corner.column", "corner").orderBy("x")
+    tests = {
+        ("sw", "ne"): F.min("ne").over(so_far) <= F.col("sw"),
+        ("nw", "se"): F.col("nw") <= F.max("se").over(so_far),
+        ("sw", "se"): F.col("sw").isNotNull() & F.max("se").over(so_far).isNotNull(),
+        ("sw", "nw"): F.min("nw").over(so_far) <= F.max("sw").over(so_far),
+    }
+    cells = {name: _moved(F.col("corner"), *at) for name, at in _AROUND_CORNER.items()}
+    links = [
+        F.when(passed, F.struct(cells[one].alias("one"), cells[other].alias("other")))
+        for (one, other), passed in tests.items()
+    ]
+    return extremes.select(F.array(*links).alias("links")).select(F.inline("links")).dropna()
 
 
 def _cell(column: Column, row: Column, alike: Column) -> Column:
     return F.struct(column.alias("column"), row.alias("row"), alike.alias("alike"))
 
 
-def _moved(cell: Column, dx: Column, dy: Column) -> Column:
-    return _cell(cell["column"] + dx, cell["row"] + dy, cell["alike"])
+def _moved(cell: Column, east: Column | int, north: Column | int) -> Column:
+    return _cell(cell["column"] + east, cell["row"] + north, cell["alike"])

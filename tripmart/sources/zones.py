@@ -1,9 +1,10 @@
 """The publisher's zone list, which comes as a CSV file with a header."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.errors import SchemaError
+from tripmart.errors import SchemaError, TripmartError
+from tripmart.sources.storage import Folder
 
 # The file's header names, and the columns that they become.
 _HEADER = {
@@ -26,13 +27,15 @@ _DIALECT = {
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the zone list, finding columns by name. Empty fields and unreadable ids become null."""
+    if not Folder(spark, path).has():
+        raise TripmartError(f"there is no zone list at {path}")
     text = spark.read.csv(path, multiLine=True, **_DIALECT)
     stored = {name.lower(): name for name in text.columns}
     missing = [name for name in _HEADER if name.lower() not in stored and name not in _OPTIONAL]
     if missing:
         raise SchemaError(f"{path} lacks the columns {', '.join(missing)}")
 
-    def field(name: str):
+    def field(name: str) -> Column:
         if name.lower() not in stored:
             return F.lit(None).cast("string")
         return F.nullif(F.col(stored[name.lower()]), F.lit(""))
