@@ -18,21 +18,21 @@ from tripmart.months import Month, month_range
 from tripmart.plans import curation, loads, staging
 from tripmart.plans.landing import land_months
 from tripmart.plans.summaries import layer_totals
-from tripmart.rules import RawLimits, TripRules
+from tripmart.rules import LoadPolicy, RawLimits, TripRules
 from tripmart.sources import catalog
 from tripmart.sources.lake import DIMENSION_SCHEMAS, Lake
 from tripmart.sources.tables import MonthlyTable
 from tripmart.star.relations import flatten
 
-LIMITS = RawLimits(min_rows=2)
+POLICY = LoadPolicy(RawLimits(min_rows=2), min_fact_rows=3)
 
 
 def test_a_second_year_leaves_the_first_intact_and_resolvable(spark, lake, zones):
     raw = raw_frame(spark, year_of_records(2023) + year_of_records(2024))
-    first_summary = loads.load_year(lake, [raw], zones, 2023, LIMITS, min_fact_rows=3)
+    first_summary = loads.load_year(lake, [raw], zones, 2023, POLICY)
     first_files = data_files(lake.fact.path)
 
-    loads.load_year(lake, [raw], zones, "2024", LIMITS, min_fact_rows=3)
+    loads.load_year(lake, [raw], zones, "2024", POLICY)
 
     assert values(first_summary, "status", "fact_rows") == [("passed", 3)] * 12
     assert first_files < data_files(lake.fact.path)
@@ -43,7 +43,7 @@ def test_a_second_year_leaves_the_first_intact_and_resolvable(spark, lake, zones
 def test_one_refused_month_blocks_the_year(spark, lake, zones):
     raw = raw_frame(spark, year_of_records(2024)).where("source_month != 8")
     with pytest.raises(QualityError, match="2024-08: source_present"):
-        loads.load_year(lake, [raw], zones, 2024, LIMITS, min_fact_rows=1)
+        loads.load_year(lake, [raw], zones, 2024, POLICY)
     assert len(lake.raw.finished_months()) == 11
     assert lake.staged.months() == []
 
@@ -51,7 +51,7 @@ def test_one_refused_month_blocks_the_year(spark, lake, zones):
 def test_rows_stay_when_a_curated_check_fails(spark, lake, zones):
     raw = raw_frame(spark, [*year_of_records(2024), record(payment_type=9)])
     with pytest.raises(QualityError, match="2024-01: orphan_keys on payment_type_id"):
-        loads.load_year(lake, [raw], zones, 2024, LIMITS, min_fact_rows=1)
+        loads.load_year(lake, [raw], zones, 2024, POLICY)
     assert lake.fact.read().count() == 37
 
 
@@ -95,10 +95,10 @@ def test_the_monthly_load_skips_bad_months_and_repeats_nothing(spark, lake):
     current = raw_frame(spark, month_of_records(2023, 12) + month_of_records(2024, 1, count=1))
     incomplete = raw_frame(spark, month_of_records(2024, 3)).drop("fare_amount")
     months = month_range(Month(2023, 12), Month(2024, 3))
-    first = loads.load_monthly(lake, [current, incomplete], months, LIMITS)
+    first = loads.load_monthly(lake, [current, incomplete], months, POLICY)
     files = data_files(lake.raw_dir) | data_files(lake.staging_dir)
 
-    second = loads.load_monthly(lake, [current, incomplete], months, LIMITS)
+    second = loads.load_monthly(lake, [current, incomplete], months, POLICY)
 
     assert values(first, "period", "status", "staged_rows") == [
         ("2023-12", "staged", 3),

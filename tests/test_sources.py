@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import data_files, month_of_records, raw_frame, values
-from tripmart.errors import SchemaError, TripmartError
+from tripmart.errors import TripmartError
 from tripmart.months import Month, months_of
 from tripmart.operators.frames import literal_frame
 from tripmart.schemas import INT, SOURCE_PERIOD, STRING, schema_of
@@ -108,8 +108,15 @@ def test_zone_columns_are_found_by_name(spark, tmp_path):
     assert values(zones, *zones.columns) == [(None, None, None, None), (1, "N/A", ' a, "b" ', None)]
 
 
-def test_a_zone_file_without_a_needed_column_is_refused(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ("LocationID,Zone\n1,a\n", "lacks the columns Borough"),
+        ("LocationID,Borough,Zone\n7,a,b\n7,c,d\n", "lists zone 7 more than once"),
+    ],
+)
+def test_a_faulty_zone_file_is_refused(spark, tmp_path, text, complaint):
     path = tmp_path / "zones.csv"
-    path.write_text("LocationID,Zone\n1,a\n")
-    with pytest.raises(SchemaError, match="Borough"):
+    path.write_text(text)
+    with pytest.raises(TripmartError, match=complaint):
         read_zone_csv(spark, str(path))

@@ -22,7 +22,7 @@ from tripmart.plans import curation, landing, loads, publishing, reissues, stagi
 from tripmart.plans.repair import repair_fact
 from tripmart.quality.raw_gate import raw_verdicts, require_accepted
 from tripmart.quality.report import require_passed
-from tripmart.rules import MIN_FACT_ROWS, RawLimits
+from tripmart.rules import MIN_FACT_ROWS, LoadPolicy, RawLimits
 from tripmart.schemas import RAW, REISSUED
 from tripmart.session import create_session
 from tripmart.sources.catalog import register_star
@@ -74,7 +74,8 @@ def command(function: Callable) -> Callable:
 def load_year(lake, source, zones, year, limits, min_fact_rows):
     """Land, check, stage, curate and check one year."""
     sources = read_monthly_files(lake.spark, source, months_of([year]))
-    return loads.load_year(lake, sources, zones, year, limits, min_fact_rows)
+    policy = LoadPolicy(limits, min_fact_rows=min_fact_rows)
+    return loads.load_year(lake, sources, zones, year, policy)
 
 
 @command
@@ -88,7 +89,8 @@ def load_range(lake, source, zones, first, last):
 def load_monthly(lake, source, first, last, limits):
     """Land and check each month, and stage those that pass in compact form."""
     months = month_range(first, last)
-    return loads.load_monthly(lake, read_monthly_files(lake.spark, source, months), months, limits)
+    sources = read_monthly_files(lake.spark, source, months)
+    return loads.load_monthly(lake, sources, months, LoadPolicy(limits))
 
 
 @command

@@ -1,13 +1,14 @@
 """Months, weekdays and parts of the day."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
 from itertools import groupby
-from operator import attrgetter, or_
+from operator import attrgetter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripmart.functions.predicates import any_of
 from tripmart.months import Month
 from tripmart.schemas import PERIOD
 
@@ -35,12 +36,14 @@ def period_of(time: str | Column) -> dict[str, Column]:
 
 def in_months(months: Iterable[Month], period: Sequence[str] = PERIOD) -> Column:
     """Whether a row lies in one of ``months``, as plain comparisons that a scan can prune by."""
-    year, month = (F.col(name) for name in period)
-    by_year = (
-        (year == number) & month.isin([each.month for each in group])
-        for number, group in groupby(sorted(months), key=attrgetter("year"))
+    years_with = defaultdict(list)
+    for year, of_year in groupby(sorted(months), key=attrgetter("year")):
+        years_with[tuple(month for _, month in of_year)].append(year)
+    year_column, month_column = map(F.col, period)
+    return any_of(
+        year_column.isin(years) & month_column.isin(*numbers)
+        for numbers, years in years_with.items()
     )
-    return reduce(or_, by_year, F.lit(False))
 
 
 def day_in_period(day_of_year: Column) -> Column:

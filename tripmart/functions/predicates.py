@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 
 def all_of(checks: Iterable[Column]) -> Column:
-    return reduce(and_, checks)
+    return reduce(and_, checks, F.lit(True))
 
 
 def any_of(checks: Iterable[Column]) -> Column:
-    return reduce(or_, checks)
+    return reduce(or_, checks, F.lit(False))
 
 
 def fails(check: Column) -> Column:

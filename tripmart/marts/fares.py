@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.aggregates import trips_and_revenue
-from tripmart.functions.casts import is_finite
 from tripmart.functions.keys import trip_key
 from tripmart.functions.labels import CARD_PAYMENT, PAYMENT_LABELS
 from tripmart.operators.gaps import fill_gaps
@@ -18,6 +17,7 @@ from tripmart.star.zones import with_pickup_borough, with_zone
 def fare_summary(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue, mean fare and tips per dollar of fare, by payment type and borough."""
     payments = dim_payment(fact.sparkSession).select("payment_type_id", "payment_type")
+    tip_share = F.try_divide(F.zeroifnull(F.sum("tip_amount")), F.sum("fare_amount"))
     return (
         with_zone(fact, zones, "pickup_location_id", pickup_borough="borough")
         .join(F.broadcast(payments), "payment_type_id", "left")
@@ -25,9 +25,7 @@ def fare_summary(fact: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(
             *trips_and_revenue(),
             F.avg("fare_amount").alias("mean_fare"),
-            F.try_divide(F.coalesce(F.sum("tip_amount"), F.lit(0)), F.sum("fare_amount")).alias(
-                "tip_share"
-            ),
+            tip_share.alias("tip_share"),
         )
     )
 
@@ -90,8 +88,7 @@ def fare_outliers(trips: DataFrame, min_peers: int = 5, factor: float = 3) -> Da
     Fares are compared in whole cents, which doubles hold exactly. ``trips`` is read twice.
     """
     peer_group = ["year", *ROUTE, "ratecodeid"]
-    scaled = F.col("fare_amount").cast("double") * 100
-    priced = trips.withColumn("cents", F.when(is_finite(scaled), F.round(scaled)).otherwise(scaled))
+    priced = trips.withColumn("cents", F.round(F.col("fare_amount").cast("double") * 100))
     medians = exact_percentiles(priced, peer_group, {"median_cents": Percentile("cents", 0.5)})
     medians = stored_lookup(medians.where(F.col("group_size") >= min_peers), "median-fares")
     return (

@@ -1,6 +1,6 @@
 """How many trips there are, and when."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.aggregates import sum_where, trips_and_revenue
@@ -40,7 +40,7 @@ def daily_trend(trips: DataFrame) -> DataFrame:
         "revenue_ytd": sum_where(own_year, "revenue").over(by_day),
     }
     return (
-        calendar.fillna(0)
+        calendar.withColumns({name: F.zeroifnull(name) for name in ("trips", "revenue")})
         .withColumn("seen_from", seen_from)
         .withColumns(trends)
         .where(own_year)
@@ -70,7 +70,7 @@ def borough_growth(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Each borough's monthly trips and share, against exactly one and twelve months before."""
     history = Window.partitionBy("pickup_borough").orderBy(month_ordinal())
 
-    def ratio_to(months_back: int):
+    def ratio_to(months_back: int) -> Column:
         then = F.max("trips").over(history.rangeBetween(-months_back, -months_back))
         return F.col("trips") / then
 

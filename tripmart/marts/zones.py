@@ -1,6 +1,6 @@
 """Where trips start and end."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripmart.functions.aggregates import trips_and_revenue
@@ -52,7 +52,7 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def net_flows(trips: DataFrame) -> DataFrame:
     """Dropoffs minus pickups per zone and hour of the day, with their running sum."""
 
-    def movement(zone: str, time: str, pickups: int):
+    def movement(zone: str, time: str, pickups: int) -> Column:
         return F.struct(
             F.col(zone).alias("location_id"),
             F.hour(time).alias("hour"),
@@ -123,14 +123,13 @@ def demand_spikes(trips: DataFrame, weeks: int = 4, min_score: float = 3.0) -> D
     Earlier days on which no trip began anywhere are gaps in the data, and are left out of the
     baseline instead of counting as days without demand.
     """
-    hourly = (
+    hourly = checkpoint(
         trips.groupBy("pulocationid", hour_number(F.col(PICKUP)).alias("hour"))
         .agg(F.count("*").alias("trips"))
         .withColumn("day", slot(F.col("hour"), 24))
     )
-    hourly = checkpoint(hourly)
 
-    def earlier_weeks(*same):
+    def earlier_weeks(*same: str | Column) -> WindowSpec:
         return Window.partitionBy(*same).orderBy("day").rangeBetween(-7 * weeks, -7)
 
     comparison_days = F.count("*").over(earlier_weeks(F.col("day") % 7)).cast("int")

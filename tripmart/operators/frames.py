@@ -24,7 +24,7 @@ def projection(schema: StructType, derived: Mapping[str, Column]) -> list[Column
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = dict.fromkeys(schema.names, F.lit(None))
-    return spark.range(1).select(projection(schema, nulls)).limit(0)
+    return spark.range(0).select(projection(schema, nulls))
 
 
 def column_frame(spark: SparkSession, columns: Sequence[Sequence], schema: StructType) -> DataFrame:

@@ -19,7 +19,7 @@ from tripmart.plans.staging import stage_compact_months, stage_months
 from tripmart.plans.summaries import monthly_totals
 from tripmart.quality.raw_gate import raw_verdicts, refusals, require_accepted
 from tripmart.quality.report import WHOLE_YEAR, require_passed
-from tripmart.rules import MIN_FACT_ROWS, RAW_LIMITS, RawLimits
+from tripmart.rules import LOAD_POLICY, TRIP_RULES, LoadPolicy, TripRules
 from tripmart.schemas import BOOLEAN, DOUBLE, INT, LONG, PERIOD, STRING, schema_of
 from tripmart.scratch import checkpoint
 from tripmart.sources.lake import Lake
@@ -53,11 +53,10 @@ def load_year(
     sources: Sequence[DataFrame],
     zones: DataFrame,
     year: int | str,
-    limits: RawLimits = RAW_LIMITS,
-    min_fact_rows: int = MIN_FACT_ROWS,
+    policy: LoadPolicy = LOAD_POLICY,
 ) -> DataFrame:
     """Load a year and return its monthly summary; raise ``QualityError`` if either gate fails."""
-    outcome = attempt_year(lake, sources, zones, year, limits, min_fact_rows)
+    outcome = attempt_year(lake, sources, zones, year, policy)
     require_accepted(outcome.verdicts)
     require_passed(outcome.checks, "curated gate")
     return outcome.summary
@@ -68,8 +67,7 @@ def attempt_year(
     sources: Sequence[DataFrame],
     zones: DataFrame,
     year: int | str,
-    limits: RawLimits = RAW_LIMITS,
-    min_fact_rows: int = MIN_FACT_ROWS,
+    policy: LoadPolicy = LOAD_POLICY,
 ) -> YearLoad:
     """Land a year, check it, stage it, build its star and check that. Other years stay intact.
 
@@ -78,13 +76,13 @@ def attempt_year(
     months = months_of([year])
     land_months(lake, sources, months)
     landed = lake.raw.layouts(months)
-    verdicts = checkpoint(raw_verdicts(landed, limits, months))
+    verdicts = checkpoint(raw_verdicts(landed, policy.limits, months))
     if refusals(verdicts):
         return YearLoad(verdicts, None, _blocked_summary(verdicts))
 
-    stage_months(lake, conform_all(landed))
+    stage_months(lake, conform_all(landed), rules=policy.rules)
     curate(lake, zones, months)
-    checks = checkpoint(star_report(lake, months, min_fact_rows))
+    checks = checkpoint(star_report(lake, months, policy.min_fact_rows))
     return YearLoad(verdicts, checks, _loaded_summary(lake, months, verdicts, checks))
 
 
@@ -93,6 +91,7 @@ def catch_up(
     sources: Sequence[DataFrame],
     zones: DataFrame,
     months: Sequence[Month] | None = None,
+    rules: TripRules = TRIP_RULES,
 ) -> None:
     """Land, stage and curate whatever of ``months`` is unfinished, without gates.
 
@@ -107,18 +106,22 @@ def catch_up(
 
     land_months(lake, sources, months)
     if unstaged := pending(lake.raw, lake.staged):
-        stage_months(lake, conform_all(lake.raw.layouts(unstaged)))
+        stage_months(lake, conform_all(lake.raw.layouts(unstaged)), rules=rules)
     curate(lake, zones, pending(lake.staged, lake.fact))
 
 
 def load_range(
-    lake: Lake, sources: Sequence[DataFrame], zones: DataFrame, months: Sequence[Month]
+    lake: Lake,
+    sources: Sequence[DataFrame],
+    zones: DataFrame,
+    months: Sequence[Month],
+    rules: TripRules = TRIP_RULES,
 ) -> None:
     """Build one star for a range of ``months``, out of layouts that may differ from year to year.
 
     The date dimension gets the days of that range, and of any other month that the fact holds.
     """
-    stage_months(lake, conform_all(sources), months)
+    stage_months(lake, conform_all(sources), months, rules)
     build_fact(lake, months)
     build_dimensions(lake, zones, days_in_months(lake.spark, {*months, *lake.fact.months()}))
 
@@ -127,16 +130,16 @@ def load_monthly(
     lake: Lake,
     sources: Sequence[DataFrame],
     months: Sequence[Month],
-    limits: RawLimits = RAW_LIMITS,
+    policy: LoadPolicy = LOAD_POLICY,
 ) -> DataFrame:
     """The scheduled load: each month that passes the raw gate is staged in compact form, once.
 
     A refused month does not hold up the others. Returns each month's status and stored figures.
     """
     land_months(lake, sources, months)
-    verdicts = checkpoint(raw_verdicts(lake.raw.layouts(months), limits, months))
+    verdicts = checkpoint(raw_verdicts(lake.raw.layouts(months), policy.limits, months))
     accepted = months_in(verdicts.where("passed"))
-    stage_compact_months(lake, conform_all(lake.raw.layouts(accepted)))
+    stage_compact_months(lake, conform_all(lake.raw.layouts(accepted)), policy.rules)
 
     staged = monthly_totals(lake.compact.read(accepted), "staged_rows", total_amount="total_amount")
     return side_by_side([verdicts, staged]).select(

@@ -1,6 +1,5 @@
 """Each job run on the tables of a data folder, in a new lake, returning what it stored."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from tripmart.operators.gaps import fill_months
 from tripmart.operators.joins import side_by_side, union_all
 from tripmart.plans import curation, landing, loads, reissues, repair, staging
 from tripmart.plans.summaries import monthly_totals, raw_totals
-from tripmart.rules import RAW_LIMITS
+from tripmart.rules import LoadPolicy, RawLimits
 from tripmart.schemas import DELIVERED_AT, DROPOFF, MEASURES, PERIOD, PICKUP, ROUTE, SOURCE_PERIOD
 from tripmart.scratch import checkpoint, scratch_path
 from tripmart.sources import catalog, inputs
@@ -27,8 +26,8 @@ from tripmart.star.facts import fact_rows
 from tripmart.star.queries import stored_star
 from tripmart.star.relations import flatten
 
-# The floor on rows per month for folders that hold an extract rather than whole months.
-EXTRACT_MIN_ROWS = 100
+# Lower floors on rows per month, for folders that hold an extract rather than whole months.
+EXTRACT_POLICY = LoadPolicy(RawLimits(min_rows=100), min_fact_rows=100)
 
 
 def land_raw_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,26 +188,24 @@ def register_star_catalog(
 
 
 def run_year_load(
-    spark: SparkSession, data_dir: str, min_rows: int = EXTRACT_MIN_ROWS
+    spark: SparkSession, data_dir: str, policy: LoadPolicy = EXTRACT_POLICY
 ) -> DataFrame:
     """How each month fared when every source year is loaded, through both gates, into one lake."""
     lake = Lake.scratch(spark)
     raw, zones = inputs.raw_trips(spark, data_dir), inputs.zones(spark, data_dir)
-    limits = replace(RAW_LIMITS, min_rows=min_rows)
     years = sorted({month.year for month in _source_months(raw)})
-    outcomes = [loads.attempt_year(lake, [raw], zones, year, limits, min_rows) for year in years]
+    outcomes = [loads.attempt_year(lake, [raw], zones, year, policy) for year in years]
     no_months = empty_frame(spark, loads.YEAR_SUMMARY)
     return union_all([no_months, *[outcome.summary for outcome in outcomes]])
 
 
 def run_monthly_load(
-    spark: SparkSession, data_dir: str, min_rows: int = EXTRACT_MIN_ROWS
+    spark: SparkSession, data_dir: str, policy: LoadPolicy = EXTRACT_POLICY
 ) -> DataFrame:
     """How each month from the first source month to the last fared in the scheduled load."""
     raw = inputs.raw_trips(spark, data_dir)
     months = span_of(_source_months(raw))
-    limits = replace(RAW_LIMITS, min_rows=min_rows)
-    return loads.load_monthly(Lake.scratch(spark), [raw], months, limits)
+    return loads.load_monthly(Lake.scratch(spark), [raw], months, policy)
 
 
 def reload_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:

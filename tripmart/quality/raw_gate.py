@@ -6,7 +6,7 @@ one row per month.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
@@ -115,7 +115,7 @@ def require_accepted(verdicts: DataFrame) -> None:
         raise QualityError("raw gate", failures)
 
 
-def _by_source_month(raw: DataFrame):
+def _by_source_month(raw: DataFrame) -> GroupedData:
     return raw.groupBy(*[F.col(source).alias(name) for source, name in zip(SOURCE_PERIOD, PERIOD)])
 
 

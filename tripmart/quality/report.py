@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmart.errors import QualityError
@@ -44,7 +44,7 @@ def _finding(
     )
 
 
-def _describe(row) -> str:
+def _describe(row: Row) -> str:
     period = f"{row.year}" if row.month == WHOLE_YEAR else f"{row.year}-{row.month:02d}"
     figures = f"observed {row.observed:g}, threshold {row.threshold:g}"
     return f"{period}: {row.check_name} on {row.subject} ({figures})"

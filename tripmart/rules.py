@@ -34,3 +34,15 @@ RAW_LIMITS = RawLimits()
 
 # A fact month with fewer rows than this points to a load that failed silently.
 MIN_FACT_ROWS = 100_000
+
+
+@dataclass(frozen=True)
+class LoadPolicy:
+    """What a load demands of each raw file, each trip and each fact month."""
+
+    limits: RawLimits = RAW_LIMITS
+    rules: TripRules = TRIP_RULES
+    min_fact_rows: int = MIN_FACT_ROWS
+
+
+LOAD_POLICY = LoadPolicy()

@@ -26,7 +26,10 @@ _DIALECT = {
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the zone list, finding columns by name. Empty fields and unreadable ids become null."""
+    """Read the zone list, finding columns by name. Empty fields and unreadable ids become null.
+
+    A list that repeats an id is refused, because joining it would multiply trips.
+    """
     if not Folder(spark, path).has():
         raise TripmartError(f"there is no zone list at {path}")
     text = spark.read.csv(path, multiLine=True, **_DIALECT)
@@ -41,7 +44,11 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
         return F.nullif(F.col(stored[name.lower()]), F.lit(""))
 
     zones = text.select(*[field(name).alias(column) for name, column in _HEADER.items()])
-    return zones.withColumn("locationid", F.col("locationid").try_cast("long"))
+    zones = zones.withColumn("locationid", F.col("locationid").try_cast("long"))
+    repeated = zones.groupBy("locationid").count().dropna().where(F.col("count") > 1).first()
+    if repeated:
+        raise TripmartError(f"{path} lists zone {repeated.locationid} more than once")
+    return zones
 
 
 def write_zone_csv(zones: DataFrame, path: str) -> None:
