@@ -118,6 +118,12 @@ def test_a_failed_gate_gives_exit_code_1_and_says_why(run, capsys):
     assert "2024-07: min_rows" in capsys.readouterr().err
 
 
+def test_an_empty_raw_layer_never_empties_the_staged_table(run, lake):
+    assert run("load-range --first 2024-02 --last 2024-02 SOURCE ZONES") == 0
+    assert run("rebuild-staging") == 1
+    assert lake.staged.read().count() == 3
+
+
 def test_a_missing_zone_list_gives_exit_code_1(run, tmp_path, capsys):
     assert run(f"publish-marts --zones {tmp_path}/absent.csv") == 1
     assert "no zone list" in capsys.readouterr().err

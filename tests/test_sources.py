@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import data_files, month_of_records, raw_frame, values
-from tripmart.errors import TripmartError
+from tripmart.errors import SchemaError, TripmartError
 from tripmart.months import Month, months_of
 from tripmart.operators.frames import literal_frame
 from tripmart.schemas import INT, SOURCE_PERIOD, STRING, schema_of
@@ -43,6 +43,12 @@ def test_replacing_a_month_leaves_the_files_of_others_untouched(table, notes):
     assert data_files(f"{table.path}/year=2024/month=1") == january_files
 
 
+def test_rows_of_another_schema_are_refused(table, notes):
+    with pytest.raises(SchemaError, match="note is int, expected string"):
+        table.replace_months(notes("note", JANUARY).withColumn("note", F.lit(1)))
+    assert table.months() == []
+
+
 def test_a_month_without_rows_is_emptied_only_on_request(table, notes):
     table.replace_months(notes("old", JANUARY, FEBRUARY))
     assert table.replace_months(notes("new"), including=[FEBRUARY]) == []

@@ -131,6 +131,8 @@ def stage(lake, years):
 @command
 def rebuild_staging(lake):
     """Replace the whole staged table from the raw layer."""
+    if not lake.raw.finished_months():
+        raise TripmartError("no month has landed, so a rebuild would only empty the staged table")
     staging.rebuild_staged(lake, conform_all(lake.raw.layouts()))
 
 

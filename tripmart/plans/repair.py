@@ -8,9 +8,9 @@ from tripmart.functions.casts import nan_to_null
 from tripmart.functions.labels import names_where
 from tripmart.functions.predicates import fails
 from tripmart.months import months_of
+from tripmart.operators.frames import require_schema
 from tripmart.operators.repeats import flag_possible_repeats
 from tripmart.quality.fact_gate import fact_report
-from tripmart.quality.layouts import require_schema
 from tripmart.quality.report import require_passed
 from tripmart.schemas import FACT
 from tripmart.scratch import materialize

@@ -1,6 +1,2 @@
-SELECT trip_id, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pickup_hour,
-    pickup_dayofweek, pickup_weekend, passenger_count, trip_distance, pulocationid, dolocationid,
-    ratecodeid, rate_code_name, payment_type, payment_type_name, fare_amount, extra, mta_tax,
-    tip_amount, tolls_amount, total_amount, tip_rate, fare_per_mile, fare_per_minute,
-    trip_duration_minutes, avg_speed_mph, revenue, year, month
-FROM (${staged_trips})
+-- Storing the staged trips and reading them back changes nothing.
+${staged_trips}

@@ -10,11 +10,11 @@ from tripmart.functions.calendar import day_in_period, period_label
 from tripmart.functions.casts import nan_to_null
 from tripmart.functions.predicates import fails
 from tripmart.months import Month
+from tripmart.operators.frames import require_schema
 from tripmart.operators.gaps import fill_gaps, fill_months
 from tripmart.operators.histograms import value_counts
 from tripmart.operators.joins import side_by_side, union_all
 from tripmart.operators.repeats import possible_repeats
-from tripmart.quality.layouts import require_schema
 from tripmart.quality.report import WHOLE_YEAR, as_report, at_least, at_most
 from tripmart.rules import MIN_FACT_ROWS, TRIP_RULES, TripRules
 from tripmart.schemas import FACT, PERIOD

@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
-from tripmart.errors import SchemaError
 from tripmart.operators.frames import literal_frame
 from tripmart.schemas import BOOLEAN, DROPOFF, PICKUP, STRING, schema_of
 
@@ -79,17 +78,3 @@ def layout_report(spark: SparkSession, layouts: Mapping[str, DataFrame]) -> Data
         for finding in inspect_layout(layout.schema)
     ]
     return literal_frame(spark, rows, _REPORT)
-
-
-def require_schema(rows: DataFrame, expected: StructType, table_name: str) -> None:
-    """Raise one error that names every missing, mistyped or unexpected column."""
-    stored = {name.lower(): kind for name, kind in rows.dtypes}
-    wanted = {field.name: field.dataType.simpleString() for field in expected}
-    problems = [
-        f"{name} is {stored.get(name, 'missing')}, expected {kind}"
-        for name, kind in wanted.items()
-        if stored.get(name) != kind
-    ]
-    problems += [f"{name} is unexpected" for name in stored if name not in wanted]
-    if problems:
-        raise SchemaError(f"{table_name} does not match its schema: {'; '.join(problems)}")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tripmart.errors import TripmartError
 from tripmart.functions.calendar import in_months
 from tripmart.months import Month
-from tripmart.operators.frames import empty_frame
+from tripmart.operators.frames import empty_frame, require_schema
 from tripmart.schemas import PERIOD
 from tripmart.session import concurrently
 from tripmart.sources.storage import Folder
@@ -22,7 +22,10 @@ FINISHED = "_SUCCESS"
 
 @dataclass(frozen=True)
 class Table:
-    """An unpartitioned table. With a declared ``schema``, reading it opens no file to infer one."""
+    """An unpartitioned table.
+
+    With a declared ``schema``, writes refuse rows that do not have it, and reads need not infer it.
+    """
 
     spark: SparkSession
     path: str
@@ -41,7 +44,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._replace_all(rows.write)
+        self._replace_all(self._checked(rows).write)
 
     def create(self, rows: DataFrame) -> bool:
         """Write the table unless it is there, and say whether it was written.
@@ -56,6 +59,11 @@ class Table:
         self.overwrite(rows)
         return True
 
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        if self.schema is not None:
+            require_schema(rows, self.schema, f"what is written to {self.path}")
+        return rows
+
     def _replace_all(self, writer: DataFrameWriter) -> None:
         writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
         if not self.is_finished():
@@ -129,7 +137,7 @@ class MonthlyTable(Table):
     def _writer(self, rows: DataFrame, clustered: bool, *subfolders: str) -> DataFrameWriter:
         partitions = (*self.period, *subfolders)
         arranged = rows if clustered else rows.hint("rebalance", *partitions)
-        return arranged.write.partitionBy(*partitions)
+        return self._checked(arranged).write.partitionBy(*partitions)
 
     def _replace_folders(self, writer: DataFrameWriter) -> None:
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")

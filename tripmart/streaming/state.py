@@ -64,7 +64,7 @@ class StreamState:
         journal = MonthlyLog(rows.sparkSession, path, schema, period, entry=BATCH)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            journal.record(batch.withColumn(BATCH, F.lit(batch_id)))
+            journal.record(batch.withColumn(BATCH, F.lit(batch_id).cast(LONG)))
             if months := journal.months_of_entry(batch_id):
                 rebuild(journal.read(months), months)
 
