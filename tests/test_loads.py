@@ -25,6 +25,7 @@ from tripmart.sources.tables import MonthlyTable
 from tripmart.star.relations import flatten
 
 POLICY = LoadPolicy(RawLimits(min_rows=2), min_fact_rows=3)
+FIRST_QUARTER = month_range(Month(2024, 1), Month(2024, 3))
 
 
 def test_a_second_year_leaves_the_first_intact_and_resolvable(spark, lake, zones):
@@ -75,8 +76,8 @@ def test_a_load_that_died_in_any_layer_catches_up(spark, lake, zones, monkeypatc
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(MonthlyTable, "replace_months", die_half_way)
-        loads.catch_up(lake, [raw], zones)
-    loads.catch_up(lake, [raw], zones)
+        loads.catch_up(lake, [raw], zones, FIRST_QUARTER, months_per_step=1)
+    loads.catch_up(lake, [raw], zones, FIRST_QUARTER, months_per_step=1)
 
     totals = values(layer_totals(lake), "raw_rows", "staged_rows", "fact_rows", "distinct_trips")
     assert totals == [(3, 3, 3, 3)] * 3
@@ -159,7 +160,8 @@ def test_strays_are_refiled_once_and_displace_nothing(spark, lake):
 def test_registering_again_points_the_names_at_the_new_lake(spark, zones, tmp_path):
     lakes = [Lake.under(spark, str(tmp_path / name)) for name in ("first", "it's second")]
     for count, lake in enumerate(lakes, start=1):
-        loads.catch_up(lake, [raw_frame(spark, month_of_records(2024, 1, count))], zones)
+        raw = raw_frame(spark, month_of_records(2024, 1, count))
+        loads.catch_up(lake, [raw], zones, FIRST_QUARTER)
         catalog.register_star(lake, "registered")
 
     joined = "registered.fact_trips JOIN registered.dim_payment USING (payment_type_id)"

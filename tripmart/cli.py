@@ -18,10 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.errors import TripmartError
 from tripmart.months import Month, month_range, months_of, parse_year
 from tripmart.operators.frames import month_frame
-from tripmart.plans import curation, landing, loads, publishing, reissues, staging
+from tripmart.plans import curation, gates, landing, loads, publishing, reissues, staging
 from tripmart.plans.repair import repair_fact
-from tripmart.quality.raw_gate import raw_verdicts, require_accepted
-from tripmart.quality.report import require_passed
 from tripmart.rules import MIN_FACT_ROWS, LoadPolicy, RawLimits
 from tripmart.schemas import RAW, REISSUED
 from tripmart.session import create_session
@@ -115,8 +113,7 @@ def land(lake, source, years):
 @command
 def check_raw(lake, years, limits):
     """Fail unless every month has landed and passes the raw gate."""
-    months = months_of(years)
-    require_accepted(raw_verdicts(lake.raw.layouts(months), limits, months))
+    gates.check_raw(lake, years, limits)
 
 
 @command
@@ -170,7 +167,7 @@ def sequence(lake):
 @command
 def check_star(lake, years, min_fact_rows):
     """Fail unless the stored star passes the key, foreign key and volume checks."""
-    require_passed(curation.star_report(lake, months_of(years), min_fact_rows), "curated gate")
+    gates.check_star(lake, years, min_fact_rows)
 
 
 @command

@@ -3,7 +3,7 @@
 ``sources`` is always a list of raw layouts, as ``read_monthly_files`` returns it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -90,24 +90,26 @@ def catch_up(
     lake: Lake,
     sources: Sequence[DataFrame],
     zones: DataFrame,
-    months: Sequence[Month] | None = None,
+    months: Sequence[Month],
     rules: TripRules = TRIP_RULES,
+    months_per_step: int = 12,
 ) -> None:
-    """Land, stage and curate whatever of ``months`` is unfinished, without gates.
+    """Land, stage and curate whatever of ``months`` is unfinished, in their order, without gates.
 
-    Progress is read from the markers in the month folders, and each step reads only finished months
-    of the layer before it. Calling this again after a stop therefore skips what was done, replaces
-    what was half done, and ends with the tables of an uninterrupted run.
+    Progress is read from the markers in the month folders, and each layer reads only finished
+    months of the one before. Calling this again after a stop therefore skips what was done, repeats
+    at most one step, and ends with the tables of an uninterrupted run.
     """
-
-    def pending(upstream: MonthlyTable, downstream: MonthlyTable) -> list[Month]:
-        waiting = set(upstream.finished_months()).difference(downstream.finished_months())
-        return sorted(waiting if months is None else waiting.intersection(months))
-
-    land_months(lake, sources, months)
-    if unstaged := pending(lake.raw, lake.staged):
-        stage_months(lake, conform_all(lake.raw.layouts(unstaged)), rules=rules)
-    curate(lake, zones, pending(lake.staged, lake.fact))
+    for start in range(0, len(months), months_per_step):
+        step = months[start : start + months_per_step]
+        if unlanded := _unfinished(lake.raw, step):
+            land_months(lake, sources, unlanded)
+        if unstaged := _unfinished(lake.staged, step):
+            stage_months(lake, conform_all(lake.raw.layouts(unstaged)), rules=rules)
+        staged = set(step).intersection(lake.staged.finished_months())
+        if uncurated := _unfinished(lake.fact, staged):
+            build_fact(lake, uncurated)
+    build_dimensions(lake, zones)
 
 
 def load_range(
@@ -151,6 +153,10 @@ def load_monthly(
     )
 
 
+def _unfinished(table: MonthlyTable, months: Iterable[Month]) -> list[Month]:
+    return sorted(set(months).difference(table.finished_months()))
+
+
 def _raw_summary(verdicts: DataFrame) -> DataFrame:
     return verdicts.select(
         *PERIOD, F.col("row_count").alias("raw_rows"), F.col("passed").alias("raw_passed")

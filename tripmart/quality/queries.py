@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.joins import union_all
 from tripmart.plans.curation import store_dimensions, stored_dimensions
 from tripmart.quality import audits, coverage, fact_gate, layouts, profiles, raw_gate
+from tripmart.rules import RAW_LIMITS, RawLimits
 from tripmart.sources import inputs
 from tripmart.sources.lake import Lake
 from tripmart.staging.conform import conform_all
@@ -15,10 +16,12 @@ from tripmart.star.facts import fact_rows
 from tripmart.star.queries import stored_star
 
 
-def raw_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_quality_gate(
+    spark: SparkSession, data_dir: str, limits: RawLimits = RAW_LIMITS
+) -> DataFrame:
     """Whether each monthly file of each raw table may be staged, and if not, why."""
     return union_all(
-        raw_gate.raw_verdicts([layout]).select(F.lit(name).alias("source_table"), "*")
+        raw_gate.raw_verdicts([layout], limits).select(F.lit(name).alias("source_table"), "*")
         for name, layout in inputs.raw_layouts(spark, data_dir).items()
     )
 

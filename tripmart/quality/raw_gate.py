@@ -19,6 +19,7 @@ from tripmart.quality.layouts import REQUIRED_COLUMNS, layout_failure
 from tripmart.quality.report import as_report, at_least, at_most
 from tripmart.rules import RAW_LIMITS, RawLimits
 from tripmart.schemas import DROPOFF, PERIOD, PICKUP, SOURCE_PERIOD
+from tripmart.session import built_once
 
 NULL_COUNTS = {name: f"{name}_nulls" for name in REQUIRED_COLUMNS}
 
@@ -46,6 +47,7 @@ def volume_finding(limits: RawLimits) -> Column:
     return at_least("min_rows", "all", F.col("row_count"), limits.min_rows)
 
 
+@built_once
 def content_findings(limits: RawLimits) -> list[Column]:
     """The checks on a month's values, over the columns of :func:`month_figures`, in gate order."""
 
