@@ -14,6 +14,7 @@ from tripmart.network.matrix import trip_matrix
 from tripmart.network.paths import fastest_paths
 from tripmart.network.regions import travel_regions
 from tripmart.rules import MAX_ZONE_ID
+from tripmart.schemas import ROUTE
 from tripmart.sources import inputs
 from tripmart.sql_text import sql_text
 
@@ -111,6 +112,6 @@ def test_two_cliques_with_one_bridge_are_two_regions(spark, zones):
 
 def test_a_graph_of_too_many_zones_is_refused(spark):
     zone = F.col("id").cast("int")
-    trips = spark.range(MAX_ZONE_ID + 1).withColumns({"pulocationid": zone, "dolocationid": zone})
-    with pytest.raises(TripmartError, match="at most"):
+    trips = spark.range(1, MAX_ZONE_ID + 2).withColumns(dict.fromkeys(ROUTE, zone))
+    with pytest.raises(TripmartError, match="only zone ids"):
         trip_matrix(trips)

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.rows import month_of_records, raw_frame
 from tripmart.marts import queries as marts
 from tripmart.months import Month
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from tripmart.operators.repeats import possible_repeats
 from tripmart.patterns import queries as patterns
 from tripmart.plans.staging import stage_months
 from tripmart.quality import queries as quality
@@ -67,6 +69,19 @@ def test_a_large_lookup_is_not_broadcast(spark, plan_of):
         assert "Broadcast" not in plan_of(joined)
 
 
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, plan_of):
+    pairs = MAX_BROADCAST_ROWS + 1
+    key = F.least(F.floor(F.col("id") / 2), F.lit(pairs)).alias("key")
+    rows = spark.range(0, 4 * pairs, numPartitions=8).select(key)
+    tiny_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+    }
+    with settings(spark, NO_AUTOMATIC_BROADCASTS | tiny_partitions):
+        repeats = possible_repeats(rows.withColumn("noise", F.rand(1)), ["key"])
+        assert "SortMergeJoin(skew=true)" in plan_of(repeats.agg(F.max("noise")))
+
+
 @pytest.mark.parametrize(
     "query",
     [

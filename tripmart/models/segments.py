@@ -21,8 +21,12 @@ _AXES = ("x", "y", "z")
 _CELL_WIDTH = 0.1
 _OUTERMOST_CELL = 30
 
+# Narrowing turns a tiny positive measure into 0, which has no logarithm.
 _SMALLEST_FLOAT = 1e-45
 
+# A squared distance above the rounding error of a mean, and below that of two different floats.
+_SAME_POINT = 1e-18
+
 
 def segment_trips(trips: DataFrame, k: int = 5, max_unsettled: float = 0.005) -> DataFrame:
     """Give each trip with finite measures a ``segment`` from 1 to ``k``, shortest distances first.
@@ -118,4 +122,4 @@ def _nearest(centres: np.ndarray) -> Column:
 def _farthest(points: DataFrame, centres: np.ndarray) -> list[float] | None:
     """The point farthest from all centres, to found an unused segment; none if all lie on one."""
     distance, *point = points.agg(F.max(F.struct(_nearest(centres)["distance"], *_AXES))).first()[0]
-    return point if distance > 1e-20 else None
+    return point if distance > _SAME_POINT else None

@@ -12,6 +12,9 @@ from tripmart.models.linear import CONTEXT, category, fit_cells, log_miles, spli
 # None of these depends on the tip, as the total and the revenue would.
 _FEATURES = (*CONTEXT, "vendor", "length")
 
+# Staging admits any vendor id, so ids share buckets to keep the size of the model bounded.
+_VENDOR_BUCKETS = 64
+
 
 def predict_tipping(trips: DataFrame, zones: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the card trips before ``cutoff`` and give each other its chance of a tip.
@@ -20,7 +23,7 @@ def predict_tipping(trips: DataFrame, zones: DataFrame, cutoff: datetime) -> Dat
     """
     examples = with_context(card_payments(trips), zones).withColumns(
         {
-            "vendor": category("vendorid"),
+            "vendor": category(F.pmod("vendorid", F.lit(_VENDOR_BUCKETS))),
             "length": category(F.floor(log_miles())),
             "label": (F.col("tip_amount") > 0).cast("int"),
         }

@@ -4,10 +4,13 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.errors import TripmartError
+from tripmart.functions.predicates import all_of, fails
 from tripmart.rules import MAX_ZONE_ID
 from tripmart.schemas import ROUTE
+from tripmart.scratch import checkpoint
 
 
 class ZoneMatrix(NamedTuple):
@@ -20,13 +23,14 @@ class ZoneMatrix(NamedTuple):
 def zone_matrix(routes: DataFrame, figure: str) -> ZoneMatrix:
     """Fetch a table with one row per route. Zones come in ascending order.
 
-    Staged trips cannot have more than ``MAX_ZONE_ID`` zones; any other table that does is refused.
+    The range of staged zone ids bounds its size, and is checked before anything is fetched.
     """
-    table = routes.select(*ROUTE, figure).limit(MAX_ZONE_ID**2 + 1).toArrow()
-    origins, destinations, figures = (column.to_numpy() for column in table.columns)
+    routes = checkpoint(routes.select(*ROUTE, figure))
+    in_bounds = all_of(F.col(zone).between(1, MAX_ZONE_ID) for zone in ROUTE)
+    if routes.where(fails(in_bounds)).count() > 0:
+        raise TripmartError(f"the zone graph takes only zone ids from 1 to {MAX_ZONE_ID}")
+    origins, destinations, figures = (column.to_numpy() for column in routes.toArrow().columns)
     zones = np.union1d(origins, destinations)
-    if len(zones) > MAX_ZONE_ID:
-        raise TripmartError(f"the zone graph is meant for at most {MAX_ZONE_ID} zones")
     values = np.zeros((len(zones), len(zones)))
     values[np.searchsorted(zones, origins), np.searchsorted(zones, destinations)] = figures
     return ZoneMatrix(zones, values)
