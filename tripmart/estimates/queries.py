@@ -12,22 +12,38 @@ from tripmart.star.zones import with_pickup_borough
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct trips and routes in the raw layer, estimated without deduplicating it."""
+    """Distinct trips and routes in the raw layer, estimated without deduplicating it.
+
+    One row per source month, per year and for the whole table: a cheap measure of how much is
+    repeated.
+    """
     return distinct_counts(inputs.raw_trips(spark, data_dir))
 
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of fare, distance, duration and speed per month and borough."""
+    """Estimated quantiles of fare, distance, duration and speed per month and borough.
+
+    One row per month, borough and measure. Sketches need one pass, where exact percentiles need
+    several shuffles.
+    """
     return monthly_quantiles(staged_trips(spark, data_dir), inputs.zones(spark, data_dir))
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that dominate each year's raw files."""
+    """The routes that dominate each year's raw files.
+
+    One row per year and route with at least 0.2% of its rows, valid or not. These are also the keys
+    that skew joins.
+    """
     return frequent_routes(inputs.raw_trips(spark, data_dir))
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A weighted one percent sample of the trips that covers every month and pickup borough."""
+    """A weighted one percent sample of the trips that covers every month and pickup borough.
+
+    One row per drawn trip, for quick exploration. Weighted sums estimate the true ones, and a seed
+    always gives the same trips.
+    """
     strata = [*PERIOD, "pickup_borough"]
     trips = stored_trips(spark, data_dir, *PERIOD, "trip_distance", "total_amount")
     trips = with_pickup_borough(trips, inputs.zones(spark, data_dir))

@@ -13,14 +13,21 @@ from tripmart.star.facts import fact_rows
 
 
 def mart_trip_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored mart of trips and revenue by month and part of day."""
+    """The stored mart of trips and revenue by month and part of day.
+
+    It is small enough for a dashboard to read whole, and is kept by month so that it can be
+    refreshed in part.
+    """
     mart = Lake.scratch(spark).volume_mart
     mart.overwrite(volume.trip_volume(_fact(spark, data_dir)))
     return mart.read()
 
 
 def refresh_volume_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored volume mart after only the reissued months are reloaded and recomputed."""
+    """The stored volume mart after only the reissued months are reloaded and recomputed.
+
+    It equals a full recomputation at the cost of the changed months, which ``refreshed`` marks.
+    """
     lake = lake_with_fact(spark, data_dir)
     publishing.refresh_volume(lake, lake.fact.months())
     reloaded = reissues.reload_months(lake, inputs.reissued_trips(spark, data_dir))
@@ -29,81 +36,134 @@ def refresh_volume_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored mart of fares and tips by payment type and pickup borough."""
+    """The stored mart of fares and tips by payment type and pickup borough.
+
+    One row per pair, over all months. Null and unlisted codes or zones form null groups, so no trip
+    is left out.
+    """
     mart = Lake.scratch(spark).fares_mart
     mart.overwrite(fares.fare_summary(_fact(spark, data_dir), inputs.zones(spark, data_dir)))
     return mart.read()
 
 
 def mart_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored mart of the ten busiest routes out of each borough."""
+    """The stored mart of the ten busiest routes out of each borough.
+
+    One row per route, ranked within its borough, so that small boroughs are not crowded out by the
+    largest.
+    """
     mart = Lake.scratch(spark).flows_mart
     mart.overwrite(zones.busiest_routes(_fact(spark, data_dir), inputs.zones(spark, data_dir)))
     return mart.read()
 
 
 def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and revenue on a gapless calendar, with a weekly mean and year-to-date totals."""
+    """Trips and revenue on a gapless calendar, with a weekly mean and year-to-date totals.
+
+    One row per day of each year with trips. Days without any show as zeros, which keeps an outage
+    visible.
+    """
     return volume.daily_trend(staged_trips(spark, data_dir))
 
 
 def time_slot_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand, earnings and speed for each hour of the week."""
+    """Demand, earnings and speed for each hour of the week.
+
+    Always 168 rows, over all years, for planning shifts.
+    """
     return volume.slot_demand(staged_trips(spark, data_dir))
 
 
 def borough_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borough's trips against the month before and the year before."""
+    """Each borough's trips against the month before and the year before.
+
+    One row per month and borough with trips. A ratio is null where the month to compare with had
+    none.
+    """
     return volume.borough_growth(staged_trips(spark, data_dir), inputs.zones(spark, data_dir))
 
 
 def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subtotals for every mix of period level, pickup borough and payment type."""
+    """Subtotals for every mix of period level, pickup borough and payment type.
+
+    One row per group with trips. Distinct routes cannot be added up by a dashboard, so each level
+    is computed here.
+    """
     return volume.subtotals(staged_trips(spark, data_dir), inputs.zones(spark, data_dir))
 
 
 def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid trips and revenue by month and payment type."""
+    """Valid trips and revenue by month and payment type.
+
+    Seven rows per month, one for each listed code, to follow the shift between cash and card.
+    """
     return fares.payment_mix(staged_trips(spark, data_dir))
 
 
 def tip_rate_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How card payers tip, by vendor and pickup borough."""
+    """How card payers tip, by vendor and pickup borough.
+
+    One row per pair, with exact percentiles. Cash tips are not recorded and would only add zeros.
+    """
     return fares.tip_rates(staged_trips(spark, data_dir), inputs.zones(spark, data_dir))
 
 
 def fare_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What trips of each length cost under each rate."""
+    """What trips of each length cost under each rate.
+
+    One row per year, rate and whole mile up to 30, with exact percentiles, for quoting a range of
+    fares.
+    """
     return fares.fares_by_length(staged_trips(spark, data_dir))
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely overcharges: fares far above the usual one for their route and rate."""
+    """Likely overcharges: fares far above the usual one for their route and rate.
+
+    One row per trip above three times the median of at least five peers.
+    """
     return fares.fare_outliers(stored_trips(spark, data_dir, "year", "fare_amount"))
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips between each pair of boroughs, on weekdays and on weekends."""
+    """Trips between each pair of boroughs, on weekdays and on weekends.
+
+    One row per direction, with the trips that go the other way, which shows where cabs return
+    empty.
+    """
     return zones.borough_flows(staged_trips(spark, data_dir), inputs.zones(spark, data_dir))
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where cabs pile up or run short through the day."""
+    """Where cabs pile up or run short through the day.
+
+    Twenty-four rows per zone, one for each hour, with dropoffs minus pickups.
+    """
     return zones.net_flows(staged_trips(spark, data_dir))
 
 
 def zone_demand_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How concentrated each year's demand is, and which zones go unserved."""
+    """How concentrated each year's demand is, and which zones go unserved.
+
+    One row per year and listed zone, also without trips.
+    """
     return zones.demand_ranking(staged_trips(spark, data_dir), inputs.zones(spark, data_dir))
 
 
 def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and bad-day travel times for every route and part of day."""
+    """Typical and bad-day travel times for every route and part of day.
+
+    One row for each that has trips, with the exact median and 95th percentile, as a measure of
+    reliability.
+    """
     return zones.travel_times(staged_trips(spark, data_dir))
 
 
 def zone_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours in which a zone was far busier than in recent weeks."""
+    """Hours in which a zone was far busier than in recent weeks.
+
+    One row per such zone and hour. They point to events, or to a vendor sending false records.
+    """
     return zones.demand_spikes(staged_trips(spark, data_dir))
 
 

@@ -18,34 +18,57 @@ HOLDOUT_START = datetime(2024, 10, 1)
 
 
 def meter_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's effective base charge and prices per mile and minute."""
+    """Each month's effective base charge and prices per mile and minute.
+
+    One row per month with at least 30 standard-rate trips. A change of tariff or of units shows as
+    a jump.
+    """
     return monthly_tariffs(staged_trips(spark, data_dir))
 
 
 def trip_duration_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """Predicted and actual durations of the held-out trips."""
+    """Predicted and actual durations of the held-out trips.
+
+    One row per trip from ``cutoff`` on. Only what is known at pickup is used, so the model can
+    quote arrival times.
+    """
     return predict_durations(staged_trips(spark, data_dir), inputs.zones(spark, data_dir), cutoff)
 
 
 def tip_propensity_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """The predicted chance of a tip for each held-out card trip, and whether there was one."""
+    """The predicted chance of a tip for each held-out card trip, and whether there was one.
+
+    One row per card trip from ``cutoff`` on. It shows how far place, time and vendor explain
+    tipping.
+    """
     return predict_tipping(staged_trips(spark, data_dir), inputs.zones(spark, data_dir), cutoff)
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and actual daily pickups of each zone over the last four weeks."""
+    """Forecast and actual daily pickups of each zone over the last four weeks.
+
+    One row per zone and day, beside a naive forecast that shows what the model adds.
+    """
     return backtest_demand(staged_trips(spark, data_dir))
 
 
 def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip in one of five segments by distance, duration and fare."""
+    """Every trip in one of five segments by distance, duration and fare.
+
+    One row per trip with finite measures. Segments run from short hops to long hauls, with bounds
+    set by the data.
+    """
     return segment_trips(staged_trips(spark, data_dir))
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip scored for review by how odd its speed, fare, tip and route are."""
+    """Every trip scored for review by how odd its speed, fare, tip and route are.
+
+    One row per trip, with its main reason. It finds trips whose values each pass the rules but do
+    not fit together.
+    """
     return anomaly_scores(staged_trips(spark, data_dir), inputs.zones(spark, data_dir))

@@ -10,15 +10,26 @@ from tripmart.staging.queries import staged_trips
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones scored by where cabs end up in the long run."""
+    """Zones scored by where cabs end up in the long run.
+
+    One row per zone with trips. Unlike a count of dropoffs, the score follows cabs from fare to
+    fare.
+    """
     return flow_rank(staged_trips(spark, data_dir))
 
 
 def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete zone-to-zone travel time matrix."""
+    """The complete zone-to-zone travel time matrix.
+
+    One row per pair of zones that a chain of observed routes joins, which fills in pairs that no
+    trip connects.
+    """
     return fastest_paths(staged_trips(spark, data_dir))
 
 
 def zone_travel_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city divided by how people travel, as an alternative to boroughs."""
+    """The city divided by how people travel, as an alternative to boroughs.
+
+    One row per zone that has trips to or from another.
+    """
     return travel_regions(staged_trips(spark, data_dir), inputs.zones(spark, data_dir))

@@ -9,20 +9,33 @@ from tripmart.staging.queries import staged_trips, stored_trips
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most cabs occupied at once on each day, which is a floor for the size of the fleet."""
+    """The most cabs occupied at once on each day, which is a floor for the size of the fleet.
+
+    One row per day on which any trip was under way.
+    """
     return daily_peaks(staged_trips(spark, data_dir))
 
 
 def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon after each trip a new fare turned up in the zone where it ended."""
+    """How soon after each trip a new fare turned up in the zone where it ended.
+
+    One row per trip, with the next pickup there; null if none ever came.
+    """
     return waits_for_next_pickup(staged_trips(spark, data_dir))
 
 
 def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that had another on the same route within five minutes, per month and zone."""
+    """The trips that had another on the same route within five minutes, per month and zone.
+
+    It estimates the room for shared rides, and so counts only parties that fit in one cab.
+    """
     return sharing_potential(staged_trips(spark, data_dir))
 
 
 def near_duplicate_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of staged trips that are one trip sent several times with shifted times."""
+    """Groups of staged trips that are one trip sent several times with shifted times.
+
+    One row per trip in such a group. Their keys differ, so deduplication misses them and they count
+    twice.
+    """
     return resend_groups(stored_trips(spark, data_dir, "trip_distance"))

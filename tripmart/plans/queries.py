@@ -31,7 +31,11 @@ EXTRACT_POLICY = LoadPolicy(RawLimits(min_rows=100), min_fact_rows=100)
 
 
 def land_raw_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the original files, then offer the reissued ones, which only fill the gaps."""
+    """Land the original files, then offer the reissued ones, which only fill the gaps.
+
+    One row per month of every source year, with what the second run did and the rows now stored. A
+    landed month never changes, so landing is safe to repeat.
+    """
     lake = Lake.scratch(spark)
     reissued = inputs.reissued_trips(spark, data_dir)
     first_run = landing.land_months(lake, [inputs.raw_trips(spark, data_dir)])
@@ -51,19 +55,29 @@ def land_raw_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored staged table: valid, enriched trips with one row each."""
+    """The stored staged table: valid, enriched trips with one row each.
+
+    Everything downstream starts from it, and can rely on its rules and on a key that is stable
+    across loads.
+    """
     return _lake_with_staged(spark, data_dir).staged.read()
 
 
 def stage_trips_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored compact form of the valid raw rows."""
+    """The stored compact form of the valid raw rows.
+
+    One row per valid record, repeats included, for consumers of the older monthly load.
+    """
     lake = Lake.scratch(spark)
     staging.stage_compact_months(lake, inputs.raw_trips(spark, data_dir))
     return lake.compact.read()
 
 
 def rebuild_staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's rows before and after the reissued files give way to a full rebuild."""
+    """Each month's rows before and after the reissued files give way to a full rebuild.
+
+    Unlike a load, a rebuild also removes months that the raw files no longer produce.
+    """
     lake = Lake.scratch(spark)
     staging.stage_months(lake, latest_deliveries(inputs.reissued_trips(spark, data_dir)))
     before = checkpoint(monthly_totals(lake.staged.read(), "rows_before"))
@@ -73,7 +87,11 @@ def rebuild_staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored quarantine: every raw row that staging drops, with the rules it breaks."""
+    """The stored quarantine: every raw row that staging drops, with the rules it breaks.
+
+    The rows are kept as they came, so that they can be reported to the publisher or staged after a
+    rule changes.
+    """
     lake = Lake.scratch(spark)
     return staging.quarantine_rejects(lake, inputs.raw_trips(spark, data_dir)).select(
         *SOURCE_PERIOD,
@@ -92,21 +110,31 @@ def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refile_stray_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of each sound trip that came in another month's file."""
+    """What became of each sound trip that came in another month's file.
+
+    One row per such trip. Staging drops them, and this job adds those that their own month lacks.
+    """
     raw = inputs.raw_trips(spark, data_dir)
     years = {month.year for month in _source_months(raw)}
     return staging.refile_strays(_lake_with_staged(spark, data_dir), raw, years)
 
 
 def build_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact, built from the stored staged table."""
+    """The stored fact, built from the stored staged table.
+
+    One row per staged trip, with its measures and its five foreign keys.
+    """
     lake = _lake_with_staged(spark, data_dir)
     curation.build_fact(lake)
     return lake.fact.read()
 
 
 def build_fact_sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored older fact form, whose key numbers all trips without gaps."""
+    """The stored older fact form, whose key numbers all trips without gaps.
+
+    One row per compact row, numbered from 1 in order of pickup, for consumers that need an integer
+    key.
+    """
     lake = Lake.scratch(spark)
     staging.stage_compact_months(lake, inputs.raw_trips(spark, data_dir))
     curation.build_sequenced_fact(lake)
@@ -114,7 +142,10 @@ def build_fact_sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored fact with the attributes that its keys lead to in the stored dimensions."""
+    """Every stored fact with the attributes that its keys lead to in the stored dimensions.
+
+    One row per trip, read from the five stored tables, which shows that they fit together.
+    """
     lake = _lake_with_staged(spark, data_dir)
     curation.curate(lake, inputs.zones(spark, data_dir))
     return flatten(lake.fact.read(), curation.stored_dimensions(lake)).select(
@@ -140,7 +171,11 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and revenue per day, from one star over all the years and layouts of the folder."""
+    """Trips and revenue per day, from one star over all the years and layouts of the folder.
+
+    One row per day of the range. Day numbers repeat every year, and each fact still resolves to its
+    own date.
+    """
     lake = Lake.scratch(spark)
     layouts = list(inputs.raw_layouts(spark, data_dir).values())
     months = span_of(_source_months(*layouts))
@@ -155,7 +190,10 @@ def build_star_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored calendar from the first source month to the last."""
+    """The stored calendar from the first source month to the last.
+
+    One row per day, under a key that runs on across years and so needs no year beside it.
+    """
     months = span_of(_source_months(inputs.raw_trips(spark, data_dir)))
     table = Lake.scratch(spark).date_range
     table.create(dimensions.dim_date_range(dimensions.days_in_months(spark, months)))
@@ -163,7 +201,10 @@ def dim_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_location_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored location dimension, loaded from the zone list in the publisher's CSV format."""
+    """The stored location dimension, loaded from the zone list in the publisher's CSV format.
+
+    One row per zone, with its names exactly as written.
+    """
     lake, csv_path = Lake.scratch(spark), scratch_path(spark, "zones")
     write_zone_csv(inputs.zones(spark, data_dir), csv_path)
     curation.build_locations(lake, read_zone_csv(spark, csv_path))
@@ -173,7 +214,11 @@ def dim_location_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_star_catalog(
     spark: SparkSession, data_dir: str, database: str = "tripmart_scratch"
 ) -> DataFrame:
-    """What SQL sees of a registered star, whose latest month is written after registration."""
+    """What SQL sees of a registered star, whose latest month is written after registration.
+
+    One row per fact month and one per dimension. Analysts query by name, and must see new months
+    without the tables being registered anew.
+    """
     lake = Lake.scratch(spark)
     fact = inputs.stored_facts(spark, data_dir)
     months = months_in(fact)
@@ -190,7 +235,11 @@ def register_star_catalog(
 def run_year_load(
     spark: SparkSession, data_dir: str, policy: LoadPolicy = EXTRACT_POLICY
 ) -> DataFrame:
-    """How each month fared when every source year is loaded, through both gates, into one lake."""
+    """How each month fared when every source year is loaded, through both gates, into one lake.
+
+    One row per month. One refused raw month blocks its year; a failed curated check is reported and
+    its rows stay.
+    """
     lake = Lake.scratch(spark)
     raw, zones = inputs.raw_trips(spark, data_dir), inputs.zones(spark, data_dir)
     years = sorted({month.year for month in _source_months(raw)})
@@ -202,14 +251,21 @@ def run_year_load(
 def run_monthly_load(
     spark: SparkSession, data_dir: str, policy: LoadPolicy = EXTRACT_POLICY
 ) -> DataFrame:
-    """How each month from the first source month to the last fared in the scheduled load."""
+    """How each month from the first source month to the last fared in the scheduled load.
+
+    One row per month. Here a refused month holds up no other.
+    """
     raw = inputs.raw_trips(spark, data_dir)
     months = span_of(_source_months(raw))
     return loads.load_monthly(Lake.scratch(spark), [raw], months, policy)
 
 
 def reload_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What replacing the reissued months did to each month of the fact."""
+    """What replacing the reissued months did to each month of the fact.
+
+    One row per source month. Only the reissued months are rewritten, and a delivery without a valid
+    row erases nothing.
+    """
     lake = _lake_with_staged(spark, data_dir)
     curation.build_fact(lake)
     before = checkpoint(monthly_totals(lake.fact.read(), "rows_before"))
@@ -232,7 +288,10 @@ def reload_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_reissued_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged trips after all deliveries are upserted, each with its winning delivery."""
+    """The staged trips after all deliveries are upserted, each with its winning delivery.
+
+    One row per trip. Unlike a reload, a merge keeps the trips that a delivery leaves out.
+    """
     lake = _lake_with_staged(spark, data_dir)
     reissues.merge_deliveries(lake, inputs.reissued_trips(spark, data_dir))
     versions = F.coalesce(F.array_size("versions"), F.lit(1)).cast("long").alias("versions")
@@ -244,7 +303,11 @@ def merge_reissued_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_months_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 7, 1)
 ) -> DataFrame:
-    """Each fact month after all deliveries are applied, and after rolling back to ``moment``."""
+    """Each fact month after all deliveries are applied, and after rolling back to ``moment``.
+
+    One row per month that ever had rows. It reproduces what a report showed at that time, or undoes
+    a bad delivery.
+    """
     lake = lake_with_fact(spark, data_dir)
     reissues.publish_versions(lake, inputs.reissued_trips(spark, data_dir))
     before = checkpoint(monthly_totals(lake.fact.read(), "rows_before"))
@@ -262,7 +325,11 @@ def restore_months_as_of(
 
 
 def repair_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored facts after repair, each with the number of its copies that were removed."""
+    """The stored facts after repair, each with the number of its copies that were removed.
+
+    One row per trip. This is for months whose raw files are gone; every removed row is kept aside
+    with its reason.
+    """
     lake, star = Lake.scratch(spark), stored_star(spark, data_dir)
     repair.repair_fact(lake, star.fact, star.dimensions)
     copies = (

@@ -19,7 +19,11 @@ from tripmart.star.queries import stored_star
 def raw_quality_gate(
     spark: SparkSession, data_dir: str, limits: RawLimits = RAW_LIMITS
 ) -> DataFrame:
-    """Whether each monthly file of each raw table may be staged, and if not, why."""
+    """Whether each monthly file of each raw table may be staged, and if not, why.
+
+    One row per table and month of its years, absent months included. A damaged file is stopped
+    here, as staging would otherwise drop its rows without a word.
+    """
     return union_all(
         raw_gate.raw_verdicts([layout], limits).select(F.lit(name).alias("source_table"), "*")
         for name, layout in inputs.raw_layouts(spark, data_dir).items()
@@ -27,97 +31,163 @@ def raw_quality_gate(
 
 
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw month's volume, nulls and negative durations beside their thresholds."""
+    """Each raw month's volume, nulls and negative durations beside their thresholds.
+
+    One row per month, check and column. Unlike the verdict, it shows how close a month came to
+    failing.
+    """
     return raw_gate.raw_report(inputs.raw_trips(spark, data_dir))
 
 
 def raw_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the stored columns and types of each raw table differ from the expected ones."""
+    """How the stored columns and types of each raw table differ from the expected ones.
+
+    One row per table and expected column, read from the files' metadata alone. It explains a month
+    that the gate refuses for its layout.
+    """
     return layouts.layout_report(spark, inputs.raw_layouts(spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly profile of every numeric raw column that staging uses."""
+    """A monthly profile of every numeric raw column that staging uses.
+
+    One row per source month and column, over all rows. Use it to choose and revisit thresholds.
+    """
     return profiles.column_profile(inputs.raw_trips(spark, data_dir))
 
 
 def measure_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each month's distances, fares and durations moved from the month before."""
+    """How far each month's distances, fares and durations moved from the month before.
+
+    One row per month and measure, with a distance from 0 to 1. It catches changes that break no
+    rule, such as kilometres in place of miles.
+    """
     return profiles.monthly_drift(staged_trips(spark, data_dir))
 
 
 def raw_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that are missing or thin within a monthly file."""
+    """The days that are missing or thin within a monthly file.
+
+    One row per such day. A file can lose days and still have enough rows to pass the gate.
+    """
     return coverage.thin_days(inputs.raw_trips(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many months early or late each vendor's records arrive."""
+    """How many months early or late each vendor's records arrive.
+
+    One row per vendor and delay. It tells how long to wait before a month counts as complete.
+    """
     return coverage.arrival_delays(inputs.raw_trips(spark, data_dir))
 
 
 def unlisted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment and rate codes in any raw table that have no label."""
+    """The payment and rate codes in any raw table that have no label.
+
+    One row per column and code. A new code from the publisher shows here before it becomes an
+    orphan in the fact.
+    """
     raw = conform_all(inputs.raw_layouts(spark, data_dir).values())
     return coverage.codes_without_label(raw)
 
 
 def vendor_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which rules cost each vendor the most rows, and what relaxing one would recover."""
+    """Which rules cost each vendor the most rows, and what relaxing one would recover.
+
+    One row per source month, vendor and rule that any of their rows fails.
+    """
     return audits.rejection_rates(inputs.raw_trips(spark, data_dir))
 
 
 def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that were reported more than once."""
+    """The trips that were reported more than once.
+
+    One row per such trip, with the measures on which its copies disagree. It shows whether
+    deduplication drops harmless repeats or conflicting amounts.
+    """
     return audits.duplicate_trips(inputs.raw_trips(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and money of each source month, followed from the raw layer to the fact."""
+    """Rows and money of each source month, followed from the raw layer to the fact.
+
+    One row per source month. Its figures must add up, so a silent loss between layers stands out.
+    """
     raw = inputs.raw_trips(spark, data_dir)
     staged = stage(raw)
     return audits.reconcile_layers(raw, staged, fact_rows(staged))
 
 
 def reversed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged trips that were later refunded."""
+    """The staged trips that were later refunded.
+
+    One row per such trip, with the refund. Staging drops the negative record, so these trips
+    overstate revenue.
+    """
     return audits.reversals(inputs.raw_trips(spark, data_dir))
 
 
 def charge_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each vendor's billed totals differ from the sum of their charges."""
+    """How often each vendor's billed totals differ from the sum of their charges.
+
+    One row per source month and vendor, over all rows with a total. A vendor that leaves a charge
+    out of its totals shows as a steady gap.
+    """
     return audits.charge_gaps(inputs.raw_trips(spark, data_dir))
 
 
 def curated_integrity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the stored dimensions know all foreign keys of each month of the stored facts."""
+    """Whether the stored dimensions know all foreign keys of each month of the stored facts.
+
+    One row per month and foreign key, counting distinct unknown values. Such facts vanish from any
+    inner join.
+    """
     lake, star = Lake.scratch(spark), stored_star(spark, data_dir)
     store_dimensions(lake, star.dimensions)
     return fact_gate.integrity_report(star.fact, stored_dimensions(lake), star.months)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The foreign key values of the stored facts that no dimension has."""
+    """The foreign key values of the stored facts that no dimension has.
+
+    One row per month, foreign key and value, with the facts that hold it: the detail behind a
+    failed integrity check.
+    """
     star = stored_star(spark, data_dir)
     return fact_gate.orphans(star.fact, star.dimensions)
 
 
 def foreign_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many distinct values each foreign key of the stored facts takes in each month."""
+    """How many distinct values each foreign key of the stored facts takes in each month.
+
+    One row per month and foreign key. It exposes a key that a load filled with a single default.
+    """
     star = stored_star(spark, data_dir)
     return fact_gate.key_usage(star.fact, star.dimensions)
 
 
 def fact_key_and_volume_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null ids, repeated ids and thin months in the stored facts."""
+    """Null ids, repeated ids and thin months in the stored facts.
+
+    Three rows per month and one per year, as month 0. They catch loads that ran twice or hardly at
+    all.
+    """
     return fact_gate.key_report(inputs.stored_facts(spark, data_dir))
 
 
 def repeated_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that the stored facts hold more than once, and where their copies lie."""
+    """The ids that the stored facts hold more than once, and where their copies lie.
+
+    One row per such id. Copies within a month point to a repeated write, copies across months to a
+    misfiled one.
+    """
     return fact_gate.repeated_ids(inputs.stored_facts(spark, data_dir))
 
 
 def fact_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stored facts break each staging rule, per month."""
+    """How many stored facts break each staging rule, per month.
+
+    One row per month and rule. Any violation means that rows reached the fact without being staged
+    properly.
+    """
     return fact_gate.rule_violations(inputs.stored_facts(spark, data_dir))

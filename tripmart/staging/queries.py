@@ -22,12 +22,19 @@ def stored_trips(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 
 def parse_text_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Times that came as text, with their values; unreadable rows are marked, not dropped."""
+    """Times that came as text, with their values; unreadable rows are marked, not dropped.
+
+    One row per input row. It shows how much of a text-typed year is usable before that year is
+    staged.
+    """
     return parse_text_times(inputs.table(spark, data_dir, "raw_trips_text"))
 
 
 def union_drifted_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of every raw layout under one schema, each with the name of its table."""
+    """The rows of every raw layout under one schema, each with the name of its table.
+
+    One row per input row, valid or not. This is what lets one job span years whose files differ.
+    """
     layouts = [
         layout.withColumn("source_table", F.lit(name))
         for name, layout in inputs.raw_layouts(spark, data_dir).items()
@@ -36,6 +43,10 @@ def union_drifted_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each reissued file changes, trip by trip."""
+    """What each reissued file changes, trip by trip.
+
+    One row per delivery and trip that was added, removed or amended, so that a correction can be
+    inspected before it replaces a month.
+    """
     raw, reissued = inputs.raw_trips(spark, data_dir), inputs.reissued_trips(spark, data_dir)
     return delivery_changes(raw, reissued)

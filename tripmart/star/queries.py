@@ -26,7 +26,10 @@ def stored_star(spark: SparkSession, data_dir: str) -> StoredStar:
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored facts as one wide table for dashboards, with no row lost or multiplied."""
+    """The stored facts as one wide table for dashboards, with no row lost or multiplied.
+
+    A key that its dimension lacks leaves only that dimension's columns null.
+    """
     star = stored_star(spark, data_dir)
     return flatten(star.fact, star.dimensions).select(
         "trip_id",

@@ -17,14 +17,22 @@ from tripmart.streaming.state import StreamState
 
 
 def stream_raw_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw month's running quality figures and verdict, once all its files have come."""
+    """Each raw month's running quality figures and verdict, once all its files have come.
+
+    One row per source month. The figures are stored after every batch, so a bad month shows before
+    it is complete.
+    """
     figures = Lake.scratch(spark).raw_quality
     _run(layers.maintain_raw_quality, inputs.raw_trips(spark, data_dir), figures)
     return figures.read()
 
 
 def stream_stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged trips as the stream leaves them."""
+    """The staged trips as the stream leaves them.
+
+    One row per trip, the same as batch staging gives, however the copies of a trip are spread over
+    batches.
+    """
     staged = Lake.scratch(spark).staged
     _run(layers.maintain_staged, inputs.raw_trips(spark, data_dir), staged)
     return staged.read().select(
@@ -46,7 +54,10 @@ def stream_stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivery that each fact month ends at, with its totals."""
+    """The delivery that each fact month ends at, with its totals.
+
+    One row per month. Deliveries may come in any order and in pieces, and two versions never mix.
+    """
     fact = lake_with_fact(spark, data_dir).fact_with_lineage
     _run(layers.maintain_latest_facts, inputs.reissued_trips(spark, data_dir), fact)
     return (
@@ -61,14 +72,21 @@ def stream_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, passengers and revenue per pickup zone and clock hour."""
+    """Trips, passengers and revenue per pickup zone and clock hour.
+
+    One row per zone and hour with pickups, for a live map of demand. Each trip counts once, with
+    its best copy.
+    """
     demand = Lake.scratch(spark).hourly_demand
     _run(dashboards.maintain_hourly_demand, inputs.raw_trips(spark, data_dir), demand)
     return demand.read().drop(*PERIOD)
 
 
 def stream_borough_sliding_takings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borough's reports and takings over the last hour, every fifteen minutes."""
+    """Each borough's reports and takings over the last hour, every fifteen minutes.
+
+    One row per borough and window, for a live dashboard. Repeated records are not removed.
+    """
     takings = Lake.scratch(spark).sliding_takings
     raw, zones = inputs.raw_trips(spark, data_dir), inputs.zones(spark, data_dir)
     _run(dashboards.maintain_sliding_takings, raw, zones, takings)
@@ -76,7 +94,10 @@ def stream_borough_sliding_takings(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's spells of pickups that are at most ten minutes apart."""
+    """Each zone's spells of pickups that are at most ten minutes apart.
+
+    One row per spell. Long spells mark where a waiting cab is sure of a fare.
+    """
     busy = Lake.scratch(spark).busy_spells
     _run(spells.maintain_busy_spells, inputs.raw_trips(spark, data_dir), busy)
     return busy.read().drop(*PERIOD)
