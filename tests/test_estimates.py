@@ -10,6 +10,7 @@ from tests.support.rows import values
 from tripmart.estimates import queries
 from tripmart.estimates.sampling import stratified_sample
 from tripmart.estimates.sketches import QUANTILE_MEASURES
+from tripmart.functions.keys import fingerprint
 from tripmart.schemas import PICKUP
 from tripmart.sql_text import sql_text
 
@@ -64,6 +65,7 @@ def test_the_sample_is_the_lowest_tickets_for_any_input_order(spark):
     def drawn(frame, seed):
         return values(stratified_sample(frame, ["stratum"], ["id"], one_in=100, seed=seed), "id")
 
-    lowest_tickets = values(rows.orderBy(F.xxhash64(F.lit(1), "id")).limit(2001), "id")
+    ticket = F.xxhash64(F.lit(1), fingerprint(["id"]))
+    lowest_tickets = values(rows.orderBy(ticket).limit(2001), "id")
     assert drawn(rows, 1) == drawn(rows.repartition(3), 1) == lowest_tickets
     assert drawn(rows, 2) != lowest_tickets

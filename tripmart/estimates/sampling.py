@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import slot
+from tripmart.functions.keys import fingerprint
 from tripmart.operators.joins import join_null_safe, stored_lookup
 from tripmart.operators.running import block_offsets
 
@@ -22,11 +22,11 @@ def stratified_sample(
     sample does not depend on the order or splitting of the input. A first pass counts the tickets
     per lot. Only the rows of winning lots are then shuffled, and each lot is ranked on its own.
     """
-    ticketed = rows.withColumn("_ticket", F.xxhash64(F.lit(seed), *key))
+    ticketed = rows.withColumn("_ticket", F.xxhash64(F.lit(seed), fingerprint(key)))
     ticketed = ticketed.withColumn("_lot", F.shiftright("_ticket", 64 - _LOT_BITS))
     winning_lots = (
         block_offsets(ticketed.withColumn("_rows", F.lit(1)), strata, "_lot", ["_rows"])
-        .withColumn("_drawn", slot(F.col("_rows_total") + one_in - 1, one_in))
+        .withColumn("_drawn", F.ceil(F.col("_rows_total") / one_in))
         .where(F.col("_rows_before") < F.col("_drawn"))
     )
     in_lot = Window.partitionBy("_lot", *strata).orderBy("_ticket", *key)

@@ -1,5 +1,5 @@
 """Summaries of volume, fares and zones for dashboards.
 
-Each first reduces the trips to groups that the calendar and the zone list bound, and only then
-joins names or opens windows.
+Trips only ever meet broadcast lookups and aggregations. Windows run over the resulting groups,
+whose number the calendar and the zone list bound.
 """

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.aggregates import sum_where, trips_and_revenue
 from tripmart.functions.calendar import days_of_year, month_ordinal, period_label
-from tripmart.functions.clock import slot
 from tripmart.functions.keys import time_key
 from tripmart.operators.gaps import fill_gaps
 from tripmart.operators.joins import join_null_safe
@@ -61,6 +60,7 @@ def slot_demand(trips: DataFrame) -> DataFrame:
     speeds = exact_percentiles(
         slotted, ["time_key"], {"median_speed_mph": Percentile("avg_speed_mph", 0.5)}
     )
+    # A plain join would add a null filter to one side, and the two would no longer share a scan.
     figures = join_null_safe(totals, speeds.drop("group_size"), ["time_key"], "left")
     slots = join_null_safe(dim_time(trips.sparkSession), figures, ["time_key"], "left")
     return slots.fillna(0, ["trips", "passengers"])
@@ -101,12 +101,12 @@ def subtotals(trips: DataFrame, zones: DataFrame) -> DataFrame:
     sums = [F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue")]
     periods = F.array(
         period_label(),
-        F.format_string("%04d-Q%d", "year", slot(F.col("month") + 2, 3)),
+        F.format_string("%04d-Q%d", "year", F.ceil(F.col("month") / 3)),
         F.format_string("%04d", "year"),
         F.lit("all"),
     )
     monthly = trips.groupBy(
-        *PERIOD, "payment_type_name", "pulocationid", slot(dropoff, 64).alias("word")
+        *PERIOD, "payment_type_name", "pulocationid", F.floor(dropoff / 64).alias("word")
     ).agg(*trips_and_revenue(), F.bit_or(dropoff_bit).alias("reached"))
     by_zone = (
         _with_subtotal(monthly, "payment_type_name", "by_payment")

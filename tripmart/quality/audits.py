@@ -127,7 +127,7 @@ def reconcile_layers(
     )
 
     def total(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0))
+        return F.zeroifnull(F.sum(name))
 
     return entries.groupBy(*SOURCE_PERIOD).agg(
         total("raw_rows").alias("raw_rows"),
@@ -167,7 +167,7 @@ def charge_gaps(raw: DataFrame) -> DataFrame:
     A charge that is missing, or that the layout does not have, counts as 0.
     """
     stored = {name.lower() for name in raw.columns}
-    charges = [F.coalesce(nan_to_null(F.col(name)), F.lit(0)) for name in CHARGES if name in stored]
+    charges = [F.zeroifnull(nan_to_null(F.col(name))) for name in CHARGES if name in stored]
     total, gap = nan_to_null(F.col("total_amount")), F.col("gap")
     over, under = is_finite(gap) & (gap > HALF_CENT), is_finite(gap) & (gap < -HALF_CENT)
     return (
