@@ -57,7 +57,9 @@ def running_totals(
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    placed = keyed.withColumns(with_hash).join(offsets.withColumns(with_hash), place)
+    # Blocks are few beside rows, and a hash join drops the rows of unwanted ones before any sort.
+    offsets = offsets.withColumns(with_hash).hint("shuffle_hash")
+    placed = keyed.withColumns(with_hash).join(offsets, place)
     return placed.select(
         "_group.*",
         *[name for name in rows.columns if name not in by],
