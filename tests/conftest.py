@@ -52,7 +52,7 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 

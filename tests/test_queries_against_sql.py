@@ -1,5 +1,7 @@
 """Every query that SQL can state, compared with that statement on realistic and on awkward data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_same_table, run_sql
@@ -90,6 +92,21 @@ STATED_QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, started a few at a time, since one small job leaves most cores idle."""
+
+    def run(query):
+        return query(spark, data_dir).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {query: pool.submit(run, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED_QUERIES)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_same_table(query(spark, data_dir), run_sql(sql_text(query.__name__), data_dir))
+def test_query_matches_its_sql(results, data_dir, query):
+    expected = run_sql(sql_text(query.__name__), data_dir)
+    assert_same_table(results[query].result(), expected)
