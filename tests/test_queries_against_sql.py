@@ -31,6 +31,7 @@ STATED_QUERIES = [
     quality.late_arrival_profile,
     quality.unlisted_codes,
     quality.vendor_rejection_rates,
+    quality.rule_change_impact,
     quality.duplicate_trip_audit,
     quality.layer_reconciliation,
     quality.reversed_trips,

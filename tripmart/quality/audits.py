@@ -8,13 +8,14 @@ from tripmart.functions.calendar import period_of
 from tripmart.functions.casts import is_finite, nan_to_null
 from tripmart.functions.keys import trip_key
 from tripmart.functions.labels import names_where
-from tripmart.functions.predicates import fails
+from tripmart.functions.measures import revenue
+from tripmart.functions.predicates import all_of, fails
 from tripmart.operators.joins import join_null_safe, stored_lookup, union_all
 from tripmart.operators.repeats import possible_repeats
 from tripmart.rules import TRIP_RULES, TripRules
 from tripmart.schemas import DROPOFF, MEASURES, PERIOD, PICKUP, ROUTE, SOURCE_PERIOD
 from tripmart.staging.conform import conform
-from tripmart.staging.trips import TRIP, best_copies, enrich
+from tripmart.staging.trips import SURVIVOR_ORDER, TRIP, best_copies, enrich
 from tripmart.staging.validity import trip_checks, valid_records
 
 # Everything that a billed total is made of.
@@ -61,6 +62,31 @@ def rejection_rates(raw: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
     )
 
 
+def rule_impact(raw: DataFrame, proposed: TripRules, current: TripRules = TRIP_RULES) -> DataFrame:
+    """Each month's staged trips and revenue under two sets of rules, and the trips gained and lost.
+
+    A rule can also change which copy of a trip survives, so one shuffle picks a survivor for each.
+    """
+    sides = {"current": current, "proposed": proposed}
+    valid = {side: all_of(trip_checks(rules).values()) for side, rules in sides.items()}
+    copy = F.struct(*SURVIVOR_ORDER, revenue().alias("revenue"))
+    return (
+        conform(raw)
+        .withColumns(valid)
+        .where(F.col("current") | F.col("proposed"))
+        .groupBy(*TRIP)
+        .agg(*[F.max(F.when(F.col(side), copy)).alias(side) for side in sides])
+        .withColumns(period_of(PICKUP))
+        .groupBy(*PERIOD)
+        .agg(
+            *[F.count(side).alias(f"{side}_trips") for side in sides],
+            F.count_if(F.isnull("current")).alias("gained_trips"),
+            F.count_if(F.isnull("proposed")).alias("lost_trips"),
+            *[F.sum(f"{side}.revenue").alias(f"{side}_revenue") for side in sides],
+        )
+    )
+
+
 def duplicate_trips(raw: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
     """Each trip with several valid records, and the measures on which they disagree."""
 

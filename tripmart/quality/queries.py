@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.joins import union_all
 from tripmart.plans.curation import store_dimensions, stored_dimensions
 from tripmart.quality import audits, coverage, fact_gate, layouts, profiles, raw_gate
-from tripmart.rules import RAW_LIMITS, RawLimits
+from tripmart.rules import RAW_LIMITS, RawLimits, TripRules
 from tripmart.sources import inputs
 from tripmart.sources.lake import Lake
 from tripmart.staging.conform import conform_all
@@ -99,6 +99,18 @@ def vendor_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.rejection_rates(inputs.raw_trips(spark, data_dir))
 
 
+def rule_change_impact(
+    spark: SparkSession,
+    data_dir: str,
+    proposed: TripRules = TripRules(passengers=(0, 6), minutes=(2, 180)),
+) -> DataFrame:
+    """What staging under the ``proposed`` rules would gain and lose.
+
+    One row per month with trips under either set. It prices a change before anything is restaged.
+    """
+    return audits.rule_impact(inputs.raw_trips(spark, data_dir), proposed)
+
+
 def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that were reported more than once.
 
