@@ -124,6 +124,11 @@ def test_an_empty_raw_layer_never_empties_the_staged_table(run, lake):
     assert lake.staged.read().count() == 3
 
 
+def test_checking_a_star_that_was_never_built_gives_exit_code_1(run, capsys):
+    assert run("check-star --years 2024") == 1
+    assert "dim_date has not been written yet" in capsys.readouterr().err
+
+
 def test_a_missing_zone_list_gives_exit_code_1(run, tmp_path, capsys):
     assert run(f"publish-marts --zones {tmp_path}/absent.csv") == 1
     assert "no zone list" in capsys.readouterr().err

@@ -1,5 +1,6 @@
 """Loads: what they store, what they leave alone, and what happens when they run again."""
 
+import os
 from datetime import date
 
 import pytest
@@ -158,7 +159,8 @@ def test_strays_are_refiled_once_and_displace_nothing(spark, lake):
 
 
 def test_registering_again_points_the_names_at_the_new_lake(spark, zones, tmp_path):
-    lakes = [Lake.under(spark, str(tmp_path / name)) for name in ("first", "it's second")]
+    roots = [str(tmp_path / "first"), os.path.relpath(tmp_path / "it's second")]
+    lakes = [Lake.under(spark, root) for root in roots]
     for count, lake in enumerate(lakes, start=1):
         raw = raw_frame(spark, month_of_records(2024, 1, count))
         loads.catch_up(lake, [raw], zones, FIRST_QUARTER)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support.rows import data_files, month_of_records, raw_frame, record, values
 from tripmart.plans import curation, staging
 from tripmart.rules import RawLimits
+from tripmart.schemas import RAW
 from tripmart.sources.tables import MonthlyTable
 from tripmart.streaming import dashboards, layers, spells
 from tripmart.streaming.feed import read_inbox, replay
@@ -111,6 +112,23 @@ def test_a_late_trip_joins_two_spells_across_the_new_year(feed, lake):
     ]
 
 
+def test_a_job_with_an_interval_keeps_running(spark, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    state = StreamState(str(tmp_path / "state"), interval="100 milliseconds")
+    job = layers.maintain_staged(read_inbox(spark, str(inbox), RAW), lake.staged, state)
+    try:
+        for month in (1, 2):
+            raw_frame(spark, month_of_records(2024, month)).write.parquet(str(tmp_path / "sending"))
+            (tmp_path / "sending").rename(inbox / str(month))
+            # The first wait may end with a look at the inbox that began before the file came.
+            job.processAllAvailable()
+            job.processAllAvailable()
+            assert lake.staged.read().count() == 3 * month
+    finally:
+        job.stop()
+
+
 def test_a_replay_delivers_months_in_order_and_splits_them(spark, tmp_path):
     raw = raw_frame(spark, [row for m in (3, 1, 2) for row in month_of_records(2024, m, count=40)])
     state, batches = StreamState(str(tmp_path)), []

@@ -17,7 +17,8 @@ def leg_times(trips: DataFrame) -> DataFrame:
     """The lower median of the trips' whole seconds, for each route between two different zones."""
     between_zones = trips.where(F.col("pulocationid") != F.col("dolocationid"))
     timed = between_zones.withColumn("seconds", metered_seconds())
-    return exact_percentiles(timed, ROUTE, {"seconds": Percentile("seconds", 0.5, False)})
+    lower_median = Percentile("seconds", 0.5, interpolate=False)
+    return exact_percentiles(timed, ROUTE, {"seconds": lower_median})
 
 
 def fastest_paths(trips: DataFrame) -> DataFrame:

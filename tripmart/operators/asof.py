@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import hour_number
+from tripmart.operators.joins import union_all
 
 
 def join_next(probes: DataFrame, events: DataFrame, key: str, time: str, payload: str) -> DataFrame:
@@ -17,9 +18,9 @@ def join_next(probes: DataFrame, events: DataFrame, key: str, time: str, payload
     searched on its own, and falls back on the first event of a later hour, which a window over one
     row per hour supplies. So no task holds more than an hour of instants, however busy a key is.
     """
+    probed = probes.select(key, time, F.lit(True).alias("_probed"))
     timeline = (
-        events.select(key, time, payload, F.lit(False).alias("_probed"))
-        .unionByName(probes.select(key, time, F.lit(True).alias("_probed")), True)
+        union_all([events.select(key, time, payload), probed])
         .groupBy(time, key)
         .agg(F.min(payload).alias(payload), F.max("_probed").alias("_probed"))
         .select(
@@ -48,7 +49,7 @@ def join_next(probes: DataFrame, events: DataFrame, key: str, time: str, payload
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     answers = (
-        timeline.unionByName(fallbacks, True)
+        union_all([timeline, fallbacks])
         .withColumn("next", F.min("_event").over(rest_of_hour))
         .where("_probed")
         .select(key, time, "next")

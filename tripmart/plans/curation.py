@@ -25,7 +25,7 @@ def build_sequenced_fact(lake: Lake) -> None:
     """
     if not lake.sequenced_fact.is_finished():
         compact = lake.compact.read(lake.compact.finished_months())
-        lake.sequenced_fact.overwrite(sequenced_fact_rows(compact), clustered=True)
+        lake.sequenced_fact.create(sequenced_fact_rows(compact), clustered=True)
 
 
 def build_dimensions(lake: Lake, zones: DataFrame, days: DataFrame | None = None) -> None:

@@ -8,6 +8,7 @@ from tripmart.functions.calendar import period_label
 from tripmart.operators.joins import union_all
 from tripmart.schemas import PERIOD
 from tripmart.sources.lake import DIMENSION_SCHEMAS, Lake
+from tripmart.sources.storage import Folder
 from tripmart.sources.tables import MonthlyTable, Table
 
 FACT_NAME = "fact_trips"
@@ -18,7 +19,7 @@ def register_star(lake: Lake, database: str) -> None:
 
     Registering again points the names at this lake's folders.
     """
-    location = _literal(f"{lake.curated_dir}/{database}.db")
+    location = _location(Folder(lake.spark, f"{lake.curated_dir}/{database}.db"))
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {location}")
     tables = {FACT_NAME: lake.fact} | {name: lake.dimension(name) for name in DIMENSION_SCHEMAS}
     for name, table in tables.items():
@@ -38,7 +39,8 @@ def table_sizes(spark: SparkSession, database: str) -> DataFrame:
     def size(name: str) -> DataFrame:
         rows = spark.table(f"{_quoted(database)}.{name}")
         monthly = name == FACT_NAME
-        return rows.groupBy(*(PERIOD if monthly else ())).count().select(
+        counts = rows.groupBy(*(PERIOD if monthly else ())).count()
+        return counts.select(
             F.lit(name).alias("table_name"),
             (period_label() if monthly else F.lit("all")).alias("period"),
             F.col("count").alias("row_count"),
@@ -57,7 +59,7 @@ def _register(table: Table, name: str) -> None:
         spark.sql(f"DROP TABLE {name}")
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in table.schema)
     layout = f"PARTITIONED BY ({', '.join(PERIOD)})" if isinstance(table, MonthlyTable) else ""
-    location = _literal(table.path)
+    location = _location(table.folder)
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {location}")
 
 
@@ -65,5 +67,6 @@ def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(folder: Folder) -> str:
+    """A folder as a SQL literal. A relative path would be taken as relative to the warehouse."""
+    return "'" + folder.full_path.replace("\\", "\\\\").replace("'", "\\'") + "'"

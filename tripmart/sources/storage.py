@@ -14,6 +14,11 @@ class Folder:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._as_hadoop_path(path).getFileSystem(configuration)
 
+    @property
+    def full_path(self) -> str:
+        """The absolute path with its scheme, which means the same wherever it is used."""
+        return self._files.makeQualified(self._entry("")).toString()
+
     def has(self, name: str = "") -> bool:
         """Whether the entry exists; without a name, whether the folder itself does."""
         return self._files.exists(self._entry(name))

@@ -40,13 +40,15 @@ class Table:
         return self.folder.has(FINISHED)
 
     def read(self) -> DataFrame:
+        if not self.folder.has():
+            raise TripmartError(f"{self.path} has not been written yet")
         return self.spark.read.load(self.path, "parquet", self.schema)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._replace_all(self._checked(rows).write)
 
-    def create(self, rows: DataFrame) -> bool:
+    def create(self, rows: DataFrame, **overwrite_options) -> bool:
         """Write the table unless it is there, and say whether it was written.
 
         Spark's ``ignore`` mode would also skip a folder that a stopped write left behind. Data
@@ -56,7 +58,7 @@ class Table:
             return False
         if self.folder.find("[^_.]*"):
             raise TripmartError(f"{self.path} holds data, but no write of it has finished")
-        self.overwrite(rows)
+        self.overwrite(rows, **overwrite_options)
         return True
 
     def _checked(self, rows: DataFrame) -> DataFrame:
