@@ -39,6 +39,14 @@ def test_a_later_copy_replaces_the_stored_one_only_if_it_is_better(feed, lake):
     assert survivor_after(passenger_count=9, total_amount=99.0) == [2]
 
 
+def test_the_stream_never_replaces_a_month_that_a_load_staged(spark, feed, lake):
+    staging.stage_months(lake, raw_frame(spark, month_of_records(2024, 1)))
+    feed(month_of_records(2024, 2, count=1), layers.maintain_staged, lake.staged)
+    with pytest.raises(StreamingQueryException, match="another job wrote 2024-01"):
+        feed([record()], layers.maintain_staged, lake.staged)
+    assert values(lake.staged.read(), "month") == [1, 1, 1, 2]
+
+
 def test_a_better_copy_takes_back_what_the_first_added_to_its_hour(feed, lake):
     job = (dashboards.maintain_hourly_demand, lake.hourly_demand)
     feed([record(), record("2024-01-06 07:59:59.999999")], *job)

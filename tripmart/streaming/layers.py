@@ -50,7 +50,7 @@ def maintain_staged(
     def restage(records: DataFrame, _: list[Month]) -> None:
         staged.replace_months(stage_by_month(records, rules), clustered=True)
 
-    return state.start_journaled(valid_records(raw, rules), restage, SOURCE_PERIOD)
+    return state.start_journaled(valid_records(raw, rules), restage, SOURCE_PERIOD, shared=staged)
 
 
 def maintain_latest_facts(

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart.errors import TripmartError
 from tripmart.months import Month
+from tripmart.operators.frames import months_in
 from tripmart.schemas import LONG, PERIOD, schema_of
 from tripmart.session import settings
-from tripmart.sources.tables import MonthlyLog
+from tripmart.sources.tables import MonthlyLog, MonthlyTable
 
 BATCH = "batch"
 
@@ -53,17 +55,24 @@ class StreamState:
         rebuild: Callable[[DataFrame, list[Month]], None],
         period: tuple[str, str] = PERIOD,
         mode: str = "append",
+        shared: MonthlyTable | None = None,
     ) -> StreamingQuery:
         """Record each batch in a journal, then call ``rebuild`` for the months that it touched.
 
         ``rebuild`` gets all journal rows of those months, with their ``batch``. A repeated batch
         replaces its own entries, and outputs derive from the journal alone, so repeating is safe at
         any point. The work of a batch depends on its months and not on the length of the history.
+
+        ``shared`` is an output that other jobs write too. A batch with rows for one of their months
+        is refused, because rebuilding that month from the journal would lose what they stored.
         """
         path, schema = f"{self.folder}/journal", schema_of(rows.schema, batch=LONG)
         journal = MonthlyLog(rows.sparkSession, path, schema, period, entry=BATCH)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
+            foreign = set(shared.months()).difference(journal.months()) if shared else set()
+            if foreign and (clashes := foreign.intersection(months_in(batch, period))):
+                raise TripmartError(f"another job wrote {min(clashes)} of {shared.path}")
             journal.record(batch.withColumn(BATCH, F.lit(batch_id).cast(LONG)))
             if months := journal.months_of_entry(batch_id):
                 rebuild(journal.read(months), months)
