@@ -1,5 +1,6 @@
 """Jobs that correct stored months: reloads, merges, rollbacks and repairs."""
 
+from dataclasses import replace
 from datetime import datetime
 from itertools import permutations
 
@@ -10,6 +11,7 @@ from tests.support.rows import data_files, month_of_records, raw_frame, record,
 from tripmart.months import Month
 from tripmart.plans import curation, publishing, reissues, staging
 from tripmart.plans.repair import repair_fact
+from tripmart.schemas import FACT
 from tripmart.star.queries import stored_star
 
 MAY, JUNE = datetime(2024, 5, 1), datetime(2024, 6, 1)
@@ -101,8 +103,20 @@ def test_a_repair_in_place_loses_no_row_and_a_second_removes_none(spark, lake, a
     for _ in range(2):
         repair_fact(lake, lake.fact.read(), star.dimensions)
         removed = lake.removed_facts.read()
-        assert_same_table(lake.fact.read().union(removed.drop("reason")), star.fact)
+        assert_same_table(lake.fact.read().union(removed.select(FACT.names)), star.fact)
         kept.append(lake.fact.read().count())
     assert kept[0] == kept[1]
     expected_reasons = {"missing_id", "repeated_id", "orphan_pickup_time_id", "date_outside_month"}
     assert expected_reasons < set(values(removed, "reason"))
+
+
+def test_removed_rows_pile_up_over_repairs_but_not_over_reruns(spark, lake, awkward_dir):
+    star = stored_star(spark, awkward_dir)
+    for _ in range(2):
+        repair_fact(lake, star.fact, star.dimensions)
+    weekdays_only = replace(star.dimensions, dim_date=star.dimensions.dim_date.where("weekend = 0"))
+    repair_fact(lake, lake.fact.read(), weekdays_only)
+
+    removed = lake.removed_facts.read()
+    assert removed.select("repair").distinct().count() == 2
+    assert_same_table(lake.fact.read().union(removed.select(FACT.names)), star.fact)

@@ -48,10 +48,10 @@ def publish_versions(lake: Lake, reissued: DataFrame, rules: TripRules = TRIP_RU
     history = lake.fact_versions
     never_reissued = set(months).difference(history.months())
     originals = lake.fact.read(never_reissued)
-    history.record(originals.withColumn(DELIVERED_AT, F.lit(None).cast(WALL_CLOCK)))
+    history.record(originals.withColumn(DELIVERED_AT, F.lit(None).cast(WALL_CLOCK)), clustered=True)
 
     delivered = stage_by_month(reissued, rules, per=[DELIVERED_AT])
-    history.record(fact_rows(delivered, keep=[DELIVERED_AT]))
+    history.record(fact_rows(delivered, keep=[DELIVERED_AT]), clustered=True)
     _put_newest_in_place(lake, history.read(months), months)
     return months
 

@@ -7,7 +7,7 @@ from tripmart.functions.calendar import day_in_period, month_ordinal
 from tripmart.functions.casts import nan_to_null
 from tripmart.functions.labels import names_where
 from tripmart.functions.predicates import fails
-from tripmart.months import months_of
+from tripmart.months import Month, months_of
 from tripmart.operators.frames import require_schema
 from tripmart.operators.repeats import flag_possible_repeats
 from tripmart.quality.fact_gate import fact_report
@@ -39,7 +39,7 @@ def repair_fact(lake: Lake, faulty: DataFrame, dimensions: Dimensions) -> None:
     doubtful = materialize(doubtful, "doubtful-facts")
     winners = _preferred_rows(doubtful.where(usable))
     removed = doubtful.join(winners, "row_number", "left_anti").fillna({"reason": REPEATED_ID})
-    touched = lake.removed_facts.replace_months(removed.select(*FACT.names, "reason"))
+    touched = _set_aside(lake, removed.select(*FACT.names, "reason"), _checksum(doubtful))
 
     kept = marked.where(sound).select(*FACT.names).union(winners.select(*FACT.names))
     written = lake.fact.replace_months(kept, including=touched, clustered=True)
@@ -60,6 +60,19 @@ def _with_reason(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     return rows.select(*fact.columns, names_where(faults).alias("reason"))
 
 
+def _checksum(doubtful: DataFrame) -> int:
+    """A number that names a repair by the rows it deals with, in whatever order they come."""
+    row_hash = F.xxhash64(*FACT.names, "reason").cast("decimal(38,0)")
+    return doubtful.agg(F.xxhash64(F.sum(row_hash))).first()[0]
+
+
+def _set_aside(lake: Lake, removed: DataFrame, repair: int) -> list[Month]:
+    """Store removed rows beside those of earlier repairs; a rerun of this one replaces its own."""
+    entries = removed.withColumn("repair", F.lit(repair).cast("long"))
+    lake.removed_facts.record(entries)
+    return lake.removed_facts.months_of_entry(repair)
+
+
 def _preferred_rows(copies: DataFrame) -> DataFrame:
     # The remaining columns settle ties, so that every run keeps the same values.
     preference = F.struct(

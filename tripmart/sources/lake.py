@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from tripmart import schemas
-from tripmart.schemas import DELIVERED_AT, STRING, WALL_CLOCK, schema_of
+from tripmart.schemas import DELIVERED_AT, LONG, STRING, WALL_CLOCK, schema_of
 from tripmart.scratch import scratch_path
 from tripmart.sources.raw import RawLayer
 from tripmart.sources.tables import MonthlyLog, MonthlyTable, Table
@@ -84,9 +84,10 @@ class Lake:
         return MonthlyLog(self.spark, path, _VERSIONED_FACT, entry=DELIVERED_AT)
 
     @property
-    def removed_facts(self) -> MonthlyTable:
-        """Rows that a repair took out of the fact, with their reason."""
-        return self._curated("removed_facts", schema_of(schemas.FACT, reason=STRING))
+    def removed_facts(self) -> MonthlyLog:
+        """The rows that each repair took out of the fact, with their reason."""
+        schema = schema_of(schemas.FACT, reason=STRING, repair=LONG)
+        return MonthlyLog(self.spark, f"{self.curated_dir}/removed_facts", schema, entry="repair")
 
     @property
     def date_range(self) -> Table:

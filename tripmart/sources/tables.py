@@ -179,9 +179,9 @@ class MonthlyLog(MonthlyTable):
 
     entry: str
 
-    def record(self, rows: DataFrame) -> None:
-        """Write clustered ``rows``, replacing only what their own entries held in their months."""
-        self._replace_folders(self._writer(rows, True, self.entry))
+    def record(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Write ``rows``, replacing only what their own entries held in their months."""
+        self._replace_folders(self._writer(rows, clustered, self.entry))
 
     def months_of_entry(self, value: int) -> list[Month]:
         return self._months_with(f"/{self.entry}={value}")

@@ -73,7 +73,7 @@ class StreamState:
             foreign = set(shared.months()).difference(journal.months()) if shared else set()
             if foreign and (clashes := foreign.intersection(months_in(batch, period))):
                 raise TripmartError(f"another job wrote {min(clashes)} of {shared.path}")
-            journal.record(batch.withColumn(BATCH, F.lit(batch_id).cast(LONG)))
+            journal.record(batch.withColumn(BATCH, F.lit(batch_id).cast(LONG)), clustered=True)
             if months := journal.months_of_entry(batch_id):
                 rebuild(journal.read(months), months)
 
