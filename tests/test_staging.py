@@ -1,5 +1,6 @@
 from datetime import datetime
 from hashlib import sha256
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,20 @@ def test_the_greatest_valid_copy_survives(spark):
     assert values(staged_frame(spark, copies), "total_amount", "passenger_count") == [(30.0, 4)]
 
 
+def test_each_tie_breaker_outranks_the_next(spark):
+    order = "total_amount fare_amount tip_amount extra mta_tax tolls_amount trip_distance".split()
+    winners, losers = [], []
+    for trip, (first, second) in enumerate(pairwise([*order, "passenger_count"])):
+        winners.append(record(vendorid=trip, **{first: 4, second: 3}))
+        losers.append(record(vendorid=trip, **{first: 3, second: 4}))
+    assert_same_table(staged_frame(spark, losers + winners), staged_frame(spark, winners))
+
+
+def test_rules_that_leave_zones_unbounded_are_refused():
+    with pytest.raises(ValueError, match="zones must be"):
+        TripRules(zones=(1, 10**6))
+
+
 def test_rules_can_be_changed(spark):
     raw = raw_frame(spark, [record(passenger_count=8, seconds=9000)])
     assert stage(raw, TripRules(passengers=(1, 8), minutes=(1, 150))).count() == 1

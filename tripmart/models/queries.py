@@ -11,7 +11,7 @@ from tripmart.models.segments import segment_trips
 from tripmart.models.tariff import monthly_tariffs
 from tripmart.models.tipping import predict_tipping
 from tripmart.sources import inputs
-from tripmart.staging.queries import staged_trips
+from tripmart.staging.queries import staged_trips, stored_trips
 
 # Trips picked up from here on are held out of training.
 HOLDOUT_START = datetime(2024, 10, 1)
@@ -34,7 +34,9 @@ def trip_duration_model(
     One row per trip from ``cutoff`` on. Only what is known at pickup is used, so the model can
     quote arrival times.
     """
-    return predict_durations(staged_trips(spark, data_dir), inputs.zones(spark, data_dir), cutoff)
+    known_at_pickup = ("pickup_hour", "pickup_weekend", "rate_code_name", "trip_distance")
+    trips = stored_trips(spark, data_dir, *known_at_pickup, "trip_duration_minutes")
+    return predict_durations(trips, inputs.zones(spark, data_dir), cutoff)
 
 
 def tip_propensity_model(
