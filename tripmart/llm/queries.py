@@ -3,7 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import exact_dedup, extraction, mixing, near_dedup
+from tripmart.llm import (
+    decontamination,
+    exact_dedup,
+    extraction,
+    language_model,
+    mixing,
+    near_dedup,
+    pii,
+    substring_dedup,
+    toxicity,
+)
+from tripmart.llm.pii_examples import label_by_patterns
+from tripmart.llm.pii_patterns import KINDS
 from tripmart.sources.inputs import table
 
 SHINGLE_WORDS = 3
@@ -20,6 +32,18 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def hmm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model of nine tenths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return language_model.score_documents(_texts(spark, data_dir), held_out)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it quotes a benchmark item, and which one most closely."""
+    benchmark = table(spark, data_dir, "benchmark")
+    return decontamination.mark_contaminated(_texts(spark, data_dir), benchmark)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays and how many there are."""
     return exact_dedup.mark_copies(_texts(spark, data_dir))
@@ -46,5 +70,51 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected severity, and whether it is rejected as toxic."""
+    model = severity_model(spark, data_dir)
+    return toxicity.grade_toxicity(_texts(spark, data_dir), model).drop("text")
+
+
+def severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel:
+    """A model of three grades: harmless, toxic within an otherwise sound text, and toxic junk."""
+    toxic_grade = F.when(F.col("quality") == 0, 2).otherwise(1)
+    grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") > 0, toxic_grade)
+    labels = table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    return toxicity.train(_texts(spark, data_dir), labels)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pattern matches by kind and as a digest, and all its spans."""
+    docs = _texts(spark, data_dir)
+    found = pii.find_personal_data(docs, pii.train_tagger(label_by_patterns(docs)))
+
+    def count(kind: str) -> Column:
+        matches = F.filter("pattern_spans", lambda span: span["kind"] == kind)
+        return F.size(matches).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of the rest."""
+    return substring_dedup.remove_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "documents").select("doc_id", "text")
