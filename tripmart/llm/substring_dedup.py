@@ -29,7 +29,7 @@ MAX_SHARD_PIECES = 4096
 _NULL_ID = (1 << 63) - 1
 _PLACE = ("doc", "text_hash", "start")
 _PLACE_TYPE = "doc long, text_hash long, start int"
-_FIRST_TYPE = "first struct<doc: long, text_hash: long, start: int>"
+_OCCURRENCE_TYPE = f"{_PLACE_TYPE}, length int, first struct<{_PLACE_TYPE}>"
 
 # Windows per piece in each round of splitting. After the last, an anchor has a single piece.
 _BANDS = (8, 1, 1)
@@ -53,7 +53,7 @@ def repeat_groups(
             earliest = pa.StructArray.from_arrays([column[first] for column in place], _PLACE)
             yield [*place, np.repeat(repeats.length, repeats.count), earliest]
 
-    rows = _scan(docs, min_length, max_shard, occurrences, f"length int, {_FIRST_TYPE}")
+    rows = _scan(docs, min_length, max_shard, occurrences)
     return rows.select(
         F.nullif("doc", F.lit(_NULL_ID)).alias("doc_id"),
         "start",
@@ -82,10 +82,11 @@ def remove_repeats(
             np.minimum.at(low, repeats.string[later], repeats.offset[later])
             np.maximum.at(high, repeats.string[later], ends[later])
         doc, version, start = (pieces[name].to_numpy() for name in _PLACE)
-        yield [column[high > 0] for column in (doc, version, start + low, high - low)]
+        spans = [column[high > 0] for column in (doc, version, start + low, high - low)]
+        yield [*spans, pa.nulls(len(spans[0]))]
 
-    spans = _scan(docs, min_length, max_shard, later_spans, "length int")
-    spans = spans.groupBy("doc", "text_hash")
+    spans = _scan(docs, min_length, max_shard, later_spans)
+    spans = spans.where(~F.col("first").eqNullSafe(F.struct(*_PLACE))).groupBy("doc", "text_hash")
     spans = spans.agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     marked = _texts(docs).join(spans, ["doc", "text_hash"], "left")
     schema = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
@@ -102,10 +103,8 @@ def _texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _scan(
-    docs: DataFrame, min_length: int, max_shard: int, report: Callable, columns: str
-) -> DataFrame:
-    """The places, with ``columns``, that ``report`` makes of the repeats in each lot of shards."""
+def _scan(docs: DataFrame, min_length: int, max_shard: int, report: Callable) -> DataFrame:
+    """The occurrences that ``report`` makes of the repeats in each lot of shards."""
     if not 1 <= min_length <= MAX_WINDOW:
         raise ValueError(f"min_length must be 1 to {MAX_WINDOW}, not {min_length}")
 
@@ -118,8 +117,8 @@ def _scan(
 
     pieces, copies = _split_crowded(_suspect_pieces(docs, min_length), min_length, max_shard)
     shards = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    places = map_batches(shards, scan, f"{_PLACE_TYPE}, {columns}")
-    return union_all([places, *[rows.select(places.columns) for rows in copies]])
+    scanned = map_batches(shards, scan, _OCCURRENCE_TYPE)
+    return union_all([scanned, *[rows.select(scanned.columns) for rows in copies]])
 
 
 def _suspect_pieces(docs: DataFrame, min_length: int) -> DataFrame:
