@@ -103,8 +103,10 @@ def add_unlisted(rows: DataFrame, encoded: DataFrame, vocabulary: Vocabulary) ->
         .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("logs"))
     )
     rows = rows.join(found, "row", "left").fillna(0, ["n_found", "logs"])
-    additions = {"n_known": "n_found", "log_counts": "logs", "rare_log_counts": "logs"}
-    return rows.withColumns({name: F.col(name) + F.col(more) for name, more in additions.items()})
+    n_known = F.col("n_known") + F.col("n_found")
+    logs = F.col("logs") + (F.col("n_tokens") - n_known) * math.log10(SMOOTHING)
+    sums = {name: F.col(name) + logs for name in ("log_counts", "rare_log_counts")}
+    return rows.withColumns({"n_known": n_known, **sums})
 
 
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
