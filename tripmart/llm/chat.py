@@ -53,7 +53,7 @@ def format_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFra
         section = F.lit(0).cast("long") if whole else F.floor(F.col("turn") / turns_per_part)
         rows = rows.withColumn("section", F.coalesce(section, F.lit((1 << 63) - 1)))
         ordered = rows.repartition("conv_id", "section").sortWithinPartitions(
-            "conv_id", "section", "turn", "role", "text"
+            "conv_id", "section", F.asc_nulls_last("turn"), "role", "text"
         )
         return _map_rows(ordered, parts, _FORMATTED).withColumn("whole", F.lit(whole))
 
