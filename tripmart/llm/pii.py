@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripmart.llm import bilstm_crf
 from tripmart.llm.batches import derive, ranges, run_starts
 from tripmart.llm.documents import whole_text
-from tripmart.llm.pii_patterns import KINDS, Span, pattern_spans
+from tripmart.llm.pii_patterns import KINDS, Span, pattern_matches
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 TRAINING_WIDTH = 72
@@ -85,7 +85,7 @@ def train_tagger(
     labelled: DataFrame,
     kinds: Sequence[str] = KINDS,
     max_examples: int = 8192,
-    steps: int = 400,
+    steps: int = 500,
     seed: int = 0,
 ) -> Tagger | None:
     """Fit a tagger to rows of ``text`` and ``spans``. Without any span of ``kinds`` there is none.
@@ -119,20 +119,22 @@ def train_tagger(
 def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """For every row: ``doc_id``, the ``pattern_spans``, and all ``spans``, by kind and then start.
 
-    The tagger adds the spans that overlap no pattern's. Each row is read on its own and in full, so
-    repeated rows stay and nothing is shuffled. A null text is empty and has no spans.
+    Where a pattern matches, its verdict holds, also if that is a wrong checksum. Elsewhere the
+    tagger adds spans. Each row is read on its own and in full, so repeated rows stay and nothing is
+    shuffled. A null text is empty and has no spans.
     """
     kinds = [*KINDS, *(tagger.kinds if tagger else ())]
 
-    def combined(certain: list[Span], tagged: list[Span]) -> list[Span]:
-        taken = {at for span in certain for at in range(span.start, span.end)}
-        added = [span for span in tagged if taken.isdisjoint(range(span.start, span.end))]
-        return sorted(certain + added, key=lambda span: (kinds.index(span.kind), span.start))
+    def combined(text: str, tagged: Sequence[Span]) -> tuple[list[Span], list[Span]]:
+        matches = dict(pattern_matches(text))
+        certain = [span for span, is_valid in matches.items() if is_valid]
+        judged = {at for span in matches for at in range(span.start, span.end)}
+        added = [span for span in tagged if judged.isdisjoint(range(span.start, span.end))]
+        return certain, sorted(certain + added, key=lambda s: (kinds.index(s.kind), s.start))
 
-    def find(column: pa.Array) -> list[list[list[Span]]]:
+    def find(column: pa.Array) -> Iterator[tuple[list[Span], ...]]:
         texts = column.to_pylist()
-        certain = [pattern_spans(text) for text in texts]
-        return [certain, list(map(combined, certain, tagger.spans(texts))) if tagger else certain]
+        return zip(*map(combined, texts, tagger.spans(texts) if tagger else [()] * len(texts)))
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     return derive(texts, "text", find, f"pattern_spans {SPANS_TYPE}, spans {SPANS_TYPE}")

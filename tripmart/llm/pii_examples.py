@@ -29,6 +29,9 @@ _HARMLESS_LAYOUTS = (
 )
 _AT_SPELLINGS = (" [at] ", "[at]", " (at) ", "(at)", " @ ")
 
+# The share of texts that also give an excerpt from anywhere.
+_PLAIN_SHARE = 0.1
+
 
 def label_by_patterns(docs: DataFrame, sample_documents: int = 20_000) -> DataFrame:
     """Rows of ``text`` and ``spans`` from about ``sample_documents`` documents, chosen by hash."""
@@ -45,32 +48,31 @@ def label_by_patterns(docs: DataFrame, sample_documents: int = 20_000) -> DataFr
 
 
 def _examples(text: str) -> Iterator[tuple[str, list[Span]]]:
+    """Excerpts of a text. The tagger learns shapes, so look-alikes are labelled as well."""
     chance = random.Random(text)
-    matches = dict(pattern_matches(text))
-    plain = chance.randrange(len(text) + 1)
-    sites = [(plain, plain, "", None)] if chance.random() < 0.1 else []
-    if number := re.search(r"[0-9]", text):
-        sites.append((number.start(), number.start(), "", None))
-    for kind, start, end in chance.sample(list(matches), min(len(matches), 4)):
-        sites.append((start, end, _respelled(kind, text[start:end], chance), kind))
-        sites.append((start, end, _filled(chance.choice(_HARMLESS_LAYOUTS), chance), None))
-        if matches[kind, start, end]:
-            sites.append((start, end, text[start:end], kind))
-
-    for start, end, content, kind in sites:
+    found = [span for span, _ in pattern_matches(text)]
+
+    def excerpt(start: int, end: int, content: str = "", kind: str | None = None):
+        """The surroundings of a stretch, with ``content`` in its place."""
         room = max(TRAINING_WIDTH - len(content), 0)
         before = chance.randint(0, room)
-        first, last, shift = max(start - before, 0), end + room - before, len(content) - end + start
-        near = [s for s in matches if s.end > first and s.start < last and s[1:] != (start, end)]
-        # A long number that fails its check is neither surely personal nor surely harmless.
-        if any(not matches[span] and span.end - span.start > 12 for span in near):
-            continue
-        spans = [Span(kind, start, end + shift)] if kind else []
-        for span in filter(matches.get, near):
-            moved = shift if span.start >= end else 0
-            spans.append(Span(span.kind, span.start + moved, span.end + moved))
-        excerpt = text[first:start] + content + text[end:last]
-        yield excerpt, [Span(k, max(a - first, 0), min(b - first, len(excerpt))) for k, a, b in spans]
+        first, last = max(start - before, 0), end + room - before
+        edited = text[first:start] + content + text[end:last]
+        spans = [Span(kind, start - first, start - first + len(content))] if kind else []
+        for other in found:
+            if other.end > first and other.start < last and other[1:] != (start, end):
+                shift = (len(content) - end + start if other.start >= end else 0) - first
+                spans.append(Span(other.kind, max(other.start + shift, 0), other.end + shift))
+        return edited, spans
+
+    if chance.random() < _PLAIN_SHARE:
+        yield excerpt(at := chance.randint(0, len(text)), at)
+    if numbers := [number.start() for number in re.finditer(r"[0-9]+", text)]:
+        yield excerpt(at := chance.choice(numbers), at)
+    for kind, start, end in {span.kind: span for span in found}.values():
+        yield excerpt(start, end, text[start:end], kind)
+        yield excerpt(start, end, _respelled(kind, text[start:end], chance), kind)
+        yield excerpt(start, end, _filled(chance.choice(_HARMLESS_LAYOUTS), chance))
 
 
 def _respelled(kind: str, value: str, chance: random.Random) -> str:

@@ -30,13 +30,22 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def pattern_matches(text: str) -> Iterator[tuple[Span, bool]]:
-    """Each kind's leftmost matches that do not overlap, and whether each passes its kind's check."""
+    """Each kind's leftmost matches that have its number of digits, and whether each is valid.
+
+    An invalid one only looks like personal data: its checksum is wrong or a part is out of range.
+    """
     yield from ((span, True) for span in _emails(text))
-    if _DIGIT.search(text):
-        checked = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
-        for kind, pattern, check in checked:
-            for match in pattern.finditer(text):
-                yield Span(kind, *match.span()), check(match[0])
+    if not _DIGIT.search(text):
+        return
+    for match in _IP.finditer(text):
+        parts = [part.lstrip("0") for part in match[0].split(".")]
+        yield Span("ip", *match.span()), all((len(part), part) <= (3, "255") for part in parts)
+    for match in _CARD.finditer(text):
+        if 16 <= len(digits := _DIGIT.findall(match[0])) <= 19:
+            yield Span("card", *match.span()), _passes_luhn(digits)
+    for match in _PHONE.finditer(text):
+        if 8 <= len(_DIGIT.findall(match[0])) <= 15:
+            yield Span("phone", *match.span()), True
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -50,16 +59,6 @@ def _emails(text: str) -> Iterator[Span]:
             free_from = domain.end()
 
 
-def _is_ip(match: str) -> bool:
-    parts = [part.lstrip("0") for part in match.split(".")]
-    return all((len(part), part) <= (3, "255") for part in parts)
-
-
-def _is_card(match: str) -> bool:
-    digits = [int(digit) for digit in reversed(_DIGIT.findall(match))]
-    luhn = sum(digits[0::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 16 <= len(digits) <= 19 and luhn % 10 == 0
-
-
-def _is_phone(match: str) -> bool:
-    return 8 <= len(_DIGIT.findall(match)) <= 15
+def _passes_luhn(digits: list[str]) -> bool:
+    doubled = [sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2]]
+    return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
