@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.batches import Batches, bounded, flat_bytes, map_batches, run_starts
@@ -29,7 +29,6 @@ MAX_SHARD_PIECES = 4096
 _NULL_ID = (1 << 63) - 1
 _PLACE = ("doc", "text_hash", "start")
 _PLACE_TYPE = "doc long, text_hash long, start int"
-_OCCURRENCE_TYPE = f"{_PLACE_TYPE}, length int, first struct<{_PLACE_TYPE}>"
 
 # Windows per piece in each round of splitting. After the last, an anchor has a single piece.
 _BANDS = (8, 1, 1)
@@ -53,8 +52,13 @@ def repeat_groups(
             earliest = pa.StructArray.from_arrays([column[first] for column in place], _PLACE)
             yield [*place, np.repeat(repeats.length, repeats.count), earliest]
 
-    rows = _scan(docs, min_length, max_shard, occurrences)
-    return rows.select(
+    shards, crowds = _shard(docs, min_length, max_shard)
+    scanned = _scan(shards, min_length, occurrences, f"length int, first struct<{_PLACE_TYPE}>")
+    copies = [
+        hot.join(distinct.where(F.col("n") > 1), ["piece", "lead"]).withColumn("length", _length())
+        for hot, distinct in crowds
+    ]
+    return union_all([scanned, *copies]).select(
         F.nullif("doc", F.lit(_NULL_ID)).alias("doc_id"),
         "start",
         "length",
@@ -82,12 +86,18 @@ def remove_repeats(
             np.minimum.at(low, repeats.string[later], repeats.offset[later])
             np.maximum.at(high, repeats.string[later], ends[later])
         doc, version, start = (pieces[name].to_numpy() for name in _PLACE)
-        spans = [column[high > 0] for column in (doc, version, start + low, high - low)]
-        yield [*spans, pa.nulls(len(spans[0]))]
-
-    spans = _scan(docs, min_length, max_shard, later_spans)
-    spans = spans.where(~F.col("first").eqNullSafe(F.struct(*_PLACE))).groupBy("doc", "text_hash")
-    spans = spans.agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+        yield [column[high > 0] for column in (doc, version, start + low, start + high)]
+
+    shards, crowds = _shard(docs, min_length, max_shard)
+    spans = _scan(shards, min_length, later_spans, "end int")
+    end = F.col("start") + _length()
+    for hot, distinct in crowds:
+        # A span with its ends swapped cancels itself. That spares the earliest copy of each piece
+        # without a join in which the piece would be a hot key.
+        spared = distinct.select("first.*", "piece").select("doc", "text_hash", end, "start")
+        spans = spans.union(hot.select(*_PLACE, end)).union(spared)
+    spans = spans.groupBy("doc", "text_hash")
+    spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     marked = _texts(docs).join(spans, ["doc", "text_hash"], "left")
     schema = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
     return map_batches(marked.select("doc_id", "text", "spans"), _cut, schema)
@@ -103,22 +113,21 @@ def _texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _scan(docs: DataFrame, min_length: int, max_shard: int, report: Callable) -> DataFrame:
-    """The occurrences that ``report`` makes of the repeats in each lot of shards."""
-    if not 1 <= min_length <= MAX_WINDOW:
-        raise ValueError(f"min_length must be 1 to {MAX_WINDOW}, not {min_length}")
+def _length() -> Column:
+    return F.length("piece")
+
+
+def _scan(pieces: DataFrame, min_length: int, report: Callable, columns: str) -> DataFrame:
+    """The places, with ``columns``, that ``report`` makes of the repeats in each lot of shards."""
 
     def scan(batches: Batches) -> Iterator[list]:
-        for pieces in _whole_shards(batches):
-            _, shard = np.unique(pieces["anchor"].to_numpy(), return_inverse=True)
-            alignment = shard * min_length + pieces["lead"].to_numpy()
-            found = maximal_repeats(*flat_bytes(pieces["piece"]), alignment, min_length)
-            yield from report(pieces, found)
+        for lot in _whole_shards(batches):
+            alignment = _ranks(lot["anchor"].to_numpy()) * min_length + lot["lead"].to_numpy()
+            found = maximal_repeats(*flat_bytes(lot["piece"]), alignment, min_length)
+            yield from report(lot, found)
 
-    pieces, copies = _split_crowded(_suspect_pieces(docs, min_length), min_length, max_shard)
     shards = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    scanned = map_batches(shards, scan, _OCCURRENCE_TYPE)
-    return union_all([scanned, *[rows.select(scanned.columns) for rows in copies]])
+    return map_batches(shards, scan, f"{_PLACE_TYPE}, {columns}")
 
 
 def _suspect_pieces(docs: DataFrame, min_length: int) -> DataFrame:
@@ -147,16 +156,18 @@ def _suspect_pieces(docs: DataFrame, min_length: int) -> DataFrame:
     return materialize(map_batches(texts, cut, schema), "pieces")
 
 
-def _split_crowded(
-    pieces: DataFrame, min_length: int, max_shard: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Bring every anchor down to ``max_shard`` pieces, losing no repeat.
+def _shard(
+    docs: DataFrame, min_length: int, max_shard: int
+) -> tuple[DataFrame, list[tuple[DataFrame, DataFrame]]]:
+    """The pieces to scan, with at most ``max_shard`` to an anchor, and the crowds set aside.
 
-    Identical pieces of a crowded anchor are a repeat group as they stand, and only the earliest goes
-    on. What is left is cut finer and filed under longer anchors. Returns the pieces to scan, and
-    the occurrences of those groups.
+    Identical pieces of a crowded anchor are a repeat group as they stand, and only the earliest
+    goes on. What is left is cut finer and filed under longer anchors, so no repeat is lost. A crowd
+    is all those pieces, and the distinct ones with their ``first`` place and their number ``n``.
     """
-    ready, copies = [], []
+    if not 1 <= min_length <= MAX_WINDOW:
+        raise ValueError(f"min_length must be 1 to {MAX_WINDOW}, not {min_length}")
+    pieces, ready, crowds = _suspect_pieces(docs, min_length), [], []
     for band in _BANDS:
         sizes = pieces.groupBy("anchor").count()
         crowded = materialize(sizes.where(F.col("count") > max_shard), "crowded")
@@ -168,11 +179,10 @@ def _split_crowded(
         distinct = hot.groupBy("piece", "lead")
         distinct = distinct.agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n"))
         distinct = materialize(distinct, "distinct_pieces")
-        repeated = hot.join(distinct.where(F.col("n") > 1), ["piece", "lead"])
-        copies.append(repeated.withColumn("length", F.length("piece")))
+        crowds.append((hot, distinct))
         firsts = distinct.select("first.*", "lead", "piece")
         pieces = _cut_finer(firsts, min(band, min_length), min_length)
-    return union_all([*ready, pieces]), copies
+    return union_all([*ready, pieces]), crowds
 
 
 def _cut_finer(pieces: DataFrame, band: int, min_length: int) -> DataFrame:
@@ -180,7 +190,7 @@ def _cut_finer(pieces: DataFrame, band: int, min_length: int) -> DataFrame:
 
     The windows of a band overlap in all but ``band - 1`` bytes, and that core is their new anchor.
     """
-    lead, last_window = F.col("lead"), F.length("piece") - min_length
+    lead, last_window = F.col("lead"), _length() - min_length
     bands = F.sequence(((lead - last_window) / band).cast("int"), (lead / band).cast("int"))
     core = lead - F.col("band") * band
     first, last = F.greatest(core - band + 1, F.lit(0)), F.least(core, last_window)
@@ -236,11 +246,11 @@ def _cut(batches: Batches) -> Iterator[list]:
 
 
 def _merge(spans: pa.StructArray) -> list[tuple[int, int]]:
-    """Spans of start and length as sorted, maximal runs of start and end."""
-    start, length = (field.to_numpy() for field in spans.flatten())
-    starts, ends = np.sort(start), np.sort(start + length)
+    """The maximal runs, in order, within which more spans have started than ended."""
+    starts, ends = (np.sort(field.to_numpy()) for field in spans.flatten())
     gap = starts[1:] > ends[:-1]
-    return list(zip(starts[np.append(True, gap)].tolist(), ends[np.append(gap, True)].tolist()))
+    runs = zip(starts[np.append(True, gap)].tolist(), ends[np.append(gap, True)].tolist())
+    return [(start, end) for start, end in runs if start < end]
 
 
 def _rest(text: bytes, removed: list[tuple[int, int]]) -> bytes:
