@@ -1,34 +1,48 @@
-"""Cumulative-link ordinal regression (McCullagh, 1980) on sparse binary features.
+"""Cumulative-link ordinal regression (McCullagh, 1980) on sparse features.
 
-P(grade > k) = sigmoid(score - thresholds[k]), where the score is the sum of the weights of the
-features present. All grades share the weights and differ only in their ordered thresholds.
+P(grade > k) = sigmoid(score - thresholds[k]), where the score is the weighted sum of the features.
+All grades share the weights and differ only in their ordered thresholds.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
-_STEPS = 600
+_STEPS = 400
 _LEARNING_RATE = 0.3
 
 
+class Entries(NamedTuple):
+    """A sparse matrix of examples by features. Entries for the same cell add up."""
+
+    example: np.ndarray
+    feature: np.ndarray
+    value: np.ndarray
+
+    def scores(self, weights: np.ndarray, n_examples: int) -> np.ndarray:
+        return np.bincount(self.example, weights[self.feature] * self.value, n_examples)
+
+
 def fit(
-    example: np.ndarray, feature: np.ndarray, grades: np.ndarray, penalties: np.ndarray
+    entries: Entries, grades: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative weights and ordered thresholds of greatest penalised likelihood.
 
-    Example ``example[i]`` has feature ``feature[i]``. ``grades`` takes every value from 0 to its
-    largest, which is at least 1. Each weight costs its entry in ``penalties`` per unit.
+    ``grades`` takes every value from 0 to its largest, which is at least 1. ``penalties`` holds
+    each weight's ridge penalty.
     """
+    example, feature, value = entries
     n_features = len(penalties)
     # The thresholds are the first one plus sums of exponentials, so they cannot cross.
     parameters = np.zeros(n_features + grades.max())
     weights, gaps = parameters[:n_features], parameters[n_features:]
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        scores = np.bincount(example, weights[feature], len(grades))
+        scores = entries.scores(weights, len(grades))
         by_score, by_threshold = loss_gradients(scores, grades, _thresholds(gaps))
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(gaps[1:]))
-        by_weight = np.bincount(feature, by_score[example], n_features) + penalties
-        gradient = np.append(by_weight, by_gap)
+        by_weight = np.bincount(feature, by_score[example] * value, n_features)
+        gradient = np.append(by_weight + penalties * weights, by_gap)
 
         momentum += 0.1 * (gradient - momentum)
         energy += 0.1 * (gradient**2 - energy)

@@ -77,11 +77,9 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel:
-    """A model of three grades: harmless, toxic within an otherwise sound text, and toxic junk."""
-    toxic_grade = F.when(F.col("quality") == 0, 2).otherwise(1)
-    grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") > 0, toxic_grade)
-    labels = table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
-    return toxicity.train(_texts(spark, data_dir), labels)
+    """A model that tells harmless documents from mildly, plainly and severely toxic ones."""
+    labels = table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return toxicity.train(_texts(spark, data_dir), labels, toxic_levels=3)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

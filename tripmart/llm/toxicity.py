@@ -1,77 +1,82 @@
 """Grading the toxicity of documents by cumulative-link ordinal regression.
 
-A text's features are its distinct words and word stems. They can only raise its severity, so an
-insult is not diluted by any amount of harmless text around it. The fitted model is small, and
-scoring is one built-in expression per row, without a shuffle.
+A text's features are its distinct words and each one's stem. They can only raise its severity. As a
+long text holds a doubtful word more often by chance, it gets an allowance that grows with the
+logarithm of its size. The fitted model is small, and scoring is one built-in expression per row.
 """
 
 import json
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm import ordinal
-from tripmart.llm.documents import plain_words, text_hash
+from tripmart.llm.documents import plain_words, text_hash, whole_text
 from tripmart.scratch import materialize
 
 _STEM_LETTERS = 5
 _MIN_SUPPORT = 2
+_SHORT_TEXT_FEATURES = 100
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """``thresholds[k]`` is the score at which ``grades[k + 1]`` or worse becomes more likely than not."""
+    """Above a score of ``thresholds[k]``, ``grades[k + 1]`` or worse is more likely than not."""
 
     weights: dict[str, float]
     thresholds: list[float]
     grades: list[int]
+    allowance: float = 0.0
 
 
 def train(
     docs: DataFrame,
     labels: DataFrame,
+    toxic_levels: int = 1,
     max_examples: int = 40_000,
     max_features: int = 1024,
-    penalty: float = 0.1,
+    penalty: float = 25.0,
 ) -> SeverityModel:
     """Fit a model to ``labels`` of ``doc_id`` and integer ``grade``, where 0 is harmless.
 
+    If the labels only say 0 or 1, a first fit ranks the toxic examples, and they are divided
+    evenly into ``toxic_levels`` grades for the final one.
+
     At most ``max_examples`` labelled texts, chosen by hash, and the ``max_features`` that go most
     strongly with toxicity are fetched for the fit. Labels with a null are ignored, the highest of
     conflicting grades counts, and copies of a text count once. Unless there are two different
     grades to learn from, the model calls everything harmless.
     """
-    labels = labels.select("doc_id", "grade").dropna()
-    labels = labels.groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    chosen = labels.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = texts.select(text_hash().alias("example"), "grade", _features().alias("features"))
-    examples = materialize(examples, "examples")
-
-    graded = examples.groupBy("example").agg(F.max("grade").alias("grade"), F.count("*").alias("n"))
-    graded = materialize(graded.orderBy("example").limit(max_examples), "grades")
-    examples = examples.drop("grade").join(F.broadcast(graded), "example")
-    grades = sorted(row.grade for row in graded.select("grade").distinct().collect())
-    if len(grades) < 2:
+    examples = materialize(_examples(docs, labels, max_examples), "examples")
+    sizes = dict(examples.groupBy("grade").count().collect())
+    if len(sizes) < 2:
         return SeverityModel({}, [], [0])
 
-    features = _telling_features(examples, graded, grades[0], max_features)
-    names = features["feature"].to_pylist()
-    present = F.array_intersect(_constant(names, "array<string>"), "features").alias("features")
-    rows = examples.select("example", "grade", present).distinct().toArrow().sort_by("example")
-    weights, thresholds = ordinal.fit(
-        pc.list_parent_indices(rows["features"]).to_numpy(),
-        pc.index_in(pc.list_flatten(rows["features"]), features["feature"]).to_numpy(),
-        np.searchsorted(grades, rows["grade"].to_numpy()),
-        # A feature that harmless texts use as well must do more to earn its weight.
-        penalty * (1 + features["harmless"].to_numpy()),
+    telling = _telling_features(examples, sizes, max_features)
+    names = telling["feature"].to_pylist()
+    features = F.col("features")
+    rows = examples.withColumns({"features": _only(features, names), "bulk": _bulk(features)})
+    _, grades, present, bulk = rows.orderBy("example").limit(max_examples).toArrow().columns
+    grades, listed = grades.to_numpy(), pc.index_in(pc.list_flatten(present), telling["feature"])
+    entries = ordinal.Entries(
+        np.append(pc.list_parent_indices(present), np.arange(len(grades))),
+        np.append(listed, np.full(len(grades), len(names))),
+        np.append(np.ones(len(listed)), -bulk.to_numpy()),
     )
-    used = {name: weight for name, weight in zip(names, weights.tolist()) if weight > 0}
-    return SeverityModel(used, thresholds.tolist(), grades)
+    # The thinner the evidence for a feature, the more its weight is held back.
+    penalties = np.append(penalty / telling["evidence"].to_numpy() ** 2, 0.1)
+
+    if set(grades) == {0, 1} and toxic_levels > 1:
+        scores = entries.scores(ordinal.fit(entries, grades, penalties)[0], len(grades))
+        cuts = np.quantile(scores[grades > 0], np.arange(1, toxic_levels) / toxic_levels)
+        grades = grades * (1 + np.searchsorted(cuts, scores))
+    levels, ranks = np.unique(grades, return_inverse=True)
+    weights, thresholds = (part.tolist() for part in ordinal.fit(entries, ranks, penalties))
+    return SeverityModel(dict(zip(names, weights)), thresholds, levels.tolist(), weights[-1])
 
 
 def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -80,18 +85,14 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     Columns of these names are replaced. Each row is graded on its own whole text, and a null text
     as an empty one.
     """
-
-    def verdict(score: Column) -> Column:
-        expected, grade = F.lit(float(model.grades[0])), F.lit(model.grades[0])
-        for threshold, step in zip(model.thresholds, np.diff(model.grades).tolist()):
-            expected += step / (1 + F.exp(threshold - score))
-            grade += F.when(score > threshold, step).otherwise(0)
-        return F.struct(expected.alias("expected_severity"), grade.alias("grade"))
-
-    graded = docs.select(F.struct("*").alias("doc"), F.inline(F.array(_of_score(model, verdict))))
-    doc = F.col("doc").withField("expected_severity", F.col("expected_severity"))
-    doc = doc.withField("grade", F.col("grade")).withField("toxic", F.col("grade") > 0)
-    return graded.select(F.inline(F.array(doc)))
+    # Exploding one value keeps Spark from computing it again wherever it is used.
+    scores = F.transform(F.array(_features()), lambda features: _score(features, model))
+    rows = docs.withColumn("grade", F.explode(scores))
+    score, expected, grade = F.col("grade"), F.lit(float(model.grades[0])), F.lit(model.grades[0])
+    for threshold, step in zip(model.thresholds, np.diff(model.grades).tolist()):
+        expected += step / (1 + F.exp(threshold - score))
+        grade += F.when(score > threshold, step).otherwise(0)
+    return rows.withColumns({"expected_severity": expected, "toxic": grade > 0, "grade": grade})
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -104,35 +105,51 @@ def _features() -> Column:
     def with_stem(word: Column) -> Column:
         return F.array(word, F.concat(F.substring(word, 1, _STEM_LETTERS), F.lit("-")))
 
-    return F.array_distinct(F.flatten(F.transform(F.array_distinct(plain_words()), with_stem)))
+    return F.flatten(F.transform(F.array_distinct(plain_words()), with_stem))
 
 
-def _telling_features(examples: DataFrame, graded: DataFrame, mildest: int, limit: int):
-    """The features whose presence gives most evidence of toxicity, by log-likelihood ratio."""
-    is_toxic = (F.col("grade") > mildest).cast("double")
-    base_rate = graded.agg(F.avg(is_toxic)).first()[0]
-    counts = (
-        examples.select(F.explode("features").alias("feature"), "grade", "n")
-        .groupBy("feature")
-        .agg(
-            F.rint(F.sum(is_toxic / F.col("n"))).alias("toxic"),
-            F.rint(F.sum((1 - is_toxic) / F.col("n"))).alias("harmless"),
-        )
+def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    labels = labels.select("doc_id", "grade").dropna()
+    labels = labels.groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    chosen = labels.orderBy(F.xxhash64("doc_id")).limit(limit)
+    return (
+        docs.select("doc_id", whole_text().alias("text"))
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy("text")
+        .agg(F.max("grade").alias("grade"))
+        .select(text_hash().alias("example"), "grade", _features().alias("features"))
     )
+
+
+def _telling_features(examples: DataFrame, sizes: dict[int, int], limit: int) -> pa.Table:
+    """The features whose presence gives most ``evidence`` of toxicity: a log-likelihood ratio."""
+    is_toxic = F.col("grade") > min(sizes)
+    base_rate = 1 - sizes[min(sizes)] / sum(sizes.values())
     toxic, harmless = F.col("toxic"), F.col("harmless")
     rate = (toxic + base_rate) / (toxic + harmless + 1)
     evidence = toxic * F.log(rate / base_rate) + harmless * F.log((1 - rate) / (1 - base_rate))
-    telling = counts.where((toxic >= _MIN_SUPPORT) & (rate > base_rate))
-    return telling.orderBy(evidence.desc(), "feature").limit(limit).toArrow()
+    return (
+        examples.select(F.explode(F.array_distinct("features")).alias("feature"), "grade")
+        .groupBy("feature")
+        .agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("harmless"))
+        .withColumn("evidence", evidence)
+        .where((toxic >= _MIN_SUPPORT) & (rate > base_rate) & (F.col("evidence") > 0))
+        .orderBy(F.desc("evidence"), "feature")
+        .limit(limit)
+        .toArrow()
+    )
+
+
+def _score(features: Column, model: SeverityModel) -> Column:
+    used = {name: weight for name, weight in model.weights.items() if weight}
+    weights = F.from_json(F.lit(json.dumps(used)), "map<string, double>")
+    start = -model.allowance * _bulk(features)
+    return F.aggregate(_only(features, list(used)), start, lambda total, name: total + weights[name])
 
 
-def _of_score(model: SeverityModel, finish: Callable[[Column], Column]) -> Column:
-    """``finish`` of the row's score, which is computed once however often it is used."""
-    weights = _constant(model.weights, "map<string, double>")
-    present = F.array_intersect(_features(), F.map_keys(weights))
-    return F.aggregate(present, F.lit(0.0), lambda total, name: total + weights[name], finish)
+def _bulk(features: Column) -> Column:
+    return F.log1p(F.size(features) / _SHORT_TEXT_FEATURES)
 
 
-def _constant(value, data_type: str) -> Column:
-    """A long list or dictionary as one literal."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def _only(features: Column, names: list[str]) -> Column:
+    return F.filter(features, lambda feature: feature.isin(names))
