@@ -1,10 +1,14 @@
 """Bounds of the summaries that the sample data does not happen to touch."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.rows import record, staged_frame, values
-from tripmart.marts.fares import fare_outliers
-from tripmart.marts.zones import busiest_routes
+from tripmart.marts.fares import fare_outliers, fare_summary
+from tripmart.marts.volume import subtotals
+from tripmart.marts.zones import busiest_routes, demand_spikes
 from tripmart.star.facts import fact_rows
 
 
@@ -26,3 +30,30 @@ def test_only_the_k_busiest_routes_are_kept_and_lower_zones_win_ties(spark, zone
     records = [record(vendorid=trip, dolocationid=zone) for trip, zone in enumerate([9, 9, 7, 5])]
     routes = busiest_routes(fact_rows(staged_frame(spark, records)), zones, k=2)
     assert values(routes, "flow_rank", "dropoff_location_id") == [(1, 9), (2, 5)]
+
+
+def test_a_listed_zone_keeps_its_borough_whatever_its_id(spark, zones):
+    fact = fact_rows(staged_frame(spark, [record()])).withColumn("pickup_location_id", F.lit(1010))
+    far_zones = zones.withColumn("locationid", F.col("locationid") + 1000)
+    assert values(fare_summary(fact, far_zones), "pickup_borough") == ["Borough 0"]
+
+
+def test_subtotals_add_trips_but_count_a_route_once(spark, zones):
+    records = [record(), record("2024-02-06 08:00"), record("2024-04-06 08:00", dolocationid=84)]
+    totals = subtotals(staged_frame(spark, records), zones).where("NOT (by_borough OR by_payment)")
+    assert values(totals, "period", "trips", "routes", "revenue") == [
+        ("2024", 3, 2, 78),
+        ("2024-01", 1, 1, 26),
+        ("2024-02", 1, 1, 26),
+        ("2024-04", 1, 1, 26),
+        ("2024-Q1", 2, 1, 52),
+        ("2024-Q2", 1, 1, 26),
+        ("all", 3, 2, 78),
+    ]
+
+
+def test_a_spike_is_measured_against_the_weeks_that_have_data(spark):
+    pickups = {1: 2, 15: 4, 22: 9}
+    records = [record(datetime(2024, 1, day, 8, n)) for day, size in pickups.items() for n in range(size)]
+    spikes = demand_spikes(staged_frame(spark, records))
+    assert spikes.collect() == [(10, datetime(2024, 1, 22, 8), 9, 2, 3.0, 3.0)]

@@ -84,6 +84,18 @@ def test_nothing_is_learned_from_held_out_trips(spark, zones):
     assert predictions(seconds=7000, tip_amount=9.0) == expected
 
 
+def test_any_two_vendors_can_differ_in_their_chance_of_a_tip(spark, zones):
+    rows = [
+        row
+        for vendor, tip in [(1, 0.0), (65, 5.0)]
+        for month, count in [(1, 40), (12, 1)]
+        for row in month_of_records(2024, month, count, payment_type=1, vendorid=vendor, tip_amount=tip)
+    ]
+    scored = predict_tipping(staged_frame(spark, rows), zones, CUTOFF)
+    (_, stingy), (_, generous) = values(scored, "tipped", "tip_probability")
+    assert stingy < 0.2 and generous > 0.8
+
+
 def test_without_history_predictions_are_null(spark, zones):
     trips = staged_frame(spark, [record(CUTOFF, payment_type=1)])
     durations = predict_durations(trips, zones, CUTOFF)

@@ -8,29 +8,47 @@ from pyspark.sql import functions as F
 
 from tripmart.marts.fares import card_payments
 from tripmart.models.linear import CONTEXT, category, fit_cells, log_miles, split_at, with_context
+from tripmart.operators.joins import join_null_safe, stored_lookup
+from tripmart.scratch import materialize
 
 # None of these depends on the tip, as the total and the revenue would.
-_FEATURES = (*CONTEXT, "vendor", "length")
+_FEATURES = (*CONTEXT, "length")
 
-# Staging admits any vendor id, so ids share buckets to keep the size of the model bounded.
-_VENDOR_BUCKETS = 64
+# A vendor's tip rate is drawn towards that of all vendors, as if by so many further trips.
+_PRIOR_TRIPS = 20
 
 
 def predict_tipping(trips: DataFrame, zones: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the card trips before ``cutoff`` and give each other its chance of a tip.
 
-    The model is a logistic regression. Without earlier card trips the chance is null.
+    The model is a logistic regression. Staging admits any vendor id, so a vendor enters it as one
+    number and not as a category. Without earlier card trips the chance is null.
     """
     examples = with_context(card_payments(trips), zones).withColumns(
         {
-            "vendor": category(F.pmod("vendorid", F.lit(_VENDOR_BUCKETS))),
             "length": category(F.floor(log_miles())),
             "label": (F.col("tip_amount") > 0).cast("int"),
         }
     )
     history, upcoming = split_at(examples, cutoff)
-    cells = history.groupBy(*_FEATURES, "label").agg(F.count("*").alias("trips"))
+    cells = history.groupBy(*_FEATURES, "vendorid", "label").agg(F.count("*").alias("trips"))
+    cells = materialize(cells, "vendor-cells")
+    vendors = stored_lookup(_vendor_leads(cells), "vendors")
+
+    def with_lead(rows: DataFrame) -> DataFrame:
+        return join_null_safe(rows, vendors, ["vendorid"], "left").fillna({"vendor_lead": 0.0})
+
     learner = LogisticRegression(family="binomial", tol=1e-4)
-    model = fit_cells(cells, _FEATURES, [], learner, penalty=5.0)
+    model = fit_cells(with_lead(cells), _FEATURES, ["vendor_lead"], learner, penalty=5.0)
     chance = F.lit(None).cast("double") if model is None else 1 / (1 + F.exp(-model.score()))
-    return upcoming.select("trip_id", "label", chance).toDF("trip_id", "tipped", "tip_probability")
+    scored = with_lead(upcoming).select("trip_id", "label", chance)
+    return scored.toDF("trip_id", "tipped", "tip_probability")
+
+
+def _vendor_leads(cells: DataFrame) -> DataFrame:
+    """By how much each vendor's smoothed log-odds of a tip exceed those of all vendors."""
+    tipped, trips = F.sum(F.col("label") * F.col("trips")), F.sum("trips")
+    overall = F.lit(cells.agg((tipped + 1) / (trips + 2)).first()[0]).cast("double")
+    rate = (tipped + _PRIOR_TRIPS * overall) / (trips + _PRIOR_TRIPS)
+    lead = F.log(rate / (1 - rate)) - F.log(overall / (1 - overall))
+    return cells.groupBy("vendorid").agg(lead.alias("vendor_lead"))

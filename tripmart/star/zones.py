@@ -1,22 +1,22 @@
-"""Looking up the zones of staged trips."""
+"""Looking up the zones of trips."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.rules import MAX_ZONE_ID
+from tripmart.functions.casts import to_integer
+from tripmart.operators.joins import broadcast_if_small
 
 
 def with_zone(rows: DataFrame, zones: DataFrame, zone_id: str, **columns: str) -> DataFrame:
     """Add attributes of the zone in ``zone_id``, given as ``new_name="zone list column"``.
 
-    They are null for an unlisted zone. Zone ids are unique and no staged trip has one above
-    ``MAX_ZONE_ID``, which bounds the broadcast however long the zone list is.
+    They are null for an unlisted zone.
     """
-    lookup = zones.where(F.col("locationid").between(1, MAX_ZONE_ID)).select(
-        F.col("locationid").cast("int").alias(zone_id),
+    lookup = zones.select(
+        to_integer(F.col("locationid")).alias(zone_id),
         *[F.col(source).alias(name) for name, source in columns.items()],
     )
-    return rows.join(F.broadcast(lookup), zone_id, "left")
+    return rows.join(broadcast_if_small(lookup), zone_id, "left")
 
 
 def with_pickup_borough(rows: DataFrame, zones: DataFrame) -> DataFrame:
