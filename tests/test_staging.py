@@ -137,3 +137,9 @@ def test_staging_does_not_depend_on_session_settings(spark, awkward_dir, changes
     expected = staged_trips(spark, awkward_dir).toArrow()
     with settings(spark, changes):
         assert_same_table(staged_trips(spark, awkward_dir), expected)
+
+
+def test_the_compact_form_drops_a_trip_that_ends_in_an_absurd_year(spark):
+    far_off = F.expr("TIMESTAMP_NTZ '+56000-01-01 00:00:00'")
+    raw = raw_frame(spark, [record()])
+    assert stage_compact(raw.union(raw.withColumn("tpep_dropoff_datetime", far_off))).count() == 1

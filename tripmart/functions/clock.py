@@ -40,7 +40,7 @@ def from_micros(count: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """Seconds from ``start`` to ``end``, with their fraction."""
+    """Seconds from ``start`` to ``end``, with their fraction; null beyond some 30,000 years."""
     return _in_micros(end - start) / SECOND
 
 
@@ -60,4 +60,4 @@ def hour_start(number: Column) -> Column:
 
 
 def _in_micros(interval: Column) -> Column:
-    return (interval.cast("decimal(18,6)") * SECOND).cast("long")
+    return (interval.try_cast("decimal(18,6)") * SECOND).cast("long")
