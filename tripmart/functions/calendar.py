@@ -52,6 +52,13 @@ def day_in_period(day_of_year: Column) -> Column:
     return day_of_year.between(F.dayofyear(first_day), F.dayofyear(F.last_day(first_day)))
 
 
+def pickup_date() -> Column:
+    """The date of a fact; null if its ``year`` has no day with its ``pickup_date_id``."""
+    number, new_years_eve = F.col("pickup_date_id"), F.make_date("year", F.lit(12), F.lit(31))
+    days = F.dayofyear(new_years_eve)
+    return F.when(number.between(1, days), F.date_add(new_years_eve, number - days))
+
+
 def day_of_week(time: Column, monday_first: bool = False) -> Column:
     """Sunday 1 to Saturday 7, or Monday 0 to Sunday 6."""
     return F.weekday(time) if monday_first else F.dayofweek(time)

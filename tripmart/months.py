@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import calendar
 import re
 from collections.abc import Collection, Iterable
+from datetime import date
 from typing import NamedTuple
 
 
@@ -19,6 +21,10 @@ class Month(NamedTuple):
             raise ValueError(f"expected a month as YYYY-MM, got {text!r}")
         return cls(int(match[1]), int(match[2]))
 
+    @classmethod
+    def of(cls, day: date) -> Month:
+        return cls(day.year, day.month)
+
     @classmethod
     def from_ordinal(cls, ordinal: int) -> Month:
         return cls(ordinal // 12, ordinal % 12 + 1)
@@ -28,6 +34,9 @@ class Month(NamedTuple):
         """A number that rises by one a month, across year ends."""
         return self.year * 12 + self.month - 1
 
+    def days(self) -> list[date]:
+        return [date(*self, day + 1) for day in range(calendar.monthrange(*self)[1])]
+
     def __str__(self) -> str:
         return f"{self.year:04d}-{self.month:02d}"
 

@@ -3,6 +3,7 @@
 from pyspark.sql import types as T
 
 STRING = T.StringType()
+BYTE = T.ByteType()
 SHORT = T.ShortType()
 INT = T.IntegerType()
 LONG = T.LongType()
@@ -221,8 +222,15 @@ DIM_DATE = schema_of(
     weekend=INT,
 )
 DIM_TIME = schema_of(time_key=LONG, hour=LONG, day_of_week=LONG, part_of_day=STRING)
+DIM_TIME_FROM_MONDAY = schema_of(time_key=INT, hour=BYTE, day_of_week=BYTE, part_of_day=STRING)
 DIM_LOCATION = schema_of(location_key=INT, borough=STRING, zone=STRING)
 DIM_PAYMENT = schema_of(payment_key=LONG, payment_type_id=LONG, payment_type=STRING, is_cash=LONG)
+ZONE_EDITIONS = schema_of(
+    entry_id=LONG, locationid=LONG, borough=STRING, zone_name=STRING, valid_from=DATE
+)
+
+# Why the monthly load refused a month.
+LOAD_FAILURES = schema_of(status=STRING, missing_column=STRING, year=INT, month=INT)
 
 VOLUME_MART = schema_of(year=INT, month=INT, part_of_day=STRING, trips=LONG, revenue=DOUBLE)
 

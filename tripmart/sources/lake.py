@@ -8,10 +8,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from tripmart import schemas
-from tripmart.schemas import DELIVERED_AT, LONG, STRING, WALL_CLOCK, schema_of
+from tripmart.schemas import DELIVERED_AT, LONG, PICKUP, STRING, WALL_CLOCK, schema_of
 from tripmart.scratch import scratch_path
+from tripmart.sources.corrections import Corrections
 from tripmart.sources.raw import RawLayer
-from tripmart.sources.tables import MonthlyLog, MonthlyTable, Table
+from tripmart.sources.tables import DailyTable, MonthlyLog, MonthlyTable, Table
 
 DIMENSION_SCHEMAS = {
     "dim_date": schemas.DIM_DATE,
@@ -46,14 +47,23 @@ class Lake:
         return RawLayer(self.spark, self.raw_dir)
 
     @property
-    def staged(self) -> MonthlyTable:
-        return MonthlyTable(self.spark, f"{self.staging_dir}/trips", schemas.STAGED)
+    def staged(self) -> DailyTable:
+        return DailyTable(self.spark, f"{self.staging_dir}/trips", schemas.STAGED, time=PICKUP)
 
     @property
-    def staged_with_lineage(self) -> MonthlyTable:
+    def staged_with_lineage(self) -> DailyTable:
         """The staged table with the two columns that a merge adds; null in months never merged."""
         schema = schema_of(schemas.STAGED, delivered_at=WALL_CLOCK, versions=ArrayType(WALL_CLOCK))
-        return MonthlyTable(self.spark, self.staged.path, schema)
+        return DailyTable(self.spark, self.staged.path, schema, time=PICKUP)
+
+    @property
+    def corrections(self) -> Corrections:
+        return Corrections(self.spark, f"{self.staging_dir}/corrected_months")
+
+    @property
+    def load_failures(self) -> MonthlyTable:
+        """Each month that the monthly load refused when it last tried it, with the reason."""
+        return MonthlyTable(self.spark, f"{self.staging_dir}/load_failures", schemas.LOAD_FAILURES)
 
     @property
     def compact(self) -> MonthlyTable:
@@ -93,6 +103,20 @@ class Lake:
     def date_range(self) -> Table:
         return Table(self.spark, f"{self.curated_dir}/dim_date_range")
 
+    @property
+    def time_from_monday(self) -> Table:
+        path = f"{self.curated_dir}/dim_time_from_monday"
+        return Table(self.spark, path, schemas.DIM_TIME_FROM_MONDAY)
+
+    @property
+    def zone_editions(self) -> Table:
+        """Every edition of the zone list that was added to the history, in a folder each."""
+        return Table(self.spark, f"{self.staging_dir}/zone_editions", schemas.ZONE_EDITIONS)
+
+    @property
+    def zone_history(self) -> Table:
+        return Table(self.spark, f"{self.curated_dir}/dim_location_history")
+
     @property
     def volume_mart(self) -> MonthlyTable:
         return self._curated("mart_trip_volume", schemas.VOLUME_MART)
@@ -110,19 +134,22 @@ class Lake:
         return Table(self.spark, f"{self.curated_dir}/live_raw_quality")
 
     @property
-    def hourly_demand(self) -> MonthlyTable:
-        return self._curated("live_hourly_demand", schemas.HOURLY_DEMAND)
+    def hourly_demand(self) -> DailyTable:
+        return self._live("hourly_demand", schemas.HOURLY_DEMAND, "window_start")
 
     @property
-    def sliding_takings(self) -> MonthlyTable:
-        return self._curated("live_sliding_takings", schemas.SLIDING_TAKINGS)
+    def sliding_takings(self) -> DailyTable:
+        return self._live("sliding_takings", schemas.SLIDING_TAKINGS, "window_start")
 
     @property
-    def busy_spells(self) -> MonthlyTable:
-        return self._curated("live_busy_spells", schemas.BUSY_SPELLS)
+    def busy_spells(self) -> DailyTable:
+        return self._live("busy_spells", schemas.BUSY_SPELLS, "first_pickup")
 
     def dimension(self, name: str) -> Table:
         return Table(self.spark, f"{self.curated_dir}/{name}", DIMENSION_SCHEMAS[name])
 
     def _curated(self, name: str, schema: StructType) -> MonthlyTable:
         return MonthlyTable(self.spark, f"{self.curated_dir}/{name}", schema)
+
+    def _live(self, name: str, schema: StructType, time: str) -> DailyTable:
+        return DailyTable(self.spark, f"{self.curated_dir}/live_{name}", schema, time=time)

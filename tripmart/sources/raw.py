@@ -23,6 +23,17 @@ from tripmart.session import concurrently
 from tripmart.sources.storage import Folder
 from tripmart.sources.tables import FINISHED, MonthlyTable
 
+# What Parquet and Spark say about bytes that are not, or not all of, a Parquet file.
+_SIGNS_OF_DAMAGE = (
+    "is not a Parquet file",
+    "corrupted file",
+    "TProtocolException",
+    "ParquetDecodingException",
+    "FAILED_TO_UNCOMPRESS",
+    "ChecksumException",
+    "UNABLE_TO_INFER_SCHEMA",
+)
+
 
 def month_path(template: str, month: Month) -> str:
     """Fill ``{year}`` and the two-digit ``{month}`` into a path."""
@@ -44,10 +55,19 @@ def read_monthly_files(
 ) -> list[DataFrame]:
     """The layouts of those ``months`` that have a file; a missing file is left to the raw gate."""
     present = [month for month in months if has_monthly_file(spark, template, month)]
+    return as_layouts(concurrently(spark, partial(read_monthly_file, spark, template), present))
+
+
+def as_layouts(files: Iterable[DataFrame]) -> list[DataFrame]:
     by_schema = defaultdict(list)
-    for rows in concurrently(spark, partial(read_monthly_file, spark, template), present):
+    for rows in files:
         by_schema[tuple(rows.dtypes)].append(rows)
-    return [union_all(files) for files in by_schema.values()]
+    return [union_all(alike) for alike in by_schema.values()]
+
+
+def is_damage(error: Exception) -> bool:
+    """Whether reading failed on a file's content. An outage of the storage is no damage."""
+    return any(sign in str(error) for sign in _SIGNS_OF_DAMAGE)
 
 
 @dataclass(frozen=True)

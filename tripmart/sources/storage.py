@@ -29,6 +29,10 @@ class Folder:
         matches = self._files.globStatus(self._as_hadoop_path(f"{literal}/{pattern}"))
         return [status.getPath().toString() for status in matches or []]
 
+    def modified_at(self, name: str) -> int:
+        """When the entry was last written, in milliseconds."""
+        return self._files.getFileStatus(self._entry(name)).getModificationTime()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:

@@ -1,11 +1,13 @@
 """Parquet tables in folders, with writes that are safe to repeat. One job writes at a time."""
 
 import re
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.errors import TripmartError
@@ -19,6 +21,12 @@ from tripmart.sources.storage import Folder
 # Written into a folder after all its data, so a folder without it may be half-written.
 FINISHED = "_SUCCESS"
 
+# Lists the months that a rewrite is putting in place. It is empty at all other times.
+_REWRITING = "_REWRITING"
+
+# Marks a month whose rows lie in a subfolder for each day.
+_SPLIT = "_BY_DAY"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -48,6 +56,10 @@ class Table:
         """Replace the whole table."""
         self._replace_all(self._checked(rows).write)
 
+    def replace_partitions(self, rows: DataFrame, column: str) -> None:
+        """Keep a folder for each value of ``column``, and replace those that ``rows`` have."""
+        self._replace_folders(self._checked(rows).hint("rebalance", column).write.partitionBy(column))
+
     def create(self, rows: DataFrame, **overwrite_options) -> bool:
         """Write the table unless it is there, and say whether it was written.
 
@@ -66,6 +78,9 @@ class Table:
             require_schema(rows, self.schema, f"what is written to {self.path}")
         return rows
 
+    def _replace_folders(self, writer: DataFrameWriter) -> None:
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
     def _replace_all(self, writer: DataFrameWriter) -> None:
         writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
         if not self.is_finished():
@@ -91,14 +106,29 @@ class MonthlyTable(Table):
         """The months whose last replacement ran to its end."""
         return self._months_with(f"/{FINISHED}")
 
+    def finished_at(self, month: Month) -> int:
+        """When a finished month last changed, in milliseconds."""
+        return self.folder.modified_at(f"{self._name(month)}/{FINISHED}")
+
+    def stored_among(self, months: Iterable[Month] | None) -> list[Month]:
+        """Those of ``months`` that have a folder; for ``None``, all that have one."""
+        stored = self.months()
+        return stored if months is None else sorted(set(stored).intersection(months))
+
+    def require_finished(self, months: Iterable[Month] | None = None) -> None:
+        """Refuse to go on if one of ``months``, or any month, may be half-written."""
+        unfinished = self._unfinished_months()
+        if doubtful := unfinished if months is None else set(unfinished).intersection(months):
+            raise TripmartError(f"the write of {min(doubtful)} in {self.path} has not finished")
+
     def read(self, months: Iterable[Month] | None = None) -> DataFrame:
         """The rows of ``months``, or of all. The files of other months are not even listed."""
-        stored = self.months()
-        chosen = stored if months is None else sorted(set(stored).intersection(months))
-        return self._read_folders(chosen, self.schema)
+        self._require_settled()
+        return self._read_folders(self.stored_among(months), self.schema)
 
     def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the whole table: months that ``rows`` lack disappear."""
+        self._require_settled()
         self._replace_all(self._writer(rows, clustered))
         self._finish(self.months(), rows.schema)
 
@@ -110,6 +140,64 @@ class MonthlyTable(Table):
         Other months stay as they are, except that those named in ``including`` are replaced by an
         empty month.
         """
+        self._require_settled()
+        return self._replace_months(rows, including, clustered)
+
+    def rewrite_months(
+        self, rows: DataFrame, including: Iterable[Month] = (), clustered: bool = False
+    ) -> list[Month]:
+        """``replace_months`` for rows that derive from this table and so cannot be made again.
+
+        They are stored beside it first. After a stop during the swap, the table refuses to be used
+        until ``finish_rewrite`` has completed it.
+        """
+        self._require_settled()
+        self._pending.overwrite(rows, clustered)
+        months = sorted({*self._pending.months(), *including})
+        self.folder.write_text(_REWRITING, " ".join(map(str, months)))
+        return self.finish_rewrite()
+
+    def finish_rewrite(self) -> list[Month]:
+        """Put the months of a rewrite in place, if one is under way. Returns those with rows."""
+        months = self._months_in_rewrite()
+        if not months:
+            return []
+        rows = self._pending.read()
+        written = self._replace_months(rows, months, clustered=True)
+        self.folder.write_text(_REWRITING)
+        self._pending.overwrite(rows.limit(0), clustered=True)
+        return written
+
+    def add_months(self, rows: DataFrame) -> list[Month]:
+        """Write those months of clustered ``rows`` that are not finished yet, and return them."""
+        finished = in_months(self.finished_months(), self.period)
+        return self.replace_months(rows.where(~finished), clustered=True)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows beside the stored ones."""
+        self._writer(rows, clustered=False).parquet(self.path, mode="append")
+
+    def extend(self, rows: DataFrame, months: Iterable[Month]) -> None:
+        """``append`` rows that lie in ``months``, and mark those as finished anew."""
+        self._require_settled()
+        self.append(rows)
+        self._finish(months, rows.schema)
+
+    @property
+    def _pending(self) -> "MonthlyTable":
+        return replace(self, path=f"{self.path}_pending")
+
+    def _months_in_rewrite(self) -> list[Month]:
+        listed = self.folder.read_text(_REWRITING) if self.folder.has(_REWRITING) else ""
+        return [Month.parse(text) for text in listed.split()]
+
+    def _require_settled(self) -> None:
+        if self._months_in_rewrite():
+            raise TripmartError(f"a rewrite of {self.path} stopped part-way; run that job again")
+
+    def _replace_months(
+        self, rows: DataFrame, including: Iterable[Month], clustered: bool
+    ) -> list[Month]:
         # A replaced folder has lost its marker, which shows what was written without another pass
         # over the rows. Only folders that had no marker before need a closer look.
         leftovers = {month: self._files(month) for month in self._unfinished_months()}
@@ -127,23 +215,11 @@ class MonthlyTable(Table):
         self._finish(written + emptied, rows.schema)
         return written
 
-    def add_months(self, rows: DataFrame) -> list[Month]:
-        """Write those months of clustered ``rows`` that are not finished yet, and return them."""
-        finished = in_months(self.finished_months(), self.period)
-        return self.replace_months(rows.where(~finished), clustered=True)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows beside the stored ones."""
-        self._writer(rows, clustered=False).parquet(self.path, mode="append")
-
     def _writer(self, rows: DataFrame, clustered: bool, *subfolders: str) -> DataFrameWriter:
         partitions = (*self.period, *subfolders)
         arranged = rows if clustered else rows.hint("rebalance", *partitions)
         return self._checked(arranged).write.partitionBy(*partitions)
 
-    def _replace_folders(self, writer: DataFrameWriter) -> None:
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-
     def _read_folders(self, months: list[Month], schema: StructType | None) -> DataFrame:
         if months:
             paths = [f"{self.path}/{self._name(month)}" for month in months]
@@ -173,6 +249,67 @@ class MonthlyTable(Table):
         return sorted(Month(int(match[1]), int(match[2])) for match in matches if match)
 
 
+@dataclass(frozen=True, kw_only=True)
+class DailyTable(MonthlyTable):
+    """A monthly table in which single days of the column ``time`` can be replaced.
+
+    A month starts as a few large files. It is split into a subfolder per day when a day of it is
+    first replaced, and is whole again after the next replacement of the month.
+    """
+
+    time: str
+
+    def replace_days(
+        self, days: Collection[date], rows_of: Callable[[list[date]], DataFrame]
+    ) -> None:
+        """Replace ``days`` by ``rows_of`` them. For a month not yet split, all days are asked for.
+
+        After a stop, the same call completes the job.
+        """
+        months = set(map(Month.of, days))
+        new, split = months.difference(self.months()), months.intersection(self._split_months())
+        if new:
+            self.replace_months(rows_of([day for month in new for day in month.days()]))
+        for month in months - new - split:
+            rows = self._by_day(rows_of(month.days())).drop(*self.period)
+            writer = rows.write.partitionBy("day").option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self.path}/{self._name(month)}", mode="overwrite")
+            self.folder.write_text(f"{self._name(month)}/{_SPLIT}")
+        if split:
+            single_days = [day for day in days if Month.of(day) in split]
+            self._replace_single_days(single_days, rows_of(single_days))
+        self._finish(months - new, self.schema)
+
+    def append(self, rows: DataFrame) -> None:
+        split = self._split_months()
+        super().append(rows.where(~in_months(split)))
+        if split:
+            writer = self._by_day(rows.where(in_months(split))).write
+            writer.partitionBy(*self.period, "day").parquet(self.path, mode="append")
+
+    def _replace_single_days(self, days: list[date], rows: DataFrame) -> None:
+        names = [f"{self._name(Month.of(day))}/day={day.day}" for day in days]
+        before = {name: self.folder.find(f"{name}/*") for name in names}
+        self._replace_folders(self._by_day(rows).write.partitionBy(*self.period, "day"))
+        for name, files in before.items():
+            if files and files == self.folder.find(f"{name}/*"):
+                nothing = rows.drop(*self.period).limit(0)
+                nothing.write.parquet(f"{self.path}/{name}", mode="overwrite")
+
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        rows = self._checked(rows).withColumn("day", F.dayofmonth(self.time))
+        return rows.hint("rebalance", *self.period, "day")
+
+    def _split_months(self) -> list[Month]:
+        return self._months_with(f"/{_SPLIT}")
+
+    def _read_folders(self, months: list[Month], schema: StructType | None) -> DataFrame:
+        # One scan cannot take folders of two depths.
+        split = sorted(set(months).intersection(self._split_months()))
+        whole = super()._read_folders([month for month in months if month not in split], schema)
+        return whole.union(super()._read_folders(split, schema)) if split else whole
+
+
 @dataclass(frozen=True, kw_only=True)
 class MonthlyLog(MonthlyTable):
     """A monthly table that keeps each value of the column ``entry`` in a subfolder of its own."""

@@ -4,12 +4,12 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tripmart.errors import SchemaError, TripmartError
 from tripmart.functions.casts import convert, parse_time
 from tripmart.operators.joins import union_all
-from tripmart.schemas import CONFORMED, DROPOFF, PICKUP, SOURCE_PERIOD
+from tripmart.schemas import CONFORMED, DROPOFF, PICKUP, SOURCE_PERIOD, schema_of
 from tripmart.session import built_once
 
 # Names that the publisher has also used for a column.
@@ -44,17 +44,33 @@ def parse_text_times(raw: DataFrame) -> DataFrame:
     ).withColumn("usable", F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull())
 
 
+def missing_columns(layout: StructType) -> list[str]:
+    """The columns that staging needs and a layout has under none of their names."""
+    return [name for name in CONFORMED.names if not _sources(layout, name)]
+
+
+def with_alternative_names(layout: StructType) -> StructType:
+    """A schema that reads both the files of ``layout`` and those with its columns renamed."""
+    others = {
+        other: layout[name].dataType
+        for name, other in ALTERNATIVE_NAMES.items()
+        if name in layout.names and other not in layout.names
+    }
+    return schema_of(layout, **others)
+
+
+def _sources(layout: StructType, name: str) -> list[StructField]:
+    return [field for field in layout if field.name.lower() in (name, ALTERNATIVE_NAMES.get(name))]
+
+
 @built_once
 def _conversions(layout: StructType) -> list[Column]:
-    stored = {field.name.lower(): field for field in layout}
-    sources = {
-        name: stored.get(name) or stored.get(ALTERNATIVE_NAMES.get(name))
-        for name in CONFORMED.names
-    }
-    missing = [name for name, source in sources.items() if source is None]
-    if missing:
+    if missing := missing_columns(layout):
         raise SchemaError(f"raw trips lack the columns {', '.join(missing)}")
-    return [
-        convert(F.col(source.name), source.dataType, CONFORMED[name].dataType).alias(name)
-        for name, source in sources.items()
-    ]
+
+    def conformed(target: StructField) -> Column:
+        sources = _sources(layout, target.name)
+        values = [convert(F.col(field.name), field.dataType, target.dataType) for field in sources]
+        return F.coalesce(*values).alias(target.name)
+
+    return [conformed(field) for field in CONFORMED]
