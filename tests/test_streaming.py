@@ -1,19 +1,44 @@
 """Streams fed batch by batch, with a restart before each."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.support.compare import assert_same_table
 from tests.support.rows import data_files, month_of_records, raw_frame, record, values
 from tripmart.plans import curation, staging
 from tripmart.rules import RawLimits
-from tripmart.schemas import RAW
-from tripmart.sources.tables import MonthlyTable
+from tripmart.schemas import RAW, REISSUED
+from tripmart.session import settings
+from tripmart.sources.lake import Lake
+from tripmart.sources.tables import DailyTable, MonthlyTable, Table
+from tripmart.staging.trips import stage
 from tripmart.streaming import dashboards, layers, spells
 from tripmart.streaming.feed import read_inbox, replay
 from tripmart.streaming.state import StreamState
 
+JOBS = {
+    "staged": layers.maintain_staged,
+    "fact_with_lineage": layers.maintain_latest_facts,
+    "hourly_demand": dashboards.maintain_hourly_demand,
+    "busy_spells": spells.maintain_busy_spells,
+}
+JUNE = datetime(2024, 6, 1)
+
+
+def then_stop(action):
+    """``action``, followed by the death of the job."""
+
+    def run(*arguments, **options):
+        action(*arguments, **options)
+        raise ConnectionError
+
+    return run
+
 
 @pytest.fixture
 def feed(spark, tmp_path):
@@ -67,7 +92,7 @@ def test_a_batch_that_failed_half_way_counts_once(feed, lake, zones, monkeypatch
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(MonthlyTable, "replace_months", lose_storage)
+        patch.setattr(DailyTable, "replace_days", lose_storage)
         feed([record()], *job)
     feed([record(pulocationid=200)], *job)
 
@@ -148,3 +173,93 @@ def test_a_replay_delivers_months_in_order_and_splits_them(spark, tmp_path):
 
     assert [set(batch) for batch in batches] == [{1, 2}, {2, 3}, {3}]
     assert sum(batches, []) == values(raw, "source_month")
+
+
+def test_twenty_batches_into_one_month_give_what_one_batch_does(spark, tmp_path):
+    chance, inbox = random.Random(0), tmp_path / "inbox"
+    inbox.mkdir()
+    for number in range(20):
+        midnights = [datetime(2024, 1, chance.randint(5, 6)) for _ in range(3)]
+        pickups = [day + timedelta(minutes=8 * chance.randint(-3, 3)) for day in midnights]
+        rows = [record(at, total_amount=chance.choice([9.0, 30.0]), delivered_at=JUNE) for at in pickups]
+        pq.write_table(raw_frame(spark, rows).toArrow(), inbox / f"{number}.parquet")
+
+    def start(name, files):
+        table = getattr(Lake.under(spark, f"{tmp_path}/{name}-{files}"), name)
+        stream = spark.readStream.load(str(inbox), "parquet", REISSUED, maxFilesPerTrigger=files)
+        return table, JOBS[name](stream, table, StreamState(f"{table.path}-state"))
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        runs = [(*start(name, 1), *start(name, 20)) for name in JOBS]
+    for gradual, many_batches, at_once, one_batch in runs:
+        many_batches.awaitTermination()
+        one_batch.awaitTermination()
+        assert many_batches.lastProgress["batchId"] == 19
+        assert_same_table(gradual.read(), at_once.read())
+
+
+@pytest.mark.parametrize("name", ["staged", "hourly_demand", "busy_spells"])
+def test_a_late_row_leaves_the_files_of_other_days_alone(feed, lake, name):
+    table = getattr(lake, name)
+    feed([record(), record("2024-01-20 08:00")], JOBS[name], table)
+    feed([record("2024-01-20 08:00", total_amount=30.0)], JOBS[name], table)
+    other_day = data_files(f"{table.path}/year=2024/month=1/day=20")
+    feed([record(total_amount=30.0)], JOBS[name], table)
+    assert set() < other_day < data_files(table.path)
+    assert table.read().count() == 2
+
+
+def test_more_of_a_delivery_is_appended_and_an_older_one_is_skipped(feed, lake):
+    job = (layers.maintain_latest_facts, lake.fact_with_lineage)
+    feed([record(delivered_at=JUNE)], *job)
+    first_files = data_files(lake.fact.path)
+    feed([record(seconds=90, delivered_at=datetime(2024, 5, 1))], *job)
+    assert data_files(lake.fact.path) == first_files
+    feed([record(seconds=90, delivered_at=JUNE)], *job)
+    assert data_files(lake.fact.path) > first_files and lake.fact.read().count() == 2
+
+
+@pytest.mark.parametrize("name", ["staged", "fact_with_lineage"])
+def test_trips_appended_just_before_a_stop_are_not_appended_twice(feed, lake, monkeypatch, name):
+    table = getattr(lake, name)
+    feed([record(delivered_at=JUNE)], JOBS[name], table)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(MonthlyTable, "extend", then_stop(MonthlyTable.extend))
+        feed([record(seconds=90, delivered_at=JUNE)], JOBS[name], table)
+    feed([record(delivered_at=JUNE)], JOBS[name], table)
+    assert table.read().count() == 2
+
+
+def test_a_batch_that_comes_again_after_it_was_applied_changes_no_file(feed, lake, monkeypatch):
+    start = StreamState.start
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StreamState, "start", lambda s, rows, handle, _: start(s, rows, then_stop(handle)))
+        feed([record()], layers.maintain_staged, lake.staged)
+    files = data_files(lake.staged.path)
+    feed([record(passenger_count=0)], layers.maintain_staged, lake.staged)
+    assert data_files(lake.staged.path) == files != set()
+
+
+def test_raw_quality_restarts_after_a_stop_between_data_and_marker(feed, lake, monkeypatch):
+    def die_before_marker(table, _):
+        Path(table.path, "_SUCCESS").unlink()
+        raise ConnectionError
+
+    job = (layers.maintain_raw_quality, lake.raw_quality)
+    feed([record()], *job)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "overwrite", die_before_marker)
+        feed([record()], *job)
+    feed([record()], *job)
+    assert values(lake.raw_quality.read(), "row_count") == [3]
+
+
+def test_a_file_with_renamed_columns_is_staged_as_in_a_load(spark, lake, tmp_path):
+    current = raw_frame(spark, [record()])
+    names = {"pulocationid": "pickup_zone_id", "dolocationid": "dropoff_zone_id"}
+    renamed = raw_frame(spark, month_of_records(2024, 2)).withColumnsRenamed(names)
+    for layout in (current, renamed):
+        layout.write.parquet(f"{tmp_path}/inbox", mode="append")
+    stream, state = read_inbox(spark, f"{tmp_path}/inbox", RAW), StreamState(f"{tmp_path}/state")
+    layers.maintain_staged(stream, lake.staged, state).awaitTermination()
+    assert_same_table(lake.staged.read(), stage(current).union(stage(renamed)))

@@ -1,6 +1,6 @@
 """Tables kept up to date while raw files arrive.
 
 No row is ever too late, so nothing here uses a watermark. State that the calendar bounds lives in
-Spark's state store. State that grows with the trips lives in a journal table, by month. Either way
-a batch can be repeated after a failure without changing the result.
+Spark's state store. State that grows with the trips lives in a journal table, of which a batch
+reads only the hours that it touches. A batch can be repeated without changing the result.
 """

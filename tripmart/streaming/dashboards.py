@@ -4,46 +4,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions.calendar import period_of
 from tripmart.functions.clock import hour_number, hour_start
-from tripmart.months import Month
 from tripmart.rules import TRIP_RULES, TripRules
-from tripmart.schemas import PERIOD, PICKUP, SLIDING_TAKINGS, SOURCE_PERIOD
-from tripmart.sources.tables import MonthlyTable
+from tripmart.schemas import HOURLY_DEMAND, PICKUP
+from tripmart.sources.tables import DailyTable
 from tripmart.staging.trips import best_copies, enrich
 from tripmart.staging.validity import valid_records
 from tripmart.star.zones import with_pickup_borough
-from tripmart.streaming.state import BATCH, StreamState
+from tripmart.streaming.journal import Change, Journal
+from tripmart.streaming.state import StreamState
 
 
 def maintain_hourly_demand(
-    raw: DataFrame, target: MonthlyTable, state: StreamState, rules: TripRules = TRIP_RULES
+    raw: DataFrame, target: DailyTable, state: StreamState, rules: TripRules = TRIP_RULES
 ) -> StreamingQuery:
     """Keep the trips, passengers and revenue of each pickup zone and clock hour in ``target``.
 
     A better copy of a trip takes back what the earlier copy added, which a running sum cannot do,
-    so the touched months are summed again from their surviving copies.
+    so the touched hours are summed again from their surviving copies.
     """
+    figures = Journal(raw.sparkSession, f"{state.folder}/hours", HOURLY_DEMAND, "window_start")
+    key = ["window_start", "pulocationid"]
 
-    def recount(records: DataFrame, _: list[Month]) -> None:
-        window_start = hour_start(hour_number(F.col(PICKUP))).alias("window_start")
-        target.replace_months(
-            enrich(best_copies(records))
-            .groupBy(window_start, "pulocationid", *PERIOD)
+    def recount(change: Change) -> None:
+        hours = (
+            enrich(best_copies(change.rows()))
+            .withColumn("window_start", hour_start(hour_number(F.col(PICKUP))))
+            .groupBy(*key)
             .agg(
                 F.count("*").alias("trips"),
                 F.sum("passenger_count").alias("passengers"),
                 F.sum("revenue").alias("revenue"),
             )
         )
+        figures.record(hours, change.batch)
+        target.replace_days(change.days, lambda days: figures.newest(days, key))
 
-    return state.start_journaled(valid_records(raw, rules), recount, SOURCE_PERIOD)
+    return state.start_journaled(valid_records(raw, rules), recount)
 
 
 def maintain_sliding_takings(
     raw: DataFrame,
     zones: DataFrame,
-    target: MonthlyTable,
+    target: DailyTable,
     state: StreamState,
     length: str = "60 minutes",
     step: str = "15 minutes",
@@ -58,13 +61,11 @@ def maintain_sliding_takings(
         .groupBy(F.window(PICKUP, length, step), "pickup_borough")
         .agg(F.count("*").alias("reports"), F.sum("total_amount").alias("takings"))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .withColumns(period_of("window_start"))
-        .select(*SLIDING_TAKINGS.names)
+        .drop("window")
     )
 
-    def publish(updates: DataFrame, _: list[Month]) -> None:
-        newest = [F.max_by(name, BATCH).alias(name) for name in ("reports", "takings")]
-        windows = updates.groupBy("window_start", "window_end", "pickup_borough", *PERIOD)
-        target.replace_months(windows.agg(*newest))
+    def publish(change: Change) -> None:
+        key = ["window_start", "pickup_borough"]
+        target.replace_days(change.days, lambda days: change.journal.newest(days, key))
 
-    return state.start_journaled(changed_windows, publish, mode="update")
+    return state.start_journaled(changed_windows, publish, "window_start", mode="update")

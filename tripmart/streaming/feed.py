@@ -12,14 +12,18 @@ from tripmart.operators.frames import months_in
 from tripmart.schemas import SOURCE_PERIOD
 from tripmart.scratch import scratch_path
 from tripmart.sources.storage import Folder
+from tripmart.staging.conform import with_alternative_names
 
 
 def read_inbox(
     spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = 2**40
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder or its subfolders, as a stream."""
+    """The Parquet files that arrive in a folder or its subfolders, as a stream.
+
+    Files may use either name of a renamed column. One with other types stops the stream.
+    """
     options = {"maxBytesPerTrigger": max_batch_bytes, "recursiveFileLookup": True}
-    return spark.readStream.load(path, "parquet", schema, **options)
+    return spark.readStream.load(path, "parquet", with_alternative_names(schema), **options)
 
 
 def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], parts: int = 3) -> None:

@@ -1,20 +1,25 @@
 """Streams that maintain the layers themselves: raw verdicts, staged trips and the fact."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart.functions.calendar import in_months
 from tripmart.functions.predicates import all_of
 from tripmart.months import Month
 from tripmart.operators.frames import empty_frame
 from tripmart.quality.raw_gate import NULL_COUNTS, content_findings, month_figures, volume_finding
 from tripmart.rules import RAW_LIMITS, TRIP_RULES, RawLimits, TripRules
-from tripmart.schemas import DELIVERED_AT, SOURCE_PERIOD
-from tripmart.sources.tables import MonthlyTable, Table
+from tripmart.schemas import DELIVERED_AT, PERIOD, PICKUP
+from tripmart.sources.tables import DailyTable, MonthlyTable, Table
 from tripmart.staging.deliveries import latest_deliveries
-from tripmart.staging.trips import stage_by_month
+from tripmart.staging.trips import SURVIVOR_ORDER, best_copies, enrich, stage, stage_by_month
 from tripmart.staging.validity import valid_records
 from tripmart.star.facts import fact_rows
+from tripmart.streaming.journal import BATCH, Change
 from tripmart.streaming.state import StreamState
 
 
@@ -34,23 +39,30 @@ def maintain_raw_quality(
         volume_finding(limits)["passed"].alias("enough_rows"),
         all_of(finding["passed"] for finding in content_findings(limits)).alias("content_passed"),
     )
-    target.create(empty_frame(raw.sparkSession, figures.schema))
+    # An unfinished table was cut off during a batch, which will come again and write it anew.
+    if not target.is_finished():
+        target.overwrite(empty_frame(raw.sparkSession, figures.schema))
     return state.start(figures, lambda all_months, _: target.overwrite(all_months), "complete")
 
 
 def maintain_staged(
-    raw: DataFrame, staged: MonthlyTable, state: StreamState, rules: TripRules = TRIP_RULES
+    raw: DataFrame, staged: DailyTable, state: StreamState, rules: TripRules = TRIP_RULES
 ) -> StreamingQuery:
     """Keep ``staged`` equal to what staging all rows so far would give.
 
-    Survivors are chosen among the journal's records and not against the staged rows, whose narrowed
-    amounts could tie where the reported ones do not.
+    New trips are appended. Only a day on which a better copy beats a stored one is written anew.
     """
 
-    def restage(records: DataFrame, _: list[Month]) -> None:
-        staged.replace_months(stage_by_month(records, rules), clustered=True)
+    def apply(change: Change) -> None:
+        current = set() if change.is_repeat else change.months & set(staged.finished_months())
+        stale_days = {day for day in change.days if Month.of(day) not in current}
+        if current:
+            new_trips, beaten_days = _compare(change.rows(current), change.batch)
+            staged.extend(new_trips.where(~F.col(PICKUP).cast("date").isin(beaten_days)), current)
+            stale_days.update(beaten_days)
+        staged.replace_days(stale_days, lambda days: stage(change.journal.read_days(days), rules))
 
-    return state.start_journaled(valid_records(raw, rules), restage, SOURCE_PERIOD, shared=staged)
+    return state.start_journaled(valid_records(raw, rules), apply, shared=staged)
 
 
 def maintain_latest_facts(
@@ -59,11 +71,45 @@ def maintain_latest_facts(
     """Keep each month of ``fact`` at its latest delivery that has a valid row.
 
     Deliveries may come in pieces and in any order. Their rows carry ``delivered_at`` into the fact.
+    An older delivery is skipped, and further trips of the one in place are appended. A newer one,
+    or a better copy of a stored trip, replaces the month, which catalogs need in a single folder.
     """
+    lineage = [DELIVERED_AT]
+
+    def apply(change: Change) -> None:
+        arrived = change.rows().where(F.col(BATCH) == change.batch)
+        replaced, continued = set(), set()
+        for *period, newest in arrived.groupBy(*PERIOD).agg(F.max(DELIVERED_AT)).collect():
+            month = Month(*period)
+            (in_place,) = fact.read([month]).select(DELIVERED_AT).first() or [None]
+            if change.is_repeat or in_place is None or newest > in_place:
+                replaced.add(month)
+            elif newest == in_place:
+                continued.add(month)
+        if continued:
+            records = latest_deliveries(change.rows(continued))
+            new_trips, beaten_days = _compare(records, change.batch, lineage)
+            replaced.update(map(Month.of, beaten_days))
+            extended = continued - replaced
+            fact.extend(fact_rows(new_trips.where(in_months(extended)), lineage), extended)
+        if replaced:
+            records = latest_deliveries(change.journal.log.read(replaced))
+            trips = stage_by_month(records, rules, per=lineage)
+            fact.replace_months(fact_rows(trips, keep=lineage), clustered=True)
+
+    return state.start_journaled(valid_records(reissued, rules, keep=lineage), apply)
 
-    def replace(records: DataFrame, _: list[Month]) -> None:
-        trips = stage_by_month(latest_deliveries(records), rules, per=[DELIVERED_AT])
-        fact.replace_months(fact_rows(trips, keep=[DELIVERED_AT]), clustered=True)
 
-    records = valid_records(reissued, rules, keep=[DELIVERED_AT])
-    return state.start_journaled(records, replace, SOURCE_PERIOD)
+def _compare(
+    records: DataFrame, batch: int, per: Sequence[str] = ()
+) -> tuple[DataFrame, list[date]]:
+    """The staged trips that first came in ``batch``, and the days on which it beat an earlier copy.
+
+    Copies are compared in the journal and not with the stored rows, whose narrowed amounts could tie
+    where the reported ones do not.
+    """
+    copy = F.struct(*SURVIVOR_ORDER)
+    earlier = F.max(F.when(F.col(BATCH) < batch, copy)).alias("earlier")
+    trips = best_copies(records, per, also=[earlier])
+    beaten = trips.where(F.col("earlier") != copy).select(F.col(PICKUP).cast("date")).distinct()
+    return enrich(trips.where(F.isnull("earlier")), keep=per), [day for (day,) in beaten.collect()]

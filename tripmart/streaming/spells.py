@@ -1,89 +1,107 @@
 """A stream that maintains each zone's unbroken spells of pickups.
 
 Spark's session windows would hold a zone's whole history in one task's state, as there is no
-watermark to retire it. Here the spells within each month are stored, and only those near the turn
-of a month are looked at again when another month changes.
+watermark to retire it. Here a batch counts the pickups of its own hours again, in slots as long as
+the gap. Slots are merged into pieces of one day, and only pieces near midnight are joined further.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions.calendar import month_ordinal_at, period_of
-from tripmart.functions.clock import SECOND, from_micros, micros, slot
+from tripmart.functions.calendar import period_of
+from tripmart.functions.clock import SECOND, from_micros, hour_number, hour_start, micros, slot
 from tripmart.months import Month
-from tripmart.operators.frames import only_months
 from tripmart.operators.spans import merge_spans
 from tripmart.rules import TRIP_RULES, TripRules
-from tripmart.schemas import BOOLEAN, INT, LONG, PERIOD, PICKUP, SOURCE_PERIOD, schema_of
-from tripmart.sources.tables import MonthlyTable
+from tripmart.schemas import BOOLEAN, DATE, INT, LONG, PICKUP, WALL_CLOCK, schema_of
+from tripmart.sources.tables import DailyTable
 from tripmart.staging.trips import TRIP
 from tripmart.staging.validity import valid_records
+from tripmart.streaming.journal import Change, Journal
 from tripmart.streaming.state import StreamState
 
-_PIECES = schema_of(
-    pulocationid=INT, first=LONG, last=LONG, events=LONG, at_edge=BOOLEAN, year=INT, month=INT
-)
+_SPAN = schema_of(pulocationid=INT, first=LONG, last=LONG, events=LONG)
+_SLOTS = schema_of(_SPAN, hour_start=WALL_CLOCK, slot=LONG)
+_SLOT_KEY = ("pulocationid", "hour_start", "slot")
+_PIECES = schema_of(_SPAN, date=DATE, at_edge=BOOLEAN, year=INT, month=INT)
 
 
 def maintain_busy_spells(
     raw: DataFrame,
-    target: MonthlyTable,
+    target: DailyTable,
     state: StreamState,
     max_gap_seconds: int = 600,
     rules: TripRules = TRIP_RULES,
 ) -> StreamingQuery:
-    """Keep one row per spell in ``target``, under the month in which the spell began.
+    """Keep one row per spell in ``target``, under the day on which the spell began.
 
     A spell goes on while each trip starts at most ``max_gap_seconds`` after the one before. Each
     trip counts once, and one that arrives late may join two spells.
     """
     max_gap = max_gap_seconds * SECOND
-    pieces = MonthlyTable(raw.sparkSession, f"{state.folder}/pieces", _PIECES)
+    slots = Journal(raw.sparkSession, f"{state.folder}/slots", _SLOTS, "hour_start")
+    pieces = DailyTable(raw.sparkSession, f"{state.folder}/pieces", _PIECES, time="date")
 
-    def update(records: DataFrame, months: list[Month]) -> None:
-        pieces.replace_months(_spells_within_months(records, max_gap))
+    def update(change: Change) -> None:
+        slots.record(_slots(change.rows(), max_gap), change.batch)
+        pieces.replace_days(change.days, lambda days: _pieces(slots.newest(days, _SLOT_KEY), max_gap))
         joined = merge_spans(pieces.read().where("at_edge"), ["pulocationid"], max_gap)
-        affected = _months_reached(joined, months)
-        inner = pieces.read(affected).where(~F.col("at_edge")).select(*joined.columns)
-        spells = inner.union(joined).select(
-            "pulocationid",
-            from_micros(F.col("first")).alias("first_pickup"),
-            from_micros(F.col("last")).alias("last_pickup"),
-            F.col("events").alias("trips"),
-        )
-        spells = only_months(spells.withColumns(period_of("first_pickup")), affected)
-        target.replace_months(spells, including=affected)
-
-    keys = valid_records(raw, rules).select(*TRIP, *SOURCE_PERIOD)
-    return state.start_journaled(keys, update, SOURCE_PERIOD)
-
-
-def _spells_within_months(records: DataFrame, max_gap: int) -> DataFrame:
-    """Each month's spells on their own, with ``at_edge`` where one may go on in another month.
-
-    Pickups in one slot as long as the gap always share a spell, so the window sees slots, not
-    trips.
-    """
+
+        def spells_of(days: list[date]) -> DataFrame:
+            inner = pieces.read(map(Month.of, days)).where(~F.col("at_edge"))
+            spans = inner.select(*joined.columns).union(joined)
+            spells = spans.where(_day_at(F.col("first")).isin(days)).select(
+                "pulocationid",
+                from_micros(F.col("first")).alias("first_pickup"),
+                from_micros(F.col("last")).alias("last_pickup"),
+                F.col("events").alias("trips"),
+            )
+            return spells.withColumns(period_of("first_pickup"))
+
+        reach = timedelta(days=1, seconds=max_gap_seconds)
+        target.replace_days(_starting_days(joined, change.days, reach), spells_of)
+
+    return state.start_journaled(valid_records(raw, rules).select(*TRIP), update)
+
+
+def _slots(records: DataFrame, max_gap: int) -> DataFrame:
+    """Pickups in one slot as long as the gap always share a spell, so they become one span."""
     at = micros(F.col(PICKUP))
-    slots = (
+    hour = hour_start(hour_number(F.col(PICKUP)))
+    return (
         records.select(*TRIP)
         .distinct()
-        .withColumns(period_of(PICKUP))
-        .groupBy(slot(at, max_gap), "pulocationid", *PERIOD)
+        .withColumns({"hour_start": hour, "slot": slot(at, max_gap)})
+        .groupBy(*_SLOT_KEY)
         .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("events"))
     )
-    at_edge = _month_at(F.col("first") - max_gap) != _month_at(F.col("last") + max_gap)
-    return merge_spans(slots, ["pulocationid", *PERIOD], max_gap).withColumn("at_edge", at_edge)
 
 
-def _months_reached(spells: DataFrame, months: list[Month]) -> list[Month]:
-    """``months``, and all other months of the spells that pass through them."""
-    spanned = F.sequence(_month_at(F.col("first")), _month_at(F.col("last")))
-    passing = spells.where(F.arrays_overlap(spanned, F.lit([month.ordinal for month in months])))
-    ordinals = passing.select(F.explode(spanned)).distinct().collect()
-    return sorted({*months, *[Month.from_ordinal(ordinal) for (ordinal,) in ordinals]})
+def _pieces(slots: DataFrame, max_gap: int) -> DataFrame:
+    """Each day's spells on their own, with ``at_edge`` where one may go on in another day."""
+    dated = slots.withColumn("date", _day_at(F.col("first")))
+    at_edge = _day_at(F.col("first") - max_gap) != _day_at(F.col("last") + max_gap)
+    spans = merge_spans(dated, ["pulocationid", "date"], max_gap)
+    return spans.withColumns({"at_edge": at_edge, **period_of("date")})
+
+
+def _starting_days(spells: DataFrame, touched: set[date], reach: timedelta) -> set[date]:
+    """The days on which a spell begins, or began, that new pickups on ``touched`` days changed.
+
+    Beside those days, that is where a spell through one of them starts, and the days just after
+    one, whose first spell it may have swallowed.
+    """
+    first, last = _day_at(F.col("first")), _day_at(F.col("last"))
+    days = set(touched)
+    for start, end in spells.where(first < last).select(first, last).distinct().collect():
+        for day in (day for day in touched if start <= day <= end):
+            following = (day + timedelta(days=n + 1) for n in range(reach.days))
+            days.update([start, *[later for later in following if later <= end]])
+    return days
 
 
-def _month_at(count: Column) -> Column:
-    return month_ordinal_at(from_micros(count))
+def _day_at(count: Column) -> Column:
+    return from_micros(count).cast("date")

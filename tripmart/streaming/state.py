@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.errors import TripmartError
-from tripmart.months import Month
+from tripmart.functions.calendar import period_of
 from tripmart.operators.frames import months_in
-from tripmart.schemas import LONG, PERIOD, schema_of
+from tripmart.schemas import PICKUP
 from tripmart.session import settings
-from tripmart.sources.tables import MonthlyLog, MonthlyTable
+from tripmart.sources.storage import Folder
+from tripmart.sources.tables import MonthlyTable
+from tripmart.streaming.journal import Change, Journal
 
-BATCH = "batch"
+# Holds the number of the next batch, and nothing while a batch is being applied.
+_NEXT_BATCH = "next_batch"
 
 
 @dataclass(frozen=True)
@@ -52,29 +55,33 @@ class StreamState:
     def start_journaled(
         self,
         rows: DataFrame,
-        rebuild: Callable[[DataFrame, list[Month]], None],
-        period: tuple[str, str] = PERIOD,
+        apply: Callable[[Change], None],
+        time: str = PICKUP,
         mode: str = "append",
         shared: MonthlyTable | None = None,
     ) -> StreamingQuery:
-        """Record each batch in a journal, then call ``rebuild`` for the months that it touched.
+        """Record each batch in a journal, by its column ``time``, and then ``apply`` the change.
 
-        ``rebuild`` gets all journal rows of those months, with their ``batch``. A repeated batch
-        replaces its own entries, and outputs derive from the journal alone, so repeating is safe at
-        any point. The work of a batch depends on its months and not on the length of the history.
+        A batch that was applied to the end is not applied again. One that was cut off comes again
+        as a repeat, for which ``apply`` must rebuild all it touches from the journal.
 
         ``shared`` is an output that other jobs write too. A batch with rows for one of their months
-        is refused, because rebuilding that month from the journal would lose what they stored.
+        is refused, because rebuilding from the journal would lose what they stored.
         """
-        path, schema = f"{self.folder}/journal", schema_of(rows.schema, batch=LONG)
-        journal = MonthlyLog(rows.sparkSession, path, schema, period, entry=BATCH)
+        folder = Folder(rows.sparkSession, self.folder)
+        journal = Journal(rows.sparkSession, f"{self.folder}/journal", rows.schema, time)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            foreign = set(shared.months()).difference(journal.months()) if shared else set()
-            if foreign and (clashes := foreign.intersection(months_in(batch, period))):
+            earlier_months = set(journal.log.months())
+            foreign = set(shared.months()) - earlier_months if shared else set()
+            if foreign and (clashes := foreign & set(months_in(batch.withColumns(period_of(time))))):
                 raise TripmartError(f"another job wrote {min(clashes)} of {shared.path}")
-            journal.record(batch.withColumn(BATCH, F.lit(batch_id).cast(LONG)), clustered=True)
-            if months := journal.months_of_entry(batch_id):
-                rebuild(journal.read(months), months)
+            journal.record(batch, batch_id, clustered=mode == "append")
+
+            expected = folder.read_text(_NEXT_BATCH) if folder.has(_NEXT_BATCH) else "0"
+            if expected != str(batch_id + 1) and (hours := journal.hours_of(batch_id)):
+                folder.write_text(_NEXT_BATCH)
+                apply(Change(journal, batch_id, hours, earlier_months, expected != str(batch_id)))
+            folder.write_text(_NEXT_BATCH, str(batch_id + 1))
 
         return self.start(rows, handle, mode)
