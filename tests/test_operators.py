@@ -16,7 +16,7 @@ from tripmart.operators.gaps import fill_gaps
 from tripmart.operators.histograms import magnitude_band
 from tripmart.operators.numbering import number_rows
 from tripmart.operators.percentiles import Percentile, exact_percentiles
-from tripmart.operators.repeats import possible_repeats
+from tripmart.operators.repeats import flag_possible_repeats
 from tripmart.operators.running import running_totals
 from tripmart.schemas import DOUBLE, INT, LONG, STRING, WALL_CLOCK, schema_of
 from tripmart.session import settings
@@ -134,5 +134,5 @@ def test_gaps_are_filled_for_each_group(spark):
 
 def test_all_repeated_keys_are_found_null_included(spark):
     keys = [("a",), ("A",), ("b",), ("b",), ("",), (None,), (None,)]
-    repeats = possible_repeats(literal_frame(spark, keys, schema_of(key=STRING)), ["key"])
-    assert values(repeats, "key") == [None, None, "b", "b"]
+    repeats = flag_possible_repeats(literal_frame(spark, keys, schema_of(key=STRING)), ["key"], "is")
+    assert values(repeats.where(F.col("is")), "key") == [None, None, "b", "b"]

@@ -9,7 +9,7 @@ from tests.support.rows import month_of_records, raw_frame
 from tripmart.marts import queries as marts
 from tripmart.months import Month
 from tripmart.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
-from tripmart.operators.repeats import possible_repeats
+from tripmart.operators.repeats import flag_possible_repeats
 from tripmart.patterns import queries as patterns
 from tripmart.plans.staging import stage_months
 from tripmart.quality import queries as quality
@@ -44,6 +44,17 @@ def test_staging_combines_copies_then_shuffles_once_then_hashes(spark, sample_di
     assert "store_and_fwd_flag" not in before
 
 
+@pytest.mark.parametrize(
+    "query",
+    [quality.duplicate_trip_audit, quality.fact_key_and_volume_checks, quality.repeated_trip_ids],
+)
+def test_a_report_of_repeats_combines_copies_and_shuffles_trips_once(spark, sample_dir, plan_of, query):
+    with settings(spark, NO_AUTOMATIC_BROADCASTS):
+        plan = plan_of(query(spark, sample_dir))
+    _, before = re.split(r"Exchange hashpartitioning\([^)]*(?:trip_id|tpep_pickup)", plan)
+    assert "partial_count" in before and plan.count("FileScan") == 1
+
+
 def test_the_fact_is_built_without_a_shuffle(spark, lake, plan_of):
     stage_months(lake, raw_frame(spark, month_of_records(2024, 1)))
     assert "Exchange" not in plan_of(fact_rows(lake.staged.read()))
@@ -78,7 +89,8 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, pla
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
     }
     with settings(spark, NO_AUTOMATIC_BROADCASTS | tiny_partitions):
-        repeats = possible_repeats(rows.withColumn("noise", F.rand(1)), ["key"])
+        repeats = flag_possible_repeats(rows.withColumn("noise", F.rand(1)), ["key"], "repeated")
+        repeats = repeats.where("repeated")
         assert "SortMergeJoin(skew=true)" in plan_of(repeats.agg(F.max("noise")))
 
 

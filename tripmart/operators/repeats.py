@@ -17,8 +17,3 @@ def flag_possible_repeats(rows: DataFrame, key: Sequence[str], flag: str) -> Dat
     repeated = hashed.groupBy("_hash").agg((F.count("*") > 1).alias(flag)).where(flag)
     flagged = hashed.join(stored_lookup(repeated, "repeated-keys"), "_hash", "left")
     return flagged.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
-
-
-def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that :func:`flag_possible_repeats` flags."""
-    return flag_possible_repeats(rows, key, "_repeated").where("_repeated").drop("_repeated")

@@ -21,28 +21,36 @@ from tripmart.star.relations import for_lookup, relations
 REPEATED_ID = "repeated_id"
 
 
+def repair_in_place(lake: Lake, dimensions: Dimensions) -> None:
+    """Repair the lake's own fact. After a stop at any point, running it again loses no row."""
+    lake.fact.finish_rewrite()
+    repair_fact(lake, lake.fact.read(), dimensions)
+
+
 def repair_fact(lake: Lake, faulty: DataFrame, dimensions: Dimensions) -> None:
     """Write one usable row per trip to the lake's fact, and all other rows to ``removed_facts``.
 
     Among a trip's usable rows the one in the earliest month is kept, then the one with the greatest
     total. The result is checked again. ``faulty`` may be the lake's own fact.
 
-    Only hashes of ids are shuffled in full. The rows in doubt are set aside and numbered, which
-    tells even identical copies apart and lets an id with millions of copies spread over all tasks.
+    Hashes of the ids show which rows are in doubt, and only those are grouped by id. All rows are
+    numbered, which tells even identical copies apart and lets an id with millions of copies spread
+    over all tasks.
     """
     require_schema(faulty, FACT, "the fact table")
+    lake.fact.finish_rewrite()
     marked = _with_reason(flag_possible_repeats(faulty, ["trip_id"], "contested"), dimensions)
+    marked = materialize(marked.withColumn("row_number", F.monotonically_increasing_id()), "facts")
     usable = F.col("reason").isNull()
     sound = usable & ~F.col("contested")
 
-    doubtful = marked.where(~sound).withColumn("row_number", F.monotonically_increasing_id())
-    doubtful = materialize(doubtful, "doubtful-facts")
+    doubtful = marked.where(~sound)
     winners = _preferred_rows(doubtful.where(usable))
     removed = doubtful.join(winners, "row_number", "left_anti").fillna({"reason": REPEATED_ID})
     touched = _set_aside(lake, removed.select(*FACT.names, "reason"), _checksum(doubtful))
 
     kept = marked.where(sound).select(*FACT.names).union(winners.select(*FACT.names))
-    written = lake.fact.replace_months(kept, including=touched, clustered=True)
+    written = lake.fact.rewrite_months(kept, including=touched)
     months = months_of(month.year for month in written)
     report = fact_report(lake.fact.read(months), dimensions, months, min_rows=0)
     require_passed(report, "check of the repaired fact")

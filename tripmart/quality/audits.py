@@ -11,7 +11,6 @@ from tripmart.functions.labels import names_where
 from tripmart.functions.measures import revenue
 from tripmart.functions.predicates import all_of, fails
 from tripmart.operators.joins import join_null_safe, stored_lookup, union_all
-from tripmart.operators.repeats import possible_repeats
 from tripmart.rules import TRIP_RULES, TripRules
 from tripmart.schemas import DROPOFF, MEASURES, PERIOD, PICKUP, ROUTE, SOURCE_PERIOD
 from tripmart.staging.conform import conform
@@ -88,34 +87,30 @@ def rule_impact(raw: DataFrame, proposed: TripRules, current: TripRules = TRIP_R
 
 
 def duplicate_trips(raw: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
-    """Each trip with several valid records, and the measures on which they disagree."""
+    """Each trip with several valid records, and the measures on which they disagree.
+
+    Identical records collapse before the one shuffle, so only a trip's distinct versions travel.
+    """
 
     def disagree(name: str) -> Column:
-        some_null = (F.count(name) > 0) & (F.count(name) < F.count("*"))
-        return some_null | (F.min(name) < F.max(name))
+        return F.size(F.array_distinct(f"versions.{name}")) > 1
 
+    # Adding 0 turns -0.0 into 0.0, which a set of structs would tell apart.
+    version = F.struct(*[(F.col(name) + 0).alias(name) for name in MEASURES])
     return (
-        possible_repeats(valid_records(raw, rules), TRIP)
-        .groupBy(*TRIP, *MEASURES)
-        .count()
+        valid_records(raw, rules)
         .groupBy(*TRIP)
-        .agg(
-            F.sum("count").alias("copies"),
-            F.count("*").alias("versions"),
-            names_where({name: disagree(name) for name in MEASURES}).alias("differing_columns"),
-            F.max("total_amount").alias("kept_total"),
-            F.min("total_amount").alias("lowest_total"),
-        )
+        .agg(F.count("*").alias("copies"), F.collect_set(version).alias("versions"))
         .where(F.col("copies") > 1)
         .withColumns(period_of(PICKUP))
         .select(
             trip_key().alias("trip_id"),
             *PERIOD,
             "copies",
-            "versions",
-            "differing_columns",
-            "kept_total",
-            "lowest_total",
+            F.size("versions").cast("long").alias("versions"),
+            names_where({name: disagree(name) for name in MEASURES}).alias("differing_columns"),
+            F.array_max("versions.total_amount").alias("kept_total"),
+            F.array_min("versions.total_amount").alias("lowest_total"),
         )
     )
 
@@ -128,12 +123,18 @@ def reconcile_layers(
     Each layer is counted on its own, so a loss between them shows as a sum that does not add up:
     raw rows are rejected, duplicate or staged, and the valid total is duplicate or in the fact.
     """
-    valid = (
-        valid_records(raw, rules)
+    # Rejected rows lose their key, so that a month's collapse into one before the shuffle.
+    is_valid = F.col("is_valid")
+    key = {name: F.when(is_valid, F.col(name)) for name in (*TRIP, "total_amount")}
+    accounted = (
+        conform(raw)
+        .withColumn("is_valid", all_of(trip_checks(rules).values()))
+        .withColumns(key)
         .groupBy(*TRIP, *SOURCE_PERIOD)
         .agg(
-            F.count("*").alias("valid_rows"),
-            (F.count("*") - 1).alias("duplicate_rows"),
+            F.count("*").alias("raw_rows"),
+            F.count_if(is_valid).alias("valid_rows"),
+            F.greatest(F.count_if(is_valid) - 1, F.lit(0)).alias("duplicate_rows"),
             F.sum("total_amount").alias("valid_total"),
             _sum_without_greatest(F.col("total_amount")).alias("duplicate_total"),
         )
@@ -143,8 +144,7 @@ def reconcile_layers(
     one = F.lit(1)
     entries = union_all(
         [
-            raw.select(*SOURCE_PERIOD, one.alias("raw_rows")),
-            valid,
+            accounted,
             staged.select(*own_month, one.alias("staged_rows")),
             fact.select(
                 *own_month, one.alias("fact_rows"), F.col("total_amount").alias("fact_total")

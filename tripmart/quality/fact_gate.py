@@ -2,19 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.aggregates import sum_where
-from tripmart.functions.calendar import day_in_period, period_label
+from tripmart.functions.calendar import day_in_period, month_ordinal
 from tripmart.functions.casts import nan_to_null
 from tripmart.functions.predicates import fails
 from tripmart.months import Month
-from tripmart.operators.frames import require_schema
+from tripmart.operators.frames import months_in, require_schema
 from tripmart.operators.gaps import fill_gaps, fill_months
 from tripmart.operators.histograms import value_counts
-from tripmart.operators.joins import side_by_side, union_all
-from tripmart.operators.repeats import possible_repeats
+from tripmart.operators.joins import union_all
 from tripmart.quality.report import WHOLE_YEAR, as_report, at_least, at_most
 from tripmart.rules import MIN_FACT_ROWS, TRIP_RULES, TripRules
 from tripmart.schemas import FACT, PERIOD
@@ -102,19 +101,20 @@ def key_report(
 
     Within a month, null is not an id that can repeat; within the year it counts as one value.
     """
-    sizes = fact.groupBy(*PERIOD).agg(
-        F.count("*").alias("fact_rows"), F.count_if(F.isnull("trip_id")).alias("null_ids")
-    )
-    repeats = (
-        possible_repeats(fact, ["year", "trip_id"])
-        .withColumn("month", F.explode(F.array("month", F.lit(WHOLE_YEAR))))
-        .groupBy(*PERIOD, "trip_id")
-        .count()
-        .where(F.col("count") > 1)
+    copies_by_month = [F.count("*"), *[F.count_if(F.col("month") == n) for n in range(1, 13)]]
+    ids = fact.groupBy("year", "trip_id").agg(F.array(*copies_by_month).alias("copies"))
+    is_null, is_repeated = F.isnull("trip_id"), F.col("copies") > 1
+    figures = (
+        ids.select("year", "trip_id", F.posexplode("copies").alias("month", "copies"))
+        .where(F.col("copies") > 0)
         .groupBy(*PERIOD)
-        .agg(F.count("trip_id").alias("repeated_ids"), F.count("*").alias("repeated_values"))
+        .agg(
+            F.sum("copies").alias("fact_rows"),
+            sum_where(is_null, "copies").alias("null_ids"),
+            F.count_if(is_repeated & ~is_null).alias("repeated_ids"),
+            F.count_if(is_repeated).alias("repeated_values"),
+        )
     )
-    figures = side_by_side([sizes, repeats])
     if months is None:
         figures = fill_gaps(figures, ["year"], "month", F.sequence(F.lit(WHOLE_YEAR), F.lit(12)))
     else:
@@ -134,25 +134,44 @@ def key_report(
 
 
 def repeated_ids(fact: DataFrame) -> DataFrame:
-    """Each id that occurs more than once: how often, where, and with how many different totals."""
-    copies = possible_repeats(fact.where(F.col("trip_id").isNotNull()), ["trip_id"])
-    places = (
-        copies.groupBy("trip_id", *PERIOD)
-        .count()
+    """Each id that occurs more than once: how often, where, and with how many different totals.
+
+    Copies collapse before the one shuffle into a histogram, which is exact because it has a bin to
+    spare for every month. It may list a month in several bins.
+    """
+    histogram = F.histogram_numeric(month_ordinal().cast("double"), F.lit(len(months_in(fact)) + 2))
+    months = F.array_distinct(F.transform("bins", lambda bin: F.round(bin["x"]).cast("int")))
+
+    def copies_in(month: Column) -> Column:
+        own = F.filter("bins", lambda bin: F.round(bin["x"]) == month)
+        return F.aggregate(own, F.lit(0.0), lambda copies, bin: copies + bin["y"])
+
+    def year_of(month: Column) -> Column:
+        return F.floor(month / 12)
+
+    def label(month: Column) -> Column:
+        return F.format_string("%04d-%02d", year_of(month), month % 12 + 1)
+
+    return (
+        fact.where(F.col("trip_id").isNotNull())
         .groupBy("trip_id")
         .agg(
-            F.sum("count").alias("copies"),
-            F.count("*").alias("months"),
-            F.size(F.collect_set("year")).cast("long").alias("years"),
-            F.max("count").alias("most_in_month"),
-            F.min(period_label()).alias("first_period"),
-            F.max(period_label()).alias("last_period"),
+            F.count("*").alias("copies"),
+            histogram.alias("bins"),
+            F.collect_set(nan_to_null(F.col("total_amount")) + 0).alias("totals"),
+        )
+        .where(F.col("copies") > 1)
+        .select(
+            "trip_id",
+            "copies",
+            F.size(months).cast("long").alias("months"),
+            F.size(F.array_distinct(F.transform(months, year_of))).cast("long").alias("years"),
+            F.array_max(F.transform(months, copies_in)).cast("long").alias("most_in_month"),
+            label(F.array_min(months)).alias("first_period"),
+            label(F.array_max(months)).alias("last_period"),
+            F.size("totals").cast("long").alias("distinct_totals"),
         )
     )
-    totals = copies.groupBy("trip_id").agg(
-        F.count_distinct(nan_to_null(F.col("total_amount"))).alias("distinct_totals")
-    )
-    return places.where(F.col("copies") > 1).join(totals, "trip_id")
 
 
 def rule_violations(fact: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
