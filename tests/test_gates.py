@@ -55,7 +55,8 @@ def test_a_faulty_layout_ends_the_checks(spark):
     assert failed_checks(retyped(PICKUP, "string").drop("fare_amount")) == "required_columns"
     assert failed_checks(retyped("pulocationid", "long")) == "column_types"
     assert failed_checks(retyped("passenger_count", "string")) == "column_types"
-    assert failed_checks(retyped(PICKUP, "timestamp").drop("passenger_count")) == "min_rows"
+    assert failed_checks(retyped(PICKUP, "timestamp")) == "column_types"
+    assert failed_checks(raw.drop("passenger_count")) == "min_rows"
     assert failed_checks(raw.withColumnRenamed("pulocationid", "PULocationID")) == "min_rows"
 
 
@@ -66,6 +67,15 @@ def test_the_raw_gate_names_every_refused_month(spark):
     assert error.value.failures == ["2024-01: min_rows", "2024-02: source_present"]
 
 
+def test_the_raw_gate_names_each_missing_and_mistyped_column(spark):
+    raw = raw_frame(spark, [record()]).drop("fare_amount").withColumn("pulocationid", F.lit("7"))
+    with pytest.raises(QualityError) as error:
+        require_accepted(raw_verdicts([raw], LIMITS, [JANUARY]))
+    assert error.value.failures == [
+        "2024-01: required_columns (fare_amount is missing; pulocationid is string, expected int)"
+    ]
+
+
 def test_the_curated_gate_names_every_failure(spark, zones):
     codes = [record(seconds=100 + n, payment_type=code) for n, code in enumerate([1, 9, 9, None])]
     fact = fact_rows(staged_frame(spark, codes))

@@ -1,15 +1,20 @@
 """What the raw files fail to cover: days, timely records, and labels for their codes."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import days_of_month, month_ordinal, month_ordinal_at, period_label
+from tripmart.functions.casts import nan_to_null, to_integer
 from tripmart.functions.labels import PAYMENT_LABELS, RATE_LABELS
-from tripmart.functions.predicates import any_of
+from tripmart.functions.predicates import any_of, fails
 from tripmart.operators.gaps import fill_gaps
 from tripmart.operators.histograms import value_counts
+from tripmart.operators.joins import union_all
 from tripmart.schemas import PICKUP, SOURCE_PERIOD
 from tripmart.staging.conform import conform
+from tripmart.staging.trips import TRIP
 
 
 def thin_days(raw: DataFrame, min_share: float = 0.25) -> DataFrame:
@@ -32,29 +37,39 @@ def thin_days(raw: DataFrame, min_share: float = 0.25) -> DataFrame:
 def arrival_delays(raw: DataFrame) -> DataFrame:
     """Per vendor, the records by the months between their pickup and the file that they came in.
 
-    ``arrived_share`` is the share that had come by then, which says how long a month stays open.
+    ``first_arrivals`` counts the trips that no earlier file had, and ``arrived_share`` is the share
+    of all trips that had come by then. A record that is merely sent again keeps no month open.
     """
     delay = month_ordinal(SOURCE_PERIOD) - month_ordinal_at(PICKUP)
+    is_first = F.col("months_late") == F.min("months_late").over(Window.partitionBy(*TRIP))
     vendor = Window.partitionBy("vendorid")
-    so_far = F.sum("raw_rows").over(vendor.orderBy("months_late"))
+    so_far = F.sum("first_arrivals").over(vendor.orderBy("months_late"))
     return (
         conform(raw)
         .where(F.col(PICKUP).isNotNull())
-        .groupBy("vendorid", delay.alias("months_late"))
-        .agg(F.count("*").alias("raw_rows"))
-        .withColumn("arrived_share", so_far / F.sum("raw_rows").over(vendor))
+        .groupBy(*TRIP, delay.alias("months_late"))
+        .count()
+        .withColumn("is_first", is_first)
+        .groupBy("vendorid", "months_late")
+        .agg(F.sum("count").alias("raw_rows"), F.count_if("is_first").alias("first_arrivals"))
+        .withColumn("arrived_share", so_far / F.sum("first_arrivals").over(vendor))
     )
 
 
-def codes_without_label(raw: DataFrame) -> DataFrame:
-    """Each payment or rate code that staging would label ``Unknown``, and when it was in use."""
+def codes_without_label(layouts: Iterable[DataFrame]) -> DataFrame:
+    """Each payment or rate code that staging would label ``Unknown``, and when it was in use.
+
+    Codes are counted as stored, before staging narrows them. Missing ones make a row of their own.
+    """
     labels = {"payment_type": PAYMENT_LABELS, "ratecodeid": RATE_LABELS}
+    codes = [nan_to_null(F.col(name).try_cast("double")).alias(name) for name in labels]
+    stored = union_all(layout.select(*SOURCE_PERIOD, *codes) for layout in layouts)
     unlisted = any_of(
-        (F.col("column_name") == name) & ~F.col("value").isin(list(listed))
+        (F.col("column_name") == name) & fails(to_integer(F.col("value")).isin(list(listed)))
         for name, listed in labels.items()
     )
     return (
-        value_counts(conform(raw), SOURCE_PERIOD, list(labels))
+        value_counts(stored, SOURCE_PERIOD, list(labels))
         .where(unlisted)
         .groupBy("column_name", F.col("value").alias("code"))
         .agg(

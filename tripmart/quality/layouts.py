@@ -57,17 +57,18 @@ def inspect_layout(schema: StructType) -> list[ColumnFinding]:
     return findings
 
 
-def layout_failure(schema: StructType) -> str | None:
-    """The first check that a raw schema fails, if any. Times may be stored with a zone too."""
+def layout_failure(schema: StructType) -> tuple[str | None, str | None]:
+    """The first check that a raw schema fails, if any, and a description of all its faults."""
     findings = inspect_layout(schema)
-    if any(finding.required and finding.status == "missing" for finding in findings):
-        return "required_columns"
-    mismatches = {
-        (finding.expected_type, finding.actual_type)
-        for finding in findings
-        if finding.status == "wrong_type"
-    }
-    return "column_types" if mismatches - {("timestamp_ntz", "timestamp")} else None
+    missing = [f"{f.column_name} is missing" for f in findings if f.required and not f.actual_type]
+    mistyped = [
+        f"{f.column_name} is {f.actual_type}, expected {f.expected_type}"
+        for f in findings
+        if f.status == "wrong_type"
+    ]
+    if not missing and not mistyped:
+        return None, None
+    return "required_columns" if missing else "column_types", "; ".join(missing + mistyped)
 
 
 def layout_report(spark: SparkSession, layouts: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import union_all
-from tripmart.plans.curation import store_dimensions, stored_dimensions
-from tripmart.quality import audits, coverage, fact_gate, layouts, profiles, raw_gate
+from tripmart.plans.curation import build_fact, store_dimensions, stored_dimensions
+from tripmart.plans.staging import stage_months
+from tripmart.quality import audits, clock_changes, coverage, fact_gate, layouts, profiles, raw_gate
 from tripmart.rules import RAW_LIMITS, RawLimits, TripRules
 from tripmart.sources import inputs
 from tripmart.sources.lake import Lake
-from tripmart.staging.conform import conform_all
 from tripmart.staging.queries import staged_trips
-from tripmart.staging.trips import stage
-from tripmart.star.facts import fact_rows
 from tripmart.star.queries import stored_star
 
 
@@ -27,7 +25,7 @@ def raw_quality_gate(
     return union_all(
         raw_gate.raw_verdicts([layout], limits).select(F.lit(name).alias("source_table"), "*")
         for name, layout in inputs.raw_layouts(spark, data_dir).items()
-    )
+    ).drop("faulty_columns")
 
 
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +85,7 @@ def unlisted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per column and code. A new code from the publisher shows here before it becomes an
     orphan in the fact.
     """
-    raw = conform_all(inputs.raw_layouts(spark, data_dir).values())
-    return coverage.codes_without_label(raw)
+    return coverage.codes_without_label(inputs.raw_layouts(spark, data_dir).values())
 
 
 def vendor_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,13 +118,28 @@ def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and money of each source month, followed from the raw layer to the fact.
+    """Rows and money of each source month, followed from the raw rows to the stored fact.
 
     One row per source month. Its figures must add up, so a silent loss between layers stands out.
     """
-    raw = inputs.raw_trips(spark, data_dir)
-    staged = stage(raw)
-    return audits.reconcile_layers(raw, staged, fact_rows(staged))
+    lake, raw = Lake.scratch(spark), inputs.raw_trips(spark, data_dir)
+    build_fact(lake, stage_months(lake, raw))
+    return audits.reconcile_layers(raw, lake.staged.read(), lake.fact.read())
+
+
+def clock_change_audit(
+    spark: SparkSession, data_dir: str, time_zone: str = "America/New_York"
+) -> DataFrame:
+    """The records whose duration a clock change distorts or leaves in doubt.
+
+    One row per such record, with its real duration and whether staging's rule misjudges it.
+    """
+    return union_all(
+        clock_changes.distorted_trips(inputs.table(spark, data_dir, name), time_zone).select(
+            F.lit(name).alias("source_table"), "*"
+        )
+        for name in ("raw_trips", "raw_trips_recent")
+    )
 
 
 def reversed_trips(spark: SparkSession, data_dir: str) -> DataFrame:

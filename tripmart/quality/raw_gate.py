@@ -84,7 +84,7 @@ def raw_verdicts(
     """One verdict for each of ``months``, or for all months of each year that has rows.
 
     Each layout is judged by its own stored schema. A month that is absent or has the wrong columns
-    or types fails on that alone; any other lists every check that it fails.
+    or types fails on that alone, with ``faulty_columns``; any other lists all checks that it fails.
     """
     measured = [_measure(only_months(layout, months, SOURCE_PERIOD)) for layout in layouts]
     figures = fill_months(union_all(measured), months).fillna(0)
@@ -102,13 +102,17 @@ def raw_verdicts(
         (F.size("failed") == 0).alias("passed"),
         F.get("failed", 0).alias("first_failure"),
         F.nullif(F.array_join("failed", ","), F.lit("")).alias("failed_checks"),
+        "faulty_columns",
     )
 
 
 def refusals(verdicts: DataFrame) -> list[str]:
-    """One line for each refused month, naming its failed checks."""
-    refused = verdicts.where(~F.col("passed")).select(*PERIOD, "failed_checks").collect()
-    return [f"{Month(year, month)}: {checks}" for year, month, checks in sorted(refused)]
+    """One line for each refused month, naming its failed checks and any faulty columns."""
+    refused = verdicts.where(~F.col("passed")).select(*PERIOD, "failed_checks", "faulty_columns")
+    return [
+        f"{Month(year, month)}: {checks}" + (f" ({faults})" if faults else "")
+        for year, month, checks, faults in sorted(refused.collect())
+    ]
 
 
 def require_accepted(verdicts: DataFrame) -> None:
@@ -123,10 +127,11 @@ def _by_source_month(raw: DataFrame) -> GroupedData:
 
 def _measure(layout: DataFrame) -> DataFrame:
     """The figures of a layout. The rows of one with a faulty schema are only counted."""
-    failure = layout_failure(layout.schema)
+    failure, faults = layout_failure(layout.schema)
     if failure is None:
         figures = month_figures(layout)
     else:
         unmeasured = [F.lit(0).alias(name) for name in ("negative_rows", *NULL_COUNTS.values())]
         figures = _by_source_month(layout).agg(F.count("*").alias("row_count"), *unmeasured)
-    return figures.withColumn("layout_failure", F.lit(failure).cast("string"))
+    verdict = {"layout_failure": failure, "faulty_columns": faults}
+    return figures.withColumns({name: F.lit(text).cast("string") for name, text in verdict.items()})
