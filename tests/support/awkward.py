@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tests.support.rows import INFINITY, NAN, ZONES, record
 from tripmart.schemas import (
+    DATE,
     DOUBLE,
     DROPOFF,
     FACT,
@@ -124,6 +125,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     )
     write("stored_facts", _facts(chance, 600), FACT)
     write("zone_lookup", _zones(), ZONES)
+    write("zone_editions", _editions(chance), schema_of(ZONES, entry_id=LONG, valid_from=DATE))
+    write("raw_trips_recent", other_records(), RAW)
 
 
 def _records(chance: random.Random, count: int) -> list[dict]:
@@ -248,3 +251,16 @@ def _zones() -> list[dict]:
         (2**32 + 100, "Farther", "N/A", "Outer"),
     ]
     return [dict(zip(ZONES.names, zone)) for zone in listed]
+
+
+def _editions(chance: random.Random) -> list[dict]:
+    """Zone lists in which zones are renamed, left out or listed twice, on days with trips."""
+    edits = [{}, {}, {}, {"service_zone": "New"}, {"borough": None}, {"zone_name": "padded "}]
+    entries = [
+        zone | chance.choice(edits) | {"valid_from": moment.date() + timedelta(days=late)}
+        for moment in _MOMENTS[2:7]
+        for late in (0, 1)
+        for zone in [*_zones(), dict.fromkeys(ZONES.names) | {"locationid": 100}]
+        for _ in range(chance.choice([0, 1, 1, 1, 1, 2]))
+    ]
+    return [entry | {"entry_id": number} for number, entry in enumerate(entries)]

@@ -57,18 +57,21 @@ def test_the_steps_can_be_run_one_by_one(run, lake):
         "land --years 2024 SOURCE",
         "check-raw --years 2024 --min-rows 5",
         "stage --years 2024",
-        "refile --years 2024",
         "curate --years 2024 ZONES",
+        "refile --years 2024",
         "merge DELIVERIES",
         "repair",
+        "migrate-weekdays",
+        "reconcile --years 2024",
         "check-star --years 2024 --min-fact-rows 3",
     ]
     assert [run(step) for step in steps] == [0] * len(steps)
     assert lake.rejected.read().count() == 12 + 11
     assert lake.fact.read().count() == 37 + 11 + 2
 
-    assert run("rebuild-staging") == 0
-    assert lake.staged.read().count() == 37
+    assert run("rebuild-staging") == run("stage --years 2024") == 1
+    assert run("rebuild-staging --discard-corrections") == run("sync-fact --years 2024") == 0
+    assert lake.staged.read().count() == lake.fact.read().count() == 37
 
 
 def test_ranges_of_months_are_loaded_in_both_forms(run, lake):

@@ -16,7 +16,7 @@ from tests.support.rows import (
 )
 from tripmart.errors import QualityError, TripmartError
 from tripmart.months import Month, month_range
-from tripmart.plans import curation, loads, staging
+from tripmart.plans import curation, loads, monthly, staging
 from tripmart.plans.landing import land_months
 from tripmart.plans.summaries import layer_totals
 from tripmart.rules import LoadPolicy, RawLimits, TripRules
@@ -97,10 +97,10 @@ def test_the_monthly_load_skips_bad_months_and_repeats_nothing(spark, lake):
     current = raw_frame(spark, month_of_records(2023, 12) + month_of_records(2024, 1, count=1))
     incomplete = raw_frame(spark, month_of_records(2024, 3)).drop("fare_amount")
     months = month_range(Month(2023, 12), Month(2024, 3))
-    first = loads.load_monthly(lake, [current, incomplete], months, POLICY)
+    first = monthly.load_monthly(lake, [current, incomplete], months, POLICY)
     files = data_files(lake.raw_dir) | data_files(lake.staging_dir)
 
-    second = loads.load_monthly(lake, [current, incomplete], months, POLICY)
+    second = monthly.load_monthly(lake, [current, incomplete], months, POLICY)
 
     assert values(first, "period", "status", "staged_rows") == [
         ("2023-12", "staged", 3),

@@ -34,6 +34,7 @@ STATED_QUERIES = [
     quality.rule_change_impact,
     quality.duplicate_trip_audit,
     quality.layer_reconciliation,
+    quality.clock_change_audit,
     quality.reversed_trips,
     quality.charge_total_audit,
     quality.curated_integrity_gate,
@@ -61,6 +62,9 @@ STATED_QUERIES = [
     plans.merge_reissued_trips,
     plans.restore_months_as_of,
     plans.repair_stored_facts,
+    plans.dim_time_from_monday,
+    plans.migrate_weekday_keys,
+    plans.zone_dimension_history,
     marts.mart_trip_volume,
     marts.refresh_volume_mart,
     marts.mart_fares,

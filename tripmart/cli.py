@@ -19,7 +19,9 @@ from tripmart.errors import TripmartError
 from tripmart.months import Month, month_range, months_of, parse_year
 from tripmart.operators.frames import month_frame
 from tripmart.plans import curation, gates, landing, loads, publishing, reissues, staging
-from tripmart.plans.repair import repair_fact
+from tripmart.plans.migration import migrate_time_keys
+from tripmart.plans.monthly import load_monthly_files
+from tripmart.plans.repair import repair_in_place
 from tripmart.rules import MIN_FACT_ROWS, LoadPolicy, RawLimits
 from tripmart.schemas import RAW, REISSUED
 from tripmart.session import create_session
@@ -39,6 +41,8 @@ _OPTIONS = {
     "source": {"help": "path of a monthly Parquet file, with {year} and {month} in it"},
     "zones": {"help": "the zone list as a CSV file"},
     "deliveries": {"help": "Parquet rows of reissued months, with delivered_at"},
+    "editions": {"help": "Parquet rows of later zone lists, with valid_from and entry_id"},
+    "discard_corrections": {"action": "store_true", "default": False},
     "year": {"type": parse_year},
     "years": {"type": parse_year, "nargs": "+"},
     "first": {"type": Month.parse, "metavar": "YYYY-MM"},
@@ -86,9 +90,14 @@ def load_range(lake, source, zones, first, last):
 @command
 def load_monthly(lake, source, first, last, limits):
     """Land and check each month, and stage those that pass in compact form."""
+    return load_monthly_files(lake, source, month_range(first, last), LoadPolicy(limits))
+
+
+@command
+def retry_monthly(lake, source, first, last, limits):
+    """Land the months that the monthly load has not staged anew, and try them again."""
     months = month_range(first, last)
-    sources = read_monthly_files(lake.spark, source, months)
-    return loads.load_monthly(lake, sources, months, LoadPolicy(limits))
+    return load_monthly_files(lake, source, months, LoadPolicy(limits), retry=True)
 
 
 @command
@@ -117,26 +126,30 @@ def check_raw(lake, years, limits):
 
 
 @command
-def stage(lake, years):
+def stage(lake, years, discard_corrections):
     """Stage the landed months, and quarantine the rows that this drops."""
-    layouts = lake.raw.layouts(months_of(years))
-    staging.stage_months(lake, conform_all(layouts))
+    landed = sorted(set(months_of(years)).intersection(lake.raw.finished_months()))
+    layouts = lake.raw.layouts(landed)
+    raw = conform_all(layouts)
+    staging.stage_months(lake, raw, landed, discard_corrections=discard_corrections)
     for layout in layouts:
         staging.quarantine_rejects(lake, layout)
 
 
 @command
-def rebuild_staging(lake):
+def rebuild_staging(lake, discard_corrections):
     """Replace the whole staged table from the raw layer."""
     if not lake.raw.finished_months():
         raise TripmartError("no month has landed, so a rebuild would only empty the staged table")
-    staging.rebuild_staged(lake, conform_all(lake.raw.layouts()))
+    raw = conform_all(lake.raw.layouts())
+    staging.rebuild_staged(lake, raw, discard_corrections=discard_corrections)
 
 
 @command
 def refile(lake, years):
-    """Stage sound trips of these years that came in another month's file."""
+    """Stage sound trips of these years that came in another month's file, and update the fact."""
     outcomes = staging.refile_strays(lake, conform_all(lake.raw.layouts()), years)
+    curation.build_fact(lake, curation.outdated_fact_months(lake, lake.corrections.jobs()))
     return outcomes.groupBy("outcome").count()
 
 
@@ -146,6 +159,19 @@ def curate(lake, zones, years):
     curation.curate(lake, zones, months_of(years))
 
 
+@command
+def sync_fact(lake, years):
+    """Rebuild just the fact months whose rows differ from the staged table."""
+    return curation.sync_fact(lake, months_of(years))
+
+
+@command
+def zone_history(lake, zones, editions):
+    """Add the first zone list and later editions to the history of the location dimension."""
+    curation.add_zone_editions(lake, zones)
+    curation.add_zone_editions(lake, editions)
+
+
 @command
 def load_zones(lake, zones):
     """Replace the location dimension alone."""
@@ -170,10 +196,22 @@ def check_star(lake, years, min_fact_rows):
     gates.check_star(lake, years, min_fact_rows)
 
 
+@command
+def reconcile(lake, years):
+    """Fail unless the staged table and the fact account for every raw row and its money."""
+    return gates.reconcile(lake, years)
+
+
+@command
+def migrate_weekdays(lake):
+    """Convert the fact's time keys that count weekdays from Monday."""
+    return month_frame(lake.spark, migrate_time_keys(lake))
+
+
 @command
 def repair(lake):
     """Move unusable and repeated rows out of the fact."""
-    repair_fact(lake, lake.fact.read(), curation.stored_dimensions(lake))
+    repair_in_place(lake, curation.stored_dimensions(lake))
 
 
 @command
@@ -296,6 +334,7 @@ def _arguments(options: argparse.Namespace) -> dict[str, object]:
         "lake": partial(Lake.under, spark),
         "zones": partial(read_zone_csv, spark),
         "deliveries": spark.read.parquet,
+        "editions": spark.read.parquet,
         "limits": RawLimits,
         "state": StreamState,
     }

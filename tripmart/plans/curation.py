@@ -1,31 +1,68 @@
 """Jobs that write and check the star schema."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.months import Month, months_of
+from tripmart.operators.frames import months_in, projection
+from tripmart.quality.differences import fact_differences
 from tripmart.quality.fact_gate import fact_report
 from tripmart.rules import MIN_FACT_ROWS
+from tripmart.schemas import ZONE_EDITIONS
+from tripmart.scratch import checkpoint
 from tripmart.session import concurrently
 from tripmart.sources.lake import DIMENSION_SCHEMAS, Lake
-from tripmart.star.dimensions import Dimensions, days_in_months, dim_location
+from tripmart.star.dimensions import Dimensions, days_in_months, dim_location, dim_time
 from tripmart.star.facts import fact_rows, sequenced_fact_rows
+from tripmart.star.zone_history import zone_versions
 
 
 def build_fact(lake: Lake, months: Sequence[Month] | None = None) -> list[Month]:
-    """Rebuild ``months`` of the fact, or all, from the stored staged table, without a shuffle."""
-    return lake.fact.replace_months(fact_rows(lake.staged.read(months)), clustered=True)
+    """Make ``months`` of the fact, or all, equal to the stored staged table, without a shuffle.
+
+    A fact month without staged rows is emptied, and a half-written staged month is refused. Returns
+    the months with rows.
+    """
+    lake.staged.require_finished(months)
+    rows = fact_rows(lake.staged.read(months))
+    return lake.fact.replace_months(rows, including=lake.fact.stored_among(months), clustered=True)
+
+
+def outdated_fact_months(lake: Lake, months: Iterable[Month]) -> list[Month]:
+    """Those of ``months`` whose staging has finished since their fact was built, if it ever was."""
+    staged, fact = lake.staged, lake.fact
+    built = fact.finished_months()
+    return [
+        month
+        for month in sorted(set(months).intersection(staged.finished_months()))
+        if month not in built or fact.finished_at(month) <= staged.finished_at(month)
+    ]
+
+
+def sync_fact(lake: Lake, months: Sequence[Month] | None = None) -> DataFrame:
+    """Rebuild just those of ``months``, or of all, in which the fact's rows differ from staging.
+
+    Returns the differences that each month had, and the ``action`` taken.
+    """
+    lake.staged.require_finished(months)
+    expected = fact_rows(lake.staged.read(months))
+    differences = checkpoint(fact_differences(expected, lake.fact.read(months)))
+    build_fact(lake, months_in(differences.where(F.col("action") != "kept")))
+    return differences
 
 
 def build_sequenced_fact(lake: Lake) -> None:
-    """Number all compact months into the older fact form, unless that table exists.
+    """Number all compact months into the older fact form, and write its time dimension.
 
-    It is never updated, because adding an earlier month would renumber all later trips.
+    Neither is ever updated, because adding an earlier month would renumber all later trips.
     """
     if not lake.sequenced_fact.is_finished():
         compact = lake.compact.read(lake.compact.finished_months())
         lake.sequenced_fact.create(sequenced_fact_rows(compact), clustered=True)
+    if not lake.time_from_monday.is_finished():
+        lake.time_from_monday.overwrite(dim_time(lake.spark, monday_first=True))
 
 
 def build_dimensions(lake: Lake, zones: DataFrame, days: DataFrame | None = None) -> None:
@@ -53,6 +90,19 @@ def build_locations(lake: Lake, zones: DataFrame) -> None:
     lake.dimension("dim_location").overwrite(dim_location(zones))
 
 
+def add_zone_editions(lake: Lake, editions: DataFrame) -> None:
+    """Add whole editions of the zone list to its stored history, in any order.
+
+    Rows without ``valid_from`` are the first edition. Editions are kept apart and the history is
+    derived from them all, so adding one again changes nothing and a stop loses nothing.
+    """
+    defaults = {"valid_from": F.lit(None).cast("date"), "entry_id": F.lit(0).cast("long")}
+    absent = {name: value for name, value in defaults.items() if name not in editions.columns}
+    entries = editions.withColumns(absent).select(projection(ZONE_EDITIONS, {}))
+    lake.zone_editions.replace_partitions(entries, "valid_from")
+    lake.zone_history.overwrite(zone_versions(lake.zone_editions.read()))
+
+
 def stored_dimensions(lake: Lake) -> Dimensions:
     return Dimensions(**{name: lake.dimension(name).read() for name in DIMENSION_SCHEMAS})
 

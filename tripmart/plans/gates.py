@@ -1,13 +1,24 @@
-"""The two gates as jobs of their own. Each raises ``QualityError`` with every failure it finds."""
+"""Checks of a lake as jobs of their own. Each raises ``QualityError`` with all its failures."""
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmart.functions.calendar import in_months
 from tripmart.months import months_of
 from tripmart.plans.curation import star_report
+from tripmart.quality.audits import reconcile_layers
 from tripmart.quality.raw_gate import raw_verdicts, require_accepted
-from tripmart.quality.report import require_passed
-from tripmart.rules import MIN_FACT_ROWS, RAW_LIMITS, RawLimits
+from tripmart.quality.report import as_report, at_most, require_passed
+from tripmart.rules import MIN_FACT_ROWS, RAW_LIMITS, TRIP_RULES, RawLimits, TripRules
+from tripmart.schemas import PERIOD, SOURCE_PERIOD
+from tripmart.scratch import checkpoint
 from tripmart.sources.lake import Lake
+from tripmart.staging.conform import conform_all
+
+# The fact stores amounts in single precision.
+_MONEY_TOLERANCE = 1e-6
 
 
 def check_raw(lake: Lake, years: Iterable[int], limits: RawLimits = RAW_LIMITS) -> None:
@@ -19,3 +30,32 @@ def check_raw(lake: Lake, years: Iterable[int], limits: RawLimits = RAW_LIMITS)
 def check_star(lake: Lake, years: Iterable[int], min_rows: int = MIN_FACT_ROWS) -> None:
     """Require that the stored star has sound keys, foreign keys and volume in ``years``."""
     require_passed(star_report(lake, months_of(years), min_rows), "curated gate")
+
+
+def reconcile(lake: Lake, years: Iterable[int], rules: TripRules = TRIP_RULES) -> DataFrame:
+    """Require that the stored layers account for every raw row and its money; return the account.
+
+    A corrected month is meant to differ from its raw file, so only its fact is held to staging.
+    """
+    months = months_of(years)
+    layers = conform_all(lake.raw.layouts(months)), lake.staged.read(months), lake.fact.read(months)
+    account = checkpoint(reconcile_layers(*layers, rules))
+
+    rows = {name.removesuffix("_rows"): F.col(name) for name in account.columns}
+    lost_rows = rows["raw"] - rows["rejected"] - rows["duplicate"] - rows["staged"]
+    kept_money = F.try_divide(F.col("duplicate_total") + F.col("fact_total"), F.col("valid_total"))
+    lost_money = F.nanvl(F.zeroifnull(1 - kept_money), F.lit(0.0))
+    from_raw = ~in_months(lake.corrections.jobs())
+    laws = [
+        at_most("rows_unaccounted", "staged", F.when(from_raw, F.abs(lost_rows)).otherwise(0), 0),
+        at_most("rows_unaccounted", "fact", F.abs(rows["staged"] - rows["fact"]), 0),
+        at_most(
+            "money_unaccounted",
+            "fact",
+            F.when(from_raw, F.abs(lost_money)).otherwise(0),
+            _MONEY_TOLERANCE,
+        ),
+    ]
+    by_month = account.withColumnsRenamed(dict(zip(SOURCE_PERIOD, PERIOD)))
+    require_passed(as_report(by_month, laws), "reconciliation")
+    return account

@@ -9,13 +9,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.calendar import period_label
 from tripmart.months import Month, months_of
-from tripmart.operators.frames import months_in, projection
+from tripmart.operators.frames import projection
 from tripmart.operators.joins import side_by_side
-from tripmart.plans.curation import build_dimensions, build_fact, curate, star_report
+from tripmart.plans.curation import (
+    build_dimensions,
+    build_fact,
+    curate,
+    outdated_fact_months,
+    star_report,
+)
 from tripmart.plans.landing import land_months
-from tripmart.plans.staging import stage_compact_months, stage_months
+from tripmart.plans.staging import stage_months
 from tripmart.plans.summaries import monthly_totals
 from tripmart.quality.raw_gate import raw_verdicts, refusals, require_accepted
 from tripmart.quality.report import WHOLE_YEAR, require_passed
@@ -80,7 +85,7 @@ def attempt_year(
     if refusals(verdicts):
         return YearLoad(verdicts, None, _blocked_summary(verdicts))
 
-    stage_months(lake, conform_all(landed), rules=policy.rules)
+    stage_months(lake, conform_all(landed), months, policy.rules)
     curate(lake, zones, months)
     checks = checkpoint(star_report(lake, months, policy.min_fact_rows))
     return YearLoad(verdicts, checks, _loaded_summary(lake, months, verdicts, checks))
@@ -105,10 +110,9 @@ def catch_up(
         if unlanded := _unfinished(lake.raw, step):
             land_months(lake, sources, unlanded)
         if unstaged := _unfinished(lake.staged, step):
-            stage_months(lake, conform_all(lake.raw.layouts(unstaged)), rules=rules)
-        staged = set(step).intersection(lake.staged.finished_months())
-        if uncurated := _unfinished(lake.fact, staged):
-            build_fact(lake, uncurated)
+            stage_months(lake, conform_all(lake.raw.layouts(unstaged)), unstaged, rules)
+        if outdated := outdated_fact_months(lake, step):
+            build_fact(lake, outdated)
     build_dimensions(lake, zones)
 
 
@@ -128,31 +132,6 @@ def load_range(
     build_dimensions(lake, zones, days_in_months(lake.spark, {*months, *lake.fact.months()}))
 
 
-def load_monthly(
-    lake: Lake,
-    sources: Sequence[DataFrame],
-    months: Sequence[Month],
-    policy: LoadPolicy = LOAD_POLICY,
-) -> DataFrame:
-    """The scheduled load: each month that passes the raw gate is staged in compact form, once.
-
-    A refused month does not hold up the others. Returns each month's status and stored figures.
-    """
-    land_months(lake, sources, months)
-    verdicts = checkpoint(raw_verdicts(lake.raw.layouts(months), policy.limits, months))
-    accepted = months_in(verdicts.where("passed"))
-    stage_compact_months(lake, conform_all(lake.raw.layouts(accepted)), policy.rules)
-
-    staged = monthly_totals(lake.compact.read(accepted), "staged_rows", total_amount="total_amount")
-    return side_by_side([verdicts, staged]).select(
-        period_label().alias("period"),
-        F.coalesce("first_failure", F.lit("staged")).alias("status"),
-        F.col("row_count").alias("raw_rows"),
-        "staged_rows",
-        "total_amount",
-    )
-
-
 def _unfinished(table: MonthlyTable, months: Iterable[Month]) -> list[Month]:
     return sorted(set(months).difference(table.finished_months()))
 

@@ -11,20 +11,21 @@ from tripmart.months import Month, months_of, span_of
 from tripmart.operators.frames import empty_frame, month_frame, months_in, only_months
 from tripmart.operators.gaps import fill_months
 from tripmart.operators.joins import side_by_side, union_all
-from tripmart.plans import curation, landing, loads, reissues, repair, staging
+from tripmart.plans import curation, landing, loads, migration, monthly, reissues, repair, staging
 from tripmart.plans.summaries import monthly_totals, raw_totals
 from tripmart.rules import LoadPolicy, RawLimits
 from tripmart.schemas import DELIVERED_AT, DROPOFF, MEASURES, PERIOD, PICKUP, ROUTE, SOURCE_PERIOD
-from tripmart.scratch import checkpoint, scratch_path
+from tripmart.scratch import checkpoint, materialize, scratch_path
 from tripmart.sources import catalog, inputs
 from tripmart.sources.lake import Lake
 from tripmart.sources.zones import read_zone_csv, write_zone_csv
 from tripmart.staging.deliveries import latest_deliveries
-from tripmart.staging.trips import stage_by_month
+from tripmart.staging.trips import stage, stage_by_month
 from tripmart.star import dimensions
 from tripmart.star.facts import fact_rows
 from tripmart.star.queries import stored_star
 from tripmart.star.relations import flatten
+from tripmart.star.zone_history import with_zones_of_the_day
 
 # Lower floors on rows per month, for folders that hold an extract rather than whole months.
 EXTRACT_POLICY = LoadPolicy(RawLimits(min_rows=100), min_fact_rows=100)
@@ -135,10 +136,7 @@ def build_fact_sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per compact row, numbered from 1 in order of pickup, for consumers that need an integer
     key.
     """
-    lake = Lake.scratch(spark)
-    staging.stage_compact_months(lake, inputs.raw_trips(spark, data_dir))
-    curation.build_sequenced_fact(lake)
-    return lake.sequenced_fact.read()
+    return _lake_with_sequenced_fact(spark, data_dir).sequenced_fact.read()
 
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +198,30 @@ def dim_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def dim_time_from_monday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored time dimension of the sequenced fact, with the facts that refer to each slot.
+
+    One row per hour of the week. That fact counts weekdays from Monday 0, so the star's own time
+    dimension would place its trips on the wrong days.
+    """
+    lake = _lake_with_sequenced_fact(spark, data_dir)
+    key = F.col("pickup_time_id").alias("time_key")
+    uses = lake.sequenced_fact.read().groupBy(key).agg(F.count("*").alias("fact_rows"))
+    return lake.time_from_monday.read().join(uses, "time_key", "left").fillna({"fact_rows": 0})
+
+
+def zone_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip with its zones as they were named on its day, from the stored zone history.
+
+    One row per trip. Reports on past months then stay as they were when a zone is renamed or moved.
+    """
+    lake = Lake.scratch(spark)
+    curation.add_zone_editions(lake, inputs.zones(spark, data_dir))
+    curation.add_zone_editions(lake, inputs.table(spark, data_dir, "zone_editions"))
+    fact = fact_rows(stage(inputs.raw_trips(spark, data_dir)))
+    return with_zones_of_the_day(fact, lake.zone_history.read())
+
+
 def dim_location_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored location dimension, loaded from the zone list in the publisher's CSV format.
 
@@ -257,7 +279,7 @@ def run_monthly_load(
     """
     raw = inputs.raw_trips(spark, data_dir)
     months = span_of(_source_months(raw))
-    return loads.load_monthly(Lake.scratch(spark), [raw], months, policy)
+    return monthly.load_monthly(Lake.scratch(spark), [raw], months, policy).drop("missing_column")
 
 
 def reload_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,6 +365,26 @@ def repair_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.join(copies, "trip_id", "left").fillna({"copies_removed": 0})
 
 
+def migrate_weekday_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time key of every stored fact before and after those counted from Monday are converted.
+
+    One row per fact. Most such keys pass the integrity gate, yet resolve to the wrong weekday.
+    """
+    lake, facts = Lake.scratch(spark), inputs.stored_facts(spark, data_dir)
+    lake.fact.replace_months(facts)
+
+    def time_keys() -> DataFrame:
+        return migration.with_current_time_keys(lake.fact.read()).select(
+            "trip_id", *PERIOD, "pickup_date_id", "old_time_id", "key_form", "pickup_time_id"
+        )
+
+    legacy = materialize(time_keys().where(F.col("key_form") == "legacy"), "legacy-keys")
+    migration.migrate_time_keys(lake)
+    # In the migrated table the legacy rows look current, so they are exchanged for their record.
+    as_stored = {"old_time_id": F.col("pickup_time_id"), "key_form": F.lit("current")}
+    return time_keys().exceptAll(legacy.withColumns(as_stored)).union(legacy)
+
+
 def lake_with_fact(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake whose fact is built straight from the raw trips, with no staged copy between."""
     lake = Lake.scratch(spark)
@@ -357,6 +399,13 @@ def _lake_with_staged(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def _lake_with_sequenced_fact(spark: SparkSession, data_dir: str) -> Lake:
+    lake = Lake.scratch(spark)
+    staging.stage_compact_months(lake, inputs.raw_trips(spark, data_dir))
+    curation.build_sequenced_fact(lake)
+    return lake
+
+
 def _source_months(*layouts: DataFrame) -> list[Month]:
     periods = union_all(layout.select(*SOURCE_PERIOD) for layout in layouts)
     return months_in(periods, SOURCE_PERIOD)

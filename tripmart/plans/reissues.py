@@ -10,12 +10,11 @@ from tripmart.months import Month
 from tripmart.operators.frames import months_in
 from tripmart.operators.joins import join_null_safe
 from tripmart.plans.curation import build_fact
-from tripmart.plans.staging import stage_months
 from tripmart.rules import TRIP_RULES, TripRules
 from tripmart.schemas import DELIVERED_AT, FACT, PERIOD, SOURCE_PERIOD, WALL_CLOCK
 from tripmart.sources.lake import Lake
 from tripmart.staging.deliveries import latest_deliveries, merge_versions
-from tripmart.staging.trips import in_time_ranges, stage, stage_by_month
+from tripmart.staging.trips import stage, stage_by_month
 from tripmart.staging.validity import valid_records
 from tripmart.star.facts import fact_rows
 
@@ -25,18 +24,25 @@ def reload_months(lake: Lake, reissued: DataFrame, rules: TripRules = TRIP_RULES
 
     A delivery without a valid row leaves its month as it is. Returns the months replaced.
     """
-    return build_fact(lake, stage_months(lake, latest_deliveries(reissued), rules=rules))
+    trips = stage_by_month(latest_deliveries(reissued), rules)
+    months = lake.staged.replace_months(trips, clustered=True)
+    lake.corrections.record(months, "reload")
+    return build_fact(lake, months)
 
 
 def merge_deliveries(lake: Lake, reissued: DataFrame, rules: TripRules = TRIP_RULES) -> list[Month]:
     """Upsert all deliveries into the staged table by trip, deleting nothing.
 
-    Only months with a valid delivered row are read and rewritten; they are returned.
+    Only months with a valid delivered row are read and rewritten; they are returned. After a stop
+    at any point, running it again gives the same table.
     """
     target = lake.staged_with_lineage
-    stored = target.read(months_in(valid_records(reissued, rules), SOURCE_PERIOD))
-    merged = merge_versions(stored, stage(reissued, rules, per=[DELIVERED_AT]))
-    return target.replace_months(in_time_ranges(merged), clustered=True)
+    target.finish_rewrite()
+    months = months_in(valid_records(reissued, rules), SOURCE_PERIOD)
+    target.require_finished(months)
+    lake.corrections.record(months, "merge")
+    delivered = stage(reissued, rules, per=[DELIVERED_AT])
+    return target.rewrite_months(merge_versions(target.read(months), delivered))
 
 
 def publish_versions(lake: Lake, reissued: DataFrame, rules: TripRules = TRIP_RULES) -> list[Month]:

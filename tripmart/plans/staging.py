@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.errors import TripmartError
 from tripmart.functions.calendar import in_months, month_ordinal
 from tripmart.months import Month
 from tripmart.operators.frames import months_in, only_months
@@ -20,16 +21,36 @@ from tripmart.staging.validity import rejected_records, stray_records
 
 
 def stage_months(
-    lake: Lake, raw: DataFrame, months: Sequence[Month] | None = None, rules: TripRules = TRIP_RULES
+    lake: Lake,
+    raw: DataFrame,
+    months: Sequence[Month] | None = None,
+    rules: TripRules = TRIP_RULES,
+    discard_corrections: bool = False,
 ) -> list[Month]:
-    """Stage ``months``, or all, in one pass, and return those written. Other months stay."""
+    """Stage ``months``, or all that have trips, in one pass, and return those with trips.
+
+    A stored month that is asked for and no longer has any is emptied. Other months stay. A month
+    that was reloaded, merged or refiled is replaced only with ``discard_corrections``.
+    """
+    corrected = {} if discard_corrections else lake.corrections.jobs()
+    if corrected:
+        _refuse_to_undo(corrected, months_in(raw, SOURCE_PERIOD) if months is None else months)
     trips = stage_by_month(only_months(raw, months, SOURCE_PERIOD), rules)
-    return lake.staged.replace_months(trips, clustered=True)
+    requested = lake.staged.stored_among(months) if months else []
+    written = lake.staged.replace_months(trips, including=requested, clustered=True)
+    lake.corrections.forget(written + requested)
+    return written
 
 
-def rebuild_staged(lake: Lake, raw: DataFrame, rules: TripRules = TRIP_RULES) -> None:
+def rebuild_staged(
+    lake: Lake, raw: DataFrame, rules: TripRules = TRIP_RULES, discard_corrections: bool = False
+) -> None:
     """Replace the whole staged table, so that no earlier month survives."""
+    corrected = lake.corrections.jobs()
+    if not discard_corrections:
+        _refuse_to_undo(corrected, corrected)
     lake.staged.overwrite(stage_by_month(raw, rules), clustered=True)
+    lake.corrections.forget(corrected)
 
 
 def stage_compact_months(lake: Lake, raw: DataFrame, rules: TripRules = TRIP_RULES) -> list[Month]:
@@ -64,9 +85,11 @@ def refile_strays(
     first_seen = F.min(month_ordinal(SOURCE_PERIOD)).alias("first_seen")
     strays = best_copies(stray_records(raw, rules), also=[first_seen])
     strays = materialize(enrich(strays, keep=["first_seen"]), "strays")
+    months = months_in(strays)
+    lake.staged.require_finished(months)
 
     # The staged table is the large side, so it is filtered by the strays instead of shuffled.
-    staged_ids = lake.staged.read(months_in(strays)).select("trip_id")
+    staged_ids = lake.staged.read(months).select("trip_id")
     known = staged_ids.join(broadcast_if_small(strays.select("trip_id")), "trip_id", "left_semi")
     known = known.withColumn("is_staged", F.lit(True))
     outcome = (
@@ -77,6 +100,13 @@ def refile_strays(
     judged = materialize(
         strays.join(known, "trip_id", "left").withColumn("outcome", outcome), "stray-outcomes"
     )
-    lake.staged.append(judged.where(F.col("outcome") == "refiled").select(*STAGED.names))
+    refiled = judged.where(F.col("outcome") == "refiled").select(*STAGED.names)
+    lake.corrections.record(changed := months_in(refiled), "refile")
+    lake.staged.extend(refiled, changed)
     months_late = (F.col("first_seen") - month_ordinal()).alias("months_late")
     return judged.select("trip_id", *PERIOD, months_late, "total_amount", "outcome")
+
+
+def _refuse_to_undo(corrected: dict[Month, str], months: Iterable[Month]) -> None:
+    if undone := [f"{month} ({corrected[month]})" for month in sorted(months) if month in corrected]:
+        raise TripmartError(f"staging would discard the corrections of {', '.join(undone)}")

@@ -15,7 +15,7 @@ from tripmart.functions.keys import date_key, time_key
 from tripmart.functions.labels import CASH_PAYMENT, PAYMENT_LABELS, name_at
 from tripmart.months import Month, month_range
 from tripmart.operators.frames import literal_frame, month_frame, projection
-from tripmart.schemas import DIM_PAYMENT, DIM_TIME
+from tripmart.schemas import DIM_PAYMENT, DIM_TIME, DIM_TIME_FROM_MONDAY
 
 # Looked up, because formatting a date passes through the session's time zone, which may skip it.
 MONTH_NAMES = (
@@ -62,16 +62,17 @@ def dim_date_range(days: DataFrame) -> DataFrame:
     return days.select(key.alias("date_id"), "full_date", *_calendar_columns(monday_first=True))
 
 
-def dim_time(spark: SparkSession) -> DataFrame:
-    """The 168 hours of the week."""
+def dim_time(spark: SparkSession, monday_first: bool = False) -> DataFrame:
+    """The 168 hours of the week, from Sunday 1 or, for the sequenced fact, from Monday 0."""
+    weekdays = F.lit(list(range(7) if monday_first else range(1, 8)))
     slots = spark.range(0, 24, numPartitions=1).select(
-        F.col("id").alias("hour"), F.explode(F.sequence(F.lit(1), F.lit(7))).alias("day_of_week")
+        F.col("id").alias("hour"), F.explode(weekdays).alias("day_of_week")
     )
     derived = {
         "time_key": time_key(F.col("hour"), F.col("day_of_week")),
         "part_of_day": part_of_day(F.col("hour")),
     }
-    return slots.select(projection(DIM_TIME, derived))
+    return slots.select(projection(DIM_TIME_FROM_MONDAY if monday_first else DIM_TIME, derived))
 
 
 def dim_location(zones: DataFrame) -> DataFrame:
