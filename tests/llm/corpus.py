@@ -17,7 +17,8 @@ _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu".split()
 
 def prose(seed, words: int) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3))) for _ in range(words))
+    spelled = (chance.choices(_SYLLABLES, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def stored(spark, rows, schema: str = DOCUMENTS) -> DataFrame:

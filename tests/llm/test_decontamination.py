@@ -65,13 +65,15 @@ def test_matches_equal_brute_force(spark, radius):
         quoted = texts[n % 9].split()
         for _ in range(n % 4 if len(quoted) > 2 else 0):
             quoted[chance.choice([0, 1, -1, chance.randrange(len(quoted))])] = "changed"
-        docs.append((n, f"{prose(-n - 1, n % 7)} {', '.join(quoted).title()}\n{prose(99 + n, n % 5)}"))
+        restyled = ", ".join(quoted).title()
+        docs.append((n, f"{prose(-n - 1, n % 7)} {restyled}\n{prose(99 + n, n % 5)}"))
     docs += [docs[-2], (None, texts[2] + " " + texts[2]), (60, instruction + " " + prose(60, 30))]
 
     rules = MatchRules(radius=radius)
     found = contaminated_windows(stored(spark, docs), stored(spark, items, ITEMS), rules)
     expected = bag(every_window_against_every_item(docs, items, radius))
-    assert bag((r.doc_id, r.item_id, r.start, round(r.similarity, 6)) for r in found.collect()) == expected
+    matches = [(r.doc_id, r.item_id, r.start, round(r.similarity, 6)) for r in found.collect()]
+    assert bag(matches) == expected
     assert len(expected) > 20
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(found))
 
@@ -93,7 +95,8 @@ def test_empty_tables(spark, docs, items):
 
 
 def test_sample_documents_are_flagged_if_they_quote_an_item(spark, sample_dir):
-    items = [" ".join(words_of(row.text)) for row in table(spark, sample_dir, "benchmark").collect()]
+    benchmark = table(spark, sample_dir, "benchmark").collect()
+    items = [" ".join(words_of(row.text)) for row in benchmark]
     docs = table(spark, sample_dir, "documents").collect()
     texts = {row.doc_id: " ".join(words_of(row.text)) for row in docs}
     quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}

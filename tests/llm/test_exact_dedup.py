@@ -13,7 +13,8 @@ from tripmart.llm.exact_dedup import drop_copies, mark_copies
 from tripmart.llm.exchange import exchange, sender
 from tripmart.sql_text import sql_text
 
-TEXTS = [*ODD_TEXTS, "One", "one ", *["hot"] * 40, *[prose(n % 45, 8) for n in range(60)], *ODD_TEXTS]
+TEXTS = [*ODD_TEXTS, "One", "one ", *["hot"] * 40, *[prose(n % 45, 8) for n in range(60)]]
+TEXTS += ODD_TEXTS
 ROWS = [*enumerate(TEXTS), (None, "hot"), (None, "lone"), (500, "twin"), (500, "twin"), (500, "x")]
 
 
@@ -21,7 +22,7 @@ def largest_ids():
     groups = {}
     for doc_id, text in ROWS:
         groups.setdefault(text or "", []).append(doc_id)
-    return {t: (max(ids, key=lambda n: -1 if n is None else n), len(ids)) for t, ids in groups.items()}
+    return {text: (max(set(ids) - {None}, default=None), len(ids)) for text, ids in groups.items()}
 
 
 @settings(deadline=None, database=None)

@@ -12,8 +12,8 @@ from tripmart.llm.html_blocks import split_blocks
 from tripmart.sources.inputs import table
 
 PROSE = ("The river rose in the night, and it was at the door of the mill by morning. " * 3).strip()
-OTHER = ("A miller who is short of sleep has to be forgiven for all that he says to us. " * 3).strip()
-KEYWORDS = "cheap flights hotels tickets deals offers coupons vouchers bargains discounts sales outlet"
+OTHER = ("A miller who is short of sleep has to be forgiven for all that he says. " * 3).strip()
+KEYWORDS = "cheap flights hotels tickets deals offers coupons vouchers bargains discounts sales"
 MENU = "<ul><li><a href='/'>Home</a><li><a href=/news/>News</a></ul>"
 
 
@@ -59,11 +59,13 @@ def test_declared_furniture_goes_even_if_it_is_prose():
 
 
 def test_a_form_around_the_whole_page_hides_nothing():
-    assert main_text(f"<form><nav>{MENU}</nav><h1>Flood</h1><p>{PROSE}</form>") == f"Flood\n\n{PROSE}"
+    page = f"<form><nav>{MENU}</nav><h1>Flood</h1><p>{PROSE}</form>"
+    assert main_text(page) == f"Flood\n\n{PROSE}"
 
 
 def test_references_inline_markup_and_white_space():
-    page = "<ARTICLE><P title='a > b'> x &lt; y&#33;\n<b>bo</B>ld 1 < 2<br>on<br> <br>&amp;amp; caf&eacute;"
+    page = "<ARTICLE><P title='a > b'> x &lt; y&#33;\n<b>bo</B>ld 1 < 2<br>on"
+    page += "<br> <br>&amp;amp; caf&eacute;"
     assert main_text(page) == "x < y! bold 1 < 2 on\n\n&amp; café"
 
 

@@ -67,7 +67,8 @@ def test_base_figures_match_sql_and_one_state_is_the_unigram_model(spark, alphab
 def test_states_learn_word_order(spark):
     def sections(seed):
         chance = random.Random(seed)
-        return [topic + chance.choice("abcd") for topic in chance.sample("xyz", 3) for _ in range(30)]
+        topics = chance.sample("xyz", 3)
+        return [topic + chance.choice("abcd") for topic in topics for _ in range(30)]
 
     shuffled = random.Random(0).sample(sections(-1), 90)
     rows = [(n, " ".join(sections(n)), False) for n in range(60)]

@@ -30,7 +30,8 @@ def test_weights_are_dealt_by_code_point_with_null_last(spark):
     ],
 )
 def test_excess_is_shared_again_until_no_target_is_too_large(spark, share, targets):
-    rows = [("a", 10, 3.0), ("b", 800, 1.0), (None, 100, 2.0), ("empty", 0, 3.0), ("unwanted", 90, None)]
+    rows = [("a", 10, 3.0), ("b", 800, 1.0), (None, 100, 2.0)]
+    rows += [("empty", 0, 3.0), ("unwanted", 90, None)]
     rates = mixing.repetition_rates(stored(spark, rows, SOURCES), share, max_rate=2)
     assert dict(rates.select("source", "target").collect()) == pytest.approx(targets)
 
@@ -45,12 +46,13 @@ def test_copies_are_the_whole_rate_plus_a_reproducible_draw(spark):
     for source, count in Counter(row.source for row in rows).items():
         assert count == pytest.approx(2000 * rate_of[source], abs=80)
     assert all(row["copy"] < rate_of[row.source] for row in rows) and len(set(rows)) == len(rows)
-    assert bag(mixing.mix(docs.repartition(5), rates)) == bag(rows) != bag(mixing.mix(docs, rates, 1))
+    assert bag(mixing.mix(docs.repartition(5), rates)) == bag(rows)
+    assert bag(mixing.mix(docs, rates, seed=1)) != bag(rows)
     assert "Exchange hashpartitioning" not in plan_of(mixed)
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(None, "a b", None, "x", 7), (1, "a", "s", "x", 7), (1, "a", "s", "x", 7), (2, None, "t", "x", 7)]
+    rows = [(None, "a b", None, "x", 7), *[(1, "a", "s", "x", 7)] * 2, (2, None, "t", "x", 7)]
     docs = stored(spark, rows, f"{DOCS}, rate string, copy int")
     sources = mixing.source_sizes(docs, mixing.word_count()).withColumn("weight", F.lit(1))
     mixed = mixing.mix(docs, mixing.repetition_rates(sources, 2, 2))

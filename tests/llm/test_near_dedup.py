@@ -41,7 +41,8 @@ def test_links_connect_what_all_pairs_would(spark, limit):
     for _ in range(30):
         word = chance.getrandbits(64)
         for _ in range(5):
-            words.add(word := word ^ sum(1 << b for b in chance.sample(range(64), chance.randint(1, 4))))
+            word ^= sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4)))
+            words.add(word)
     words |= {word ^ chance.getrandbits(9) for _ in range(40)}
     signed = [word - 2**64 * (word >> 63) for word in words]
     links = close_links(stored(spark, zip(signed), "fingerprint long"), limit).collect()
@@ -50,7 +51,8 @@ def test_links_connect_what_all_pairs_would(spark, limit):
 
 
 def test_the_query_equals_brute_force(spark, tmp_path):
-    chance, texts = random.Random(0), [*ODD_TEXTS, "ONE", "two\twords", *["hot copy of a text"] * 30]
+    chance = random.Random(0)
+    texts = [*ODD_TEXTS, "ONE", "two\twords", *["hot copy of a text"] * 30]
     for family in range(4):
         words = prose(family, 400).split()
         for _ in range(12):
@@ -72,7 +74,8 @@ def test_the_query_equals_brute_force(spark, tmp_path):
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c, d = (prose(n, 50) for n in range(4))
     kept = [(1, a, "x"), (3, b, "x"), (None, c, "x"), (1, d, None), (5, None, "x")]
-    dropped = [(2, a.upper(), "x"), (None, a, "x"), (3, b, "x"), (3, b, "y"), (None, c, "y"), (6, " ", "x")]
+    dropped = [(2, a.upper(), "x"), (None, a, "x"), (3, b, "x"), (3, b, "y")]
+    dropped += [(None, c, "y"), (6, " ", "x")]
     docs = stored(spark, dropped + kept, "doc_id long, text string, text_hash string")
     assert bag(drop_near_duplicates(docs)) == bag(kept)
     components = near_duplicates(docs).select("component_id")

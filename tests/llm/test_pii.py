@@ -82,13 +82,14 @@ def test_gradients_match_finite_differences(part):
         moved = weights._replace(**{part: getattr(weights, part) + step * direction})
         scores = bilstm_crf.tag_scores(moved, codes)
         paths = [path_scores(scores[:, :, window], moved.transitions) for window in range(2)]
-        return np.mean([np.logaddexp.reduce([*p.values()]) - p[tuple(t)] for p, t in zip(paths, tags.T)])
+        totals = [np.logaddexp.reduce([*scored.values()]) for scored in paths]
+        return np.mean(totals) - np.mean([p[tuple(true)] for p, true in zip(paths, tags.T)])
 
     slope = (getattr(bilstm_crf.gradients(weights, codes, tags), part) * direction).sum()
     assert slope == pytest.approx((loss(1e-6) - loss(-1e-6)) / 2e-6, rel=1e-5)
 
 
-def test_the_tagger_alone_finds_held_out_spans_and_spares_clean_texts(spark, tagger, large_sample_dir):
+def test_the_tagger_alone_finds_held_out_spans_and_no_others(spark, tagger, large_sample_dir):
     docs = table(spark, large_sample_dir, "documents").where("doc_id >= 9000")
     texts = [row.text for row in docs.collect()]
     found = {(n, span) for n, spans in enumerate(tagger.spans(texts)) for span in spans}
@@ -141,7 +142,7 @@ def test_odd_rows_keep_pattern_spans_and_gain_the_taggers(spark, tagger):
     rows = [*[(None, text, 1) for text in ODD_TEXTS], (1, private, 1), (1, private, 1)]
     found = find_personal_data(stored(spark, rows, "doc_id long, text string, spans int"), tagger)
     email, phone = ("email", 40_023, 40_038), ("phone", 40_005, 40_019)
-    assert bag((row.doc_id, tuple(row.pattern_spans), tuple(row.spans)) for row in found.collect()) == {
+    assert bag((r.doc_id, tuple(r.pattern_spans), tuple(r.spans)) for r in found.collect()) == {
         (None, (), ()): len(ODD_TEXTS),
         (1, (email,), (email, phone)): 2,
     }

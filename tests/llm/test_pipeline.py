@@ -27,7 +27,8 @@ def test_each_stage_removes_just_its_own_cases(spark, write_folder):
     texts = {n: prose(n, 60) for n in range(60)}
     # "Grawlix" is an insult made up for the test.
     texts |= {n: f"{prose(n, 60)} grawlix" for n in range(100, 120)}
-    texts |= {200: texts[0], 201: texts[1].upper(), 202: f"{prose(202, 50)} {item}", 203: None, 204: ""}
+    texts |= {200: texts[0], 201: texts[1].upper(), 202: f"{prose(202, 50)} {item}"}
+    texts |= {203: None, 204: ""}
     texts[None] = prose("long", 20_000)
     folder = write_folder(
         documents=[(n, text, [None, "a", "b"][(n or 0) % 3], "x") for n, text in texts.items()],

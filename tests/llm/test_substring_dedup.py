@@ -66,7 +66,8 @@ def test_the_stack_scan_gives_all_maximal_repeats_with_all_occurrences(text, min
     assert sorted((n, sorted(order[low:high])) for n, low, high in intervals) == sorted(
         (len(repeat), starts)
         for repeat, starts in places.items()
-        if len({framed[at] for at in starts}) > 1 < len({framed[at + len(repeat) + 1] for at in starts})
+        if len({framed[at] for at in starts}) > 1
+        and len({framed[at + len(repeat) + 1] for at in starts}) > 1
     )
 
 
@@ -106,7 +107,7 @@ def test_groups_hold_every_occurrence_and_cover_the_passage(spark):
 
 def test_null_ids_repeated_rows_long_texts_and_clashing_columns(spark):
     short, long = prose(1, 40), prose(2, 250_000)
-    rows = [(1, short, 0), (1, short, 0), (None, short, 0), (None, None, 0), (1, f"{long}|{long}", 0)]
+    rows = [*[(1, short, 0)] * 2, (None, short, 0), (None, None, 0), (1, f"{long}|{long}", 0)]
     found = remove_repeats(stored(spark, rows, "doc_id long, text string, doc int"))
     size = 2 * len(long) + 1
     assert results(found) == {

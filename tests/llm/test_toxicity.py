@@ -31,7 +31,8 @@ def test_gradients_match_finite_differences():
 def test_held_out_texts_get_their_grades(spark):
     chance = random.Random(0)
     grades = [chance.choice([0, 0, 1, 2, 4]) for _ in range(400)]
-    rows = [(n, f"{prose(n, 30)}, {chance.choice(INSULTS[g]).title()}!") for n, g in enumerate(grades)]
+    insults = [chance.choice(INSULTS[grade]).title() for grade in grades]
+    rows = [(n, f"{prose(n, 30)}, {insult}!") for n, insult in enumerate(insults)]
     labels = [*enumerate(grades[:300]), (None, 4), (301, None), (0, grades[0]), (999, 1)]
     docs = stored(spark, [*rows, rows[0]])
     model = train(docs, stored(spark, labels, LABELS))

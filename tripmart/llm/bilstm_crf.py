@@ -19,7 +19,7 @@ _BATCH, _LEARNING_RATE, _MAX_GRADIENT = 48, 0.03, 5.0
 # Characters of one family share part of their embedding, so rare ones behave like their kin.
 _FAMILIES = (string.ascii_letters + chr(OTHER), string.digits, string.whitespace + chr(PADDING))
 _TRAITS = np.vstack(
-    [[[chr(code) in family for code in range(OTHER + 1)] for family in _FAMILIES], np.eye(OTHER + 1)]
+    [[[chr(code) in kin for code in range(OTHER + 1)] for kin in _FAMILIES], np.eye(OTHER + 1)]
 ).astype(np.float32)
 _TRAITS[len(_FAMILIES) :] *= np.where(_TRAITS[: len(_FAMILIES)].any(axis=0), 0.15, 1)
 
@@ -161,6 +161,7 @@ def _crf_gradients(
         backward[t - 1] = moves @ (evidence[t] * backward[t])
 
     truth = (tags[:, None] == np.arange(n_tags)[:, None]).astype(float)
-    expected_moves = moves * (forward[:-1] @ (evidence * backward)[1:].transpose(0, 2, 1)).sum(axis=0)
+    future = (evidence * backward)[1:].transpose(0, 2, 1)
+    expected_moves = moves * (forward[:-1] @ future).sum(axis=0)
     true_moves = (truth[:-1] @ truth[1:].transpose(0, 2, 1)).sum(axis=0)
     return (forward * backward - truth).astype(scores.dtype), expected_moves - true_moves

@@ -31,7 +31,7 @@ _DIGESTS = (
 def format_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` in the chat template.
 
-    A conversation becomes one row with its ``text`` and the ``loss_spans`` of the assistant's words.
+    A conversation becomes one row with its ``text`` and the ``loss_spans`` of the assistant's text.
     One with more than ``turns_per_part`` turns is not ``whole``: it becomes several such rows, made
     by different tasks, in the order of ``part``.
     """

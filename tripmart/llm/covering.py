@@ -44,7 +44,8 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     visits = visits.where(F.col("anchor") <= F.col("home")).select("anchor", "fingerprint")
 
     met = visits.join(residents.hint("shuffle_hash"), "anchor")
-    close = met.where(F.bit_count(fingerprint.bitwiseXOR(F.col("resident"))).between(1, max_distance))
+    distance = F.bit_count(fingerprint.bitwiseXOR(F.col("resident")))
+    close = met.where(distance.between(1, max_distance))
     if max_distance < 2 * COVERING_RADIUS:
         return close.select("fingerprint", "resident")
     # The residents of an anchor are all close to each other, so one link to them stands for all.

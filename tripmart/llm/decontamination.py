@@ -85,7 +85,8 @@ def drop_contaminated(
 def _windows(docs: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
     """The ``start`` and ``words`` of every item-sized window that could be similar to an item."""
     places = materialize(_promising_places(docs, items, rules), "places")
-    wanted = places.groupBy(*IDENTITY).agg(F.collect_list(F.struct("start", "size")).alias("places"))
+    place = F.struct("start", "size")
+    wanted = places.groupBy(*IDENTITY).agg(F.collect_list(place).alias("places"))
     texts = docs.select("doc_id", "text")
     suspects = stored_lookup(places.select(*IDENTITY).distinct(), "suspects")
     texts = texts.join(suspects, is_document(texts, suspects), "left_semi").distinct()
@@ -170,7 +171,7 @@ def _simhash(shingles: Column) -> Column:
 def _within_radius(windows: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
     """Each window once with every ``item`` of its size whose fingerprint is within the radius.
 
-    Two such fingerprints differ in at most ``radius // blocks`` bits in one of their blocks. So each
+    Two such fingerprints differ in at most ``radius // blocks`` bits in some block. So each
     block of an item is indexed under all values that near, and a window needs one probe per block.
     """
     slack = rules.radius // rules.blocks
@@ -191,7 +192,8 @@ def _within_radius(windows: DataFrame, items: DataFrame, rules: MatchRules) -> D
         .withColumn("value", F.col("value").bitwiseXOR(F.col("flip")))
         .drop("flip")
     )
-    met = windows.select("*", each_block).join(broadcast_if_small(index), ["size", "block", "value"])
+    probes = windows.select("*", each_block)
+    met = probes.join(broadcast_if_small(index), ["size", "block", "value"])
 
     difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
     agreeing = F.array(*[F.bit_count(value) <= slack for value in block_values(difference)])
@@ -209,7 +211,7 @@ def _verified(candidates: DataFrame, items: DataFrame, rules: MatchRules) -> Dat
     entries = items.select("item", F.inline(_numbered(F.col("shingles"))))
     spread = entries.where(F.col("copy") == 0).groupBy("shingle").count()
     weight = F.log1p(n_items / F.col("count")) / F.log1p(F.lit(n_items))
-    weights = entries.join(spread, "shingle").select("item", "shingle", "copy", weight.alias("weight"))
+    weights = entries.join(spread, "shingle").withColumn("weight", weight).drop("count")
     totals = weights.groupBy("item").agg(F.sum("weight").alias("item_weight"))
     weights = stored_lookup(weights.join(totals, "item"), "weights")
 

@@ -24,7 +24,8 @@ def identity() -> list[Column]:
 
 def is_document(docs: DataFrame, keys: DataFrame) -> Column:
     """The condition that joins documents to rows with their ``IDENTITY``."""
-    return docs["doc_id"].eqNullSafe(keys["doc_id"]) & (text_hash(docs["text"]) == keys["text_hash"])
+    same_text = text_hash(docs["text"]) == keys["text_hash"]
+    return docs["doc_id"].eqNullSafe(keys["doc_id"]) & same_text
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

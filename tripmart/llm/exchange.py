@@ -37,7 +37,7 @@ def sender() -> Column:
 
 @dataclass(frozen=True)
 class _Space:
-    """Fingerprints have ``bits`` bits, of which all but the lowest ``local_bits`` name the owner."""
+    """Of a fingerprint's ``bits``, all but the lowest ``local_bits`` name its owner."""
 
     bits: int
     local_bits: int

@@ -48,7 +48,7 @@ class Hmm:
         return totals[np.argsort(order)]
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Per state, in rows: each symbol's emissions, the starts, and the moves from each state."""
+        """A column per state; rows for each symbol, the start, and the moves from each state."""
         packed, alive, _ = _by_time(symbols, lengths)
         model = Hmm(*[p.astype(np.float32) for p in (self.initial, self.transition, self.emission)])
         steps = list(model._forward(packed, alive))

@@ -59,7 +59,8 @@ def _minimizers(block: np.ndarray, window: int) -> np.ndarray:
     """The position of each window's anchor. The leftmost wins a tie."""
     hashes, covered = block.astype(np.uint32), 1
     while covered < anchor_length(window):
-        hashes = (hashes[:-covered] * np.uint32(0x9E3779B1) + hashes[covered:]) * np.uint32(0x85EBCA6B)
+        hashes = hashes[:-covered] * np.uint32(0x9E3779B1) + hashes[covered:]
+        hashes *= np.uint32(0x85EBCA6B)
         hashes ^= hashes >> 15
         covered *= 2
     least = hashes << 16 | np.arange(len(hashes), dtype=np.uint32)

@@ -43,7 +43,8 @@ def repetition_rates(sources: DataFrame, total_share: float, max_rate: float) ->
     if all are full. A source without words or without a positive weight gets nothing.
     """
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
-    sources = materialize(sources.select("source", "source_size", weight.alias("weight")), "weights")
+    sources = sources.select("source", "source_size", weight.alias("weight"))
+    sources = materialize(sources, "weights")
     ceiling = F.col("source_size") * float(max_rate)
     target = F.least(ceiling, F.col("weight") * _fill_level(sources, ceiling, total_share))
     rate = F.coalesce(F.try_divide(target, F.col("source_size")), F.lit(0.0))

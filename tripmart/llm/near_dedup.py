@@ -2,7 +2,7 @@
 
 Words are the runs between ASCII white space, with A to Z lower-cased. Each shingle votes with its
 XXH64, repeats included, and a bit is set if over half the votes have it. A text with fewer words
-than a shingle is one shingle. One without words, or null, has fingerprint 0 and links like any other.
+than a shingle is one shingle. One without words, or null, has the ordinary fingerprint 0.
 
 Documents belong together if a chain of close fingerprints joins them. Copies are reduced to one
 fingerprint before any comparison. An empty table gives an empty result.
@@ -78,7 +78,7 @@ def drop_near_duplicates(
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's identity and ``fingerprint``, and the least fingerprint of its group as ``root``."""
+    """Each row's identity and ``fingerprint``, and its group's least fingerprint as ``root``."""
 
     def fingerprints(texts: pa.Array) -> list[list[int]]:
         return [[simhash(text, shingle_words) for text in texts.to_pylist()]]

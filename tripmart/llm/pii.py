@@ -71,7 +71,8 @@ class Tagger:
         disputed[last_windows] = False
         edges = run_starts(disputed)
         for first, last in zip(edges[disputed[edges]], edges[1:][disputed[edges[:-1]]]):
-            cores = [lot[_IN_CORE].transpose(2, 0, 1) for lot in self._scores(windows[first : last + 1])]
+            stretch = self._scores(windows[first : last + 1])
+            cores = [lot[_IN_CORE].transpose(2, 0, 1) for lot in stretch]
             joined = np.concatenate(cores).reshape(-1, len(transitions), 1)
             tags[first : last + 1] = bilstm_crf.viterbi(joined, transitions).reshape(-1, _CORE)
         return tags.ravel()
@@ -95,7 +96,8 @@ def train_tagger(
     """
     origin = F.col("origin")
     origins = F.sequence(F.lit(0), F.length("text") - 1, F.lit(TRAINING_WIDTH))
-    inside = F.filter("spans", lambda s: (s["end"] > origin) & (s["start"] < origin + TRAINING_WIDTH))
+    beyond = origin + TRAINING_WIDTH
+    inside = F.filter("spans", lambda span: (span["end"] > origin) & (span["start"] < beyond))
     excerpts = (
         labelled.where(F.length("text") > 0)
         .select("text", "spans", F.explode(origins).alias("origin"))

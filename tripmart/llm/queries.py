@@ -55,7 +55,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = docs.select("doc_id", "source", mixing.word_count().alias("size"))
     allotted = mixing.allot_copies(sized, mix_rates(sized, F.col("size")))
     taken = (F.col("copies") * F.col("doc.size")).alias("taken")
-    return allotted.select("doc.doc_id", "doc.size", "source_size", "target", taken, "source", "copies")
+    return allotted.select("doc.doc_id", "doc.size", "source_size", "target", taken, "source")
 
 
 def mix_rates(docs: DataFrame, size: Column) -> DataFrame:

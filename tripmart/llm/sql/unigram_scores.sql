@@ -1,6 +1,7 @@
 WITH folded AS (
     SELECT doc_id, held_out,
-           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+           translate(coalesce(text, ''),
+               'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
 ), tokens AS (
     SELECT doc_id, held_out,

@@ -48,7 +48,8 @@ def repeat_groups(
         doc, version, start = (pieces[name].to_numpy() for name in _PLACE)
         for repeats, first in _with_firsts(pieces, found):
             string = repeats.string
-            place = [doc[string], version[string], (start[string] + repeats.offset).astype(np.int32)]
+            starts = (start[string] + repeats.offset).astype(np.int32)
+            place = [doc[string], version[string], starts]
             earliest = pa.StructArray.from_arrays([column[first] for column in place], _PLACE)
             yield [*place, np.repeat(repeats.length, repeats.count), earliest]
 

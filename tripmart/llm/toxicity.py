@@ -144,7 +144,8 @@ def _score(features: Column, model: SeverityModel) -> Column:
     used = {name: weight for name, weight in model.weights.items() if weight}
     weights = F.from_json(F.lit(json.dumps(used)), "map<string, double>")
     start = -model.allowance * _bulk(features)
-    return F.aggregate(_only(features, list(used)), start, lambda total, name: total + weights[name])
+    present = _only(features, list(used))
+    return F.aggregate(present, start, lambda total, name: total + weights[name])
 
 
 def _bulk(features: Column) -> Column:

@@ -1,7 +1,7 @@
 """Counting the tokens of a corpus, and looking up each document's tokens in those counts.
 
 Tokens are the runs between ASCII white space, with A to Z lower-cased, and then one end token. The
-counts grow with the corpus and stay a table. Only a lexicon of fixed size, the most frequent tokens,
+counts grow with the corpus and stay a table. Only a lexicon of fixed size, the commonest tokens,
 travels with the tasks. So the tokens that would be hot keys never reach the join with the counts.
 """
 
@@ -100,7 +100,9 @@ def add_unlisted(rows: DataFrame, encoded: DataFrame, vocabulary: Vocabulary) ->
         encoded.select("row", F.explode("unlisted").alias("token"))
         .join(vocabulary.counts, "token")
         .groupBy("row")
-        .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("logs"))
+        .agg(
+            F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("logs")
+        )
     )
     rows = rows.join(found, "row", "left").fillna(0, ["n_found", "logs"])
     n_known = F.col("n_known") + F.col("n_found")
