@@ -38,13 +38,15 @@ def test_a_trip_that_is_sent_again_is_not_late(spark):
 def test_missing_and_thin_days_are_found(spark):
     sizes = dict.fromkeys(range(1, 30), 8) | {3: 0, 4: 1, 5: 2}
     rows = [record(datetime(2024, 2, day)) for day, size in sizes.items() for _ in range(size)]
-    gaps = values(coverage.thin_days(raw_frame(spark, rows)), "full_date", "raw_rows", "typical_rows")
+    thin = coverage.thin_days(raw_frame(spark, rows))
+    gaps = values(thin, "full_date", "raw_rows", "typical_rows")
     assert gaps == [(date(2024, 2, 3), 0, 8), (date(2024, 2, 4), 1, 8)]
 
 
 def test_a_change_of_rules_gains_and_loses_trips(spark):
     rows = [record(), record(seconds=90), record(seconds=600, passenger_count=0, tip_amount=0.0)]
-    impact = audits.rule_impact(raw_frame(spark, rows), TripRules(passengers=(0, 6), minutes=(2, 120)))
+    proposed = TripRules(passengers=(0, 6), minutes=(2, 120))
+    impact = audits.rule_impact(raw_frame(spark, rows), proposed)
     assert impact.collect() == [(2024, 1, 2, 2, 1, 1, 52.0, 47.0)]
 
 
@@ -60,7 +62,8 @@ def test_key_usage_shows_defaults_and_unknown_values(spark, zones):
 def test_a_repeated_id_is_counted_exactly_across_partitions(spark):
     trip = fact_rows(staged_frame(spark, [record()])).drop("year", "month")
     places = [(2023, 12)] * 2 + [(2024, 1)] * 30 + [(2024, 2)] * 9
-    spread = trip.select("*", F.inline(F.array(*[F.struct(F.lit(y).alias("year"), F.lit(m).alias("month")) for y, m in places])))
+    spread = trip.withColumn("place", F.explode(F.lit([list(place) for place in places])))
+    spread = spread.withColumns({"year": F.col("place")[0], "month": F.col("place")[1]})
     (found,) = fact_gate.repeated_ids(spread.repartition(8)).collect()
     assert found[1:] == (41, 3, 2, 30, "2023-12", "2024-02", 1)
 
@@ -70,7 +73,8 @@ def test_refunds_are_matched_to_their_trips(spark):
     rows = [record(seconds=seconds) for seconds in (60, 70, 80)]
     rows += [record(seconds=s, total_amount=total, payment_type=4) for s, total in refunds]
     found = audits.reversals(raw_frame(spark, rows))
-    assert values(found, "refund", "reversal_rows", "fully_reversed") == [(10, 1, False), (26.5, 2, True)]
+    columns = ("refund", "reversal_rows", "fully_reversed")
+    assert values(found, *columns) == [(10, 1, False), (26.5, 2, True)]
 
 
 def test_totals_are_compared_with_their_charges(spark):
@@ -83,7 +87,7 @@ def test_a_delivery_adds_removes_and_amends_trips(spark):
     may = datetime(2024, 5, 1)
     original = raw_frame(spark, [record(seconds=seconds) for seconds in (60, 70, 80)])
     totals = {60: 26.5, 70: 30.0, 90: 9.0}
-    delivery = [record(seconds=s, total_amount=total, delivered_at=may) for s, total in totals.items()]
+    delivery = [record(seconds=s, total_amount=t, delivered_at=may) for s, t in totals.items()]
     changes = delivery_changes(original, raw_frame(spark, delivery))
     assert values(changes, "change_type", "changed_columns", "old_total", "new_total") == [
         ("added", None, None, 9.0),

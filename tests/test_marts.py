@@ -54,6 +54,7 @@ def test_subtotals_add_trips_but_count_a_route_once(spark, zones):
 
 def test_a_spike_is_measured_against_the_weeks_that_have_data(spark):
     pickups = {1: 2, 15: 4, 22: 9}
-    records = [record(datetime(2024, 1, day, 8, n)) for day, size in pickups.items() for n in range(size)]
+    starts = [datetime(2024, 1, day, 8, n) for day, size in pickups.items() for n in range(size)]
+    records = map(record, starts)
     spikes = demand_spikes(staged_frame(spark, records))
     assert spikes.collect() == [(10, datetime(2024, 1, 22, 8), 9, 2, 3.0, 3.0)]

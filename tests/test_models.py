@@ -86,10 +86,10 @@ def test_nothing_is_learned_from_held_out_trips(spark, zones):
 
 def test_any_two_vendors_can_differ_in_their_chance_of_a_tip(spark, zones):
     rows = [
-        row
+        row | {"payment_type": 1}
         for vendor, tip in [(1, 0.0), (65, 5.0)]
         for month, count in [(1, 40), (12, 1)]
-        for row in month_of_records(2024, month, count, payment_type=1, vendorid=vendor, tip_amount=tip)
+        for row in month_of_records(2024, month, count, vendorid=vendor, tip_amount=tip)
     ]
     scored = predict_tipping(staged_frame(spark, rows), zones, CUTOFF)
     (_, stingy), (_, generous) = values(scored, "tipped", "tip_probability")

@@ -44,10 +44,12 @@ def test_bad_files_fail_alone_and_are_loaded_once_sound_ones_come(lake, publish,
     recorded = values(lake.load_failures.read(), "month", "missing_column")
     assert recorded == [(2, None), (3, None), (4, "passenger_count"), (6, None)]
 
-    succeeded = data_files(lake.compact.path) | data_files(f"{lake.raw_dir}/source_year=2024/source_month=1")
+    january = f"{lake.raw_dir}/source_year=2024/source_month=1"
+    succeeded = data_files(lake.compact.path) | data_files(january)
     for month in range(1, 6):
         publish(month)
-    assert load(retry=True) == [("kept", 3), *[("staged", 3)] * 3, ("kept", 3), ("source_present", 0)]
+    retried = [("kept", 3), *[("staged", 3)] * 3, ("kept", 3), ("source_present", 0)]
+    assert load(retry=True) == retried
     assert values(lake.load_failures.read(), "month") == [6]
     assert succeeded < data_files(lake.compact.path) | data_files(lake.raw_dir)
 

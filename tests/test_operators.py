@@ -134,5 +134,6 @@ def test_gaps_are_filled_for_each_group(spark):
 
 def test_all_repeated_keys_are_found_null_included(spark):
     keys = [("a",), ("A",), ("b",), ("b",), ("",), (None,), (None,)]
-    repeats = flag_possible_repeats(literal_frame(spark, keys, schema_of(key=STRING)), ["key"], "is")
+    rows = literal_frame(spark, keys, schema_of(key=STRING))
+    repeats = flag_possible_repeats(rows, ["key"], "is")
     assert values(repeats.where(F.col("is")), "key") == [None, None, "b", "b"]

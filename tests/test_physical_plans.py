@@ -48,7 +48,7 @@ def test_staging_combines_copies_then_shuffles_once_then_hashes(spark, sample_di
     "query",
     [quality.duplicate_trip_audit, quality.fact_key_and_volume_checks, quality.repeated_trip_ids],
 )
-def test_a_report_of_repeats_combines_copies_and_shuffles_trips_once(spark, sample_dir, plan_of, query):
+def test_a_report_of_repeats_combines_copies_and_shuffles_once(spark, sample_dir, plan_of, query):
     with settings(spark, NO_AUTOMATIC_BROADCASTS):
         plan = plan_of(query(spark, sample_dir))
     _, before = re.split(r"Exchange hashpartitioning\([^)]*(?:trip_id|tpep_pickup)", plan)

@@ -181,7 +181,8 @@ def test_twenty_batches_into_one_month_give_what_one_batch_does(spark, tmp_path)
     for number in range(20):
         midnights = [datetime(2024, 1, chance.randint(5, 6)) for _ in range(3)]
         pickups = [day + timedelta(minutes=8 * chance.randint(-3, 3)) for day in midnights]
-        rows = [record(at, total_amount=chance.choice([9.0, 30.0]), delivered_at=JUNE) for at in pickups]
+        totals = [{"total_amount": chance.choice([9.0, 30.0])} for _ in pickups]
+        rows = [record(at, delivered_at=JUNE, **total) for at, total in zip(pickups, totals)]
         pq.write_table(raw_frame(spark, rows).toArrow(), inbox / f"{number}.parquet")
 
     def start(name, files):
@@ -233,7 +234,7 @@ def test_trips_appended_just_before_a_stop_are_not_appended_twice(feed, lake, mo
 def test_a_batch_that_comes_again_after_it_was_applied_changes_no_file(feed, lake, monkeypatch):
     start = StreamState.start
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StreamState, "start", lambda s, rows, handle, _: start(s, rows, then_stop(handle)))
+        patch.setattr(StreamState, "start", lambda s, rows, f, _: start(s, rows, then_stop(f)))
         feed([record()], layers.maintain_staged, lake.staged)
     files = data_files(lake.staged.path)
     feed([record(passenger_count=0)], layers.maintain_staged, lake.staged)

@@ -77,7 +77,8 @@ def test_a_month_that_a_rebuild_drops_leaves_the_fact(loaded, raw, zones):
 
 
 def test_a_reload_of_the_year_empties_a_month_and_fails_it(spark, lake, zones):
-    rows = [row | {"passenger_count": 2 + (row["source_month"] == 2)} for row in year_of_records(2024)]
+    rows = [row for row in year_of_records(2024) if row["source_month"] != 2]
+    rows += month_of_records(2024, 2, passenger_count=3)
     sources, policy = [raw_frame(spark, rows)], LoadPolicy(RawLimits(min_rows=2), min_fact_rows=3)
     loads.catch_up(lake, sources, zones, [JANUARY, FEBRUARY])
     stricter = replace(policy, rules=TripRules(passengers=(1, 2)))
@@ -135,7 +136,8 @@ def test_a_repair_that_stopped_in_its_swap_loses_nothing(spark, lake, awkward_di
 def test_a_migration_survives_a_stop_and_spares_sound_months(loaded, stopped_in_swap):
     original = loaded.fact.read().toArrow()
     from_monday = F.col("pickup_time_id") - 20
-    loaded.fact.rewrite_months(loaded.fact.read([JANUARY]).withColumn("pickup_time_id", from_monday))
+    legacy = loaded.fact.read([JANUARY]).withColumn("pickup_time_id", from_monday)
+    loaded.fact.rewrite_months(legacy)
     february = data_files(f"{loaded.fact.path}/year=2024/month=2")
 
     stopped_in_swap(loaded.fact, migration.migrate_time_keys, loaded)
@@ -161,7 +163,8 @@ def test_zone_editions_can_be_added_in_any_order_and_again(lake, zones):
 
     first = zones.where("locationid <= 2")
     renamed = first.where("locationid = 1").withColumn("zone_name", F.lit("zone 1"))
-    for rows in (edition(5, first), first, edition(3, renamed), edition(2, first), edition(3, renamed)):
+    last, unchanged = edition(5, first), edition(2, first)
+    for rows in (last, first, edition(3, renamed), unchanged, edition(3, renamed)):
         curation.add_zone_editions(lake, rows)
     march, may = date(2024, 3, 1), date(2024, 5, 1)
     assert values(lake.zone_history.read(), "locationid", "version", "valid_from", "valid_to") == [

@@ -64,7 +64,8 @@ def _land_files(lake: Lake, template: str, months: list[Month]) -> tuple[list[Mo
     """The months that landed, and those whose files turned out to be damaged."""
 
     def land(files: list[DataFrame]) -> list[Month]:
-        return [m for rows in as_layouts(files) for m in lake.raw.replace_months(rows, clustered=True)]
+        written = [lake.raw.replace_months(rows, clustered=True) for rows in as_layouts(files)]
+        return [month for months in written for month in months]
 
     def open_file(month: Month) -> DataFrame | None:
         return _unless_damaged(read_monthly_file, lake.spark, template, month)

@@ -108,5 +108,6 @@ def refile_strays(
 
 
 def _refuse_to_undo(corrected: dict[Month, str], months: Iterable[Month]) -> None:
-    if undone := [f"{month} ({corrected[month]})" for month in sorted(months) if month in corrected]:
+    undone = [f"{month} ({corrected[month]})" for month in sorted(months) if month in corrected]
+    if undone:
         raise TripmartError(f"staging would discard the corrections of {', '.join(undone)}")

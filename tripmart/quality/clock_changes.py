@@ -23,7 +23,9 @@ def distorted_trips(raw: DataFrame, time_zone: str, rules: TripRules = TRIP_RULE
         .when(at_pickup != at_dropoff, "crosses_change")
     )
     readings = F.flatten(
-        F.transform(at_pickup, lambda a: F.transform(at_dropoff, lambda b: metered_seconds() + a - b))
+        F.transform(
+            at_pickup, lambda a: F.transform(at_dropoff, lambda b: metered_seconds() + a - b)
+        )
     )
     forward = F.filter(readings, lambda seconds: seconds >= 0)
     wall, true = F.col("wall_minutes"), F.col("true_minutes")

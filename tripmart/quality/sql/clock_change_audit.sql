@@ -11,7 +11,10 @@ WITH records AS (
         UNION ALL SELECT 'raw_trips_recent', * FROM raw_trips_recent)
     WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
 ),
-read AS (SELECT *, flatten([[seconds + 3600 * (b - a) FOR b IN ends] FOR a IN starts]) AS readings FROM records)
+read AS (
+    SELECT *, flatten([[seconds + 3600 * (b - a) FOR b IN ends] FOR a IN starts]) AS readings
+    FROM records
+)
 SELECT source_table, source_year, source_month, vendorid, tpep_pickup_datetime,
     tpep_dropoff_datetime, pulocationid, dolocationid,
     CASE WHEN len(readings) = 0 THEN 'skipped_time' WHEN len(readings) > 1 THEN 'ambiguous_time'
@@ -20,6 +23,7 @@ SELECT source_table, source_year, source_month, vendorid, tpep_pickup_datetime,
     coalesce(list_min([s FOR s IN readings IF s >= 0]), list_max(readings)) / 60 AS true_minutes,
     wall_minutes <> true_minutes AS distorted,
     CASE (true_minutes BETWEEN 1 AND 120)::INTEGER - (wall_minutes BETWEEN 1 AND 120)::INTEGER
-        WHEN 1 THEN 'wrongly_rejected' WHEN -1 THEN 'wrongly_accepted' WHEN 0 THEN 'none' END AS effect
+        WHEN 1 THEN 'wrongly_rejected' WHEN -1 THEN 'wrongly_accepted' WHEN 0 THEN 'none'
+    END AS effect
 FROM read
 WHERE readings <> [seconds]

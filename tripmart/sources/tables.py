@@ -58,7 +58,8 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, column: str) -> None:
         """Keep a folder for each value of ``column``, and replace those that ``rows`` have."""
-        self._replace_folders(self._checked(rows).hint("rebalance", column).write.partitionBy(column))
+        writer = self._checked(rows).hint("rebalance", column).write
+        self._replace_folders(writer.partitionBy(column))
 
     def create(self, rows: DataFrame, **overwrite_options) -> bool:
         """Write the table unless it is there, and say whether it was written.

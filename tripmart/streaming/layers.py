@@ -105,7 +105,7 @@ def _compare(
 ) -> tuple[DataFrame, list[date]]:
     """The staged trips that first came in ``batch``, and the days on which it beat an earlier copy.
 
-    Copies are compared in the journal and not with the stored rows, whose narrowed amounts could tie
+    Copies are compared in the journal and not with the stored rows, whose narrowed amounts may tie
     where the reported ones do not.
     """
     copy = F.struct(*SURVIVOR_ORDER)

@@ -45,9 +45,12 @@ def maintain_busy_spells(
     slots = Journal(raw.sparkSession, f"{state.folder}/slots", _SLOTS, "hour_start")
     pieces = DailyTable(raw.sparkSession, f"{state.folder}/pieces", _PIECES, time="date")
 
+    def pieces_of(days: list[date]) -> DataFrame:
+        return _pieces(slots.newest(days, _SLOT_KEY), max_gap)
+
     def update(change: Change) -> None:
         slots.record(_slots(change.rows(), max_gap), change.batch)
-        pieces.replace_days(change.days, lambda days: _pieces(slots.newest(days, _SLOT_KEY), max_gap))
+        pieces.replace_days(change.days, pieces_of)
         joined = merge_spans(pieces.read().where("at_edge"), ["pulocationid"], max_gap)
 
         def spells_of(days: list[date]) -> DataFrame:

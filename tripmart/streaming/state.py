@@ -74,7 +74,8 @@ class StreamState:
         def handle(batch: DataFrame, batch_id: int) -> None:
             earlier_months = set(journal.log.months())
             foreign = set(shared.months()) - earlier_months if shared else set()
-            if foreign and (clashes := foreign & set(months_in(batch.withColumns(period_of(time))))):
+            dated = batch.withColumns(period_of(time))
+            if foreign and (clashes := foreign.intersection(months_in(dated))):
                 raise TripmartError(f"another job wrote {min(clashes)} of {shared.path}")
             journal.record(batch, batch_id, clustered=mode == "append")
 
