@@ -58,6 +58,17 @@ def test_declared_furniture_goes_even_if_it_is_prose():
     assert main_text(page).split("\n\n") == ["Flood", PROSE, KEYWORDS]
 
 
+def test_unnamed_comments_go_but_a_body_apart_from_its_lead_stays():
+    story = f"<div><h1>Flood</h1><p>{PROSE}<p>{PROSE}</div>"
+    assert main_text(f"{story}<div><p>{OTHER}</div>").split("\n\n") == ["Flood", PROSE, PROSE]
+    assert main_text(story + f"<div><p>{OTHER}</div>" * 3).count(OTHER) == 3
+
+
+def test_a_headline_carries_a_page_without_prose():
+    page = f"<div>{MENU}</div><div><h1>Offers</h1><p>{KEYWORDS}<p>Now.</div><div>&copy; Mill</div>"
+    assert main_text(page).split("\n\n") == ["Offers", KEYWORDS, "Now."]
+
+
 def test_a_form_around_the_whole_page_hides_nothing():
     page = f"<form><nav>{MENU}</nav><h1>Flood</h1><p>{PROSE}</form>"
     assert main_text(page) == f"Flood\n\n{PROSE}"

@@ -70,7 +70,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = _eligible(split_blocks(html))
-    labels = _inherit(blocks, [classify(block, rules) for block in blocks])
+    labels = [classify(block, rules) for block in blocks]
+    story = _around_headline(blocks, labels)
+    blocks, labels = blocks[story], _inherit(blocks, labels)[story]
     return "\n\n".join(b.text for b, label in zip(blocks, labels) if label is Label.CONTENT)
 
 
@@ -78,6 +80,8 @@ def classify(block: Block, rules: BlockRules) -> Label:
     """The first pass: what a block looks like on its own."""
     if block.link_density > rules.max_link_density:
         return Label.BOILERPLATE
+    if block.place.tag == "h1":
+        return Label.LIKELY
     if len(block.text) < rules.short_length:
         return Label.UNCLEAR
     words = block.text.lower().split()
@@ -119,6 +123,25 @@ def _page_wrapper(blocks: Sequence[Block]) -> tuple[str, int] | None:
     return around if 2 * inside > sum(len(block.text) for block in blocks) else None
 
 
+def _around_headline(blocks: Sequence[Block], labels: Sequence[Label]) -> slice:
+    """Where no article is marked, the element that joins the headline to the content after it.
+
+    If it holds most of the content, the prose elsewhere is comments and notices. Otherwise, all.
+    """
+    content = [at for at, label in enumerate(labels) if label is Label.CONTENT]
+    headlines = [at for at in range(max(content, default=0)) if blocks[at].place.tag == "h1"]
+    if not headlines or blocks[0].place.mark == IN_ARTICLE:
+        return slice(None)
+    headline = headlines[-1]
+    opening = next(at for at in content if at > headline)
+    depth = min(block.shared_depth for block in blocks[headline + 1 : opening + 1])
+    breaks = [at for at, block in enumerate(blocks) if block.shared_depth < depth]
+    first = max((at for at in breaks if at <= headline), default=0)
+    end = min((at for at in breaks if at > headline), default=len(blocks))
+    balance = sum(len(blocks[at].text) * (1 if first <= at < end else -1) for at in content)
+    return slice(first, end) if balance >= 0 else slice(None)
+
+
 def _inherit(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
     """The second pass. On a page without certain content, likely content stands in for it."""
     if Label.CONTENT not in labels:

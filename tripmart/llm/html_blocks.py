@@ -147,7 +147,9 @@ def _enter(outer: Place, tag: str, attributes: str, position: int) -> Place:
     """The place inside a new element."""
     block, depth, furniture, mark, mark_depth, linked, hidden = outer
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    is_furniture = tag in _FURNITURE or _named_as_furniture(values)
+    # Names on headings and within code say what the text is about, not what it is for.
+    has_purpose = tag not in HEADINGS and block != "pre"
+    is_furniture = tag in _FURNITURE or (has_purpose and _named_as_furniture(values))
     linked |= tag == "a" and "href" in values
     hidden |= tag in _NOT_PROSE or "hidden" in values
     hidden |= "style" in values and bool(_INVISIBLE.search(values["style"]))
