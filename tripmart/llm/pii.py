@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm import bilstm_crf
-from tripmart.llm.batches import derive, ranges, run_starts
+from tripmart.llm.batches import derive, run_starts
 from tripmart.llm.documents import whole_text
 from tripmart.llm.pii_patterns import KINDS, Span, pattern_matches
 
@@ -42,22 +42,23 @@ class Tagger:
         # The last core of a text ends in padding, so no window sees two texts.
         cores = (lengths + _MARGIN) // _CORE + 1
         starts = (np.cumsum(cores) - cores) * _CORE
-        characters = ranges(starts, lengths)
         codes = np.full(cores.sum() * _CORE + 2 * _MARGIN, bilstm_crf.PADDING, np.uint8)
-        codes[characters + _MARGIN] = _codes("".join(texts))
+        is_text = np.zeros(cores.sum() * _CORE, bool)
+        for text, start in zip(texts, starts.tolist()):
+            codes[_MARGIN + start :][: len(text)] = _codes(text)
+            is_text[start : start + len(text)] = True
         windows = sliding_window_view(codes, _CORE + 2 * _MARGIN)[::_CORE].copy()
         last_windows = np.cumsum(cores) - 1
         windows[last_windows, -_MARGIN:] = bilstm_crf.PADDING
 
         tags = self._decode(windows, last_windows)
-        tagged = np.zeros(len(tags) + 1, bool)
-        tagged[characters + 1] = tags[characters] > 0
+        edges = np.flatnonzero(np.diff(is_text & (tags > 0), prepend=False))
         found = [[] for _ in texts]
-        for start, end in np.flatnonzero(np.diff(tagged)).reshape(-1, 2).tolist():
+        for start, end in edges.reshape(-1, 2).tolist():
             if end - start >= self.min_span:
-                text = np.searchsorted(starts, start, side="right") - 1
-                kind, origin = np.bincount(tags[start:end]).argmax() - 1, int(starts[text])
-                found[text].append(Span(self.kinds[kind], start - origin, end - origin))
+                row = np.searchsorted(starts, start, side="right") - 1
+                kind, origin = np.bincount(tags[start:end]).argmax() - 1, int(starts[row])
+                found[row].append(Span(self.kinds[kind], start - origin, end - origin))
         return found
 
     def _decode(self, windows: np.ndarray, last_windows: np.ndarray) -> np.ndarray:
