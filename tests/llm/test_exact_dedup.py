@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, bag, plan_of, prose, stored
 from tests.support.compare import assert_same_table, run_sql
-from tripmart import session
+from tripmart import scratch, session
 from tripmart.llm import golomb, queries
 from tripmart.llm.exact_dedup import drop_copies, mark_copies
 from tripmart.llm.exchange import exchange, sender
@@ -42,7 +43,7 @@ def test_the_exchange_clears_unique_hashes_and_never_a_repeated_one(spark):
     repeated = unique[:20]
     rows = stored(spark, [(value,) for value in [unique[0], *unique, *repeated]], "hash long")
     rows = rows.select(sender(), "hash")
-    answers = exchange(rows, lambda batch: batch["hash"].to_numpy(), 3000)
+    answers = exchange(rows, lambda batch: [batch["hash"].to_numpy()], 3000)
     for sender_id, own in rows.toArrow().to_pandas().groupby("sender"):
         hashes = own["hash"].to_numpy()
         suspects, truth = answers.suspect(sender_id, hashes), np.isin(hashes, repeated)
@@ -73,6 +74,16 @@ def test_one_row_per_text_stays_even_if_the_input_is_split_anew(spark):
     assert "Join" not in plan_of(kept)
 
 
+def test_a_shared_folder_that_only_spark_can_read_changes_no_result(spark, tmp_path):
+    docs = stored(spark, [(1, "a"), (2, "a"), (3, "b")]).withColumn("tags", F.expr("map(1, 2)"))
+    mounted = {"fs.viewfs.mounttable.shared.link./work": tmp_path.as_uri()}
+    with session.settings(spark, mounted), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "shared_folder", lambda _: "viewfs://shared/work")
+        with pytest.warns(UserWarning, match="all rows will be shuffled"):
+            kept = drop_copies(docs)
+    assert sorted(kept.collect()) == [(2, "a", {1: 2}), (3, "b", {1: 2})]
+
+
 def test_empty_table(spark):
     docs = stored(spark, [])
     assert mark_copies(docs).collect() == drop_copies(docs).collect() == []

@@ -40,7 +40,7 @@ def tangled_corpus():
     passage, line = prose("passage", 60), prose("line", 30)[:97]
     texts = [*ODD_TEXTS[:-1], "ab" * 300, "\x00" * 150, "é" * 70, passage[:99], passage[:100]]
     texts += [f"{prose(n, n % 9)}{line}{prose(-n % 7, 9)}" for n in range(30)]
-    texts += [passage] * 12
+    texts += [passage] * 12 + ["ba" * 200, "x" + "abc" * 90 + "y" + "abc" * 70, "\x00" * 99]
     for n in range(20):
         cut = chance.randrange(len(passage))
         texts.append(prose(n + 50, n) + passage[:cut] + "ü" + passage[cut + n % 3 :])
@@ -73,10 +73,10 @@ def test_the_stack_scan_gives_all_maximal_repeats_with_all_occurrences(text, min
 
 @pytest.mark.parametrize("window", [1, 7, 100])
 def test_each_window_is_in_one_piece_and_equal_windows_agree_on_their_anchor(window):
-    texts = ["", prose(0, 9000), "", "x" * 300, "ab", prose(0, 9000)[777:], ""]
+    texts = ["", prose(0, 30_000), "", "x" * 300, "ab", prose(0, 30_000)[777:], ""]
     data, offsets = flat_bytes(pa.array(texts))
     starts, anchors = [], defaultdict(set)
-    for _, start, end, lead, anchor in zip(*cut_pieces(data, offsets, window)):
+    for _, start, end, lead, anchor in np.hstack([*cut_pieces(data, offsets, window)]).T.tolist():
         for at in range(start, end - window + 1):
             starts.append(at)
             anchors[data[at : at + window].tobytes()].add((anchor, start + lead - at))
@@ -91,18 +91,20 @@ def test_removal_equals_brute_force_however_shards_are_split(spark, length, max_
     assert results(found) == bag(window_by_window(rows, length))
 
 
-def test_groups_hold_every_occurrence_and_cover_the_passage(spark):
-    passage = prose("passage", 80)
+@pytest.mark.parametrize("max_shard", [4096, 2])
+def test_a_passage_is_one_maximal_group_with_every_occurrence(spark, max_shard):
+    passage = prose("passage", 200)
     rows = [(n, f"{prose(n, 9 * n)}{n}{passage}{n}{prose(n + 9, 30)}") for n in range(1, 5)]
     origin = {doc_id: text.index(passage) for doc_id, text in rows}
-    groups = defaultdict(set)
-    for row in repeat_groups(stored(spark, [*rows, (0, prose(0, 99))])).collect():
-        groups[row.first_doc_id, row.first_start - origin[1], row.length].add(row[:2])
-    covered = set()
-    for (first_doc_id, offset, length), occurrences in groups.items():
-        assert first_doc_id == 1 and occurrences == {(n, at + offset) for n, at in origin.items()}
-        covered.update(range(offset, offset + length))
-    assert covered == set(range(len(passage)))
+    groups = repeat_groups(stored(spark, [*rows, (0, prose(0, 99))]), max_shard=max_shard)
+    assert bag(groups) == bag((n, at, len(passage), 1, origin[1]) for n, at in origin.items())
+
+
+def test_a_very_long_periodic_text_shrinks_to_its_period(spark):
+    found = remove_repeats(stored(spark, [(1, "-" * 3_000_000), (2, "ha " * 500_000)]))
+    assert results(found) == bag(
+        [(1, 3_000_000, ((1, 3_000_000),), b"-"), (2, 1_500_000, ((3, 1_500_000),), b"ha ")]
+    )
 
 
 def test_null_ids_repeated_rows_long_texts_and_clashing_columns(spark):

@@ -22,6 +22,11 @@ def identity() -> list[Column]:
     return [F.col("doc_id"), text_hash().alias("text_hash")]
 
 
+def tie_breaker(doc: Column) -> Column:
+    """An order of rows, given as structs, that have the same text. It works for any column type."""
+    return F.to_json(doc.withField("text", doc["text"].isNull()))
+
+
 def is_document(docs: DataFrame, keys: DataFrame) -> Column:
     """The condition that joins documents to rows with their ``IDENTITY``."""
     same_text = text_hash(docs["text"]) == keys["text_hash"]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.documents import text_hash, whole_text
+from tripmart.llm.documents import text_hash, tie_breaker, whole_text
 from tripmart.llm.exchange import exchange, sender
 from tripmart.operators.joins import stored_lookup
 from tripmart.scratch import materialize
@@ -48,12 +48,12 @@ def mark_copies(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
-    """Exactly one row per text, with all its columns. Among equal ids the greatest row stays."""
+    """Exactly one row per text, with all its columns. Among equal ids the other columns decide."""
     screened = _screen(docs, spare_bits)
     survivors = (
         screened.where("suspect")
         .groupBy(whole_text("doc.text"))
-        .agg(F.max(F.struct("doc.doc_id", "doc"))["doc"].alias("doc"))
+        .agg(F.max_by("doc", F.struct("doc.doc_id", tie_breaker(F.col("doc")))).alias("doc"))
     )
     return screened.where(~F.col("suspect")).select("doc.*").union(survivors.select("doc.*"))
 
@@ -62,7 +62,7 @@ def _screen(docs: DataFrame, spare_bits: int) -> DataFrame:
     """Each row as the struct ``doc``, and whether it is a ``suspect``: one that may have a copy."""
     hashed = docs.select(F.struct("*").alias("doc"), sender(), text_hash().alias("hash"))
     answers = exchange(
-        hashed.drop("doc"), lambda batch: batch["hash"].to_numpy(), docs.count(), spare_bits
+        hashed.drop("doc"), lambda batch: [batch["hash"].to_numpy()], docs.count(), spare_bits
     )
 
     @F.arrow_udf("boolean")

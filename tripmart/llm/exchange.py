@@ -8,10 +8,11 @@ partition, for the next scan of the same rows. So no join or broadcast grows wit
 """
 
 import re
-from collections.abc import Callable, Iterator
+import warnings
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +50,8 @@ class _Space:
 class Answers:
     """The owners' bitmaps, as a task reads them. It keeps one partition's share in memory."""
 
-    def __init__(self, folder: str, space: _Space):
-        # Hadoop and Arrow spell the addresses of local files and of S3 differently.
-        self._folder = re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", folder))
+    def __init__(self, folder: str | None, space: _Space):
+        self._folder = folder
         self._space = space
         self._sender = None
 
@@ -62,14 +62,16 @@ class Answers:
         Such hashes count as suspects, which is safe. With ``search`` they are looked for instead,
         which is slower but gives the same verdict in every scan.
         """
+        if self._folder is None:
+            return np.ones(len(hashes), bool)
         wanted = self._space.fingerprints(hashes)
         self._open(sender_id)
         at = np.searchsorted(self._sent, wanted, side="right") - 1
         strays = self._sent[at] != wanted
-        verdict = np.where(strays, not search, self._repeated[at])
+        verdict = strays | self._repeated[at]
         if search and strays.any():
             for sent, repeated in self._read(self._folder):
-                verdict |= np.isin(wanted, sent[repeated])
+                verdict &= ~np.isin(wanted, sent[~repeated])
         return verdict
 
     def _open(self, sender_id: int) -> None:
@@ -95,20 +97,24 @@ class Answers:
 
 def exchange(
     rows: DataFrame,
-    hashes_of: Callable[[pa.RecordBatch], np.ndarray],
+    hashes_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
     expected: int,
     spare_bits: int = 10,
 ) -> Answers:
     """Exchange the 64-bit hashes that ``hashes_of`` finds in ``rows``, which carry ``sender()``.
 
     ``expected`` is roughly the number of hashes. About one unique hash in ``2 ** spare_bits``
-    becomes a suspect by chance.
+    becomes a suspect by chance. If Arrow cannot open the shared folder, all hashes do.
     """
     spark = rows.sparkSession
     bits = min(max(expected, 1).bit_length() + spare_bits, 62)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     owners = max(expected // _HASHES_PER_OWNER, partitions)
     space = _Space(bits, max(bits - owners.bit_length(), 0))
+    folder = scratch_path(spark, "answers")
+    mailboxes = _as_arrow_address(Folder(spark, folder).full_path)
+    if mailboxes is None:
+        return Answers(None, space)
 
     def answer(messages: pa.Table) -> pa.Table:
         _, which, counts = np.unique(
@@ -119,21 +125,32 @@ def exchange(
 
     messages = map_batches(rows, partial(_send, hashes_of=hashes_of, space=space), _MESSAGE)
     answers = messages.groupBy("owner").applyInArrow(answer, f"{_MESSAGE}, bitmap binary")
-    folder = scratch_path(spark, "answers")
     answers.repartition("sender").write.partitionBy("sender").parquet(folder)
-    return Answers(Folder(spark, folder).full_path, space)
+    return Answers(mailboxes, space)
+
+
+def _as_arrow_address(path: str) -> str | None:
+    """Hadoop and Arrow spell the addresses of local files and of S3 differently."""
+    address = re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", path))
+    try:
+        arrow_fs.FileSystem.from_uri(address)
+    except (OSError, pa.ArrowException) as error:
+        warnings.warn(f"tasks cannot read {path}, so all rows will be shuffled: {error}")
+        return None
+    return address
 
 
 def _send(batches: Batches, hashes_of: Callable, space: _Space) -> Iterator[list]:
     for sender_id, own_batches in groupby(batches, lambda batch: batch["sender"][0].as_py()):
-        waiting = np.empty(0, np.int64)
-        for batch in own_batches:
-            waiting = np.append(waiting, space.fingerprints(hashes_of(batch)))
-            if len(waiting) >= _HASHES_PER_DISPATCH:
-                yield _messages(sender_id, waiting, space)
-                waiting = waiting[:0]
-        if len(waiting):
-            yield _messages(sender_id, waiting, space)
+        waiting, count = [], 0
+        for hashes in chain.from_iterable(map(hashes_of, own_batches)):
+            waiting.append(space.fingerprints(hashes))
+            count += len(hashes)
+            if count >= _HASHES_PER_DISPATCH:
+                yield _messages(sender_id, np.concatenate(waiting), space)
+                waiting, count = [], 0
+        if count:
+            yield _messages(sender_id, np.concatenate(waiting), space)
 
 
 def _messages(sender_id: int, fingerprints: np.ndarray, space: _Space) -> list:

@@ -5,6 +5,7 @@ The anchor of a window is the short string in it with the least hash (its minimi
 piece is such a run of windows, so each window of each text begins in exactly one piece.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 # Positions within a block share 32 bits with a hash, and a block fits in the processor's cache.
 _BLOCK = 1 << 15
 MAX_WINDOW = _BLOCK
+_WINDOWS_AT_ONCE = 1 << 18
 
 
 class Pieces(NamedTuple):
@@ -32,10 +34,15 @@ def windows_per_piece(window: int) -> float:
     return (window - anchor_length(window) + 2) / 2
 
 
-def cut_pieces(data: np.ndarray, offsets: np.ndarray, window: int) -> Pieces:
-    """The pieces of the texts that lie end to end in ``data``. No piece spans two texts."""
-    if len(data) < window:
-        return Pieces(*np.zeros((5, 0), np.int64))
+def cut_pieces(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[Pieces]:
+    """The pieces of the texts that lie end to end in ``data``, in lots. None spans two texts."""
+    for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
+        part = data[first : first + _WINDOWS_AT_ONCE + window - 1]
+        pieces = _cut(part, np.clip(offsets - first, 0, len(part)), window)
+        yield pieces._replace(start=pieces.start + first, end=pieces.end + first)
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray, window: int) -> Pieces:
     blocks = range(0, len(data) - window + 1, _BLOCK)
     anchor_at = np.concatenate(
         [first + _minimizers(data[first : first + _BLOCK + window - 1], window) for first in blocks]
@@ -47,12 +54,9 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, window: int) -> Pieces:
     end = np.minimum(np.append(start[1:], len(begins)) + window - 1, offsets[text + 1])
     text, start, end = (column[end - start >= window] for column in (text, start, end))
 
-    anchor = np.zeros(len(start), np.int64)
-    strings = sliding_window_view(data, anchor_length(window))[anchor_at[start]]
-    factors = np.random.PCG64(0).random_raw(strings.shape[1]).view(np.int64)
-    for first in range(0, len(start), _BLOCK):
-        anchor[first : first + _BLOCK] = strings[first : first + _BLOCK] @ factors
-    return Pieces(text, start, end, anchor_at[start] - start, anchor)
+    anchors = sliding_window_view(data, anchor_length(window))[anchor_at[start]]
+    factors = np.random.PCG64(0).random_raw(anchors.shape[1]).view(np.int64)
+    return Pieces(text, start, end, anchor_at[start] - start, anchors @ factors)
 
 
 def _minimizers(block: np.ndarray, window: int) -> np.ndarray:

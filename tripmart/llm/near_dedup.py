@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from tripmart.llm.batches import derive
 from tripmart.llm.covering import close_links
-from tripmart.llm.documents import IDENTITY, identity, is_document, whole_text, without
+from tripmart.llm.documents import IDENTITY, identity, is_document, tie_breaker, whole_text, without
 from tripmart.operators.components import connected_components
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.scratch import materialize
@@ -56,7 +56,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row per group, with all its columns: the one with the smallest ``doc_id``.
 
-    Null ids come last. Ties are broken by a hash of the text and then by the whole row.
+    Null ids come last. Ties are broken by a hash of the text and then by the other columns.
     """
     members = _members(docs, shingle_words, max_distance)
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *IDENTITY)
@@ -74,7 +74,8 @@ def drop_near_duplicates(
     repeated = broadcast_if_small(repeated)
     rows = docs.join(repeated, is_document(docs, repeated), "left_semi")
     rows = rows.select(*identity(), F.struct("*").alias("doc"))
-    return kept.union(rows.groupBy(*IDENTITY).agg(F.min("doc").alias("doc")).select("doc.*"))
+    first = F.min_by("doc", tie_breaker(F.col("doc"))).alias("doc")
+    return kept.union(rows.groupBy(*IDENTITY).agg(first).select("doc.*"))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.batches import Batches, bounded, flat_bytes, map_batches, run_starts
@@ -40,8 +40,8 @@ def repeat_groups(
     """One row per occurrence of a repeat: ``doc_id``, ``start`` and ``length``, in bytes from 0.
 
     The rows of a group share ``length`` and their earliest place, ``first_doc_id`` and
-    ``first_start``. Repeats are maximal within their pieces, which are under twice ``min_length``
-    long, so a longer passage is reported as a chain of overlapping groups.
+    ``first_start``. A group extends as far as just these places agree. So where further places
+    share the middle of a long passage, the middle and each flank can be groups of their own.
     """
 
     def occurrences(pieces: pa.RecordBatch, found: Iterable[Repeats]) -> Iterator[list]:
@@ -53,13 +53,18 @@ def repeat_groups(
             earliest = pa.StructArray.from_arrays([column[first] for column in place], _PLACE)
             yield [*place, np.repeat(repeats.length, repeats.count), earliest]
 
-    shards, crowds = _shard(docs, min_length, max_shard)
+    suspects = _suspect_pieces(docs, min_length)
+    shards, crowds = _shard(suspects, min_length, max_shard)
     scanned = _scan(shards, min_length, occurrences, f"length int, first struct<{_PLACE_TYPE}>")
-    copies = [
-        hot.join(distinct.where(F.col("n") > 1), ["piece", "lead"]).withColumn("length", _length())
-        for hot, distinct in crowds
-    ]
-    return union_all([scanned, *copies]).select(
+    echoed = (
+        suspects.where(F.col("echoes") > 0)
+        .withColumn("first", F.struct(*_PLACE))
+        .withColumn("echo", F.explode(F.sequence(F.lit(0), "echoes")))
+        .withColumn("start", F.col("start") + F.col("echo") * (_length() - min_length + 1))
+    )
+    copies = [hot.join(kinds.where(F.col("n") > 1), ["piece", "lead"]) for hot, kinds in crowds]
+    verbatim = union_all([echoed, *copies]).withColumn("length", _length())
+    return _joined_up(scanned.union(verbatim.select(scanned.columns))).select(
         F.nullif("doc", F.lit(_NULL_ID)).alias("doc_id"),
         "start",
         "length",
@@ -89,9 +94,13 @@ def remove_repeats(
         doc, version, start = (pieces[name].to_numpy() for name in _PLACE)
         yield [column[high > 0] for column in (doc, version, start + low, start + high)]
 
-    shards, crowds = _shard(docs, min_length, max_shard)
-    spans = _scan(shards, min_length, later_spans, "end int")
-    end = F.col("start") + _length()
+    suspects = _suspect_pieces(docs, min_length)
+    shards, crowds = _shard(suspects, min_length, max_shard)
+    end, period = F.col("start") + _length(), _length() - min_length + 1
+    echoed = suspects.where(F.col("echoes") > 0).select(
+        "doc", "text_hash", F.col("start") + period, end + F.col("echoes") * period
+    )
+    spans = _scan(shards, min_length, later_spans, "end int").union(echoed)
     for hot, distinct in crowds:
         # A span with its ends swapped cancels itself. That spares the earliest copy of each piece
         # without a join in which the piece would be a hot key.
@@ -104,6 +113,28 @@ def remove_repeats(
     return map_batches(marked.select("doc_id", "text", "spans"), _cut, schema)
 
 
+def _joined_up(occurrences: DataFrame) -> DataFrame:
+    """Undo the cutting into pieces: merge overlapping groups whose places lie alike."""
+    group = ["first", "length"]
+    occurrences = materialize(occurrences.distinct(), "occurrences")
+    start = F.col("first.start")
+    layout = F.bit_xor(F.xxhash64("doc", "text_hash", F.col("start") - start)).alias("layout")
+    chain = ["first.doc", "first.text_hash", "layout"]
+    in_order = Window.partitionBy(*chain).orderBy(start, "length")
+    end = start + F.col("length")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (
+        occurrences.groupBy(*group)
+        .agg(layout)
+        .withColumn("is_apart", F.coalesce(start > reached, F.lit(True)))
+        .withColumn("run", F.count_if("is_apart").over(in_order))
+        .groupBy(*chain, "run")
+        .agg(F.min(F.struct(*group)).alias("head"), (F.max(end) - F.min(start)).alias("whole"))
+    )
+    heads = occurrences.join(merged.select("head.*", "whole"), group)
+    return heads.withColumn("length", F.col("whole"))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     doc_id = F.col("doc_id").cast("long")
     return docs.select(
@@ -132,13 +163,18 @@ def _scan(pieces: DataFrame, min_length: int, report: Callable, columns: str) ->
 
 
 def _suspect_pieces(docs: DataFrame, min_length: int) -> DataFrame:
-    """The pieces whose anchors may occur more than once."""
+    """The pieces whose anchors may occur more than once.
+
+    Periodic text, such as a long rule of dashes, is the same short piece over and over. That is one
+    row, with the number of its ``echoes``.
+    """
+    if not 1 <= min_length <= MAX_WINDOW:
+        raise ValueError(f"min_length must be 1 to {MAX_WINDOW}, not {min_length}")
     texts = _texts(docs).select(sender(), "doc", "text_hash", "text")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
-    def anchors(batch: pa.RecordBatch) -> np.ndarray:
-        slices = (flat_bytes(part["text"]) for part in bounded([batch], "text"))
-        return np.concatenate([cut_pieces(*flat, min_length).anchor for flat in slices])
+    def anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (pieces.anchor for pieces in cut_pieces(*flat_bytes(batch["text"]), min_length))
 
     expected = int(n_bytes / windows_per_piece(min_length))
     answers = exchange(texts.select("sender", "text"), anchors, expected)
@@ -146,19 +182,26 @@ def _suspect_pieces(docs: DataFrame, min_length: int) -> DataFrame:
     def cut(batches: Batches) -> Iterator[list]:
         for batch in bounded(batches, "text"):
             data, offsets = flat_bytes(batch["text"])
-            pieces = cut_pieces(data, offsets, min_length)
-            wanted = answers.suspect(batch["sender"][0].as_py(), pieces.anchor)
-            text, start, end, lead, anchor = (column[wanted] for column in pieces)
-            content = list(map(data.tobytes().__getitem__, map(slice, start.tolist(), end.tolist())))
-            place = [batch["doc"].take(text), batch["text_hash"].take(text), start - offsets[text]]
-            yield [*place, anchor, lead, content]
-
-    schema = f"{_PLACE_TYPE}, anchor long, lead int, piece binary"
+            raw = data.tobytes()
+            for pieces in cut_pieces(data, offsets, min_length):
+                wanted = answers.suspect(batch["sender"][0].as_py(), pieces.anchor)
+                text, start, end, lead, anchor = (column[wanted] for column in pieces)
+                content = np.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist())], object)
+                is_echo = np.zeros(len(content), bool)
+                is_echo[1:] = (start[1:] == end[:-1] - min_length + 1) & (text[1:] == text[:-1])
+                is_echo[1:] &= content[1:] == content[:-1]
+                heads = np.flatnonzero(~is_echo)
+                document = [batch[name].to_numpy()[text] for name in ("doc", "text_hash")]
+                columns = [*document, start - offsets[text], anchor, lead, content]
+                echoes = np.diff(heads, append=len(content)) - 1
+                yield [*[column[heads] for column in columns], echoes]
+
+    schema = f"{_PLACE_TYPE}, anchor long, lead int, piece binary, echoes int"
     return materialize(map_batches(texts, cut, schema), "pieces")
 
 
 def _shard(
-    docs: DataFrame, min_length: int, max_shard: int
+    pieces: DataFrame, min_length: int, max_shard: int
 ) -> tuple[DataFrame, list[tuple[DataFrame, DataFrame]]]:
     """The pieces to scan, with at most ``max_shard`` to an anchor, and the crowds set aside.
 
@@ -166,9 +209,7 @@ def _shard(
     goes on. What is left is cut finer and filed under longer anchors, so no repeat is lost. A crowd
     is all those pieces, and the distinct ones with their ``first`` place and their number ``n``.
     """
-    if not 1 <= min_length <= MAX_WINDOW:
-        raise ValueError(f"min_length must be 1 to {MAX_WINDOW}, not {min_length}")
-    pieces, ready, crowds = _suspect_pieces(docs, min_length), [], []
+    pieces, ready, crowds = pieces.drop("echoes"), [], []
     for band in _BANDS:
         sizes = pieces.groupBy("anchor").count()
         crowded = materialize(sizes.where(F.col("count") > max_shard), "crowded")
