@@ -42,6 +42,13 @@ def test_held_out_texts_get_their_grades(spark):
         assert row.expected_severity == pytest.approx(row.grade, abs=0.3)
 
 
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_real_insults(spark):
+    texts = [prose(n, 40) for n in range(200)] + [f"{prose(-n, 40)} snerk" for n in range(1, 21)]
+    texts += [f"{prose('spam', 300)} grawlix {n}" for n in range(100)]
+    labels = stored(spark, [(n, int(n >= 200)) for n in range(len(texts))], LABELS)
+    assert train(stored(spark, enumerate(texts)), labels, max_features=20).weights["snerk"] > 1
+
+
 def test_odd_rows_and_clashing_columns(spark):
     model = SeverityModel({"snerk": 3.0}, [1.0, 5.0], [0, 1, 2])
     clean = [(None, text, "kept", 1) for text in ODD_TEXTS * 2]

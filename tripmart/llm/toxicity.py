@@ -48,7 +48,7 @@ def train(
 
     At most ``max_examples`` labelled texts, chosen by hash, and the ``max_features`` that go most
     strongly with toxicity are fetched for the fit. Labels with a null are ignored, the highest of
-    conflicting grades counts, and copies of a text count once. Unless there are two different
+    conflicting grades counts, and near copies mostly count once. Unless there are two different
     grades to learn from, the model calls everything harmless.
     """
     examples = materialize(_examples(docs, labels, max_examples), "examples")
@@ -115,12 +115,21 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy("text")
-        .agg(F.max("grade").alias("grade"))
+        .groupBy(_min_hash(), "grade")
+        .agg(F.min("text").alias("text"))
         .select(text_hash().alias("example"), "grade", _features().alias("features"))
     )
 
 
+def _min_hash() -> Column:
+    """A key that near copies mostly share. Counted apart, they would make all their words toxic."""
+
+    def least_shingle(words: Column) -> Column:
+        return F.array_min(F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, 5))))
+
+    return F.transform(F.array(plain_words()), least_shingle)[0]
+
+
 def _telling_features(examples: DataFrame, sizes: dict[int, int], limit: int) -> pa.Table:
     """The features whose presence gives most ``evidence`` of toxicity: a log-likelihood ratio."""
     is_toxic = F.col("grade") > min(sizes)
