@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import in_months, period_label
 from tripmart.months import Month
-from tripmart.operators.frames import month_frame, months_in
+from tripmart.operators.frames import month_frame, months_in, only_months
 from tripmart.operators.joins import side_by_side
 from tripmart.plans.landing import land_months
 from tripmart.plans.summaries import monthly_totals
@@ -117,14 +117,20 @@ def _check_and_stage(
     )
     outcomes, is_sound = checkpoint(outcomes), F.col("status") == "staged"
 
-    failures = outcomes.where(~is_sound).select(*LOAD_FAILURES.names)
-    lake.load_failures.replace_months(failures, including=lake.load_failures.stored_among(months))
+    _record_failures(lake, months, outcomes.where(~is_sound).select(*LOAD_FAILURES.names))
     due = set(months_in(outcomes.where(is_sound))).difference(lake.compact.finished_months())
     trips = stage_compact(conform_all(lake.raw.layouts(due)), policy.rules)
     lake.compact.replace_months(trips, including=due, clustered=True)
     return outcomes
 
 
+def _record_failures(lake: Lake, months: Sequence[Month], failures: DataFrame) -> None:
+    """Rewrite only the months whose record changes. Each has one row at most."""
+    differing = set(failures.collect()) ^ set(lake.load_failures.read(months).collect())
+    if changed := {Month(row.year, row.month) for row in differing}:
+        lake.load_failures.replace_months(only_months(failures, changed), including=changed)
+
+
 def _summary(lake: Lake, outcomes: DataFrame) -> DataFrame:
     stored = lake.compact.read(months_in(outcomes.where(F.col("status").isin("staged", "kept"))))
     totals = monthly_totals(stored, "staged_rows", total_amount="total_amount")
