@@ -33,7 +33,14 @@ class Weights(NamedTuple):
 
 def tag_scores(weights: Weights, codes: np.ndarray) -> np.ndarray:
     """The score of each tag at each character, by time, tag and window."""
-    return weights.output @ _features(_run(weights, codes))
+    forward, backward = _outputs(_run(weights, codes))
+    return weights.output[:, :_HIDDEN] @ forward + weights.output[:, _HIDDEN:] @ backward
+
+
+def may_hold_tags(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """False for windows where tag 0 always leads by more than two transitions could make up."""
+    lead = scores[:, 0] - scores[:, 1:].max(axis=1)
+    return (lead <= 2 * (transitions.max() - transitions[0, 0])).any(axis=0)
 
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -81,7 +88,7 @@ def gradients(weights: Weights, codes: np.ndarray, tags: np.ndarray) -> Weights:
     """The derivatives of the mean negative log-likelihood of the windows' tags."""
     trace = []
     inputs = _run(weights, codes, trace)
-    features = _features(inputs)
+    features = np.concatenate(_outputs(inputs), axis=1)
     by_score, by_transition = _crf_gradients(weights.output @ features, weights.transitions, tags)
     by_feature = weights.output.T @ by_score
     by_output = np.stack([by_feature[:, :_HIDDEN], by_feature[::-1, _HIDDEN:-1]], axis=1)
@@ -141,9 +148,9 @@ def _run(weights: Weights, codes: np.ndarray, trace: list | None = None) -> np.n
     return inputs
 
 
-def _features(inputs: np.ndarray) -> np.ndarray:
-    """Both directions' outputs at each character, and a constant 1."""
-    return np.concatenate([inputs[1:, 0, _OUTPUT], inputs[:0:-1, 1, _EMBEDDING:]], axis=1)
+def _outputs(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each direction's output at each character. The second ends in the constant 1."""
+    return inputs[1:, 0, _OUTPUT], inputs[:0:-1, 1, _EMBEDDING:]
 
 
 def _crf_gradients(

@@ -25,7 +25,8 @@ TRAINING_WIDTH = 72
 # A window is a core, for which it speaks, with a margin of context on either side.
 _CORE, _MARGIN = 256, 32
 _IN_CORE = slice(_MARGIN, _MARGIN + _CORE)
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE = 512
+_WINDOWS_PER_DECODING = 4096
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,8 @@ class Tagger:
     def _decode(self, windows: np.ndarray, last_windows: np.ndarray) -> np.ndarray:
         """The tags of all cores, end to end."""
         transitions = self.weights.transitions
-        paths = np.hstack([bilstm_crf.viterbi(lot, transitions) for lot in self._scores(windows)])
+        groups = np.array_split(windows, len(windows) // _WINDOWS_PER_DECODING + 1)
+        paths = np.hstack([self._paths(group) for group in groups])
         tags = paths[_IN_CORE].T.copy()
 
         seam = np.arange(_MARGIN // 2, _MARGIN * 3 // 2)
@@ -78,9 +80,17 @@ class Tagger:
             tags[first : last + 1] = bilstm_crf.viterbi(joined, transitions).reshape(-1, _CORE)
         return tags.ravel()
 
+    def _paths(self, windows: np.ndarray) -> np.ndarray:
+        """Each window's best tags. Most windows provably have none, and need no search."""
+        scores = np.concatenate([*self._scores(windows)], axis=2)
+        doubtful = bilstm_crf.may_hold_tags(scores, self.weights.transitions)
+        paths = np.zeros(windows.T.shape, np.int8)
+        paths[:, doubtful] = bilstm_crf.viterbi(scores[:, :, doubtful], self.weights.transitions)
+        return paths
+
     def _scores(self, windows: np.ndarray) -> Iterator[np.ndarray]:
-        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-            yield bilstm_crf.tag_scores(self.weights, windows[first : first + _WINDOWS_AT_ONCE].T)
+        for lot in np.array_split(windows, len(windows) // _WINDOWS_AT_ONCE + 1):
+            yield bilstm_crf.tag_scores(self.weights, lot.T)
 
 
 def train_tagger(
