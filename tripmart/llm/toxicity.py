@@ -19,9 +19,12 @@ from tripmart.llm.documents import plain_words, text_hash, whole_text
 from tripmart.scratch import materialize
 
 _STEM_LETTERS = 5
-_MIN_SUPPORT = 2
 _SHORT_TEXT_FEATURES = 100
 
+# What a feature needs to be considered. Everyday words fall short, which keeps the examples sparse.
+_MIN_SUPPORT = 2
+_MIN_ODDS_RATIO = 3
+
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -136,13 +139,14 @@ def _telling_features(examples: DataFrame, sizes: dict[int, int], limit: int) ->
     base_rate = 1 - sizes[min(sizes)] / sum(sizes.values())
     toxic, harmless = F.col("toxic"), F.col("harmless")
     rate = (toxic + base_rate) / (toxic + harmless + 1)
+    odds_ratio = rate / (1 - rate) * (1 - base_rate) / base_rate
     evidence = toxic * F.log(rate / base_rate) + harmless * F.log((1 - rate) / (1 - base_rate))
     return (
         examples.select(F.explode(F.array_distinct("features")).alias("feature"), "grade")
         .groupBy("feature")
         .agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("harmless"))
         .withColumn("evidence", evidence)
-        .where((toxic >= _MIN_SUPPORT) & (rate > base_rate) & (F.col("evidence") > 0))
+        .where((toxic >= _MIN_SUPPORT) & (odds_ratio > _MIN_ODDS_RATIO) & (evidence > 0))
         .orderBy(F.desc("evidence"), "feature")
         .limit(limit)
         .toArrow()
