@@ -120,6 +120,13 @@ def test_null_ids_repeated_rows_long_texts_and_clashing_columns(spark):
     }
 
 
+def test_a_much_repeated_row_is_one_document_even_in_a_crowd(spark):
+    text = prose(1, 40)
+    found = remove_repeats(stored(spark, [(1, text)] * 5 + [(2, text)]), max_shard=2)
+    whole = ((0, len(text)),)
+    assert results(found) == {(1, len(text), (), text.encode()): 5, (2, len(text), whole, b""): 1}
+
+
 def test_empty_table(spark):
     assert remove_repeats(stored(spark, [])).collect() == []
 

@@ -1,8 +1,7 @@
 """Finding and removing long repeated passages with a suffix array that is sharded by anchor.
 
-Texts are cut into pieces (see ``minimizers``), and a fingerprint exchange tells which anchors occur
-more than once. Only those pieces are shuffled. All suffixes that begin with the same ``min_length``
-bytes then lie in one shard, whose interval tree gives the repeats with all their occurrences.
+All suffixes that begin with the same ``min_length`` bytes lie in one shard (see ``shards``), whose
+interval tree gives the repeats with all their occurrences.
 
 Texts are UTF-8 bytes, null is empty, and no match crosses documents. Earlier means a smaller
 ``doc_id`` (null last), then a smaller hash of the text, then an earlier start. Rows that repeat
@@ -13,26 +12,25 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.batches import Batches, bounded, flat_bytes, map_batches, run_starts
-from tripmart.llm.documents import text_hash, whole_text
-from tripmart.llm.exchange import exchange, sender
-from tripmart.llm.minimizers import MAX_WINDOW, cut_pieces, windows_per_piece
+from tripmart.llm.shards import (
+    MAX_SHARD_PIECES,
+    NULL_ID,
+    PLACE,
+    PLACE_TYPE,
+    keyed_texts,
+    piece_length,
+    split_crowds,
+    suspect_pieces,
+    whole_shards,
+)
 from tripmart.llm.suffix_array import Repeats, maximal_repeats
-from tripmart.operators.joins import broadcast_if_small, union_all
+from tripmart.operators.joins import union_all
 from tripmart.scratch import materialize
 
-MAX_SHARD_PIECES = 4096
-
-_NULL_ID = (1 << 63) - 1
-_PLACE = ("doc", "text_hash", "start")
-_PLACE_TYPE = "doc long, text_hash long, start int"
-
-# Windows per piece in each round of splitting. After the last, an anchor has a single piece.
-_BANDS = (8, 1, 1)
-
 
 def repeat_groups(
     docs: DataFrame, min_length: int = 100, max_shard: int = MAX_SHARD_PIECES
@@ -45,30 +43,30 @@ def repeat_groups(
     """
 
     def occurrences(pieces: pa.RecordBatch, found: Iterable[Repeats]) -> Iterator[list]:
-        doc, version, start = (pieces[name].to_numpy() for name in _PLACE)
+        doc, version, start = (pieces[name].to_numpy() for name in PLACE)
         for repeats, first in _with_firsts(pieces, found):
             string = repeats.string
             starts = (start[string] + repeats.offset).astype(np.int32)
             place = [doc[string], version[string], starts]
-            earliest = pa.StructArray.from_arrays([column[first] for column in place], _PLACE)
+            earliest = pa.StructArray.from_arrays([column[first] for column in place], PLACE)
             yield [*place, np.repeat(repeats.length, repeats.count), earliest]
 
-    suspects = _suspect_pieces(docs, min_length)
-    shards, crowds = _shard(suspects, min_length, max_shard)
-    scanned = _scan(shards, min_length, occurrences, f"length int, first struct<{_PLACE_TYPE}>")
+    suspects = suspect_pieces(docs, min_length)
+    shards, crowds = split_crowds(suspects, min_length, max_shard)
+    scanned = _scan(shards, min_length, occurrences, f"length int, first struct<{PLACE_TYPE}>")
     echoed = (
         suspects.where(F.col("echoes") > 0)
-        .withColumn("first", F.struct(*_PLACE))
+        .withColumn("first", F.struct(*PLACE))
         .withColumn("echo", F.explode(F.sequence(F.lit(0), "echoes")))
-        .withColumn("start", F.col("start") + F.col("echo") * (_length() - min_length + 1))
+        .withColumn("start", F.col("start") + F.col("echo") * (piece_length() - min_length + 1))
     )
     copies = [hot.join(kinds.where(F.col("n") > 1), ["piece", "lead"]) for hot, kinds in crowds]
-    verbatim = union_all([echoed, *copies]).withColumn("length", _length())
+    verbatim = union_all([echoed, *copies]).withColumn("length", piece_length())
     return _joined_up(scanned.union(verbatim.select(scanned.columns))).select(
-        F.nullif("doc", F.lit(_NULL_ID)).alias("doc_id"),
+        F.nullif("doc", F.lit(NULL_ID)).alias("doc_id"),
         "start",
         "length",
-        F.nullif("first.doc", F.lit(_NULL_ID)).alias("first_doc_id"),
+        F.nullif("first.doc", F.lit(NULL_ID)).alias("first_doc_id"),
         F.col("first.start").alias("first_start"),
     )
 
@@ -91,24 +89,25 @@ def remove_repeats(
             ends = repeats.offset + np.repeat(repeats.length, repeats.count)
             np.minimum.at(low, repeats.string[later], repeats.offset[later])
             np.maximum.at(high, repeats.string[later], ends[later])
-        doc, version, start = (pieces[name].to_numpy() for name in _PLACE)
+        doc, version, start = (pieces[name].to_numpy() for name in PLACE)
         yield [column[high > 0] for column in (doc, version, start + low, start + high)]
 
-    suspects = _suspect_pieces(docs, min_length)
-    shards, crowds = _shard(suspects, min_length, max_shard)
-    end, period = F.col("start") + _length(), _length() - min_length + 1
+    suspects = suspect_pieces(docs, min_length)
+    shards, crowds = split_crowds(suspects, min_length, max_shard)
+    end, period = F.col("start") + piece_length(), piece_length() - min_length + 1
     echoed = suspects.where(F.col("echoes") > 0).select(
         "doc", "text_hash", F.col("start") + period, end + F.col("echoes") * period
     )
     spans = _scan(shards, min_length, later_spans, "end int").union(echoed)
-    for hot, distinct in crowds:
+    spans = spans.withColumn("crowd", F.lit(0))
+    for number, (hot, distinct) in enumerate(crowds, start=1):
         # A span with its ends swapped cancels itself. That spares the earliest copy of each piece
         # without a join in which the piece would be a hot key.
         spared = distinct.select("first.*", "piece").select("doc", "text_hash", end, "start")
-        spans = spans.union(hot.select(*_PLACE, end)).union(spared)
+        spans = spans.union(hot.select(*PLACE, end).union(spared).select("*", F.lit(number)))
     spans = spans.groupBy("doc", "text_hash")
-    spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    marked = _texts(docs).join(spans, ["doc", "text_hash"], "left")
+    spans = spans.agg(F.collect_set(F.struct("start", "end", "crowd")).alias("spans"))
+    marked = keyed_texts(docs).join(spans, ["doc", "text_hash"], "left")
     schema = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
     return map_batches(marked.select("doc_id", "text", "spans"), _cut, schema)
 
@@ -135,133 +134,23 @@ def _joined_up(occurrences: DataFrame) -> DataFrame:
     return heads.withColumn("length", F.col("whole"))
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    doc_id = F.col("doc_id").cast("long")
-    return docs.select(
-        doc_id,
-        F.coalesce(doc_id, F.lit(_NULL_ID)).alias("doc"),
-        text_hash().alias("text_hash"),
-        whole_text().cast("binary").alias("text"),
-    )
-
-
-def _length() -> Column:
-    return F.length("piece")
-
-
 def _scan(pieces: DataFrame, min_length: int, report: Callable, columns: str) -> DataFrame:
     """The places, with ``columns``, that ``report`` makes of the repeats in each lot of shards."""
 
     def scan(batches: Batches) -> Iterator[list]:
-        for lot in _whole_shards(batches):
+        for lot in whole_shards(batches):
             alignment = _ranks(lot["anchor"].to_numpy()) * min_length + lot["lead"].to_numpy()
             found = maximal_repeats(*flat_bytes(lot["piece"]), alignment, min_length)
             yield from report(lot, found)
 
     shards = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    return map_batches(shards, scan, f"{_PLACE_TYPE}, {columns}")
-
-
-def _suspect_pieces(docs: DataFrame, min_length: int) -> DataFrame:
-    """The pieces whose anchors may occur more than once.
-
-    Periodic text, such as a long rule of dashes, is the same short piece over and over. That is one
-    row, with the number of its ``echoes``.
-    """
-    if not 1 <= min_length <= MAX_WINDOW:
-        raise ValueError(f"min_length must be 1 to {MAX_WINDOW}, not {min_length}")
-    texts = _texts(docs).select(sender(), "doc", "text_hash", "text")
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-    def anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (pieces.anchor for pieces in cut_pieces(*flat_bytes(batch["text"]), min_length))
-
-    expected = int(n_bytes / windows_per_piece(min_length))
-    answers = exchange(texts.select("sender", "text"), anchors, expected)
-
-    def cut(batches: Batches) -> Iterator[list]:
-        for batch in bounded(batches, "text"):
-            data, offsets = flat_bytes(batch["text"])
-            raw = data.tobytes()
-            for pieces in cut_pieces(data, offsets, min_length):
-                wanted = answers.suspect(batch["sender"][0].as_py(), pieces.anchor)
-                text, start, end, lead, anchor = (column[wanted] for column in pieces)
-                content = np.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist())], object)
-                is_echo = np.zeros(len(content), bool)
-                is_echo[1:] = (start[1:] == end[:-1] - min_length + 1) & (text[1:] == text[:-1])
-                is_echo[1:] &= content[1:] == content[:-1]
-                heads = np.flatnonzero(~is_echo)
-                document = [batch[name].to_numpy()[text] for name in ("doc", "text_hash")]
-                columns = [*document, start - offsets[text], anchor, lead, content]
-                echoes = np.diff(heads, append=len(content)) - 1
-                yield [*[column[heads] for column in columns], echoes]
-
-    schema = f"{_PLACE_TYPE}, anchor long, lead int, piece binary, echoes int"
-    return materialize(map_batches(texts, cut, schema), "pieces")
-
-
-def _shard(
-    pieces: DataFrame, min_length: int, max_shard: int
-) -> tuple[DataFrame, list[tuple[DataFrame, DataFrame]]]:
-    """The pieces to scan, with at most ``max_shard`` to an anchor, and the crowds set aside.
-
-    Identical pieces of a crowded anchor are a repeat group as they stand, and only the earliest
-    goes on. What is left is cut finer and filed under longer anchors, so no repeat is lost. A crowd
-    is all those pieces, and the distinct ones with their ``first`` place and their number ``n``.
-    """
-    pieces, ready, crowds = pieces.drop("echoes"), [], []
-    for band in _BANDS:
-        sizes = pieces.groupBy("anchor").count()
-        crowded = materialize(sizes.where(F.col("count") > max_shard), "crowded")
-        if crowded.isEmpty():
-            break
-        crowded = broadcast_if_small(crowded)
-        ready.append(pieces.join(crowded, "anchor", "left_anti"))
-        hot = pieces.join(crowded, "anchor", "left_semi")
-        distinct = hot.groupBy("piece", "lead")
-        distinct = distinct.agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n"))
-        distinct = materialize(distinct, "distinct_pieces")
-        crowds.append((hot, distinct))
-        firsts = distinct.select("first.*", "lead", "piece")
-        pieces = _cut_finer(firsts, min(band, min_length), min_length)
-    return union_all([*ready, pieces]), crowds
-
-
-def _cut_finer(pieces: DataFrame, band: int, min_length: int) -> DataFrame:
-    """Group each piece's windows by their distance from the anchor, ``band`` distances at a time.
-
-    The windows of a band overlap in all but ``band - 1`` bytes, and that core is their new anchor.
-    """
-    lead, last_window = F.col("lead"), _length() - min_length
-    bands = F.sequence(((lead - last_window) / band).cast("int"), (lead / band).cast("int"))
-    core = lead - F.col("band") * band
-    first, last = F.greatest(core - band + 1, F.lit(0)), F.least(core, last_window)
-    return pieces.withColumn("band", F.explode(bands)).select(
-        "doc",
-        "text_hash",
-        (F.col("start") + first).alias("start"),
-        F.xxhash64(F.substring("piece", core + 1, min_length - band + 1)).alias("anchor"),
-        (core - first).alias("lead"),
-        F.substring("piece", first + 1, last - first + min_length).alias("piece"),
-    )
-
-
-def _whole_shards(batches: Batches) -> Batches:
-    """Rebatch pieces that are sorted by anchor, so that no anchor's pieces are parted."""
-    waiting = []
-    for batch in batches:
-        pieces = pa.concat_batches([*waiting, batch])
-        last_shard = run_starts(pieces["anchor"].to_numpy())[-1]
-        if last_shard:
-            yield pieces.slice(0, last_shard)
-        waiting = [pieces.slice(last_shard)]
-    yield from waiting
+    return map_batches(shards, scan, f"{PLACE_TYPE}, {columns}")
 
 
 def _ranked_starts(pieces: pa.RecordBatch, repeats: Repeats) -> np.ndarray:
     """One number for each occurrence that orders them as their places do."""
     strings, which = np.unique(repeats.string, return_inverse=True)
-    doc, version, start = (pieces[name].to_numpy()[strings] for name in _PLACE)
+    doc, version, start = (pieces[name].to_numpy()[strings] for name in PLACE)
     pair = _ranks(doc) * len(strings) + _ranks(version)
     return ((_ranks(pair) << 32) + start)[which] + repeats.offset
 
@@ -289,7 +178,7 @@ def _cut(batches: Batches) -> Iterator[list]:
 
 def _merge(spans: pa.StructArray) -> list[tuple[int, int]]:
     """The maximal runs, in order, within which more spans have started than ended."""
-    starts, ends = (np.sort(field.to_numpy()) for field in spans.flatten())
+    starts, ends = (np.sort(spans.field(name).to_numpy()) for name in ("start", "end"))
     gap = starts[1:] > ends[:-1]
     runs = zip(starts[np.append(True, gap)].tolist(), ends[np.append(gap, True)].tolist())
     return [(start, end) for start, end in runs if start < end]
