@@ -17,6 +17,7 @@ from tripmart.quality.raw_gate import raw_report
 from tripmart.session import settings
 from tripmart.sources import inputs
 from tripmart.staging.queries import staged_trips
+from tripmart.staging.trips import stage_by_month
 from tripmart.star.facts import fact_rows
 from tripmart.star.queries import star_join
 
@@ -44,6 +45,13 @@ def test_staging_combines_copies_then_shuffles_once_then_hashes(spark, sample_di
     assert "store_and_fwd_flag" not in before
 
 
+def test_staging_for_a_write_moves_the_rows_twice_while_they_are_narrow(spark, sample_dir, plan_of):
+    plan = plan_of(stage_by_month(inputs.raw_trips(spark, sample_dir)))
+    last, between, first = plan.split("Exchange ")
+    assert "partial_max" in first
+    assert "sha2" in last and "sha2" not in first + between
+
+
 @pytest.mark.parametrize(
     "query",
     [quality.duplicate_trip_audit, quality.fact_key_and_volume_checks, quality.repeated_trip_ids],

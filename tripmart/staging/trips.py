@@ -11,7 +11,7 @@ from tripmart.functions.labels import PAYMENT_LABELS, RATE_LABELS, decode
 from tripmart.functions.measures import metered_minutes, ratios, revenue
 from tripmart.operators.frames import projection
 from tripmart.rules import TRIP_RULES, TripRules
-from tripmart.schemas import NATURAL_KEY, PICKUP, STAGED
+from tripmart.schemas import NATURAL_KEY, PERIOD, PICKUP, STAGED
 from tripmart.session import built_once
 from tripmart.staging.validity import valid_records
 
@@ -45,18 +45,11 @@ def stage_by_month(
 ) -> DataFrame:
     """The rows of :func:`stage`, clustered by month for writing.
 
-    They are moved before they are enriched, while they are a third of their final size.
+    That is a second shuffle, made before the rows are enriched, while they are a third of their
+    final size. It gathers small months and splits large ones, so a task writes few files.
     """
-    return enrich(in_time_ranges(best_copies(valid_records(raw, rules, keep=per), per)), keep=per)
-
-
-def in_time_ranges(trips: DataFrame) -> DataFrame:
-    """Give each task one stretch of pickup time, all with about as many trips.
-
-    A busy month is spread over many tasks, a task writes few files, and each file covers its own
-    stretch, which later scans can skip by.
-    """
-    return trips.repartitionByRange(*TRIP)
+    trips = best_copies(valid_records(raw, rules, keep=per), per)
+    return enrich(trips.withColumns(period_of(PICKUP)).hint("rebalance", *PERIOD), keep=per)
 
 
 def best_copies(
