@@ -55,7 +55,11 @@ def maintain_staged(
 
     def apply(change: Change) -> None:
         current = set() if change.is_repeat else change.months & set(staged.finished_months())
-        stale_days = {day for day in change.days if Month.of(day) not in current}
+        new = change.months.difference(staged.months())
+        stale_days = {day for day in change.days if Month.of(day) not in current | new}
+        if new:
+            trips = stage_by_month(change.journal.log.read(new), rules)
+            staged.replace_months(trips, clustered=True)
         if current:
             new_trips, beaten_days = _compare(change.rows(current), change.batch)
             staged.extend(new_trips.where(~F.col(PICKUP).cast("date").isin(beaten_days)), current)
