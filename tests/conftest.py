@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 from tests.support.awkward import write_awkward_tables
 from tests.support.rows import zone_frame
+from tripmart.operators import joins
+from tripmart.session import settings
 from tripmart.sources.lake import Lake
 
 # The tests run many short jobs, on which the JVM's optimising compiler costs more than it saves.
@@ -65,3 +67,12 @@ def lake(spark, tmp_path) -> Lake:
 @pytest.fixture(scope="session")
 def zones(spark):
     return zone_frame(spark)
+
+
+@pytest.fixture
+def large_lookups(spark, monkeypatch):
+    """Have every lookup salted, as at full scale, with no help from adaptive execution."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided):
+        yield

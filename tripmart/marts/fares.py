@@ -7,9 +7,10 @@ from tripmart.functions.aggregates import trips_and_revenue
 from tripmart.functions.keys import trip_key
 from tripmart.functions.labels import CARD_PAYMENT, PAYMENT_LABELS
 from tripmart.operators.gaps import fill_gaps
-from tripmart.operators.joins import join_null_safe, stored_lookup
+from tripmart.operators.joins import join_lookup, join_null_safe
 from tripmart.operators.percentiles import Percentile, exact_percentiles
 from tripmart.schemas import PERIOD, ROUTE
+from tripmart.scratch import materialize
 from tripmart.star.dimensions import dim_payment
 from tripmart.star.zones import with_pickup_borough, with_zone
 
@@ -90,9 +91,9 @@ def fare_outliers(trips: DataFrame, min_peers: int = 5, factor: float = 3) -> Da
     peer_group = ["year", *ROUTE, "ratecodeid"]
     priced = trips.withColumn("cents", F.round(F.col("fare_amount").cast("double") * 100))
     medians = exact_percentiles(priced, peer_group, {"median_cents": Percentile("cents", 0.5)})
-    medians = stored_lookup(medians.where(F.col("group_size") >= min_peers), "median-fares")
+    medians = materialize(medians.where(F.col("group_size") >= min_peers), "median-fares")
     return (
-        join_null_safe(priced, medians, peer_group)
+        join_lookup(priced, medians, peer_group, uses="group_size")
         .where(F.col("cents") > factor * F.col("median_cents"))
         .select(
             trip_key().alias("trip_id"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmart.marts.fares import card_payments
 from tripmart.models.linear import CONTEXT, category, fit_cells, log_miles, split_at, with_context
-from tripmart.operators.joins import join_null_safe, stored_lookup
+from tripmart.operators.joins import join_lookup
 from tripmart.scratch import materialize
 
 # None of these depends on the tip, as the total and the revenue would.
@@ -33,10 +33,10 @@ def predict_tipping(trips: DataFrame, zones: DataFrame, cutoff: datetime) -> Dat
     history, upcoming = split_at(examples, cutoff)
     cells = history.groupBy(*_FEATURES, "vendorid", "label").agg(F.count("*").alias("trips"))
     cells = materialize(cells, "vendor-cells")
-    vendors = stored_lookup(_vendor_leads(cells), "vendors")
+    vendors = materialize(_vendor_leads(cells), "vendors")
 
     def with_lead(rows: DataFrame) -> DataFrame:
-        return join_null_safe(rows, vendors, ["vendorid"], "left").fillna({"vendor_lead": 0.0})
+        return join_lookup(rows, vendors, ["vendorid"], "left").fillna({"vendor_lead": 0.0})
 
     learner = LogisticRegression(family="binomial", tol=1e-4)
     model = fit_cells(with_lead(cells), _FEATURES, ["vendor_lead"], learner, penalty=5.0)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.predicates import all_of
@@ -13,6 +13,10 @@ from tripmart.scratch import materialize
 # Lookups have a few short columns, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# Keys are counted in a fixed number of hash buckets. One with more than a share of the rows is hot.
+_BUCKETS = 1 << 16
+_SHARES = 1 << 14
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -45,6 +49,47 @@ def stored_lookup(summary: DataFrame, purpose: str) -> DataFrame:
     return broadcast_if_small(materialize(summary, purpose))
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    uses: str | None = None,
+) -> DataFrame:
+    """An inner or left join to a stored ``lookup`` of any size, however many rows share a key.
+
+    A small lookup is broadcast. A large one is salted: the rows of a hot key are dealt over many
+    tasks, and its entries are copied to each of those. Finding the hot keys takes a pass over
+    ``rows``, unless the lookup's column ``uses`` counts the rows of each key that could be hot.
+
+    The keys must have the same types on both sides. Null matches null.
+    """
+    if rows.select(*on).dtypes != lookup.select(*on).dtypes:
+        raise ValueError(f"the keys {list(on)} differ in type, and so would hash differently")
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(lookup), on, how)
+
+    bucket = F.pmod(F.xxhash64(*on), _BUCKETS)
+    rows, lookup = (side.withColumn("_bucket", bucket) for side in (rows, lookup))
+    hot = _hot_buckets(lookup, F.sum(uses)) if uses else _hot_buckets(rows, F.count("*"))
+    rows, lookup = (side.join(F.broadcast(hot), "_bucket", "left") for side in (rows, lookup))
+
+    # Unlike a random number, a row's partition is the same when a lost task runs again. Unlike a
+    # hash, it also parts rows that are identical.
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(dealt, copied, [*on, "_salt"], how).drop("_bucket", "_salts", "_salt")
+
+
+def _hot_buckets(bucketed: DataFrame, size: Column) -> DataFrame:
+    """Each bucket whose ``size`` exceeds one share of all, with the ``_salts`` that it needs."""
+    sizes = materialize(bucketed.groupBy("_bucket").agg(size.alias("size")), "buckets")
+    share = max((sizes.agg(F.sum("size")).first()[0] or 0) / _SHARES, 1)
+    salted = sizes.select("_bucket", F.ceil(F.col("size") / share).alias("_salts"))
+    return salted.where(F.col("_salts") > 1)
+
+
 def side_by_side(summaries: Sequence[DataFrame]) -> DataFrame:
     """Merge summaries with one row per month each, for every month that any of them has.
 

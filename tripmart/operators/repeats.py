@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import stored_lookup
+from tripmart.operators.joins import join_lookup
+from tripmart.scratch import materialize
 
 
 def flag_possible_repeats(rows: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
@@ -14,6 +15,7 @@ def flag_possible_repeats(rows: DataFrame, key: Sequence[str], flag: str) -> Dat
     Only 64-bit hashes of the key are shuffled, so a collision can flag a unique row.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*key))
-    repeated = hashed.groupBy("_hash").agg((F.count("*") > 1).alias(flag)).where(flag)
-    flagged = hashed.join(stored_lookup(repeated, "repeated-keys"), "_hash", "left")
-    return flagged.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    counts = hashed.groupBy("_hash").agg(F.count("*").alias("_copies"))
+    repeated = materialize(counts.where(F.col("_copies") > 1), "repeated-keys")
+    flagged = join_lookup(hashed, repeated, ["_hash"], "left", uses="_copies")
+    return flagged.select(*rows.columns, F.col("_copies").isNotNull().alias(flag))

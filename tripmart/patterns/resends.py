@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import SECOND, micros, slot
 from tripmart.functions.keys import trip_key
 from tripmart.operators.components import connected_components
-from tripmart.operators.joins import broadcast_if_small, stored_lookup
+from tripmart.operators.joins import join_lookup, stored_lookup
 from tripmart.schemas import DROPOFF, PICKUP, ROUTE
 from tripmart.scratch import materialize
 
@@ -40,15 +40,16 @@ def resend_groups(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     points = materialize(points, "resend-candidates")
 
     roots = connected_components(_linked_cells(points)).withColumnRenamed("node", "cell")
-    members = points.join(broadcast_if_small(roots), "cell", "left")
+    members = join_lookup(points, roots, ["cell"], "left")
     members = members.withColumn("root", F.coalesce("root", "cell"))
     groups = members.groupBy("root").agg(
         F.min(F.struct(PICKUP, "trip_id"))["trip_id"].alias("group_id"),
         F.count("*").alias("group_size"),
     )
-    groups = stored_lookup(groups.where(F.col("group_size") > 1), "resend-groups")
+    groups = materialize(groups.where(F.col("group_size") > 1), "resend-groups")
+    grouped = join_lookup(members, groups, ["root"], uses="group_size")
     is_first = (F.col("trip_id") == F.col("group_id")).alias("is_first")
-    return members.join(groups, "root").select("trip_id", "group_id", "group_size", is_first)
+    return grouped.select("trip_id", "group_id", "group_size", is_first)
 
 
 def _with_company(trips: DataFrame, column: Column) -> DataFrame:

@@ -10,9 +10,10 @@ from tripmart.functions.keys import trip_key
 from tripmart.functions.labels import names_where
 from tripmart.functions.measures import revenue
 from tripmart.functions.predicates import all_of, fails
-from tripmart.operators.joins import join_null_safe, stored_lookup, union_all
+from tripmart.operators.joins import join_lookup, union_all
 from tripmart.rules import TRIP_RULES, TripRules
 from tripmart.schemas import DROPOFF, MEASURES, PERIOD, PICKUP, ROUTE, SOURCE_PERIOD
+from tripmart.scratch import materialize
 from tripmart.staging.conform import conform
 from tripmart.staging.trips import SURVIVOR_ORDER, TRIP, best_copies, enrich
 from tripmart.staging.validity import trip_checks, valid_records
@@ -176,7 +177,7 @@ def reversals(raw: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
         .agg(F.count("*").alias("reversal_rows"), F.max(-F.col("total_amount")).alias("refund"))
     )
     refund_columns = ["reversal_rows", "refund"]
-    matched = join_null_safe(valid_records(raw, rules), stored_lookup(refunds, "refunds"), ride)
+    matched = join_lookup(valid_records(raw, rules), materialize(refunds, "refunds"), ride)
     return enrich(best_copies(matched, per=refund_columns), keep=refund_columns).select(
         "trip_id",
         *PERIOD,
