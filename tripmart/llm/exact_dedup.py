@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.documents import text_hash, tie_breaker, whole_text
 from tripmart.llm.exchange import exchange, sender
-from tripmart.operators.joins import stored_lookup
+from tripmart.operators.joins import join_lookup
 from tripmart.scratch import materialize
 
 
@@ -37,8 +37,10 @@ def mark_copies(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .drop("text")
     )
+    groups = materialize(groups, "copies")
+    grouped = join_lookup(screened, groups, ["text_sha256"], "left", uses="group_size")
     keep_id = F.coalesce("keep_id", "doc_id")
-    return screened.join(stored_lookup(groups, "copies"), "text_sha256", "left").select(
+    return grouped.select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

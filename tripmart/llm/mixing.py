@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.documents import whole_text
-from tripmart.operators.joins import join_null_safe, stored_lookup
+from tripmart.operators.joins import join_lookup
 from tripmart.operators.numbering import number_rows
 from tripmart.scratch import materialize
 
@@ -77,7 +77,7 @@ def allot_copies(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(1 << 53)
     rate = F.coalesce("rate", F.lit(0.0))
     rows = docs.select(F.struct("*").alias("doc"), "source")
-    rated = join_null_safe(rows, stored_lookup(rates, "rates"), ["source"], "left")
+    rated = join_lookup(rows, materialize(rates, "rates"), ["source"], "left")
     return rated.withColumn("copies", F.floor(rate) + (draw < rate % 1).cast("long"))
 
 

@@ -20,7 +20,7 @@ from tripmart.llm.batches import derive
 from tripmart.llm.covering import close_links
 from tripmart.llm.documents import IDENTITY, identity, is_document, tie_breaker, whole_text, without
 from tripmart.operators.components import connected_components
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.joins import broadcast_if_small, join_lookup
 from tripmart.scratch import materialize
 
 _SEED = 42
@@ -47,8 +47,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     members = _members(docs, shingle_words, max_distance)
     groups = members.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
     groups = materialize(groups.where(F.col("size") > 1), "groups")
+    grouped = join_lookup(members, groups, ["root"], "left", uses="size")
     component_id = F.coalesce("first", "doc_id").alias("component_id")
-    return members.join(groups, "root", "left").select("doc_id", "fingerprint", component_id)
+    return grouped.select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(
@@ -62,8 +63,8 @@ def drop_near_duplicates(
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *IDENTITY)
     groups = members.groupBy("root").agg(F.min(rank).alias("first"), F.count("*").alias("size"))
     groups = materialize(groups.where(F.col("size") > 1), "groups")
-    contested = members.join(groups, "root").withColumn("stays", rank == F.col("first"))
-    contested = contested.groupBy(*IDENTITY, "stays").count()
+    contested = join_lookup(members, groups, ["root"], uses="size")
+    contested = contested.groupBy(*IDENTITY, (rank == F.col("first")).alias("stays")).count()
     surplus = materialize(contested.where(~F.col("stays") | (F.col("count") > 1)), "surplus")
     kept = without(docs, surplus)
 
@@ -90,5 +91,5 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = rows.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
     roots = connected_components(close_links(distinct, max_distance)).toDF("fingerprint", "root")
-    rooted = rows.join(roots, "fingerprint", "left")
+    rooted = join_lookup(rows, roots, ["fingerprint"], "left")
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
