@@ -281,6 +281,10 @@ class DailyTable(MonthlyTable):
             self._replace_single_days(single_days, rows_of(single_days))
         self._finish(months - new, self.schema)
 
+    def months_to_split(self, days: Collection[date]) -> set[Month]:
+        """The months that replacing ``days`` would write anew as a whole."""
+        return set(map(Month.of, days)).difference(self._split_months())
+
     def append(self, rows: DataFrame) -> None:
         split = self._split_months()
         super().append(rows.where(~in_months(split)))

@@ -62,8 +62,10 @@ def maintain_staged(
             staged.replace_months(trips, clustered=True)
         if current:
             new_trips, beaten_days = _compare(change.rows(current), change.batch)
-            staged.extend(new_trips.where(~F.col(PICKUP).cast("date").isin(beaten_days)), current)
             stale_days.update(beaten_days)
+            if growing := current - staged.months_to_split(beaten_days):
+                is_appended = in_months(growing) & ~F.col(PICKUP).cast("date").isin(beaten_days)
+                staged.extend(new_trips.where(is_appended), growing)
         staged.replace_days(stale_days, lambda days: stage(change.journal.read_days(days), rules))
 
     return state.start_journaled(valid_records(raw, rules), apply, shared=staged)
