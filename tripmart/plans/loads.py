@@ -6,7 +6,7 @@
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.months import Month, months_of
@@ -151,15 +151,19 @@ def _blocked_summary(verdicts: DataFrame) -> DataFrame:
 def _loaded_summary(
     lake: Lake, months: Sequence[Month], verdicts: DataFrame, checks: DataFrame
 ) -> DataFrame:
-    orphan_values = F.when(F.col("check_name") == "orphan_keys", F.col("observed"))
+    """The fact is not read again: the checks have counted it, and its revenue is that staged."""
+
+    def observed(check_name: str) -> Column:
+        return F.sum(F.when(F.col("check_name") == check_name, F.col("observed"))).cast("long")
+
     outcomes = (
         checks.where(F.col("month") != WHOLE_YEAR)
         .groupBy(*PERIOD)
         .agg(
-            F.sum(orphan_values).cast("long").alias("orphan_keys"),
+            observed("min_rows").alias("fact_rows"),
+            observed("orphan_keys").alias("orphan_keys"),
             F.when(F.every("passed"), "passed").otherwise("failed_checks").alias("status"),
         )
     )
-    staged = monthly_totals(lake.staged.read(months), "staged_rows")
-    fact = monthly_totals(lake.fact.read(months), "fact_rows", revenue="revenue")
-    return side_by_side([_raw_summary(verdicts), staged, fact, outcomes]).select(YEAR_SUMMARY.names)
+    staged = monthly_totals(lake.staged.read(months), "staged_rows", revenue="revenue")
+    return side_by_side([_raw_summary(verdicts), staged, outcomes]).select(YEAR_SUMMARY.names)
