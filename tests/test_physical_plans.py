@@ -98,8 +98,12 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, pla
     }
     with settings(spark, NO_AUTOMATIC_BROADCASTS | tiny_partitions):
         repeats = flag_possible_repeats(rows.withColumn("noise", F.rand(1)), ["key"], "repeated")
-        repeats = repeats.where("repeated")
-        assert "SortMergeJoin(skew=true)" in plan_of(repeats.agg(F.max("noise")))
+        repeats = repeats.where("repeated").withColumn("task", F.spark_partition_id())
+        loads = repeats.groupBy("task").agg(F.count_if(F.col("key") == pairs), F.max("noise"))
+        assert "SortMergeJoin" in plan_of(loads)
+        hot_rows = [row[1] for row in loads.collect()]
+    assert sum(hot_rows) == 2 * pairs
+    assert max(hot_rows) <= sum(hot_rows) / 2
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tripmart.functions.predicates import all_of
 from tripmart.schemas import PERIOD
@@ -62,7 +63,8 @@ def join_lookup(
     tasks, and its entries are copied to each of those. Finding the hot keys takes a pass over
     ``rows``, unless the lookup's column ``uses`` counts the rows of each key that could be hot.
 
-    The keys must have the same types on both sides. Null matches null.
+    The keys must have the same types on both sides, and ``rows`` must come out the same whenever
+    they are computed, as those of a stored table do. Null matches null.
     """
     if rows.select(*on).dtypes != lookup.select(*on).dtypes:
         raise ValueError(f"the keys {list(on)} differ in type, and so would hash differently")
@@ -74,10 +76,11 @@ def join_lookup(
     hot = _hot_buckets(lookup, F.sum(uses)) if uses else _hot_buckets(rows, F.count("*"))
     rows, lookup = (side.join(F.broadcast(hot), "_bucket", "left") for side in (rows, lookup))
 
-    # Unlike a random number, a row's partition is the same when a lost task runs again. Unlike a
-    # hash, it also parts rows that are identical.
+    # Unlike a random number, this is the same when a lost task runs again. A row's numbers part the
+    # rows of one partition, and its partition parts those that are identical.
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(dealt, copied, [*on, "_salt"], how).drop("_bucket", "_salts", "_salt")
 
