@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_table
 from tripmart.marts.queries import route_fare_outliers
+from tripmart.models.queries import trip_anomaly_scores
+from tripmart.operators import bloom
+from tripmart.operators.asof import join_next
+from tripmart.operators.components import connected_components
 from tripmart.operators.joins import join_lookup
 from tripmart.patterns.queries import near_duplicate_trip_groups
 from tripmart.quality.queries import reversed_trips
@@ -33,6 +37,41 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, large_lookups, hot_key, h
     assert max(tasks.values()) <= sizes[hot_key] / 3
 
 
+@pytest.mark.parametrize(("how", "keys"), [("left_semi", [None, 1]), ("left_anti", [2, 3])])
+def test_filtering_joins_keep_every_copy_of_a_row(spark, large_lookups, how, keys):
+    rows = spark.range(400).select(F.nullif(F.col("id") % 4, F.lit(0)).alias("key"))
+    lookup = spark.range(2).select(F.nullif("id", F.lit(0)).alias("key"))
+    found = join_lookup(rows, lookup, ["key"], how).collect()
+    assert Counter(key for (key,) in found) == dict.fromkeys(keys, 100)
+
+
+def test_the_bloom_filter_passes_every_match_and_few_other_rows(spark):
+    passed = bloom.possible_matches(spark.range(100_000), spark.range(5000), ["id"], 5000)
+    assert passed.where("id < 5000").count() == 5000
+    assert passed.where("id >= 5000").count() < 950
+
+
+@pytest.mark.parametrize("n_keys", [200, 5000])
+def test_an_overfull_bloom_filter_loses_no_match(spark, monkeypatch, n_keys):
+    monkeypatch.setattr(bloom, "MAX_WORDS", 16)
+    passed = bloom.possible_matches(spark.range(9000), spark.range(n_keys), ["id"], n_keys)
+    assert passed.where(F.col("id") < n_keys).count() == n_keys
+
+
+def test_components_around_a_hub(spark, large_lookups):
+    edges = spark.range(500).select("id", F.lit(1).cast("long").alias("hub"))
+    assert sorted(connected_components(edges).collect()) == [(node, 0) for node in range(1, 500)]
+
+
+def test_the_probes_of_a_crowded_instant_are_spread(spark, large_lookups):
+    noon = F.lit("2024-01-05 12:00:00").cast("timestamp_ntz")
+    rows = spark.range(3000).withColumns({"zone": F.lit(1), "at": noon})
+    answered = join_next(rows, rows, "zone", "at", "id")
+    found = answered.select("next.id", F.spark_partition_id()).collect()
+    assert Counter(event for event, _ in found) == {0: 3000}
+    assert max(Counter(task for _, task in found).values()) <= 1000
+
+
 def test_empty_sides_give_no_rows(spark, large_lookups):
     nothing = spark.range(0)
     assert join_lookup(nothing, nothing, ["id"], "left").collect() == []
@@ -44,7 +83,9 @@ def test_keys_of_different_types_are_refused(spark):
         join_lookup(numbers, numbers.select(F.col("id").cast("int")), ["id"])
 
 
-@pytest.mark.parametrize("query", [route_fare_outliers, near_duplicate_trip_groups, reversed_trips])
+@pytest.mark.parametrize(
+    "query", [route_fare_outliers, near_duplicate_trip_groups, reversed_trips, trip_anomaly_scores]
+)
 def test_salting_changes_no_result(spark, awkward_dir, request, query):
     broadcast = query(spark, awkward_dir).toArrow()
     request.getfixturevalue("large_lookups")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import part_of_day
 from tripmart.functions.keys import fingerprint
-from tripmart.operators.joins import stored_lookup
+from tripmart.operators.joins import Lookup
 from tripmart.operators.percentiles import Percentile, exact_percentiles
 from tripmart.schemas import PERIOD, ROUTE
 from tripmart.scratch import materialize
@@ -61,7 +61,7 @@ def anomaly_scores(
     their Euclidean length, so a mix of mildly odd aspects also stands out.
     """
     scored = materialize(_features(trips, zones), "anomaly-features")
-    norms = stored_lookup(_norms(scored, min_peers), "anomaly-norms")
+    norms = Lookup(materialize(_norms(scored, min_peers), "anomaly-norms"), ["peer_group"], "peers")
     for aspect in ASPECTS:
         scored = _with_deviation(scored, norms, aspect)
 
@@ -122,15 +122,17 @@ def _norms(features: DataFrame, min_peers: int) -> DataFrame:
     return (
         exact_percentiles(features.select(F.inline(F.array(*observations))), ["peer_group"], wanted)
         .where(F.col("group_size") >= min_peers)
-        .select("peer_group", F.col("p50").alias("centre"), spread.alias("spread"))
+        .withColumnsRenamed({"group_size": "peers", "p50": "centre"})
+        .select("peer_group", "peers", "centre", spread.alias("spread"))
     )
 
 
-def _with_deviation(features: DataFrame, norms: DataFrame, aspect: Aspect) -> DataFrame:
+def _with_deviation(features: DataFrame, norms: Lookup, aspect: Aspect) -> DataFrame:
     rows, by_closeness = features, []
     for column in aspect.peer_columns:
         centre, spread = f"{column}_centre", f"{column}_spread"
-        rows = rows.join(norms.toDF(column, centre, spread), column, "left")
+        rows = norms.join(rows.withColumn("peer_group", F.col(column)), "left").drop("peers")
+        rows = rows.withColumnsRenamed({"centre": centre, "spread": spread})
         scale = F.greatest(spread, F.lit(aspect.least_spread))
         by_closeness.append((F.col(aspect.name) - F.col(centre)) / scale)
     deviation = F.coalesce(*by_closeness, F.lit(0.0))

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import hour_number
 from tripmart.operators.joins import union_all
 
+# The probes of one instant are dealt over at most this many tasks.
+_SALTS = 1 << 12
+
 
 def join_next(probes: DataFrame, events: DataFrame, key: str, time: str, payload: str) -> DataFrame:
     """Give each probe the first event of its ``key`` at or after its ``time``.
@@ -17,16 +20,17 @@ def join_next(probes: DataFrame, events: DataFrame, key: str, time: str, payload
     Both sides are first reduced to one timeline of distinct instants. Each hour of a key is
     searched on its own, and falls back on the first event of a later hour, which a window over one
     row per hour supplies. So no task holds more than an hour of instants, however busy a key is.
+    An instant is answered once for each salt among its probes, which spreads a crowded one.
     """
-    probed = probes.select(key, time, F.lit(True).alias("_probed"))
+    probes = probes.withColumn("_salt", F.pmod(F.hash(*probes.columns), _SALTS))
     timeline = (
-        union_all([events.select(key, time, payload), probed])
-        .groupBy(time, key)
-        .agg(F.min(payload).alias(payload), F.max("_probed").alias("_probed"))
+        union_all([events.select(key, time, payload), probes.select(key, time, "_salt")])
+        .groupBy(time, key, "_salt")
+        .agg(F.min(payload).alias(payload))
         .select(
             key,
             time,
-            "_probed",
+            "_salt",
             hour_number(F.col(time)).alias("_hour"),
             F.when(F.col(payload).isNotNull(), F.struct(time, payload)).alias("_event"),
         )
@@ -36,7 +40,7 @@ def join_next(probes: DataFrame, events: DataFrame, key: str, time: str, payload
     )
     fallbacks = (
         timeline.groupBy("_hour", key)
-        .agg(F.min("_event").alias("_event"), F.max("_probed").alias("_probed"))
+        .agg(F.min("_event").alias("_event"), F.max("_salt").isNotNull().alias("_probed"))
         .withColumn("_event", F.min("_event").over(later_hours))
         .where("_probed")
         .drop("_probed")
@@ -46,12 +50,12 @@ def join_next(probes: DataFrame, events: DataFrame, key: str, time: str, payload
     rest_of_hour = (
         Window.partitionBy("_hour", key)
         .orderBy(F.desc_nulls_first(time))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     answers = (
         union_all([timeline, fallbacks])
         .withColumn("next", F.min("_event").over(rest_of_hour))
-        .where("_probed")
-        .select(key, time, "next")
+        .where(F.col("_salt").isNotNull())
+        .select(key, time, "_salt", "next")
     )
-    return probes.join(answers, [time, key], "left")
+    return probes.join(answers, [time, key, "_salt"], "left").drop("_salt")

@@ -8,7 +8,7 @@ around its smallest node.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import stored_lookup
+from tripmart.operators.joins import Lookup
 from tripmart.scratch import materialize
 
 _HOPS_PER_PASS = 4
@@ -37,11 +37,11 @@ def _shorten(links: DataFrame) -> DataFrame:
     parent, and then the low end of every link climbs from parent to parent.
     """
     parents = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
-    parents = stored_lookup(parents, "parents")
+    parents = Lookup(materialize(parents, "parents"), ["node"])
     handed_over = F.when(F.col("low") == F.col("parent"), F.col("node")).otherwise(F.col("low"))
-    links = links.toDF("node", "low").join(parents, "node").select(handed_over, "parent")
+    links = parents.join(links.toDF("node", "low"), "left").select(handed_over, "parent")
     for _ in range(_HOPS_PER_PASS):
-        climbed = links.toDF("high", "node").join(parents, "node", "left")
+        climbed = parents.join(links.toDF("high", "node"), "left", costly=True)
         links = climbed.select("high", F.coalesce("parent", "node").alias("low"))
     return links
 

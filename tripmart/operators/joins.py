@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tripmart.functions.predicates import all_of
+from tripmart.operators.bloom import possible_matches
 from tripmart.schemas import PERIOD
 from tripmart.scratch import materialize
 
@@ -25,11 +26,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_null_safe(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    never_null: bool = False,
 ) -> DataFrame:
-    """An inner or left join in which null matches null. The keys appear once."""
+    """An inner, left, semi or anti join in which null matches null. The keys appear once.
+
+    If the keys of one side are ``never_null``, Spark can use its faster hash table for integers.
+    """
     renamed = {name: f"_right_{name}" for name in on}
-    equal = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
+    pairs = [(F.col(name), F.col(other)) for name, other in renamed.items()]
+    equal = all_of(key == other if never_null else key.eqNullSafe(other) for key, other in pairs)
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
@@ -50,6 +59,50 @@ def stored_lookup(summary: DataFrame, purpose: str) -> DataFrame:
     return broadcast_if_small(materialize(summary, purpose))
 
 
+class Lookup:
+    """A stored ``table`` of any size, to which rows are joined however many of them share a key.
+
+    A small table is broadcast. A large one is salted: the rows of a hot key are dealt over many
+    tasks, and its entries are copied to each of those. Finding the hot keys takes a pass over the
+    rows, unless the table's column ``uses`` counts the rows of each key that could be hot.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str], uses: str | None = None):
+        self._table, self._on, self._uses = table, list(on), uses
+        self._size = table.count()
+
+    def join(self, rows: DataFrame, how: str = "inner", costly: bool = False) -> DataFrame:
+        """An inner, left, semi or anti join in which null matches null.
+
+        The keys must have the same types on both sides, and ``rows`` must come out the same
+        whenever they are computed. If they are ``costly``, they are stored and not computed twice.
+        Inner and semi joins shuffle only the rows that a Bloom filter of the keys lets through.
+        """
+        if rows.select(*self._on).dtypes != self._table.select(*self._on).dtypes:
+            raise ValueError(f"the keys {self._on} differ in type, and so would hash differently")
+        if self._size <= MAX_BROADCAST_ROWS:
+            never_null = not any(rows.schema[name].nullable for name in self._on)
+            return join_null_safe(rows, F.broadcast(self._table), self._on, how, never_null)
+        if how in ("inner", "left_semi"):
+            rows = possible_matches(rows, self._table, self._on, self._size)
+        return self._salted(materialize(rows, "probes") if costly else rows, how)
+
+    def _salted(self, rows: DataFrame, how: str) -> DataFrame:
+        bucket, uses = F.pmod(F.xxhash64(*self._on), _BUCKETS), self._uses
+        rows, table = (side.withColumn("_bucket", bucket) for side in (rows, self._table))
+        hot = _hot_buckets(table, F.sum(uses)) if uses else _hot_buckets(rows, F.count("*"))
+        rows, table = (side.join(F.broadcast(hot), "_bucket", "left") for side in (rows, table))
+
+        # Unlike a random number, this is the same when a lost task runs again. A row's numbers part
+        # the rows of one partition, and its partition parts those that are identical.
+        numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+        salts = F.coalesce("_salts", F.lit(1))
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), salts))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = join_null_safe(rows, table, [*self._on, "_salt"], how)
+        return joined.drop("_bucket", "_salts", "_salt")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -57,32 +110,8 @@ def join_lookup(
     how: str = "inner",
     uses: str | None = None,
 ) -> DataFrame:
-    """An inner or left join to a stored ``lookup`` of any size, however many rows share a key.
-
-    A small lookup is broadcast. A large one is salted: the rows of a hot key are dealt over many
-    tasks, and its entries are copied to each of those. Finding the hot keys takes a pass over
-    ``rows``, unless the lookup's column ``uses`` counts the rows of each key that could be hot.
-
-    The keys must have the same types on both sides, and ``rows`` must come out the same whenever
-    they are computed, as those of a stored table do. Null matches null.
-    """
-    if rows.select(*on).dtypes != lookup.select(*on).dtypes:
-        raise ValueError(f"the keys {list(on)} differ in type, and so would hash differently")
-    if lookup.count() <= MAX_BROADCAST_ROWS:
-        return join_null_safe(rows, F.broadcast(lookup), on, how)
-
-    bucket = F.pmod(F.xxhash64(*on), _BUCKETS)
-    rows, lookup = (side.withColumn("_bucket", bucket) for side in (rows, lookup))
-    hot = _hot_buckets(lookup, F.sum(uses)) if uses else _hot_buckets(rows, F.count("*"))
-    rows, lookup = (side.join(F.broadcast(hot), "_bucket", "left") for side in (rows, lookup))
-
-    # Unlike a random number, this is the same when a lost task runs again. A row's numbers part the
-    # rows of one partition, and its partition parts those that are identical.
-    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(dealt, copied, [*on, "_salt"], how).drop("_bucket", "_salts", "_salt")
+    """Join ``rows`` to a stored ``lookup`` that is needed only once. See ``Lookup``."""
+    return Lookup(lookup, on, uses).join(rows, how)
 
 
 def _hot_buckets(bucketed: DataFrame, size: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import SECOND, micros, slot
 from tripmart.functions.keys import trip_key
 from tripmart.operators.components import connected_components
-from tripmart.operators.joins import join_lookup, stored_lookup
+from tripmart.operators.joins import join_lookup
 from tripmart.schemas import DROPOFF, PICKUP, ROUTE
 from tripmart.scratch import materialize
 
@@ -65,9 +65,10 @@ def _with_company(trips: DataFrame, column: Column) -> DataFrame:
         .groupBy("pair")
         .agg(F.count("*").alias("trips"), F.sequence(F.min("own"), F.max("own")).alias("members"))
         .where(F.col("trips") > 1)
-        .select(F.explode("members").alias("member"))
+        .select(F.explode("members").alias("own"), "trips")
     )
-    return trips.join(stored_lookup(crowded, "crowded"), own == F.col("member"), "left_semi")
+    placed, crowded = trips.withColumn("own", own), materialize(crowded, "crowded")
+    return join_lookup(placed, crowded, ["own"], "left_semi", uses="trips").drop("own")
 
 
 def _linked_cells(points: DataFrame) -> DataFrame:
