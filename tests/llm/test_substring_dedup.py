@@ -100,6 +100,31 @@ def test_a_passage_is_one_maximal_group_with_every_occurrence(spark, max_shard):
     assert bag(groups) == bag((n, at, len(passage), 1, origin[1]) for n, at in origin.items())
 
 
+def test_a_passage_whose_middle_occurs_elsewhere_is_still_one_group(spark):
+    head, middle, tail = prose("head", 60), prose("middle", 90), prose("tail", 60)
+    whole = f"{head}<{middle}>{tail}"
+    rows = [(1, whole), (2, f"é{whole}."), (3, f"[{middle}]")]
+    inner = len(head) + 1
+    assert bag(repeat_groups(stored(spark, rows))) == bag(
+        [(doc_id, at, len(whole), 1, 0) for doc_id, at in [(1, 0), (2, 2)]]
+        + [(n, at, len(middle), 1, inner) for n, at in [(1, inner), (2, inner + 2), (3, 1)]]
+    )
+
+
+def test_every_group_is_one_string_that_cannot_be_extended(spark):
+    rows = tangled_corpus()
+    texts = {doc_id: (text or "").encode() for doc_id, text in rows}
+    groups = defaultdict(list)
+    for doc_id, start, length, *first in repeat_groups(stored(spark, rows)).collect():
+        text, end = texts[doc_id], start + length
+        groups[(length, *first)].append((text[:start][-1:], text[start:end], text[end : end + 1]))
+    assert groups
+    for places in groups.values():
+        before, strings, after = map(set, zip(*places))
+        assert len(places) > 1 and len(strings) == 1
+        assert all(len(side) > 1 or side == {b""} for side in (before, after))
+
+
 def test_a_very_long_periodic_text_shrinks_to_its_period(spark):
     found = remove_repeats(stored(spark, [(1, "-" * 3_000_000), (2, "ha " * 500_000)]))
     assert results(found) == bag(
@@ -129,6 +154,7 @@ def test_a_much_repeated_row_is_one_document_even_in_a_crowd(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(stored(spark, [])).collect() == []
+    assert repeat_groups(stored(spark, [])).collect() == []
 
 
 def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir):

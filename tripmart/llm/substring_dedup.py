@@ -12,10 +12,11 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.batches import Batches, bounded, flat_bytes, map_batches, run_starts
+from tripmart.llm.repeat_extension import extend_groups
 from tripmart.llm.shards import (
     MAX_SHARD_PIECES,
     NULL_ID,
@@ -28,7 +29,7 @@ from tripmart.llm.shards import (
     whole_shards,
 )
 from tripmart.llm.suffix_array import Repeats, maximal_repeats
-from tripmart.operators.joins import union_all
+from tripmart.operators.joins import join_lookup, union_all
 from tripmart.scratch import materialize
 
 
@@ -38,8 +39,9 @@ def repeat_groups(
     """One row per occurrence of a repeat: ``doc_id``, ``start`` and ``length``, in bytes from 0.
 
     The rows of a group share ``length`` and their earliest place, ``first_doc_id`` and
-    ``first_start``. A group extends as far as just these places agree. So where further places
-    share the middle of a long passage, the middle and each flank can be groups of their own.
+    ``first_start``. Every group is maximal: its places differ both before and after it. Where
+    further places share the middle of a passage, the whole and the middle are a group each. Only a
+    passage of which every part also occurs in further places may be given by those parts alone.
     """
 
     def occurrences(pieces: pa.RecordBatch, found: Iterable[Repeats]) -> Iterator[list]:
@@ -60,9 +62,13 @@ def repeat_groups(
         .withColumn("echo", F.explode(F.sequence(F.lit(0), "echoes")))
         .withColumn("start", F.col("start") + F.col("echo") * (piece_length() - min_length + 1))
     )
-    copies = [hot.join(kinds.where(F.col("n") > 1), ["piece", "lead"]) for hot, kinds in crowds]
+    copies = [
+        join_lookup(hot, kinds.where(F.col("n") > 1), ["piece", "lead"], uses="n")
+        for hot, kinds in crowds
+    ]
     verbatim = union_all([echoed, *copies]).withColumn("length", piece_length())
-    return _joined_up(scanned.union(verbatim.select(scanned.columns))).select(
+    within_pieces = scanned.union(verbatim.select(scanned.columns))
+    return extend_groups(within_pieces, keyed_texts(docs)).select(
         F.nullif("doc", F.lit(NULL_ID)).alias("doc_id"),
         "start",
         "length",
@@ -112,28 +118,6 @@ def remove_repeats(
     return map_batches(marked.select("doc_id", "text", "spans"), _cut, schema)
 
 
-def _joined_up(occurrences: DataFrame) -> DataFrame:
-    """Undo the cutting into pieces: merge overlapping groups whose places lie alike."""
-    group = ["first", "length"]
-    occurrences = materialize(occurrences.distinct(), "occurrences")
-    start = F.col("first.start")
-    layout = F.bit_xor(F.xxhash64("doc", "text_hash", F.col("start") - start)).alias("layout")
-    chain = ["first.doc", "first.text_hash", "layout"]
-    in_order = Window.partitionBy(*chain).orderBy(start, "length")
-    end = start + F.col("length")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    merged = (
-        occurrences.groupBy(*group)
-        .agg(layout)
-        .withColumn("is_apart", F.coalesce(start > reached, F.lit(True)))
-        .withColumn("run", F.count_if("is_apart").over(in_order))
-        .groupBy(*chain, "run")
-        .agg(F.min(F.struct(*group)).alias("head"), (F.max(end) - F.min(start)).alias("whole"))
-    )
-    heads = occurrences.join(merged.select("head.*", "whole"), group)
-    return heads.withColumn("length", F.col("whole"))
-
-
 def _scan(pieces: DataFrame, min_length: int, report: Callable, columns: str) -> DataFrame:
     """The places, with ``columns``, that ``report`` makes of the repeats in each lot of shards."""
 
