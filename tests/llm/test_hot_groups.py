@@ -1,14 +1,18 @@
-"""A text and a source with half of all rows, when the groups are too many to broadcast."""
+"""One group with half of all rows, when the groups are too many to broadcast."""
 
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import bag, stored
+from tests.llm.corpus import bag, prose, stored
+from tripmart.llm.chat import format_conversations, read_back
+from tripmart.llm.decontamination import mark_contaminated
+from tripmart.llm.documents import among, identity, without
 from tripmart.llm.exact_dedup import mark_copies
 from tripmart.llm.mixing import mix
 from tripmart.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tripmart.llm.substring_dedup import remove_repeats
 from tripmart.scratch import materialize
 from tripmart.session import settings
 
@@ -48,3 +52,32 @@ def test_mixing(spark, docs):
     rates = stored(spark, [("hot", 2.0), ("1", 1.0)], "source string, rate double")
     expected = [(n, copy) for n in HOT for copy in (0, 1)] + [(1, 0)]
     assert spread_rows(mix(docs, rates), "copy") == bag(expected)
+
+
+def test_one_row_that_is_repeated_throughout(docs):
+    rows = docs.withColumn("doc_id", F.col("doc_id") * (F.col("doc_id") % 2))
+    unique = rows.where("doc_id > 0").select(*identity())
+    assert spread_rows(without(rows, unique), "source") == {(0, "hot"): len(HOT)}
+    assert bag(among(rows, unique).select("doc_id")) == bag(zip(UNIQUE))
+
+
+def test_a_benchmark_item_that_half_of_the_documents_quote(spark, docs):
+    benchmark = stored(spark, [(7, "hot"), (8, prose(0, 30))], "item_id long, text string")
+    expected = [(n, 7) for n in HOT] + [(n, None) for n in UNIQUE]
+    assert spread_rows(mark_contaminated(docs, benchmark), "item_id") == bag(expected)
+
+
+def test_a_conversation_with_half_of_the_turns(docs):
+    conv_id = F.col("doc_id") * (F.col("doc_id") % 2)
+    turns = docs.select(conv_id, "doc_id", F.lit("user"), "text")
+    formatted = format_conversations(turns.toDF("conv_id", "turn", "role", "text"), 16)
+    expected = [(0, len(HOT))] + [(n, 1) for n in UNIQUE]
+    assert bag(read_back(formatted).select("conv_id", "n_turns")) == bag(expected)
+
+
+def test_a_passage_in_half_of_the_documents(docs):
+    passage = prose(0, 40)
+    texts = docs.withColumn("text", F.replace("text", F.lit("hot"), F.lit(passage)))
+    expected = [(n, len(passage)) for n in HOT[1:]] + [(n, 0) for n in [0, *UNIQUE]]
+    n_removed = F.col("n_bytes") - F.length("kept")
+    assert bag(remove_repeats(texts, max_shard=50).select("doc_id", n_removed)) == bag(expected)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tripmart.llm.batches import Batches, bounded, map_batches
 from tripmart.llm.chat_grammar import Turn, parse, render, unescape
 from tripmart.llm.documents import whole_text
-from tripmart.operators.joins import stored_lookup
+from tripmart.operators.joins import Lookup
+from tripmart.scratch import materialize
 
 _ROWS_PER_BATCH = 256
 _FORMATTED = (
@@ -39,8 +40,8 @@ def format_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFra
         "conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text")
     )
     sizes = turns.groupBy("conv_id").count()
-    long = stored_lookup(sizes.where(F.col("count") > turns_per_part), "long_conversations")
-    is_long = turns["conv_id"].eqNullSafe(long["conv_id"])
+    sizes = materialize(sizes.where(F.col("count") > turns_per_part), "long_conversations")
+    long = Lookup(sizes, ["conv_id"], uses="count")
 
     def parts(batches: Batches) -> Iterator[tuple]:
         for (conv_id, section), rows in groupby(_rows(batches), itemgetter("conv_id", "section")):
@@ -57,8 +58,8 @@ def format_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFra
         )
         return _map_rows(ordered, parts, _FORMATTED).withColumn("whole", F.lit(whole))
 
-    return formatted(turns.join(long, is_long, "left_anti"), whole=True).union(
-        formatted(turns.join(long, is_long, "left_semi"), whole=False)
+    return formatted(long.join(turns, "left_anti"), whole=True).union(
+        formatted(long.join(turns, "left_semi"), whole=False)
     )
 
 

@@ -19,8 +19,8 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.documents import IDENTITY, identity, is_document, plain_words, without
-from tripmart.operators.joins import broadcast_if_small, stored_lookup, union_all
+from tripmart.llm.documents import IDENTITY, among, identity, is_document, plain_words, without
+from tripmart.operators.joins import Lookup, join_lookup, union_all
 from tripmart.scratch import materialize
 
 # Lets a similarity that equals the threshold pass, whichever way it was rounded.
@@ -52,8 +52,8 @@ def contaminated_windows(
     windows = _fingerprinted(_windows(docs, items, rules), rules)
     candidates = _within_radius(windows, items, rules)
     matches = _verified(candidates, items, rules)
-    named = matches.join(listed.select("item", "item_id").distinct(), "item")
-    return named.select(*IDENTITY, "item_id", "start", "similarity")
+    names = Lookup(materialize(listed.select("item", "item_id").distinct(), "names"), ["item"])
+    return names.join(matches, "left", costly=True).select(*IDENTITY, "item_id", "start", "similarity")
 
 
 def mark_contaminated(
@@ -64,11 +64,9 @@ def mark_contaminated(
     rank = F.struct(-F.col("similarity"), "item_id")
     best = contaminated_windows(docs, benchmark, rules).groupBy(*IDENTITY)
     best = best.agg(F.min_by("item_id", rank).alias("item_id"), F.max("similarity").alias("best"))
-    best = stored_lookup(best, "matches")
-    rows = docs.select(*identity())
-    same = [rows[key].eqNullSafe(best[key]) for key in IDENTITY]
-    return rows.join(best, same, "left").select(
-        rows["doc_id"],
+    best = materialize(best, "matches")
+    return join_lookup(docs.select(*identity()), best, IDENTITY, "left").select(
+        "doc_id",
         F.col("best").isNotNull().alias("contaminated"),
         "item_id",
         F.coalesce("best", F.lit(0.0)).alias("similarity"),
@@ -87,9 +85,7 @@ def _windows(docs: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
     places = materialize(_promising_places(docs, items, rules), "places")
     place = F.struct("start", "size")
     wanted = places.groupBy(*IDENTITY).agg(F.collect_list(place).alias("places"))
-    texts = docs.select("doc_id", "text")
-    suspects = stored_lookup(places.select(*IDENTITY).distinct(), "suspects")
-    texts = texts.join(suspects, is_document(texts, suspects), "left_semi").distinct()
+    texts = among(docs.select("doc_id", "text"), places).distinct()
     found = texts.join(wanted, is_document(texts, wanted))
     found = found.select(wanted["doc_id"], "text_hash", "places", plain_words().alias("words"))
     return found.select(*IDENTITY, "words", F.inline("places")).select(
@@ -110,10 +106,10 @@ def _promising_places(docs: DataFrame, items: DataFrame, rules: MatchRules) -> D
     widths = {rules.shingle_words, *[row[0] for row in items.select(width).distinct().collect()]}
 
     known = union_all(_shingle_hashes(items.where(width == n), [n]) for n in widths)
-    known = stored_lookup(known.select("shingle", "size").distinct(), "known")
+    known = Lookup(materialize(known.select("shingle", "size").distinct(), "known"), ["shingle"])
     texts = docs.select(*identity(), plain_words().alias("words"))
     hits = _shingle_hashes(texts.withColumn("length", F.size("words")), sorted(widths))
-    hits = hits.drop("words").join(known, "shingle")
+    hits = known.join(hits.drop("words"), costly=True)
 
     # A tile is a run of `size` starts. Its windows reach into the next tile and no further.
     own_tile = ((position - 1) / size).cast("int")
@@ -192,8 +188,8 @@ def _within_radius(windows: DataFrame, items: DataFrame, rules: MatchRules) -> D
         .withColumn("value", F.col("value").bitwiseXOR(F.col("flip")))
         .drop("flip")
     )
-    probes = windows.select("*", each_block)
-    met = probes.join(broadcast_if_small(index), ["size", "block", "value"])
+    probes = windows.drop("words").select("*", each_block)
+    met = Lookup(index, ["size", "block", "value"]).join(probes, costly=True)
 
     difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
     agreeing = F.array(*[F.bit_count(value) <= slack for value in block_values(difference)])
@@ -213,14 +209,15 @@ def _verified(candidates: DataFrame, items: DataFrame, rules: MatchRules) -> Dat
     weight = F.log1p(n_items / F.col("count")) / F.log1p(F.lit(n_items))
     weights = entries.join(spread, "shingle").withColumn("weight", weight).drop("count")
     totals = weights.groupBy("item").agg(F.sum("weight").alias("item_weight"))
-    weights = stored_lookup(weights.join(totals, "item"), "weights")
+    weights = materialize(weights.join(totals, "item"), "weights")
 
     pair = [*IDENTITY, "start", "item"]
     foreign = F.count_if(F.col("weight").isNull())
     similarity = F.sum("weight") / (F.max("item_weight") + foreign)
+    compared = candidates.select(*pair, F.inline(_numbered(F.col("shingles"))))
     return (
-        candidates.select(*pair, F.inline(_numbered(F.col("shingles"))))
-        .join(weights, ["item", "shingle", "copy"], "left")
+        Lookup(weights, ["item", "shingle", "copy"])
+        .join(compared, "left", costly=True)
         .groupBy(*pair)
         .agg(F.round(similarity, 9).alias("similarity"))
         .where(F.col("similarity") >= rules.min_similarity - _TOLERANCE)

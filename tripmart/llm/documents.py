@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import stored_lookup
+from tripmart.operators.joins import join_lookup
+from tripmart.scratch import materialize
 
 # Ids may be null or repeated, so a document is known by its id together with a hash of its text.
 IDENTITY = ("doc_id", "text_hash")
@@ -35,8 +36,18 @@ def is_document(docs: DataFrame, keys: DataFrame) -> Column:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``IDENTITY`` is not in ``unwanted``, with all their columns."""
-    keys = stored_lookup(unwanted.select(*IDENTITY).distinct(), "unwanted")
-    return docs.join(keys, is_document(docs, keys), "left_anti")
+    return _by_identity(docs, unwanted, "left_anti")
+
+
+def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ``IDENTITY`` is in ``wanted``, with all their columns."""
+    return _by_identity(docs, wanted, "left_semi")
+
+
+def _by_identity(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    keys = materialize(listed.select(*IDENTITY).distinct(), "identities")
+    rows = docs.select(*identity(), F.struct("*").alias("doc"))
+    return join_lookup(rows, keys, IDENTITY, how).select("doc.*")
 
 
 def plain_words(text: Column | str = "text") -> Column:

@@ -18,9 +18,9 @@ from xxhash import xxh64_intdigest
 
 from tripmart.llm.batches import derive
 from tripmart.llm.covering import close_links
-from tripmart.llm.documents import IDENTITY, identity, is_document, tie_breaker, whole_text, without
+from tripmart.llm.documents import IDENTITY, among, identity, tie_breaker, whole_text, without
 from tripmart.operators.components import connected_components
-from tripmart.operators.joins import broadcast_if_small, join_lookup
+from tripmart.operators.joins import join_lookup
 from tripmart.scratch import materialize
 
 _SEED = 42
@@ -72,9 +72,7 @@ def drop_near_duplicates(
     repeated = surplus.where("stays")
     if repeated.isEmpty():
         return kept
-    repeated = broadcast_if_small(repeated)
-    rows = docs.join(repeated, is_document(docs, repeated), "left_semi")
-    rows = rows.select(*identity(), F.struct("*").alias("doc"))
+    rows = among(docs, repeated).select(*identity(), F.struct("*").alias("doc"))
     first = F.min_by("doc", tie_breaker(F.col("doc"))).alias("doc")
     return kept.union(rows.groupBy(*IDENTITY).agg(first).select("doc.*"))
 

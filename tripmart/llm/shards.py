@@ -15,7 +15,7 @@ from tripmart.llm.batches import Batches, bounded, flat_bytes, map_batches, run_
 from tripmart.llm.documents import text_hash, whole_text
 from tripmart.llm.exchange import exchange, sender
 from tripmart.llm.minimizers import MAX_WINDOW, cut_pieces, windows_per_piece
-from tripmart.operators.joins import broadcast_if_small, union_all
+from tripmart.operators.joins import Lookup, union_all
 from tripmart.scratch import materialize
 
 MAX_SHARD_PIECES = 4096
@@ -96,9 +96,9 @@ def split_crowds(
         crowded = materialize(sizes.where(F.col("count") > max_shard), "crowded")
         if crowded.isEmpty():
             break
-        crowded = broadcast_if_small(crowded)
-        ready.append(pieces.join(crowded, "anchor", "left_anti"))
-        hot = pieces.join(crowded, "anchor", "left_semi")
+        crowded = Lookup(crowded, ["anchor"], uses="count")
+        ready.append(crowded.join(pieces, "left_anti"))
+        hot = crowded.join(pieces, "left_semi")
         distinct = hot.groupBy("piece", "lead")
         distinct = distinct.agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n"))
         distinct = materialize(distinct, "distinct_pieces")
