@@ -32,7 +32,7 @@ def fingerprint(shingles):
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
-def every_window_against_every_item(docs, items, radius):
+def every_window_against_every_item(docs, items):
     distinct = {words_of(text) for _, text in items} - {()}
     spread = Counter(shingle for words in distinct for shingle in shingles_of(words))
 
@@ -47,9 +47,7 @@ def every_window_against_every_item(docs, items, radius):
             for at in range(len(words) - len(item) + 1):
                 window = shingles_of(words[at : at + len(item)])
                 similarity = weigh(window & wanted) / (weigh(wanted) + (window - wanted).total())
-                if round(similarity, 9) < 0.8:
-                    continue
-                if (fingerprint(window) ^ fingerprint(wanted)).bit_count() <= radius:
+                if round(similarity, 9) >= 0.8:
                     yield doc_id, item_id, at + 1, round(similarity, 6)
 
 
@@ -71,13 +69,23 @@ def test_matches_equal_brute_force(spark, radius):
 
     rules = MatchRules(radius=radius)
     found = contaminated_windows(stored(spark, docs), stored(spark, items, ITEMS), rules)
-    expected = bag(every_window_against_every_item(docs, items, radius))
+    expected = bag(every_window_against_every_item(docs, items))
     matches = [(r.doc_id, r.item_id, r.start, round(r.similarity, 6)) for r in found.collect()]
     assert bag(matches) == expected
     assert len(expected) > 20
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(found))
 
 
+def test_edited_quotes_are_found_however_far_their_fingerprints_lie(spark):
+    # Made-up items, each quoted with one word replaced on purpose.
+    items = [(n, prose(n, 52)) for n in range(200)]
+    docs = [(n, " ".join([*text.split()[:20], "changed", *text.split()[21:]])) for n, text in items]
+    prints = [[fingerprint(shingles_of(words_of(t))) for _, t in rows] for rows in (items, docs)]
+    assert max((a ^ b).bit_count() for a, b in zip(*prints)) > MatchRules().radius
+    marked = mark_contaminated(stored(spark, docs), stored(spark, items, ITEMS))
+    assert marked.where("contaminated AND item_id = doc_id").count() == len(docs)
+
+
 def test_odd_rows_are_marked_and_dropped_one_by_one(spark):
     item = prose(1, 20)
     clean = [(None, None, 1, "x"), (1, prose(2, 30), 1, "x"), (2, ODD_TEXTS[-1], None, None)]

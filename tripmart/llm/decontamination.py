@@ -2,8 +2,9 @@
 
 A window is a stretch of a document with as many words as an item. Its SimHash is looked up in a
 multi-index of the items' fingerprints (Norouzi et al., "Fast Search in Hamming Space with
-Multi-Index Hashing", 2012), which finds every item within the radius. The exact weighted
-similarity of their shingles then decides.
+Multi-Index Hashing", 2012), which finds every item within the radius. Similar texts can lie beyond
+any radius by chance, so the items outside it are looked up by their rarest shingles, of which a
+match must have one. The exact weighted similarity then decides, and the radius changes no result.
 
 Fingerprinting every window of every size would cost dozens of fingerprints per word. But a window
 can only be similar enough if most of its shingles occur in the benchmark, and one hash per word
@@ -16,7 +17,7 @@ nothing. An item shorter than a shingle matches only as a whole. Repeated rows c
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.documents import IDENTITY, among, identity, is_document, plain_words, without
@@ -48,10 +49,12 @@ def contaminated_windows(
     listed = listed.withColumn("item", F.sha2(F.array_join("words", " "), 256))
     items = _fingerprinted(listed.select("item", "words").distinct(), rules)
     items = materialize(items, "items")
+    weights = _weights(items)
 
     windows = _fingerprinted(_windows(docs, items, rules), rules)
-    candidates = _within_radius(windows, items, rules)
-    matches = _verified(candidates, items, rules)
+    windows = materialize(windows.drop("words"), "windows")
+    near, far = _within_radius(windows, items, rules), _beyond_radius(windows, weights, rules)
+    matches = _verified(near.select(far.columns).union(far), weights, rules)
     names = Lookup(materialize(listed.select("item", "item_id").distinct(), "names"), ["item"])
     return names.join(matches, "left", costly=True).select(*IDENTITY, "item_id", "start", "similarity")
 
@@ -188,7 +191,7 @@ def _within_radius(windows: DataFrame, items: DataFrame, rules: MatchRules) -> D
         .withColumn("value", F.col("value").bitwiseXOR(F.col("flip")))
         .drop("flip")
     )
-    probes = windows.drop("words").select("*", each_block)
+    probes = windows.select("*", each_block)
     met = Lookup(index, ["size", "block", "value"]).join(probes, costly=True)
 
     difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
@@ -201,16 +204,39 @@ def _subsets(elements: range, largest: int) -> list[tuple[int, ...]]:
     return [subset for size in range(largest + 1) for subset in combinations(elements, size)]
 
 
-def _verified(candidates: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
-    """The candidates whose exact ``similarity`` reaches the threshold."""
+def _beyond_radius(windows: DataFrame, weights: DataFrame, rules: MatchRules) -> DataFrame:
+    """Each window once with every ``item`` of its size that is outside the radius but may match.
+
+    A match has at least the share ``min_similarity`` of the item's weight. So an item is indexed
+    under its heaviest shingles, until those that remain weigh too little to make a match alone.
+    """
+    lightest_first = Window.partitionBy("item").orderBy("weight", "shingle", "copy")
+    share = F.sum("weight").over(lightest_first) / F.col("item_weight")
+    index = (
+        weights.withColumn("share", F.round(share, 9))
+        .where(F.col("share") >= rules.min_similarity - _TOLERANCE)
+        .select("item", "size", "shingle", F.col("fingerprint").alias("item_fingerprint"))
+    )
+    probes = windows.withColumn("shingle", F.explode(F.array_distinct("shingles")))
+    met = Lookup(materialize(index.distinct(), "rarest"), ["size", "shingle"]).join(probes)
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
+    far = met.where(distance > rules.radius)
+    return far.select(*IDENTITY, "start", "item", "shingles").distinct()
+
+
+def _weights(items: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``copy`` of each ``shingle`` of the items, and their sum by item."""
     n_items = items.count()
-    entries = items.select("item", F.inline(_numbered(F.col("shingles"))))
+    entries = items.select("item", "size", "fingerprint", F.inline(_numbered(F.col("shingles"))))
     spread = entries.where(F.col("copy") == 0).groupBy("shingle").count()
     weight = F.log1p(n_items / F.col("count")) / F.log1p(F.lit(n_items))
     weights = entries.join(spread, "shingle").withColumn("weight", weight).drop("count")
     totals = weights.groupBy("item").agg(F.sum("weight").alias("item_weight"))
-    weights = materialize(weights.join(totals, "item"), "weights")
+    return materialize(weights.join(totals, "item"), "weights")
 
+
+def _verified(candidates: DataFrame, weights: DataFrame, rules: MatchRules) -> DataFrame:
+    """The candidates whose exact ``similarity`` reaches the threshold."""
     pair = [*IDENTITY, "start", "item"]
     foreign = F.count_if(F.col("weight").isNull())
     similarity = F.sum("weight") / (F.max("item_weight") + foreign)
