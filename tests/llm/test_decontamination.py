@@ -44,7 +44,7 @@ def every_window_against_every_item(docs, items):
         words = words_of(text)
         for item_id, item in {(n, words_of(text)) for n, text in items if words_of(text)}:
             wanted = shingles_of(item)
-            for at in range(len(words) - len(item) + 1):
+            for at in range(max(len(words) - len(item) + 1, 1)):
                 window = shingles_of(words[at : at + len(item)])
                 similarity = weigh(window & wanted) / (weigh(wanted) + (window - wanted).total())
                 if round(similarity, 9) >= 0.8:
@@ -86,6 +86,16 @@ def test_edited_quotes_are_found_however_far_their_fingerprints_lie(spark):
     assert marked.where("contaminated AND item_id = doc_id").count() == len(docs)
 
 
+def test_a_document_shorter_than_an_item_is_compared_whole(spark):
+    words, instruction = prose("item", 40).split(), prose("instruction", 14)
+    items = [(0, " ".join(words)), *[(n, f"{instruction} {prose(n, 30)}") for n in range(1, 40)]]
+    docs = [(n, " ".join(words[:n])) for n in range(41)] + [(-1, prose(1, 30)), (-2, instruction)]
+    found = contaminated_windows(stored(spark, docs), stored(spark, items, ITEMS))
+    matches = [(r.doc_id, r.item_id, r.start, round(r.similarity, 6)) for r in found.collect()]
+    assert sorted(match[0] for match in matches) == [-1, *range(33, 41)]
+    assert bag(matches) == bag(every_window_against_every_item(docs, items))
+
+
 def test_odd_rows_are_marked_and_dropped_one_by_one(spark):
     item = prose(1, 20)
     clean = [(None, None, 1, "x"), (1, prose(2, 30), 1, "x"), (2, ODD_TEXTS[-1], None, None)]

@@ -10,6 +10,8 @@ Fingerprinting every window of every size would cost dozens of fingerprints per
 can only be similar enough if most of its shingles occur in the benchmark, and one hash per word
 shows where that is so. Skipping the other windows changes no result.
 
+A document with fewer words than an item is compared with it whole, as a single window.
+
 Case, punctuation and spacing do not matter. Texts and items that are null or without words match
 nothing. An item shorter than a shingle matches only as a whole. Repeated rows count once.
 """
@@ -48,7 +50,7 @@ def contaminated_windows(
     listed = benchmark.select("item_id", plain_words().alias("words")).where(F.size("words") > 0)
     listed = listed.withColumn("item", F.sha2(F.array_join("words", " "), 256))
     items = _fingerprinted(listed.select("item", "words").distinct(), rules)
-    items = materialize(items, "items")
+    items = materialize(items.withColumn("size", F.size("words")), "items")
     weights = _weights(items)
 
     windows = _fingerprinted(_windows(docs, items, rules), rules)
@@ -84,7 +86,7 @@ def drop_contaminated(
 
 
 def _windows(docs: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
-    """The ``start`` and ``words`` of every item-sized window that could be similar to an item."""
+    """The ``start`` and ``words`` of every window that could be similar to an item of ``size``."""
     places = materialize(_promising_places(docs, items, rules), "places")
     place = F.struct("start", "size")
     wanted = places.groupBy(*IDENTITY).agg(F.collect_list(place).alias("places"))
@@ -92,7 +94,7 @@ def _windows(docs: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
     found = texts.join(wanted, is_document(texts, wanted))
     found = found.select(wanted["doc_id"], "text_hash", "places", plain_words().alias("words"))
     return found.select(*IDENTITY, "words", F.inline("places")).select(
-        *IDENTITY, "start", F.slice("words", "start", "size").alias("words")
+        *IDENTITY, "start", "size", F.slice("words", "start", "size").alias("words")
     )
 
 
@@ -104,7 +106,8 @@ def _promising_places(docs: DataFrame, items: DataFrame, rules: MatchRules) -> D
     """
     position, size = F.col("position"), F.col("size")
     width = F.least(size, F.lit(rules.shingle_words))
-    span = size - width + 1
+    window_words = F.least(size, F.col("length"))
+    span = window_words - width + 1
     needed = span * rules.min_similarity - _TOLERANCE
     widths = {rules.shingle_words, *[row[0] for row in items.select(width).distinct().collect()]}
 
@@ -120,14 +123,14 @@ def _promising_places(docs: DataFrame, items: DataFrame, rules: MatchRules) -> D
         hits.withColumn("tile", F.explode(F.array(own_tile, own_tile - 1)))
         .groupBy(*IDENTITY, "length", "size", "tile")
         .agg(F.collect_set("position").alias("hits"))
-        .where((F.col("tile") >= 0) & (F.size("hits") >= needed))
+        .where((F.col("tile") >= 0) & (span > 0) & (F.size("hits") >= needed))
     )
     first = F.col("tile") * size + 1
     start = F.col("start")
     covered = F.size(F.filter("hits", lambda hit: (hit >= start) & (hit < start + span)))
     return (
         tiles.withColumn("start", F.explode(F.sequence(first, first + size - 1)))
-        .where((start + size - 1 <= F.col("length")) & (covered >= needed))
+        .where((start + window_words - 1 <= F.col("length")) & (covered >= needed))
         .select(*IDENTITY, "start", "size")
     )
 
@@ -142,12 +145,12 @@ def _shingle_hashes(rows: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _fingerprinted(rows: DataFrame, rules: MatchRules) -> DataFrame:
-    """Add the ``size``, the sorted ``shingles`` and the ``fingerprint`` of non-empty ``words``."""
+    """Add the sorted ``shingles`` and the ``fingerprint`` of non-empty ``words``."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - rules.shingle_words + 1, F.lit(1)))
     shingles = F.transform(
         starts, lambda at: F.array_join(F.slice("words", at, rules.shingle_words), " ")
     )
-    rows = rows.withColumns({"size": F.size("words"), "shingles": F.sort_array(shingles)})
+    rows = rows.withColumn("shingles", F.sort_array(shingles))
     # Exploding one value keeps later filters from being rewritten to compute it again.
     return rows.withColumn("fingerprint", F.explode(F.array(_simhash(F.col("shingles")))))
 
