@@ -111,6 +111,16 @@ def test_a_passage_whose_middle_occurs_elsewhere_is_still_one_group(spark):
     )
 
 
+def test_an_excerpt_of_a_much_copied_passage_is_listed_in_every_copy(spark):
+    passage, copies = prose("passage", 60), range(1, 5001)
+    rows = [*[(n, passage) for n in copies], (0, f"[{passage[70:180]}]")]
+    assert bag(repeat_groups(stored(spark, rows))) == bag(
+        [(n, 0, len(passage), 1, 0) for n in copies]
+        + [(n, 70, 110, 0, 1) for n in copies]
+        + [(0, 1, 110, 0, 1)]
+    )
+
+
 def test_every_group_is_one_string_that_cannot_be_extended(spark):
     rows = tangled_corpus()
     texts = {doc_id: (text or "").encode() for doc_id, text in rows}

@@ -41,7 +41,8 @@ def repeat_groups(
     The rows of a group share ``length`` and their earliest place, ``first_doc_id`` and
     ``first_start``. Every group is maximal: its places differ both before and after it. Where
     further places share the middle of a passage, the whole and the middle are a group each. Only a
-    passage of which every part also occurs in further places may be given by those parts alone.
+    passage of which every part also occurs in further places may be given by those parts alone,
+    and a repeat that lies within a periodic run may be listed at the run's first period alone.
     """
 
     def occurrences(pieces: pa.RecordBatch, found: Iterable[Repeats]) -> Iterator[list]:
@@ -55,18 +56,21 @@ def repeat_groups(
 
     suspects = suspect_pieces(docs, min_length)
     shards, crowds = split_crowds(suspects, min_length, max_shard)
+    copied = [(hot, _copied_windows(distinct, min_length)) for hot, distinct in crowds]
+    if copied:
+        # A piece that stands for several is scanned twice, so that all of it shows as a repeat.
+        places = union_all(windows.select(*PLACE) for _, windows in copied)
+        shards = shards.unionByName(join_lookup(shards, places, PLACE, "left_semi"))
     scanned = _scan(shards, min_length, occurrences, f"length int, first struct<{PLACE_TYPE}>")
+    for hot, windows in reversed(copied):
+        scanned = _in_every_copy(scanned, hot, windows)
     echoed = (
         suspects.where(F.col("echoes") > 0)
         .withColumn("first", F.struct(*PLACE))
         .withColumn("echo", F.explode(F.sequence(F.lit(0), "echoes")))
         .withColumn("start", F.col("start") + F.col("echo") * (piece_length() - min_length + 1))
     )
-    copies = [
-        join_lookup(hot, kinds.where(F.col("n") > 1), ["piece", "lead"], uses="n")
-        for hot, kinds in crowds
-    ]
-    verbatim = union_all([echoed, *copies]).withColumn("length", piece_length())
+    verbatim = echoed.withColumn("length", piece_length())
     within_pieces = scanned.union(verbatim.select(scanned.columns))
     return extend_groups(within_pieces, keyed_texts(docs)).select(
         F.nullif("doc", F.lit(NULL_ID)).alias("doc_id"),
@@ -118,6 +122,22 @@ def remove_repeats(
     return map_batches(marked.select("doc_id", "text", "spans"), _cut, schema)
 
 
+def _copied_windows(distinct: DataFrame, min_length: int) -> DataFrame:
+    """The place and ``offset`` of every window in the pieces that stand for several copies."""
+    offsets = F.explode(F.sequence(F.lit(0), piece_length() - min_length)).alias("offset")
+    windows = distinct.where(F.col("n") > 1).select("first.*", "piece", "lead", "n", offsets)
+    return materialize(windows.withColumn("start", F.col("start") + F.col("offset")), "windows")
+
+
+def _in_every_copy(occurrences: DataFrame, hot: DataFrame, windows: DataFrame) -> DataFrame:
+    """Repeat each occurrence that begins at one of the ``windows`` in all copies of its piece."""
+    occurrences = materialize(occurrences.distinct(), "occurrences")
+    inside = join_lookup(occurrences, windows, PLACE).drop(*PLACE)
+    copies = join_lookup(hot, materialize(inside, "inside"), ["piece", "lead"], uses="n")
+    copies = copies.withColumn("start", F.col("start") + F.col("offset"))
+    return occurrences.union(copies.select(occurrences.columns))
+
+
 def _scan(pieces: DataFrame, min_length: int, report: Callable, columns: str) -> DataFrame:
     """The places, with ``columns``, that ``report`` makes of the repeats in each lot of shards."""
 
