@@ -49,6 +49,17 @@ def test_near_copies_of_one_toxic_text_do_not_crowd_out_real_insults(spark):
     assert train(stored(spark, enumerate(texts)), labels, max_features=20).weights["snerk"] > 1
 
 
+def test_every_insult_counts_however_many_the_labels_show(spark):
+    # Made-up insults, each with a stem of its own.
+    insults = [f"é{n:04}x" for n in range(700)]
+    texts = [f"{insult} {n}" for n, insult in enumerate(insults * 8)]
+    labels = [(n, int(n < len(texts))) for n in range(5 * len(texts))]
+    texts += [f"hello {n}" for n in range(len(texts), len(labels))]
+    model = train(stored(spark, enumerate(texts)), stored(spark, labels, LABELS))
+    kept = drop_toxic(stored(spark, enumerate(["hello", *insults])), model)
+    assert bag(kept) == bag([(0, "hello")])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     model = SeverityModel({"snerk": 3.0}, [1.0, 5.0], [0, 1, 2])
     clean = [(None, text, "kept", 1) for text in ODD_TEXTS * 2]

@@ -2,10 +2,11 @@
 
 A text's features are its distinct words and each one's stem. They can only raise its severity. As a
 long text holds a doubtful word more often by chance, it gets an allowance that grows with the
-logarithm of its size. The fitted model is small, and scoring is one built-in expression per row.
+logarithm of its size. Scoring is one built-in expression per row, with the weights in a hash table.
 """
 
 import json
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,7 +42,7 @@ def train(
     labels: DataFrame,
     toxic_levels: int = 1,
     max_examples: int = 40_000,
-    max_features: int = 1024,
+    max_features: int | None = None,
     penalty: float = 25.0,
 ) -> SeverityModel:
     """Fit a model to ``labels`` of ``doc_id`` and integer ``grade``, where 0 is harmless.
@@ -49,10 +50,11 @@ def train(
     If the labels only say 0 or 1, a first fit ranks the toxic examples, and they are divided
     evenly into ``toxic_levels`` grades for the final one.
 
-    At most ``max_examples`` labelled texts, chosen by hash, and the ``max_features`` that go most
-    strongly with toxicity are fetched for the fit. Labels with a null are ignored, the highest of
-    conflicting grades counts, and near copies mostly count once. Unless there are two different
-    grades to learn from, the model calls everything harmless.
+    At most ``max_examples`` labelled texts, chosen by hash, are fetched for the fit. Every feature
+    that goes with toxicity in them gets a weight, unless the caller asks for only the strongest
+    ``max_features``. Labels with a null are ignored, the highest of conflicting grades counts, and
+    near copies mostly count once. Unless there are two different grades to learn from, the model
+    calls everything harmless.
     """
     examples = materialize(_examples(docs, labels, max_examples), "examples")
     sizes = dict(examples.groupBy("grade").count().collect())
@@ -62,9 +64,10 @@ def train(
     telling = _telling_features(examples, sizes, max_features)
     names = telling["feature"].to_pylist()
     features = F.col("features")
-    rows = examples.withColumns({"features": _only(features, names), "bulk": _bulk(features)})
+    numbers = _look_up(features, {name: number for number, name in enumerate(names)}, "int")
+    rows = examples.withColumns({"features": numbers, "bulk": _bulk(features)})
     _, grades, present, bulk = rows.orderBy("example").limit(max_examples).toArrow().columns
-    grades, listed = grades.to_numpy(), pc.index_in(pc.list_flatten(present), telling["feature"])
+    grades, listed = grades.to_numpy(), pc.list_flatten(present)
     entries = ordinal.Entries(
         np.append(pc.list_parent_indices(present), np.arange(len(grades))),
         np.append(listed, np.full(len(grades), len(names))),
@@ -133,7 +136,7 @@ def _min_hash() -> Column:
     return F.transform(F.array(plain_words()), least_shingle)[0]
 
 
-def _telling_features(examples: DataFrame, sizes: dict[int, int], limit: int) -> pa.Table:
+def _telling_features(examples: DataFrame, sizes: dict[int, int], limit: int | None) -> pa.Table:
     """The features whose presence gives most ``evidence`` of toxicity: a log-likelihood ratio."""
     is_toxic = F.col("grade") > min(sizes)
     base_rate = 1 - sizes[min(sizes)] / sum(sizes.values())
@@ -141,29 +144,36 @@ def _telling_features(examples: DataFrame, sizes: dict[int, int], limit: int) ->
     rate = (toxic + base_rate) / (toxic + harmless + 1)
     odds_ratio = rate / (1 - rate) * (1 - base_rate) / base_rate
     evidence = toxic * F.log(rate / base_rate) + harmless * F.log((1 - rate) / (1 - base_rate))
-    return (
+    telling = (
         examples.select(F.explode(F.array_distinct("features")).alias("feature"), "grade")
         .groupBy("feature")
         .agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("harmless"))
         .withColumn("evidence", evidence)
         .where((toxic >= _MIN_SUPPORT) & (odds_ratio > _MIN_ODDS_RATIO) & (evidence > 0))
         .orderBy(F.desc("evidence"), "feature")
-        .limit(limit)
-        .toArrow()
     )
+    return (telling if limit is None else telling.limit(limit)).toArrow()
 
 
 def _score(features: Column, model: SeverityModel) -> Column:
     used = {name: weight for name, weight in model.weights.items() if weight}
-    weights = F.from_json(F.lit(json.dumps(used)), "map<string, double>")
     start = -model.allowance * _bulk(features)
-    present = _only(features, list(used))
-    return F.aggregate(present, start, lambda total, name: total + weights[name])
+    weights = _look_up(features, used, "double")
+    return F.aggregate(weights, start, lambda total, weight: total + weight)
 
 
 def _bulk(features: Column) -> Column:
     return F.log1p(F.size(features) / _SHORT_TEXT_FEATURES)
 
 
-def _only(features: Column, names: list[str]) -> Column:
-    return F.filter(features, lambda feature: feature.isin(names))
+def _look_up(features: Column, values: dict[str, float], kind: str) -> Column:
+    """The values of those features that have one.
+
+    Spark searches a map entry by entry, so the entries are dealt by hash over as many small maps.
+    """
+    buckets = [{} for _ in range(len(values) + 1)]
+    for name, value in values.items():
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
+    maps = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {kind}>>")
+    found = F.transform(features, lambda f: maps[(F.crc32(f) % len(buckets)).cast("int")][f])
+    return F.filter(found, lambda value: value.isNotNull())
