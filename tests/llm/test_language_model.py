@@ -79,6 +79,22 @@ def test_states_learn_word_order(spark):
     assert natural.score - 20 > natural.base_score > jumbled.score
 
 
+def test_rare_tokens_tell_states_apart_however_the_work_is_divided(spark):
+    chance = random.Random(0)
+    texts = [" ".join(topic + chance.choice("abcd") for _ in range(40)) for topic in "xy" * 20]
+    rows = [(n, text, False) for n, text in enumerate([*texts, "the " * 999])]
+    rows += [(-1, "xa xb " * 10 + "ya yb " * 10, True), (-2, "xa ya xb yb " * 10, True)]
+    docs = stored(spark, rows, SPLIT)
+
+    def scores(**division):
+        scored = score_documents(docs, F.col("held_out"), ModelSettings(iterations=2, **division))
+        return [row.score for row in sorted(scored.collect())]
+
+    jumbled, natural, *_ = divided = scores(alphabet=1, lexicon=20)
+    assert natural > jumbled + 5
+    np.testing.assert_allclose(divided, scores(), rtol=1e-4)
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "a b", 9, "x"), (1, "a", 9, "x"), (1, "a", 9, "x")]
     docs = stored(spark, rows, "doc_id long, text string, row long, score string")

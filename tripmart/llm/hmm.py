@@ -15,29 +15,38 @@ _PRIOR_TOKENS = 2.0
 
 
 @dataclass(frozen=True)
-class Hmm:
+class Chain:
+    """The part of a model whose size does not depend on the vocabulary."""
+
     initial: np.ndarray  # by state
     transition: np.ndarray  # from state, to state
-    emission: np.ndarray  # by symbol, state
+    usage: np.ndarray  # each state's share of all tokens
 
     @classmethod
-    def perturbed(cls, unigram: np.ndarray, states: int, seed: int) -> "Hmm":
-        """A start for training: slow-changing states that are noisy copies of ``unigram``."""
-        noise = np.random.default_rng(seed).gamma(2.0, size=(len(unigram), states))
-        transition = _STAY * np.eye(states) + (1 - _STAY) / states
-        return cls(np.full(states, 1 / states), transition, _shares(unigram[:, None] * noise, 0))
+    def slow(cls, states: int) -> "Chain":
+        """A start for training: equally likely states that seldom change."""
+        even = np.full(states, 1 / states)
+        return cls(even, _STAY * np.eye(states) + (1 - _STAY) / states, even)
 
     @classmethod
-    def estimated(cls, counts: np.ndarray, unigram: np.ndarray) -> "Hmm":
-        """The model that summed ``expected_counts`` imply.
+    def estimated(cls, counts: np.ndarray) -> "Chain":
+        """The chain that the summed ``expected_counts`` of the start and the moves imply."""
+        moves = _shares(counts + 0.1, 1)
+        return cls(moves[0], moves[1:], _shares(counts.sum(axis=0) + 0.1, 0))
 
-        Each symbol keeps its ``unigram`` probability and divides it among the states by its counts,
-        drawn towards the states' overall use so that a rare symbol is not tied to one of them.
+    def state_shares(self, emitted: np.ndarray) -> np.ndarray:
+        """How each symbol divides its probability among the states, given its expected counts.
+
+        They are drawn towards the states' overall use, so that a rare symbol is not tied to one.
         """
-        emitted, moves = counts[: len(unigram)], _shares(counts[len(unigram) :] + 0.1, 1)
-        usage = _shares(emitted.sum(axis=0) + 0.1, 0)
-        joint = unigram[:, None] * _shares(emitted + _PRIOR_TOKENS * usage, 1)
-        return cls(moves[0], moves[1:], _shares(joint, 0))
+        return _shares(emitted.reshape(-1, len(self.usage)) + _PRIOR_TOKENS * self.usage, 1)
+
+
+@dataclass(frozen=True)
+class Hmm:
+    initial: np.ndarray  # by state
+    transition: np.ndarray  # from state, to state
+    emission: np.ndarray  # by symbol, state
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact probability of each sequence, summed over all paths of states."""

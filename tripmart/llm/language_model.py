@@ -1,39 +1,57 @@
 """Scoring documents with a hidden Markov language model that is trained on the corpus itself.
 
-The states emit the most frequent tokens directly and all others as one class, within which a token
-has the share of its smoothed count. So the model is a proper distribution over an open vocabulary,
-yet the part that tasks carry has a fixed size. With one state it is the smoothed unigram model.
+Every token seen in training has emissions of its own: it divides its smoothed unigram probability
+among the states. Unknown tokens are one more type. With one state this is the unigram model.
+
+The emissions grow with the corpus and stay a table, sharded like the vocabulary. In each pass the
+shards send every block of documents the emissions of its tokens, and get expected counts back.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import bounded, derive, flat_bytes, lots, map_batches, ranges
+from tripmart.llm.batches import derive, lots, ranges
 from tripmart.llm.documents import whole_text
-from tripmart.llm.hmm import Hmm
-from tripmart.llm.vocabulary import SMOOTHING, add_unlisted, count_tokens, look_up
+from tripmart.llm.hmm import Chain, Hmm
+from tripmart.llm.vocabulary import (
+    SMOOTHING,
+    Vocabulary,
+    count_tokens,
+    map_groups,
+    sequences,
+    unpack,
+)
+from tripmart.scratch import materialize
+from tripmart.session import settings as session_settings
 
 _TRAINING_TOKENS_AT_ONCE = 1 << 18
-_SLICE_BYTES = 1 << 22
+
+# The counts of starts and moves are summed like those of a shard, under this number.
+_MOVES = -1
+
+# Each pass is stored, so Spark need not keep its shuffles.
+_SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class ModelSettings:
+    """``alphabet`` and ``lexicon`` only divide the work; the model does not depend on them."""
+
     states: int = 8
     iterations: int = 5
-    alphabet: int = 1 << 15  # tokens that the states tell apart
-    lexicon: int = 1 << 18  # tokens whose counts are looked up without a join
+    alphabet: int = 1 << 15  # tokens looked up that are worth another shard of the vocabulary
+    lexicon: int = 1 << 18  # distinct tokens for which a block of documents is sized
     training_length: int = 256  # training takes a longer text as several sequences
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 <= self.alphabet < 1 << 16:
-            raise ValueError("the alphabet must fit in two bytes")
+        if min(self.alphabet, self.lexicon) < 1:
+            raise ValueError("alphabet and lexicon must be positive")
 
 
 def score_documents(
@@ -50,67 +68,123 @@ def score_documents(
     """
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = docs.select("doc_id", held_out, whole_text().alias("text"))
-    vocabulary = count_tokens(texts.where(~F.col("held_out")), settings.lexicon)
-    frequent = vocabulary.lexicon_counts[: settings.alphabet] + SMOOTHING
-    rare_mass = vocabulary.mass - frequent.sum()
-
-    encoded = look_up(texts, vocabulary, len(frequent))
-    unigram = np.append(frequent, rare_mass) / vocabulary.mass
-    model = train(encoded.where(~F.col("held_out")), unigram, settings)
-
-    def likelihoods(column: pa.Array) -> list[np.ndarray]:
-        return [model.log10_likelihoods(*_sequences(column))]
-
-    scored = derive(encoded.drop("unlisted"), "symbols", likelihoods, "paths double", _SLICE_BYTES)
-    base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(vocabulary.mass)
-    within_class = F.col("rare_log_counts") - F.col("n_rare") * math.log10(rare_mass)
-    return add_unlisted(scored, encoded, vocabulary).select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        "n_known",
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        base_score.alias("base_score"),
-        (F.col("paths") + within_class).alias("score"),
+    vocabulary = count_tokens(texts, settings.lexicon, settings.alphabet)
+    chain, emitted = train(vocabulary, settings)
+    mass, train_tokens = vocabulary.mass, vocabulary.tokens
+
+    def score(block: pa.Table, parts: pa.Table) -> list:
+        parts, (symbols, lengths) = parts.sort_by("shard"), sequences(block)
+        counts, starts = unpack(parts["counts"], "<i8"), np.cumsum(lengths) - lengths
+        base_score = np.add.reduceat(np.log10((counts + SMOOTHING) / mass)[symbols], starts)
+        return [
+            *[block[name][0].values for name in ("doc_id", "held_out", "n_tokens")],
+            np.add.reduceat((counts > 0)[symbols], starts),
+            np.full(len(lengths), train_tokens),
+            base_score,
+            base_score + _block_model(chain, parts).log10_likelihoods(symbols, lengths),
+        ]
+
+    schema = (
+        f"doc_id {dict(texts.dtypes)['doc_id']}, held_out boolean, n_tokens long, n_known long, "
+        "train_tokens long, base_score double, score double"
     )
+    emissions = _emissions(vocabulary, chain, emitted).drop("slots")
+    return map_groups("block", [vocabulary.blocks, emissions], score, schema)
 
 
-def train(encoded: DataFrame, unigram: np.ndarray, settings: ModelSettings) -> Hmm:
-    """Baum-Welch. Each partition adds up its expected counts, and Spark sums them by symbol."""
-    model = Hmm.perturbed(unigram, settings.states, settings.seed)
+def train(vocabulary: Vocabulary, settings: ModelSettings) -> tuple[Chain, DataFrame]:
+    """Baum-Welch. Returns the chain, and by ``shard`` what each state ``emitted`` of each token."""
+    chain, emitted = Chain.slow(settings.states), _noise(vocabulary, settings)
     for _ in range(settings.iterations):
-        model = Hmm.estimated(_expected_counts(encoded, model, settings.training_length), unigram)
-    return model
-
-
-def _expected_counts(encoded: DataFrame, model: Hmm, training_length: int) -> np.ndarray:
-    n_symbols, n_states = model.emission.shape
-    shape = (n_symbols + 1 + n_states, n_states)
-    states = [f"state_{state}" for state in range(n_states)]
-
-    def count(batches):
-        counts = np.zeros(shape)
-        for batch in bounded(batches, "symbols", _SLICE_BYTES):
-            symbols, lengths = _sequences(batch["symbols"])
-            lengths = _cut(lengths, training_length)
-            offsets = np.append(0, np.cumsum(lengths))
-            for first, end in lots(lengths, _TRAINING_TOKENS_AT_ONCE):
-                lot = symbols[offsets[first] : offsets[end]]
-                counts += model.expected_counts(lot, lengths[first:end])
-        events = np.flatnonzero(counts.any(axis=1))
-        yield [events, *counts[events].T]
-
-    schema = ", ".join(["event long", *[f"{state} double" for state in states]])
-    partial = map_batches(encoded.select("symbols"), count, schema)
-    events, *sums = partial.groupBy("event").sum(*states).toArrow().columns
-    total = np.zeros(shape)
-    total[events.to_numpy()] = np.column_stack(sums)
-    return total
-
-
-def _sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(column)
-    return data.view("<u2"), np.diff(offsets) // 2
+        with session_settings(emitted.sparkSession, _SHORT_LIVED_SHUFFLES):
+            counts = _expected_counts(vocabulary, chain, emitted, settings.training_length)
+            counts = materialize(counts, "emitted")
+        emitted = counts.where(F.col("shard") != _MOVES)
+        moves = unpack(counts.where(F.col("shard") == _MOVES).toArrow()["emitted"], "<f4")
+        if len(moves):
+            chain = Chain.estimated(moves.reshape(-1, settings.states).astype(float))
+    return chain, emitted
+
+
+def _noise(vocabulary: Vocabulary, settings: ModelSettings) -> DataFrame:
+    """Gamma-distributed counts to start from, which depend on the token and the seed alone."""
+    salts = np.random.PCG64(settings.seed).random_raw(2 * settings.states)
+
+    def draw(hashes: bytes) -> bytes:
+        bits = pd.util.hash_array((np.frombuffer(hashes, "<u8")[:, None] ^ salts).ravel())
+        return (-np.log((bits + 0.5) / 2.0**64)).reshape(-1, 2).sum(axis=1).astype("<f4").tobytes()
+
+    def draw_all(column: pa.Array) -> list:
+        return [[draw(hashes) for hashes in column.to_pylist()]]
+
+    return derive(vocabulary.shards.select("shard", "hashes"), "hashes", draw_all, "emitted binary")
+
+
+def _emissions(vocabulary: Vocabulary, chain: Chain, emitted: DataFrame) -> DataFrame:
+    """By block and shard: the tokens' ``slots`` and training ``counts``, and the ``lifts`` by which
+    each state multiplies their unigram probabilities."""
+    mass = vocabulary.mass
+
+    def state_masses(shard: pa.Table, learned: pa.Table) -> list:
+        counts = unpack(shard["counts"], "<i8")
+        shares = chain.state_shares(unpack(learned["emitted"], "<f4"))
+        return [np.arange(len(chain.usage)), np.where(counts > 0, counts + SMOOTHING, 0) @ shares]
+
+    tables = [vocabulary.shards.select("shard", "counts"), emitted]
+    masses = map_groups("shard", tables, state_masses, "state long, mass double")
+    totals = SMOOTHING * chain.usage
+    for state, known in masses.groupBy("state").sum("mass").collect():
+        totals[state] += known
+
+    def send(shard: pa.Table, learned: pa.Table) -> list:
+        shares = chain.state_shares(unpack(learned["emitted"], "<f4"))
+        figures = unpack(shard["counts"], "<i8"), (shares * mass / totals).astype("<f4")
+        slots = shard["slots"][0].as_py()
+        parts = [[a[np.frombuffer(used, "<i4")].tobytes() for used in slots] for a in figures]
+        return [shard["blocks"][0].values, shard["shard"].to_pylist() * len(slots), slots, *parts]
+
+    tables = [vocabulary.shards.select("shard", "counts", "blocks", "slots"), emitted]
+    schema = "block long, shard int, slots binary, counts binary, lifts binary"
+    return map_groups("shard", tables, send, schema)
+
+
+def _block_model(chain: Chain, parts: pa.Table) -> Hmm:
+    """The model of one block's symbols, whose likelihoods are relative to the unigram model's."""
+    lifts = unpack(parts["lifts"], "<f4").reshape(-1, len(chain.initial))
+    return Hmm(chain.initial, chain.transition, lifts)
+
+
+def _expected_counts(
+    vocabulary: Vocabulary, chain: Chain, emitted: DataFrame, training_length: int
+) -> DataFrame:
+    n_states = len(chain.initial)
+
+    def count(block: pa.Table, parts: pa.Table) -> list:
+        parts, (symbols, lengths) = parts.sort_by("shard"), sequences(block)
+        training = ~block["held_out"][0].values.to_numpy(zero_copy_only=False)
+        symbols = symbols[np.repeat(training, lengths)]
+        lengths = _cut(lengths[training], training_length)
+        model, offsets = _block_model(chain, parts), np.append(0, np.cumsum(lengths))
+        counts = np.zeros((len(model.emission) + 1 + n_states, n_states))
+        for first, end in lots(lengths, _TRAINING_TOKENS_AT_ONCE):
+            lot = symbols[offsets[first] : offsets[end]]
+            counts += model.expected_counts(lot, lengths[first:end])
+        slots = parts["slots"].to_pylist()
+        by_shard = np.split(counts.astype("<f4"), np.cumsum([len(used) // 4 for used in slots]))
+        return [
+            [*parts["shard"].to_pylist(), _MOVES],
+            [*slots, np.arange(1 + n_states, dtype="<i4").tobytes()],
+            [part.tobytes() for part in by_shard],
+        ]
+
+    def add_up(parts: pa.Table) -> list:
+        slots, counts = unpack(parts["slots"], "<i4"), unpack(parts["emitted"], "<f4")
+        sums = [np.bincount(slots, state) for state in counts.reshape(-1, n_states).T]
+        return [parts["shard"][:1], [np.column_stack(sums).astype("<f4").tobytes()]]
+
+    tables = [vocabulary.blocks, _emissions(vocabulary, chain, emitted).drop("counts")]
+    partial = map_groups("block", tables, count, "shard int, slots binary, emitted binary")
+    return map_groups("shard", [partial], add_up, "shard int, emitted binary")
 
 
 def _cut(lengths: np.ndarray, limit: int) -> np.ndarray:

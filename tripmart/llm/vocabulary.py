@@ -1,37 +1,43 @@
-"""Counting the tokens of a corpus, and looking up each document's tokens in those counts.
+"""Counting the tokens of a corpus, and encoding its documents by them.
 
-Tokens are the runs between ASCII white space, with A to Z lower-cased, and then one end token. The
-counts grow with the corpus and stay a table. Only a lexicon of fixed size, the commonest tokens,
-travels with the tasks. So the tokens that would be hot keys never reach the join with the counts.
+Tokens are the runs between ASCII white space, with A to Z lower-cased, and then one end token.
+Documents are stored in blocks, each of which numbers its own distinct tokens. The vocabulary is a
+table of shards, each of which knows the blocks that use its tokens. So a figure per token travels
+once per block, however often the token occurs there, and no task holds the whole vocabulary.
 """
 
 import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tripmart.llm.batches import bounded, derive, map_batches
+from tripmart.llm.batches import bounded, map_batches, run_starts
 from tripmart.scratch import materialize
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
 SMOOTHING = 0.1
 
-_LONGEST_LEXICON_WORD = 40
-_SLICE_BYTES = 1 << 23
+_TEXT_BYTES_PER_TYPE = 32
+_SHARDS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    counts: DataFrame  # token, count
+    """A block's symbols number its tokens in the order of the shards and of its slots in each."""
+
+    blocks: DataFrame  # block, symbols, and by document: doc_id, held_out, n_tokens
+    shards: DataFrame  # shard; by slot: counts, hashes; by block that uses it: blocks, slots
     tokens: int
     types: int
-    lexicon: pa.Array  # by falling count
-    lexicon_counts: np.ndarray
 
     @property
     def mass(self) -> float:
@@ -39,76 +45,103 @@ class Vocabulary:
         return self.tokens + SMOOTHING * (self.types + 1)
 
 
-def count_tokens(texts: DataFrame, lexicon_size: int) -> Vocabulary:
-    """Count every token of the non-null column ``text``."""
-
-    def count(batches):
-        for batch in bounded(batches, "text", _SLICE_BYTES):
-            yield _tokenize(batch["text"])[0].value_counts().flatten()
-
-    partial = map_batches(texts.select("text"), count, "token string, count long")
-    counts = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")), "tokens")
-
-    # The lexicon takes whole bands of frequency, of which there are under a thousand.
-    is_short = F.octet_length("token") <= _LONGEST_LEXICON_WORD
-    band = F.when(is_short, F.floor(8 * F.log2("count"))).otherwise(0)
-    bands = counts.groupBy(band).agg(F.count("*"), F.sum("count")).collect()
-    lowest_band, types, tokens = math.inf, 0, 0
-    for level, band_types, band_tokens in sorted(bands, reverse=True):
-        types, tokens = types + band_types, tokens + band_tokens
-        if level > 0 and types <= lexicon_size:
-            lowest_band = level
-    top = counts.where(band >= lowest_band).toArrow()
-    top = top.sort_by([("count", "descending"), ("token", "ascending")])
-    return Vocabulary(counts, tokens, types, top["token"].combine_chunks(), top["count"].to_numpy())
-
-
-def look_up(texts: DataFrame, vocabulary: Vocabulary, alphabet: int) -> DataFrame:
-    """Replace ``text`` by what the lexicon knows of it, and store the result.
-
-    ``symbols`` has two bytes per token: its rank, or ``alphabet`` if it is rarer than that. The
-    ``log_counts`` sum the logarithms of smoothed counts. ``unlisted`` holds the tokens outside the
-    lexicon, which ``add_unlisted`` accounts for.
-    """
-    lexicon = vocabulary.lexicon
-    log_count = np.append(np.log10(vocabulary.lexicon_counts + SMOOTHING), 0.0)
-
-    def encode(column: pa.Array) -> list:
-        tokens, offsets = _tokenize(column)
-        ranks = pc.index_in(tokens, lexicon).fill_null(len(lexicon)).to_numpy()
-        rare, unlisted, logs = ranks >= alphabet, ranks == len(lexicon), log_count[ranks]
-        symbols = np.split(np.minimum(ranks, alphabet).astype("<u2"), offsets[1:-1])
-        unlisted_offsets = np.searchsorted(np.flatnonzero(unlisted), offsets)
+def count_tokens(texts: DataFrame, block_types: int, shard_types: int) -> Vocabulary:
+    """Encode every non-null ``text``, and count the tokens of those that are not ``held_out``."""
+    blocks = _blocks(texts, block_types * _TEXT_BYTES_PER_TYPE)
+    entries = blocks.agg(F.sum("n_types")).first()[0] or 1
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = min(math.ceil(entries / shard_types), _SHARDS_PER_PARTITION * partitions)
+    shards = _shards(blocks, n_shards)
+    tokens, types = shards.agg(F.sum("n_tokens"), F.sum("n_types")).first()
+    return Vocabulary(blocks.drop("types", "counts", "n_types"), shards, tokens or 0, types or 0)
+
+
+def sequences(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of one block's documents end to end, and their lengths."""
+    lengths = block["n_tokens"][0].values.to_numpy()
+    data = pa.decompress(block["symbols"][0].as_buffer(), 4 * int(lengths.sum()), "zstd")
+    return np.frombuffer(data, "<i4"), lengths
+
+
+def unpack(values: pa.ChunkedArray, dtype: str) -> np.ndarray:
+    """The numbers in some binary values, end to end."""
+    return np.frombuffer(b"".join(values.to_pylist()), dtype)
+
+
+def map_groups(
+    key: str, tables: list[DataFrame], compute: Callable[..., Iterable], schema: str
+) -> DataFrame:
+    """``applyInArrow`` on one table or two, for a function that returns a plain list of columns."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(*groups: pa.Table) -> pa.Table:
+        return pa.table(list(compute(*groups)), schema=arrow_schema)
+
+    first, *others = (table.groupBy(key) for table in tables)
+    if others:
+        return first.cogroup(*others).applyInArrow(lambda left, right: run(left, right), schema)
+    return first.applyInArrow(lambda group: run(group), schema)
+
+
+def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    def encode(batches):
+        for batch in bounded(batches, "text", block_bytes):
+            tokens, offsets = _tokenize(batch["text"])
+            tokens, lengths = tokens.dictionary_encode(), np.diff(offsets)
+            order = np.argsort(_hashes(tokens.dictionary))
+            symbols = np.argsort(order).astype("<i4")[tokens.indices.to_numpy()]
+            training = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), lengths)
+            counts = np.bincount(symbols[training], minlength=len(order))
+            by_document = [batch["doc_id"], batch["held_out"], pa.array(lengths)]
+            by_type = [tokens.dictionary.take(order), pa.array(counts)]
+            lists = [pa.ListArray.from_arrays([0, len(a)], a) for a in by_document + by_type]
+            yield [*lists, [len(order)], [pa.compress(symbols.tobytes(), "zstd", asbytes=True)]]
+
+    schema = (
+        f"doc_id array<{dict(texts.dtypes)['doc_id']}>, held_out array<boolean>, "
+        "n_tokens array<long>, types array<string>, counts array<long>, n_types int, symbols binary"
+    )
+    blocks = map_batches(texts, encode, schema)
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+
+
+def _shards(blocks: DataFrame, n_shards: int) -> DataFrame:
+    def deal(batches):
+        for batch in batches:
+            for block, types, counts in zip(*batch.columns):
+                # A shard is a range of hashes, and a block's types are sorted by hash.
+                shard = ((_hashes(types.values) >> 32) * n_shards >> 32).astype(np.int32)
+                starts = run_starts(shard)
+                offsets = np.append(starts, len(shard))
+                parts = [pa.ListArray.from_arrays(offsets, a.values) for a in (types, counts)]
+                yield [shard[starts], np.full(len(starts), block.as_py()), *parts]
+
+    def gather(parts: pa.Table) -> list:
+        types = pc.list_flatten(parts["types"]).combine_chunks().dictionary_encode()
+        slots = types.indices.to_numpy().astype("<i4")
+        counts = np.bincount(slots, pc.list_flatten(parts["counts"]).to_numpy()).astype("<i8")
+        ends = np.cumsum(pc.list_value_length(parts["types"]).to_numpy())
         return [
-            [sequence.tobytes() for sequence in symbols],
-            pa.ListArray.from_arrays(unlisted_offsets, tokens.filter(unlisted)),
-            np.diff(offsets),
-            *[np.add.reduceat(part, offsets[:-1]) for part in (~unlisted, rare, logs, logs * rare)],
+            parts["shard"][:1],
+            [counts.tobytes()],
+            [_hashes(types.dictionary).astype("<u8").tobytes()],
+            [parts["block"].to_pylist()],
+            [[part.tobytes() for part in np.split(slots, ends[:-1])]],
+            [int(counts.sum())],
+            [int(np.count_nonzero(counts))],
         ]
 
-    added = (
-        "symbols binary, unlisted array<string>, n_tokens long, n_known long, n_rare long, "
-        "log_counts double, rare_log_counts double"
-    )
-    encoded = derive(texts, "text", encode, added, _SLICE_BYTES)
-    return materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
-
-
-def add_unlisted(rows: DataFrame, encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Complete the figures in ``rows``, which derive from the ``encoded`` table of ``look_up``."""
-    found = (
-        encoded.select("row", F.explode("unlisted").alias("token"))
-        .join(vocabulary.counts, "token")
-        .groupBy("row")
-        .agg(
-            F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("logs")
-        )
+    dealt = "shard int, block long, types array<string>, counts array<long>"
+    parts = map_batches(blocks.select("block", "types", "counts"), deal, dealt)
+    schema = (
+        "shard int, counts binary, hashes binary, blocks array<long>, slots array<binary>, "
+        "n_tokens long, n_types long"
     )
-    rows = rows.join(found, "row", "left").fillna(0, ["n_found", "logs"])
-    n_known = F.col("n_known") + F.col("n_found")
-    logs = F.col("logs") + (F.col("n_tokens") - n_known) * math.log10(SMOOTHING)
-    sums = {name: F.col(name) + logs for name in ("log_counts", "rare_log_counts")}
-    return rows.withColumns({"n_known": n_known, **sums})
+    return materialize(map_groups("shard", [parts], gather, schema), "tokens")
+
+
+def _hashes(tokens: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(tokens.to_numpy(zero_copy_only=False), categorize=False)
 
 
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
