@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, prose, stored
 from tests.support.compare import assert_same_table
+from tests.support.rows import data_files
+from tripmart import scratch
 from tripmart.llm import queries
 from tripmart.llm.hmm import Hmm
 from tripmart.llm.language_model import ModelSettings, score_documents
+from tripmart.llm.vocabulary import count_tokens
 from tripmart.sql_text import sql_text
 
 SEQUENCES = [[2], [0, 1, 1, 3, 2], [3, 0, 0], [1, 2, 0]]
@@ -95,6 +98,27 @@ def test_rare_tokens_tell_states_apart_however_the_work_is_divided(spark):
     np.testing.assert_allclose(divided, scores(), rtol=1e-4)
 
 
+def test_further_passes_take_no_further_disk(spark, tmp_path, monkeypatch):
+    docs = stored(spark, [(n, " ".join(f"w{n}x{k}" for k in range(100))) for n in range(50)])
+
+    def bytes_kept(iterations):
+        folder = str(tmp_path / str(iterations))
+        monkeypatch.setattr(scratch, "shared_folder", lambda _: folder)
+        score_documents(docs, F.lit(False), ModelSettings(iterations=iterations)).collect()
+        return sum(file.stat().st_size for file in data_files(folder))
+
+    assert bytes_kept(3) < 1.1 * bytes_kept(1)
+
+
+def test_every_block_is_in_one_wave_and_no_wave_has_most(spark):
+    docs = stored(spark, [(n, prose(n, 200), False) for n in range(20)], SPLIT)
+    vocabulary = count_tokens(docs, block_types=20, shard_types=1000)
+    waves = [[row.block for row in vocabulary.blocks_of(w).collect()] for w in vocabulary.waves]
+    blocks = sorted(row.block for row in vocabulary.blocks.collect())
+    assert sorted(itertools.chain(*waves)) == blocks
+    assert max(map(len, waves)) <= len(blocks) / 3
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "a b", 9, "x"), (1, "a", 9, "x"), (1, "a", 9, "x")]
     docs = stored(spark, rows, "doc_id long, text string, row long, score string")

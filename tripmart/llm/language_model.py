@@ -5,8 +5,11 @@ among the states. Unknown tokens are one more type. With one state this is the u
 
 The emissions grow with the corpus and stay a table, sharded like the vocabulary. In each pass the
 shards send every block of documents the emissions of its tokens, and get expected counts back.
+These messages are several times the size of the corpus, so the blocks take turns in a few waves,
+and only one wave's messages are on disk at a time. Each pass replaces the tables of the one before.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import derive, lots, ranges
+from tripmart.llm.batches import Batches, derive, lots, map_batches, ranges
 from tripmart.llm.documents import whole_text
 from tripmart.llm.hmm import Chain, Hmm
 from tripmart.llm.vocabulary import (
@@ -26,7 +29,8 @@ from tripmart.llm.vocabulary import (
     sequences,
     unpack,
 )
-from tripmart.scratch import materialize
+from tripmart.operators.joins import union_all
+from tripmart.scratch import WorkTable, materialize
 from tripmart.session import settings as session_settings
 
 _TRAINING_TOKENS_AT_ONCE = 1 << 18
@@ -34,7 +38,10 @@ _TRAINING_TOKENS_AT_ONCE = 1 << 18
 # The counts of starts and moves are summed like those of a shard, under this number.
 _MOVES = -1
 
-# Each pass is stored, so Spark need not keep its shuffles.
+# What a shard's emissions are stored with, so that sending them takes no join.
+_SHARD = ("shard", "counts", "blocks", "slots")
+
+# Each wave is stored, so Spark need not keep its shuffles.
 _SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -68,8 +75,33 @@ def score_documents(
     """
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = docs.select("doc_id", held_out, whole_text().alias("text"))
-    vocabulary = count_tokens(texts, settings.lexicon, settings.alphabet)
-    chain, emitted = train(vocabulary, settings)
+    with session_settings(docs.sparkSession, _SHORT_LIVED_SHUFFLES):
+        vocabulary = count_tokens(texts, settings.lexicon, settings.alphabet)
+        return _scores(vocabulary, *train(vocabulary, settings), dict(texts.dtypes)["doc_id"])
+
+
+def train(vocabulary: Vocabulary, settings: ModelSettings) -> tuple[Chain, DataFrame]:
+    """Baum-Welch. Returns the chain, and by ``shard`` what each state ``emitted`` of each token."""
+    spark, n_states = vocabulary.shards.sparkSession, settings.states
+    model = WorkTable(spark, "emitted")
+    tallies = {wave: WorkTable(spark, "expected") for wave in vocabulary.waves}
+    chain, emitted = Chain.slow(n_states), model.store(_noise(vocabulary, settings))
+    for _ in range(settings.iterations):
+        counts = union_all(
+            tallies[wave].store(
+                _expected_counts(vocabulary.blocks_of(wave), chain, sent, settings.training_length)
+            )
+            for wave, sent in _emissions(vocabulary, chain, emitted).items()
+        )
+        is_moves = F.col("shard") == _MOVES
+        emitted = model.store(_learned(vocabulary, counts.where(~is_moves), n_states))
+        moves = counts.where(is_moves).toArrow()
+        if len(moves):
+            chain = Chain.estimated(_sums(moves, n_states, 1 + n_states).astype(float))
+    return chain, emitted
+
+
+def _scores(vocabulary: Vocabulary, chain: Chain, emitted: DataFrame, id_type: str) -> DataFrame:
     mass, train_tokens = vocabulary.mass, vocabulary.tokens
 
     def score(block: pa.Table, parts: pa.Table) -> list:
@@ -85,25 +117,14 @@ def score_documents(
         ]
 
     schema = (
-        f"doc_id {dict(texts.dtypes)['doc_id']}, held_out boolean, n_tokens long, n_known long, "
+        f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, "
         "train_tokens long, base_score double, score double"
     )
-    emissions = _emissions(vocabulary, chain, emitted).drop("slots")
-    return map_groups("block", [vocabulary.blocks, emissions], score, schema)
-
-
-def train(vocabulary: Vocabulary, settings: ModelSettings) -> tuple[Chain, DataFrame]:
-    """Baum-Welch. Returns the chain, and by ``shard`` what each state ``emitted`` of each token."""
-    chain, emitted = Chain.slow(settings.states), _noise(vocabulary, settings)
-    for _ in range(settings.iterations):
-        with session_settings(emitted.sparkSession, _SHORT_LIVED_SHUFFLES):
-            counts = _expected_counts(vocabulary, chain, emitted, settings.training_length)
-            counts = materialize(counts, "emitted")
-        emitted = counts.where(F.col("shard") != _MOVES)
-        moves = unpack(counts.where(F.col("shard") == _MOVES).toArrow()["emitted"], "<f4")
-        if len(moves):
-            chain = Chain.estimated(moves.reshape(-1, settings.states).astype(float))
-    return chain, emitted
+    scores = [
+        map_groups("block", [vocabulary.blocks_of(wave), sent.drop("slots")], score, schema)
+        for wave, sent in _emissions(vocabulary, chain, emitted).items()
+    ]
+    return union_all(materialize(wave, "scores") for wave in scores)
 
 
 def _noise(vocabulary: Vocabulary, settings: ModelSettings) -> DataFrame:
@@ -117,35 +138,48 @@ def _noise(vocabulary: Vocabulary, settings: ModelSettings) -> DataFrame:
     def draw_all(column: pa.Array) -> list:
         return [[draw(hashes) for hashes in column.to_pylist()]]
 
-    return derive(vocabulary.shards.select("shard", "hashes"), "hashes", draw_all, "emitted binary")
+    return derive(vocabulary.shards.select(*_SHARD, "hashes"), "hashes", draw_all, "emitted binary")
 
 
-def _emissions(vocabulary: Vocabulary, chain: Chain, emitted: DataFrame) -> DataFrame:
-    """By block and shard: the tokens' ``slots`` and training ``counts``, and the ``lifts`` by which
-    each state multiplies their unigram probabilities."""
+def _emissions(vocabulary: Vocabulary, chain: Chain, emitted: DataFrame) -> dict[range, DataFrame]:
+    """For each wave, by block and shard: the tokens' ``slots`` and training ``counts``, and the
+    ``lifts`` by which each state multiplies their unigram probabilities."""
     mass = vocabulary.mass
 
-    def state_masses(shard: pa.Table, learned: pa.Table) -> list:
-        counts = unpack(shard["counts"], "<i8")
-        shares = chain.state_shares(unpack(learned["emitted"], "<f4"))
-        return [np.arange(len(chain.usage)), np.where(counts > 0, counts + SMOOTHING, 0) @ shares]
+    def shards(batches: Batches) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for row in range(len(batch)):
+                (shard,) = batch.slice(row, 1).to_pylist()
+                shares = chain.state_shares(np.frombuffer(shard["emitted"], "<f4"))
+                yield shard, np.frombuffer(shard["counts"], "<i8"), shares
+
+    def state_masses(batches: Batches) -> Iterator[list]:
+        for _, counts, shares in shards(batches):
+            known = np.where(counts > 0, counts + SMOOTHING, 0) @ shares
+            yield [np.arange(len(known)), known]
 
-    tables = [vocabulary.shards.select("shard", "counts"), emitted]
-    masses = map_groups("shard", tables, state_masses, "state long, mass double")
+    learned = emitted.select("counts", "emitted")
+    masses = map_batches(learned, state_masses, "state long, mass double")
     totals = SMOOTHING * chain.usage
     for state, known in masses.groupBy("state").sum("mass").collect():
         totals[state] += known
 
-    def send(shard: pa.Table, learned: pa.Table) -> list:
-        shares = chain.state_shares(unpack(learned["emitted"], "<f4"))
-        figures = unpack(shard["counts"], "<i8"), (shares * mass / totals).astype("<f4")
-        slots = shard["slots"][0].as_py()
-        parts = [[a[np.frombuffer(used, "<i4")].tobytes() for used in slots] for a in figures]
-        return [shard["blocks"][0].values, shard["shard"].to_pylist() * len(slots), slots, *parts]
+    def sent_to(wave: range) -> DataFrame:
+        def send(batches: Batches) -> Iterator[list]:
+            for shard, counts, shares in shards(batches):
+                figures = counts, (shares * mass / totals).astype("<f4")
+                users = zip(shard["blocks"], shard["slots"])
+                slots = {block: used for block, used in users if block in wave}
+                parts = [
+                    [a.take(np.frombuffer(used, "<i4"), 0).tobytes() for used in slots.values()]
+                    for a in figures
+                ]
+                yield [list(slots), [shard["shard"]] * len(slots), list(slots.values()), *parts]
+
+        schema = "block long, shard int, slots binary, counts binary, lifts binary"
+        return map_batches(emitted, send, schema)
 
-    tables = [vocabulary.shards.select("shard", "counts", "blocks", "slots"), emitted]
-    schema = "block long, shard int, slots binary, counts binary, lifts binary"
-    return map_groups("shard", tables, send, schema)
+    return {wave: sent_to(wave) for wave in vocabulary.waves}
 
 
 def _block_model(chain: Chain, parts: pa.Table) -> Hmm:
@@ -155,8 +189,9 @@ def _block_model(chain: Chain, parts: pa.Table) -> Hmm:
 
 
 def _expected_counts(
-    vocabulary: Vocabulary, chain: Chain, emitted: DataFrame, training_length: int
+    blocks: DataFrame, chain: Chain, emissions: DataFrame, training_length: int
 ) -> DataFrame:
+    """By shard: the ``slots`` that ``blocks`` train, and what each state ``emitted`` of them."""
     n_states = len(chain.initial)
 
     def count(block: pa.Table, parts: pa.Table) -> list:
@@ -178,13 +213,31 @@ def _expected_counts(
         ]
 
     def add_up(parts: pa.Table) -> list:
-        slots, counts = unpack(parts["slots"], "<i4"), unpack(parts["emitted"], "<f4")
-        sums = [np.bincount(slots, state) for state in counts.reshape(-1, n_states).T]
-        return [parts["shard"][:1], [np.column_stack(sums).astype("<f4").tobytes()]]
+        sums = _sums(parts, n_states)
+        slots = np.flatnonzero(sums.any(axis=1)).astype("<i4")
+        return [parts["shard"][:1], [slots.tobytes()], [sums.take(slots, 0).tobytes()]]
+
+    schema = "shard int, slots binary, emitted binary"
+    partial = map_groups("block", [blocks, emissions.drop("counts")], count, schema)
+    return map_groups("shard", [partial], add_up, schema)
+
+
+def _learned(vocabulary: Vocabulary, counts: DataFrame, n_states: int) -> DataFrame:
+    """Each shard with the sums of its expected ``counts`` over all waves."""
+
+    def add_up(shard: pa.Table, parts: pa.Table) -> list:
+        sums = _sums(parts, n_states, len(unpack(shard["counts"], "<i8")))
+        return [*shard.select(_SHARD).columns, [sums.tobytes()]]
+
+    schema = "shard int, counts binary, blocks array<long>, slots array<binary>, emitted binary"
+    return map_groups("shard", [vocabulary.shards.select(*_SHARD), counts], add_up, schema)
+
 
-    tables = [vocabulary.blocks, _emissions(vocabulary, chain, emitted).drop("counts")]
-    partial = map_groups("block", tables, count, "shard int, slots binary, emitted binary")
-    return map_groups("shard", [partial], add_up, "shard int, emitted binary")
+def _sums(parts: pa.Table, n_states: int, n_slots: int = 0) -> np.ndarray:
+    """What ``parts`` say was ``emitted``, by slot and state, for ``n_slots`` slots at least."""
+    slots, counts = unpack(parts["slots"], "<i4").astype(np.intp), unpack(parts["emitted"], "<f4")
+    sums = [np.bincount(slots, state, n_slots) for state in counts.reshape(-1, n_states).T]
+    return np.column_stack(sums).astype("<f4")
 
 
 def _cut(lengths: np.ndarray, limit: int) -> np.ndarray:

@@ -9,6 +9,7 @@ once per block, however often the token occurs there, and no task holds the whol
 import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ SMOOTHING = 0.1
 
 _TEXT_BYTES_PER_TYPE = 32
 _SHARDS_PER_PARTITION = 4
+_WAVES = 4
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,7 @@ class Vocabulary:
 
     blocks: DataFrame  # block, symbols, and by document: doc_id, held_out, n_tokens
     shards: DataFrame  # shard; by slot: counts, hashes; by block that uses it: blocks, slots
+    waves: list[range]  # block numbers, in a few ranges with about equally many blocks
     tokens: int
     types: int
 
@@ -44,6 +47,9 @@ class Vocabulary:
         """The sum of all smoothed counts, with one more type for unknown tokens."""
         return self.tokens + SMOOTHING * (self.types + 1)
 
+    def blocks_of(self, wave: range) -> DataFrame:
+        return self.blocks.where(F.col("block").between(wave.start, wave.stop - 1))
+
 
 def count_tokens(texts: DataFrame, block_types: int, shard_types: int) -> Vocabulary:
     """Encode every non-null ``text``, and count the tokens of those that are not ``held_out``."""
@@ -53,7 +59,9 @@ def count_tokens(texts: DataFrame, block_types: int, shard_types: int) -> Vocabu
     n_shards = min(math.ceil(entries / shard_types), _SHARDS_PER_PARTITION * partitions)
     shards = _shards(blocks, n_shards)
     tokens, types = shards.agg(F.sum("n_tokens"), F.sum("n_types")).first()
-    return Vocabulary(blocks.drop("types", "counts", "n_types"), shards, tokens or 0, types or 0)
+    waves = _waves(blocks, min(math.ceil(entries / block_types), _WAVES))
+    blocks = blocks.drop("types", "counts", "n_types")
+    return Vocabulary(blocks, shards, waves, tokens or 0, types or 0)
 
 
 def sequences(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -105,6 +113,13 @@ def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
 
+def _waves(blocks: DataFrame, n_waves: int) -> list[range]:
+    shares = [wave / n_waves for wave in range(1, n_waves)]
+    cuts = blocks.approxQuantile("block", shares, 0.001) if shares else []
+    bounds = sorted({0, *[int(cut) + 1 for cut in cuts], 1 << 63})
+    return [range(*pair) for pair in pairwise(bounds)]
+
+
 def _shards(blocks: DataFrame, n_shards: int) -> DataFrame:
     def deal(batches):
         for batch in batches:

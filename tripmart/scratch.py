@@ -1,7 +1,8 @@
 """Working storage that every executor can reach and that outlives any one of them.
 
 It lies in the folder that the session names in ``spark.checkpoint.dir``. Results are lazy and may
-read from it until the session ends, so nothing is deleted here: give the folder a retention rule.
+read from it until the session ends, so nothing is deleted here but what a ``WorkTable`` replaces
+of its own: give the folder a retention rule.
 """
 
 import tempfile
@@ -46,3 +47,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class WorkTable:
+    """A scratch table that an iteration fills again and again, taking the room of one copy."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._path = scratch_path(spark, purpose)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The earlier content is gone, so ``rows`` must not derive from it."""
+        rows.write.parquet(self._path, mode="overwrite")
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._path)
