@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.awkward import write_awkward_tables
+from tests.support.costs import write_trips
 from tests.support.rows import zone_frame
 from tripmart.operators import joins
 from tripmart.session import settings
@@ -54,6 +55,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def trips_dir(spark, tmp_path_factory) -> str:
+    return write_trips(spark, tmp_path_factory.mktemp("trips"))
+
+
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)

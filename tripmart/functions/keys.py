@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tripmart.schemas import NATURAL_KEY
 
 
-def trip_key() -> Column:
+def trip_key(columns: Sequence[str] = NATURAL_KEY) -> Column:
     """The SHA-256 of a trip's natural key, which is the same in every load.
 
     A null is spelled out because ``concat_ws`` would skip it and let two different trips collide.
     """
-    parts = [F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in NATURAL_KEY]
+    parts = [F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in columns]
     return F.sha2(F.concat_ws("||", *parts), 256)
 
 

@@ -1,61 +1,106 @@
 """An as-of join that looks forward without limit and survives hot keys."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import hour_number
-from tripmart.operators.joins import union_all
+from tripmart.operators.joins import join_null_safe, union_all
+
+# An hour of one key is crowded if it has more probes and events than this.
+_CROWD = 1 << 12
 
 # The probes of one instant are dealt over at most this many tasks.
 _SALTS = 1 << 12
 
 
-def join_next(probes: DataFrame, events: DataFrame, key: str, time: str, payload: str) -> DataFrame:
+def join_next(
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    time: str,
+    payload: str,
+    computed: Column | None = None,
+) -> DataFrame:
     """Give each probe the first event of its ``key`` at or after its ``time``.
 
     Both sides have the columns ``key`` and ``time``, without nulls. The result is ``probes`` with a
     struct ``next`` of the event's ``time`` and ``payload``, null if there is none. Among
     simultaneous events the smallest payload wins.
 
-    Both sides are first reduced to one timeline of distinct instants. Each hour of a key is
-    searched on its own, and falls back on the first event of a later hour, which a window over one
-    row per hour supplies. So no task holds more than an hour of instants, however busy a key is.
-    An instant is answered once for each salt among its probes, which spreads a crowded one.
+    A payload that is larger than the columns it is made of can be ``computed`` from them after the
+    shuffle. Columns that both sides then have must agree in type.
+
+    Probes and events meet in one shuffle, and each hour of a key is searched on its own. It falls
+    back on the first event of a later hour, which a window over one row per hour supplies. A
+    crowded hour is first reduced to its distinct instants, so that no task holds more of it however
+    busy it is. Such an instant is answered once for each salt among its probes, which spreads them.
     """
-    probes = probes.withColumn("_salt", F.pmod(F.hash(*probes.columns), _SALTS))
-    timeline = (
-        union_all([events.select(key, time, payload), probes.select(key, time, "_salt")])
-        .groupBy(time, key, "_salt")
-        .agg(F.min(payload).alias(payload))
-        .select(
-            key,
-            time,
-            "_salt",
-            hour_number(F.col(time)).alias("_hour"),
-            F.when(F.col(payload).isNotNull(), F.struct(time, payload)).alias("_event"),
-        )
+    if computed is None:
+        events, computed = events.select(key, time, F.col(payload).alias("_given")), F.col("_given")
+    hour = ["_hour", key]
+    probes, events = (
+        side.withColumns({"_hour": hour_number(F.col(time)), "_is_event": F.lit(is_event)})
+        for side, is_event in [(probes, False), (events, True)]
+    )
+    sizes = union_all([probes, events]).groupBy(hour).agg(F.count("*").alias("_rows"))
+    crowded = F.broadcast(sizes.where(F.col("_rows") > _CROWD))
+    # Spark would push a semi or anti join into the inputs, and so compute them anew for each part.
+    calm_probes, calm_events, busy_probes, busy_events = (
+        join_null_safe(side, crowded, hour, "left").where(part).drop("_rows")
+        for part in (F.isnull("_rows"), F.isnotnull("_rows"))
+        for side in (probes, events)
+    )
+
+    busy_probes = busy_probes.withColumn("_salt", F.pmod(F.hash(*probes.columns), _SALTS))
+    instants = busy_probes.select(time, *hour, "_salt", "_is_event").distinct()
+    winners = (
+        busy_events.groupBy(time, key)
+        .agg(F.min_by(F.struct(*events.columns), computed).alias("_winner"))
+        .select("_winner.*")
     )
+
+    def timeline(*sides: DataFrame) -> DataFrame:
+        value = F.col("_value")
+        return (
+            union_all(sides)
+            .repartition(*hour)
+            .withColumn("_value", F.when(F.col("_is_event"), computed))
+            .withColumn("_event", F.when(value.isNotNull(), F.struct(time, value.alias(payload))))
+        )
+
+    calm, busy = timeline(calm_probes, calm_events), timeline(instants, winners)
+    fallbacks = _fallbacks([calm, busy], key)
+    calm, busy = (_answered(hours, fallbacks, key, time) for hours in (calm, busy))
+    instant = [time, key, "_salt"]
+    busy = busy_probes.join(busy.select(*instant, "next"), instant, "left")
+    columns = [time, key, *probes.drop(time, *hour, "_is_event").columns, "next"]
+    return calm.select(columns).union(busy.select(columns))
+
+
+def _fallbacks(timelines: list[DataFrame], key: str) -> DataFrame:
+    """For each hour of a key that has probes, the first event of any ``_later`` hour."""
+    figures = F.min("_event").alias("_first"), F.some(~F.col("_is_event")).alias("_probed")
     later_hours = (
         Window.partitionBy(key).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
     )
-    fallbacks = (
-        timeline.groupBy("_hour", key)
-        .agg(F.min("_event").alias("_event"), F.max("_salt").isNotNull().alias("_probed"))
-        .withColumn("_event", F.min("_event").over(later_hours))
+    return (
+        union_all(timeline.groupBy("_hour", key).agg(*figures) for timeline in timelines)
+        .withColumn("_later", F.min("_first").over(later_hours))
         .where("_probed")
-        .drop("_probed")
+        .select("_hour", key, "_later")
     )
 
-    # A fallback has no time, and so comes first in its hour when nulls do.
+
+def _answered(timeline: DataFrame, fallbacks: DataFrame, key: str, time: str) -> DataFrame:
+    """The probes of a timeline, each with its ``next`` event."""
     rest_of_hour = (
         Window.partitionBy("_hour", key)
-        .orderBy(F.desc_nulls_first(time))
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        .orderBy(F.desc(time), F.desc("_is_event"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = (
-        union_all([timeline, fallbacks])
-        .withColumn("next", F.min("_event").over(rest_of_hour))
-        .where(F.col("_salt").isNotNull())
-        .select(key, time, "_salt", "next")
+    return (
+        timeline.withColumn("next", F.min("_event").over(rest_of_hour))
+        .where(~F.col("_is_event"))
+        .join(fallbacks, ["_hour", key], "left")
+        .withColumn("next", F.coalesce("next", "_later"))
     )
-    return probes.join(answers, [time, key, "_salt"], "left").drop("_salt")

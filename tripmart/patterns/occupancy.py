@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import HOUR, from_micros, micros, seconds_between, slot
 from tripmart.functions.keys import trip_key
 from tripmart.operators.asof import join_next
-from tripmart.schemas import DROPOFF, NATURAL_KEY, PICKUP
+from tripmart.schemas import DROPOFF, NATURAL_KEY, PICKUP, ROUTE
 
 
 def daily_peaks(trips: DataFrame) -> DataFrame:
@@ -50,12 +50,13 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
 
 def waits_for_next_pickup(trips: DataFrame) -> DataFrame:
     """For each trip, the next pickup in the zone where it ended, however much later that is."""
-    pickups = trips.select(
-        "trip_id", F.col("pulocationid").alias("dolocationid"), F.col(PICKUP).alias(DROPOFF)
-    )
     # The natural key is a third the size of its hash, so it is the one that gets shuffled.
     arrivals = trips.select(*NATURAL_KEY)
-    return join_next(arrivals, pickups, key="dolocationid", time=DROPOFF, payload="trip_id").select(
+    # With its ends exchanged, a trip has its pickup in the columns where arrivals look for one.
+    other_end = dict(zip((PICKUP, DROPOFF, *ROUTE), (DROPOFF, PICKUP, *reversed(ROUTE))))
+    exchanged = [other_end.get(name, name) for name in NATURAL_KEY]
+    pickups, pickup_id = arrivals.toDF(*exchanged), trip_key(exchanged)
+    return join_next(arrivals, pickups, "dolocationid", DROPOFF, "trip_id", pickup_id).select(
         trip_key().alias("trip_id"),
         "dolocationid",
         DROPOFF,
