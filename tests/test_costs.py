@@ -3,11 +3,13 @@
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
 
 from tests.support.costs import TRIPS, cost_of
 from tripmart.operators.asof import join_next
 from tripmart.operators.frames import literal_frame
 from tripmart.patterns import queries as patterns
+from tripmart.plans import queries as plans
 from tripmart.schemas import INT, WALL_CLOCK, schema_of
 
 
@@ -30,3 +32,13 @@ def test_the_next_event_is_found_between_crowded_and_calm_hours(spark):
         for probe in probes * 2
     ]
     assert Counter(found) == Counter(expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.run_monthly_load,
+    ],
+)
+def test_a_task_writes_its_rows_without_holding_them(spark, trips_dir, query):
+    assert cost_of(spark, lambda: query(spark, trips_dir)).write_memory < 64 * TRIPS

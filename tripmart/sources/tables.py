@@ -4,9 +4,9 @@ import re
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,7 @@ from tripmart.months import Month
 from tripmart.operators.frames import empty_frame, require_schema
 from tripmart.schemas import PERIOD
 from tripmart.session import concurrently
+from tripmart.sources.parquet import write_folders
 from tripmart.sources.storage import Folder
 
 # Written into a folder after all its data, so a folder without it may be half-written.
@@ -27,6 +28,13 @@ _REWRITING = "_REWRITING"
 # Marks a month whose rows lie in a subfolder for each day.
 _SPLIT = "_BY_DAY"
 
+# Writes its rows to a path, given a mode and options.
+_Writer = Callable[..., None]
+
+
+def _writer_by(rows: DataFrame, *columns: str) -> _Writer:
+    return partial(write_folders, rows, columns=columns)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -54,12 +62,11 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._replace_all(self._checked(rows).write)
+        self._replace_all(_writer_by(self._checked(rows)))
 
     def replace_partitions(self, rows: DataFrame, column: str) -> None:
         """Keep a folder for each value of ``column``, and replace those that ``rows`` have."""
-        writer = self._checked(rows).hint("rebalance", column).write
-        self._replace_folders(writer.partitionBy(column))
+        self._replace_folders(_writer_by(self._checked(rows).hint("rebalance", column), column))
 
     def create(self, rows: DataFrame, **overwrite_options) -> bool:
         """Write the table unless it is there, and say whether it was written.
@@ -79,11 +86,11 @@ class Table:
             require_schema(rows, self.schema, f"what is written to {self.path}")
         return rows
 
-    def _replace_folders(self, writer: DataFrameWriter) -> None:
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+    def _replace_folders(self, writer: _Writer) -> None:
+        writer(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
-    def _replace_all(self, writer: DataFrameWriter) -> None:
-        writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+    def _replace_all(self, writer: _Writer) -> None:
+        writer(self.path, mode="overwrite", partitionOverwriteMode="static")
         if not self.is_finished():
             self.folder.write_text(FINISHED)
 
@@ -176,7 +183,7 @@ class MonthlyTable(Table):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows beside the stored ones."""
-        self._writer(rows, clustered=False).parquet(self.path, mode="append")
+        self._writer(rows, clustered=False)(self.path, mode="append")
 
     def extend(self, rows: DataFrame, months: Iterable[Month]) -> None:
         """``append`` rows that lie in ``months``, and mark those as finished anew."""
@@ -216,10 +223,10 @@ class MonthlyTable(Table):
         self._finish(written + emptied, rows.schema)
         return written
 
-    def _writer(self, rows: DataFrame, clustered: bool, *subfolders: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, clustered: bool, *subfolders: str) -> _Writer:
         partitions = (*self.period, *subfolders)
         arranged = rows if clustered else rows.hint("rebalance", *partitions)
-        return self._checked(arranged).write.partitionBy(*partitions)
+        return _writer_by(self._checked(arranged), *partitions)
 
     def _read_folders(self, months: list[Month], schema: StructType | None) -> DataFrame:
         if months:
@@ -273,8 +280,8 @@ class DailyTable(MonthlyTable):
             self.replace_months(rows_of([day for month in new for day in month.days()]))
         for month in months - new - split:
             rows = self._by_day(rows_of(month.days())).drop(*self.period)
-            writer = rows.write.partitionBy("day").option("partitionOverwriteMode", "static")
-            writer.parquet(f"{self.path}/{self._name(month)}", mode="overwrite")
+            writer, path = _writer_by(rows, "day"), f"{self.path}/{self._name(month)}"
+            writer(path, mode="overwrite", partitionOverwriteMode="static")
             self.folder.write_text(f"{self._name(month)}/{_SPLIT}")
         if split:
             single_days = [day for day in days if Month.of(day) in split]
@@ -289,13 +296,13 @@ class DailyTable(MonthlyTable):
         split = self._split_months()
         super().append(rows.where(~in_months(split)))
         if split:
-            writer = self._by_day(rows.where(in_months(split))).write
-            writer.partitionBy(*self.period, "day").parquet(self.path, mode="append")
+            writer = _writer_by(self._by_day(rows.where(in_months(split))), *self.period, "day")
+            writer(self.path, mode="append")
 
     def _replace_single_days(self, days: list[date], rows: DataFrame) -> None:
         names = [f"{self._name(Month.of(day))}/day={day.day}" for day in days]
         before = {name: self.folder.find(f"{name}/*") for name in names}
-        self._replace_folders(self._by_day(rows).write.partitionBy(*self.period, "day"))
+        self._replace_folders(_writer_by(self._by_day(rows), *self.period, "day"))
         for name, files in before.items():
             if files and files == self.folder.find(f"{name}/*"):
                 nothing = rows.drop(*self.period).limit(0)
