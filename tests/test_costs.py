@@ -10,7 +10,10 @@ from tripmart.operators.asof import join_next
 from tripmart.operators.frames import literal_frame
 from tripmart.patterns import queries as patterns
 from tripmart.plans import queries as plans
+from tripmart.plans.curation import build_fact, sync_fact
+from tripmart.plans.staging import stage_months
 from tripmart.schemas import INT, WALL_CLOCK, schema_of
+from tripmart.sources import inputs
 
 
 def test_finding_the_next_pickup_moves_each_trip_as_its_natural_key(spark, trips_dir):
@@ -42,3 +45,8 @@ def test_the_next_event_is_found_between_crowded_and_calm_hours(spark):
 )
 def test_a_task_writes_its_rows_without_holding_them(spark, trips_dir, query):
     assert cost_of(spark, lambda: query(spark, trips_dir)).write_memory < 64 * TRIPS
+
+
+def test_syncing_shuffles_no_trip_of_a_matching_month(spark, trips_dir, lake):
+    build_fact(lake, stage_months(lake, inputs.raw_trips(spark, trips_dir)))
+    assert cost_of(spark, lambda: sync_fact(lake)).shuffled_bytes < TRIPS

@@ -17,6 +17,13 @@ def trip_key(columns: Sequence[str] = NATURAL_KEY) -> Column:
     return F.sha2(F.concat_ws("||", *parts), 256)
 
 
+def packed_key(key: Column) -> Column:
+    """A stand-in for comparing ids, half as long if they are hashes. No two ids share one."""
+    as_hash = F.concat(F.lit(b"\x00"), F.unhex(key))
+    as_text = F.concat(F.lit(b"\x01"), key.cast("binary"))
+    return F.when(key.rlike(r"\A[0-9a-f]{64}\z"), as_hash).otherwise(as_text)
+
+
 def date_key(time: Column) -> Column:
     """The day of the year. It identifies a date only together with the year."""
     return F.dayofyear(time)

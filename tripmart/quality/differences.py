@@ -3,28 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.keys import fingerprint
+from tripmart.functions.keys import fingerprint, packed_key
+from tripmart.months import Month
+from tripmart.operators.frames import month_frame, only_months
 from tripmart.schemas import FACT, PERIOD
 
 
 def fact_differences(expected: DataFrame, stored: DataFrame) -> DataFrame:
     """Per month, the missing, surplus and changed trips, and the ``action`` that would mend it.
 
-    One shuffle carries each row's id and a hash of its values. A trip that is stored twice counts
-    as changed.
+    Months are first compared by their number of rows and the sum of the rows' hashes. Only those
+    that differ are shuffled, as each row's id and hash. A trip that is stored twice counts as
+    changed.
     """
-    is_stored, values = F.col("is_stored"), F.col("values")
     rows = expected.withColumn("is_stored", F.lit(False)).unionByName(
         stored.withColumn("is_stored", F.lit(True))
     )
-    trips = (
-        rows.withColumn("values", fingerprint(FACT.names))
-        .groupBy(*PERIOD, "trip_id")
-        .agg(
-            F.count_if(~is_stored).alias("wanted"),
-            F.count_if(is_stored).alias("found"),
-            (F.min(values) != F.max(values)).alias("differs"),
-        )
+    rows = rows.withColumn("values", fingerprint(FACT.names))
+    matching, differing = _compare_months(rows)
+    counts = dict.fromkeys(["missing_trips", "surplus_trips", "changed_trips"], F.lit(0))
+    kept = month_frame(rows.sparkSession, matching).withColumns(counts | {"action": F.lit("kept")})
+    return _compare_trips(only_months(rows, differing)).unionByName(kept)
+
+
+def _compare_months(rows: DataFrame) -> tuple[list[Month], list[Month]]:
+    """The months that have the same rows on both sides, and the others."""
+    sign = F.when(F.col("is_stored"), 1).otherwise(-1)
+    is_equal = (F.sum(sign) == 0) & (F.sum(F.col("values").cast("decimal(19,0)") * sign) == 0)
+    matching, differing = [], []
+    for *period, equal in rows.groupBy(*PERIOD).agg(is_equal).collect():
+        (matching if equal else differing).append(Month(*period))
+    return matching, differing
+
+
+def _compare_trips(rows: DataFrame) -> DataFrame:
+    is_stored, values = F.col("is_stored"), F.col("values")
+    trips = rows.groupBy(*PERIOD, packed_key(F.col("trip_id"))).agg(
+        F.count_if(~is_stored).alias("wanted"),
+        F.count_if(is_stored).alias("found"),
+        (F.min(values) != F.max(values)).alias("differs"),
     )
     wanted, found = F.col("wanted"), F.col("found")
     is_faulty = F.col("differs") | (wanted != found)

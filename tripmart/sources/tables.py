@@ -28,12 +28,15 @@ _REWRITING = "_REWRITING"
 # Marks a month whose rows lie in a subfolder for each day.
 _SPLIT = "_BY_DAY"
 
+# Hex ids are most of a stored trip. This codec halves them, and Spark's default leaves them whole.
+_CODEC = "zstd"
+
 # Writes its rows to a path, given a mode and options.
 _Writer = Callable[..., None]
 
 
 def _writer_by(rows: DataFrame, *columns: str) -> _Writer:
-    return partial(write_folders, rows, columns=columns)
+    return partial(write_folders, rows, compression=_CODEC, columns=columns)
 
 
 @dataclass(frozen=True)
