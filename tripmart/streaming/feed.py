@@ -11,6 +11,7 @@ from tripmart.functions.calendar import month_ordinal
 from tripmart.operators.frames import months_in
 from tripmart.schemas import SOURCE_PERIOD
 from tripmart.scratch import scratch_path
+from tripmart.sources.parquet import write_folders
 from tripmart.sources.storage import Folder
 from tripmart.staging.conform import with_alternative_names
 
@@ -35,7 +36,7 @@ def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], parts:
     spark = rows.sparkSession
     root = scratch_path(spark, "replay")
     folder = Folder(spark, root)
-    rows.withColumn("part", _part_number(rows, parts)).write.parquet(root, partitionBy="part")
+    write_folders(rows.withColumn("part", _part_number(rows, parts)), root, ["part"])
     folder.make_subfolder("inbox")
     for part in range(parts):
         if folder.has(f"part={part}"):
