@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.costs import TRIPS, cost_of
 from tripmart.operators.asof import join_next
@@ -12,6 +13,7 @@ from tripmart.patterns import queries as patterns
 from tripmart.plans import queries as plans
 from tripmart.plans.curation import build_fact, sync_fact
 from tripmart.plans.staging import stage_months
+from tripmart.plans.summaries import layer_totals
 from tripmart.schemas import INT, WALL_CLOCK, schema_of
 from tripmart.sources import inputs
 from tripmart.streaming import queries as streaming
@@ -57,3 +59,9 @@ def test_a_task_writes_its_rows_without_holding_them(spark, trips_dir, query):
 def test_syncing_shuffles_no_trip_of_a_matching_month(spark, trips_dir, lake):
     build_fact(lake, stage_months(lake, inputs.raw_trips(spark, trips_dir)))
     assert cost_of(spark, lambda: sync_fact(lake)).shuffled_bytes < TRIPS
+
+
+def test_counting_distinct_trips_moves_less_than_their_ids(spark, trips_dir):
+    totals = layer_totals(plans.lake_with_fact(spark, trips_dir))
+    assert cost_of(spark, totals.collect).shuffled_bytes < 56 * TRIPS
+    assert totals.agg(F.sum("distinct_trips")).first()[0] == TRIPS

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.keys import packed_key
 from tripmart.months import Month
 from tripmart.operators.joins import side_by_side, union_all
 from tripmart.schemas import PERIOD, SOURCE_PERIOD
@@ -31,7 +32,7 @@ def layer_totals(lake: Lake) -> DataFrame:
         .groupBy(*PERIOD)
         .agg(
             F.count("*").alias("fact_rows"),
-            F.count_distinct("trip_id").alias("distinct_trips"),
+            F.count_distinct(packed_key(F.col("trip_id"))).alias("distinct_trips"),
             F.sum("revenue").alias("revenue"),
         )
     )
