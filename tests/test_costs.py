@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.costs import TRIPS, cost_of
+from tests.support.rows import raw_frame, record
 from tripmart.operators.asof import join_next
 from tripmart.operators.frames import literal_frame
 from tripmart.patterns import queries as patterns
@@ -16,6 +17,8 @@ from tripmart.plans.staging import stage_months
 from tripmart.plans.summaries import layer_totals
 from tripmart.schemas import INT, WALL_CLOCK, schema_of
 from tripmart.sources import inputs
+from tripmart.staging.deliveries import merge_versions
+from tripmart.staging.trips import stage
 from tripmart.streaming import queries as streaming
 
 
@@ -65,3 +68,12 @@ def test_counting_distinct_trips_moves_less_than_their_ids(spark, trips_dir):
     totals = layer_totals(plans.lake_with_fact(spark, trips_dir))
     assert cost_of(spark, totals.collect).shuffled_bytes < 56 * TRIPS
     assert totals.agg(F.sum("distinct_trips")).first()[0] == TRIPS
+
+
+def test_merging_hashes_after_its_last_shuffle(spark, lake, capsys):
+    stage_months(lake, raw_frame(spark, [record()]))
+    reissued = raw_frame(spark, [record(delivered_at=datetime(2024, 3, 1))])
+    merge_versions(lake.staged_with_lineage.read(), stage(reissued, per=["delivered_at"])).explain()
+    after, before = capsys.readouterr().out.split("Exchange ", 1)
+    assert "sha2" in after
+    assert "sha2" not in before and "trip_id" not in before

@@ -42,7 +42,7 @@ def merge_deliveries(lake: Lake, reissued: DataFrame, rules: TripRules = TRIP_RU
     target.require_finished(months)
     lake.corrections.record(months, "merge")
     delivered = stage(reissued, rules, per=[DELIVERED_AT])
-    return target.rewrite_months(merge_versions(target.read(months), delivered))
+    return target.rewrite_months(merge_versions(target.read(months), delivered), clustered=True)
 
 
 def publish_versions(lake: Lake, reissued: DataFrame, rules: TripRules = TRIP_RULES) -> list[Month]:

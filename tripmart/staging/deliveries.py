@@ -31,17 +31,21 @@ def merge_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
     ``versions`` lists the deliveries that held the trip, with a null for the original file. As a
     set it makes the merge indifferent to the order of deliveries and to applying one twice.
+
+    The result is clustered by month for writing. Rows travel under their natural key, and get its
+    hash back after the last shuffle.
     """
     own_version = F.array(DELIVERED_AT)
     rows = stored.withColumn("versions", F.coalesce("versions", own_version)).unionByName(
         delivered.withColumn("versions", own_version)
     )
-    values = [name for name in stored.columns if name not in ("trip_id", DELIVERED_AT, "versions")]
-    merged = rows.groupBy("trip_id").agg(
+    values = stored.drop("trip_id", *TRIP, DELIVERED_AT, "versions").columns
+    merged = rows.groupBy(*TRIP).agg(
         F.max(F.struct(DELIVERED_AT, *values)).alias("latest"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"),
     )
-    return merged.select("trip_id", "latest.*", "versions").select(*stored.columns)
+    by_month = merged.select(*TRIP, "latest.*", "versions").hint("rebalance", *PERIOD)
+    return by_month.withColumn("trip_id", trip_key()).select(*stored.columns)
 
 
 def delivery_changes(
