@@ -2,7 +2,9 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +79,17 @@ def test_merging_hashes_after_its_last_shuffle(spark, lake, capsys):
     after, before = capsys.readouterr().out.split("Exchange ", 1)
     assert "sha2" in after
     assert "sha2" not in before and "trip_id" not in before
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.build_fact_trips,
+    ],
+)
+def test_a_stored_id_takes_far_less_than_its_64_characters(spark, trips_dir, query):
+    files = query(spark, trips_dir).inputFiles()
+    footers = [pq.read_metadata(unquote(urlparse(file).path)) for file in files]
+    ids = [file.row_group(n).column(0) for file in footers for n in range(file.num_row_groups)]
+    assert {column.path_in_schema for column in ids} == {"trip_id"}
+    assert sum(column.total_compressed_size for column in ids) < 45 * TRIPS
