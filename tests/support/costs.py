@@ -19,6 +19,7 @@ TRIPS = 30_000
 class Cost(NamedTuple):
     shuffled_bytes: int
     write_memory: int  # the most bytes held by a task that writes rows straight from a scan
+    shuffled_rows: list[int]  # how many each task reads from a shuffle
 
 
 def write_trips(spark: SparkSession, folder: Path) -> str:
@@ -47,7 +48,8 @@ def cost_of(spark: SparkSession, action: Callable[[], object]) -> Cost:
         if task["Output Metrics"]["Records Written"] and task["Input Metrics"]["Records Read"]
     ]
     shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
-    return Cost(shuffled, max(writers, default=0))
+    received = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+    return Cost(shuffled, max(writers, default=0), received)
 
 
 def _events(spark: SparkSession, action: Callable[[], object]) -> list[dict]:

@@ -10,19 +10,24 @@ from pyspark.sql import functions as F
 
 from tests.support.costs import TRIPS, cost_of
 from tests.support.rows import raw_frame, record
+from tripmart.operators import ranges
 from tripmart.operators.asof import join_next
 from tripmart.operators.frames import literal_frame
+from tripmart.operators.numbering import number_rows
 from tripmart.patterns import queries as patterns
 from tripmart.plans import queries as plans
 from tripmart.plans.curation import build_fact, sync_fact
 from tripmart.plans.staging import stage_months
 from tripmart.plans.summaries import layer_totals
 from tripmart.schemas import INT, WALL_CLOCK, schema_of
+from tripmart.session import settings
 from tripmart.sources import inputs
 from tripmart.staging.deliveries import merge_versions
 from tripmart.staging.trips import stage
 from tripmart.streaming import queries as streaming
 
+ONE_SHUFFLE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
+
 
 def test_finding_the_next_pickup_moves_each_trip_as_its_natural_key(spark, trips_dir):
     cost = cost_of(spark, patterns.next_pickup_wait(spark, trips_dir).collect)
@@ -94,3 +99,16 @@ def test_a_stored_id_takes_far_less_than_its_64_characters(spark, trips_dir, que
     ids = [file.row_group(n).column(0) for file in footers for n in range(file.num_row_groups)]
     assert {column.path_in_schema for column in ids} == {"trip_id"}
     assert sum(column.total_compressed_size for column in ids) < 45 * TRIPS
+
+
+def test_numbering_more_rows_takes_more_tasks_and_not_larger_ones(spark):
+    size = 4 * ranges.MAX_RANGE_ROWS
+
+    def number_backwards():
+        numbered = number_rows(spark.range(size), [F.desc("id")], "number")
+        assert numbered.where(F.col("number") == size - F.col("id")).count() == size
+
+    with settings(spark, ONE_SHUFFLE_PARTITION):
+        cost = cost_of(spark, number_backwards)
+    assert max(cost.shuffled_rows) < 1.5 * ranges.MAX_RANGE_ROWS
+    assert ranges.range_count(spark, 1000 * size) == 4000

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.frames import literal_frame
+from tripmart.operators.ranges import range_count
 from tripmart.schemas import INT, LONG, schema_of
 from tripmart.scratch import materialize
 
@@ -14,13 +15,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``, which counts the rows from 1 in ascending ``order``, nulls first.
 
     A range sort numbers each partition on its own, and each partition is then shifted by the sizes
-    of those before it. The input partition breaks ties, so even a run of identical rows is spread
-    over many tasks. Range bounds are sampled anew whenever a plan runs, so the sorted rows are
-    stored once and both passes read that copy.
+    of those before it. More rows make more partitions, not larger ones. The input partition breaks
+    ties, so even a run of identical rows is spread over many tasks. Range bounds are sampled anew
+    whenever a plan runs, so the sorted rows are stored once and both passes read that copy.
     """
     ordered = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order, "_origin")
+        .repartitionByRange(range_count(rows.sparkSession, rows.count()), *order, "_origin")
+        .sortWithinPartitions(*order, "_origin")
         .select(
             *rows.columns,
             F.spark_partition_id().alias("_part"),
