@@ -19,11 +19,13 @@ from tripmart.plans import queries as plans
 from tripmart.plans.curation import build_fact, sync_fact
 from tripmart.plans.staging import stage_months
 from tripmart.plans.summaries import layer_totals
-from tripmart.schemas import INT, WALL_CLOCK, schema_of
+from tripmart.schemas import DROPOFF, INT, WALL_CLOCK, schema_of
 from tripmart.session import settings
 from tripmart.sources import inputs
+from tripmart.staging.compact import stage_compact
 from tripmart.staging.deliveries import merge_versions
 from tripmart.staging.trips import stage
+from tripmart.star.facts import sequenced_fact_rows
 from tripmart.streaming import queries as streaming
 
 ONE_SHUFFLE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
@@ -112,3 +114,10 @@ def test_numbering_more_rows_takes_more_tasks_and_not_larger_ones(spark):
         cost = cost_of(spark, number_backwards)
     assert max(cost.shuffled_rows) < 1.5 * ranges.MAX_RANGE_ROWS
     assert ranges.range_count(spark, 1000 * size) == 4000
+
+
+def test_the_sequenced_fact_sorts_no_column_that_it_does_not_use(spark):
+    fact = sequenced_fact_rows(stage_compact(raw_frame(spark, [record()])))
+    sorted_columns = set(spark.read.parquet(*fact.inputFiles()).columns)
+    assert "fare_amount" in sorted_columns
+    assert not sorted_columns & {DROPOFF, "pickup_weekend", "rate_code_name", "payment_type_name"}

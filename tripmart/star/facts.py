@@ -9,7 +9,7 @@ from tripmart.functions.keys import date_key, time_key
 from tripmart.functions.measures import revenue
 from tripmart.operators.frames import projection
 from tripmart.operators.numbering import number_rows
-from tripmart.schemas import FACT, PICKUP, ROUTE, SEQUENCED_FACT
+from tripmart.schemas import FACT, PERIOD, PICKUP, ROUTE, SEQUENCED_FACT
 from tripmart.session import built_once
 
 _SEQUENCE_ORDER = (
@@ -42,7 +42,8 @@ def fact_rows(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def sequenced_fact_rows(compact: DataFrame) -> DataFrame:
     """The older fact form, in which ``trip_id`` numbers the compact rows from 1 in time order."""
-    numbered = number_rows(compact, _SEQUENCE_ORDER, "trip_id")
+    needed = compact.select(*_SEQUENCE_ORDER, "pickup_hour", "pickup_dayofweek", *PERIOD)
+    numbered = number_rows(needed, _SEQUENCE_ORDER, "trip_id")
     return numbered.select(projection(SEQUENCED_FACT, _foreign_keys() | {"revenue": revenue()}))
 
 
