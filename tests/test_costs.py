@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.costs import TRIPS, cost_of
-from tests.support.rows import raw_frame, record
+from tests.support.rows import raw_frame, record, values
 from tripmart.operators import ranges
 from tripmart.operators.asof import join_next
 from tripmart.operators.frames import literal_frame
@@ -31,6 +31,20 @@ from tripmart.streaming import queries as streaming
 ONE_SHUFFLE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
 
 
+@pytest.fixture
+def small_ranges(monkeypatch):
+    monkeypatch.setattr(ranges, "MAX_RANGE_ROWS", TRIPS // 15)
+
+
+@pytest.fixture
+def copies_dir(spark, tmp_path):
+    """A data folder of one made-up trip, reported ``TRIPS`` times with rising totals."""
+    copies = spark.range(1, TRIPS + 1).crossJoin(F.broadcast(raw_frame(spark, [record()])))
+    copies = copies.withColumn("total_amount", F.col("id").cast("double")).drop("id")
+    copies.write.parquet(f"{tmp_path}/raw_trips.parquet")
+    return str(tmp_path)
+
+
 def test_finding_the_next_pickup_moves_each_trip_as_its_natural_key(spark, trips_dir):
     cost = cost_of(spark, patterns.next_pickup_wait(spark, trips_dir).collect)
     assert 0 < cost.shuffled_bytes < 150 * TRIPS
@@ -121,3 +135,14 @@ def test_the_sequenced_fact_sorts_no_column_that_it_does_not_use(spark):
     sorted_columns = set(spark.read.parquet(*fact.inputFiles()).columns)
     assert "fare_amount" in sorted_columns
     assert not sorted_columns & {DROPOFF, "pickup_weekend", "rate_code_name", "payment_type_name"}
+
+
+@pytest.mark.parametrize("folder, trips", [("trips_dir", TRIPS), ("copies_dir", 1)])
+def test_hourly_demand_is_recounted_in_bounded_tasks(spark, request, small_ranges, folder, trips):
+    data_dir = request.getfixturevalue(folder)
+
+    def recount():
+        assert sum(values(streaming.stream_zone_hourly_demand(spark, data_dir), "trips")) == trips
+
+    with settings(spark, ONE_SHUFFLE_PARTITION):
+        assert max(cost_of(spark, recount).shuffled_rows) < 1.5 * ranges.MAX_RANGE_ROWS

@@ -2,7 +2,8 @@
 
 from math import ceil
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A task sorts this many trips in some 200 MB. Range bounds are sampled, so it may get a few more.
 MAX_RANGE_ROWS = 500_000
@@ -10,8 +11,23 @@ MAX_RANGE_ROWS = 500_000
 # Fewer rows than this are not worth a task and a file of their own.
 _MIN_RANGE_ROWS = 50_000
 
+_LOTS = 64
+
 
 def range_count(spark: SparkSession, size: int) -> int:
     """The number of ranges for ``size`` rows: one for each core, or more if those are too large."""
     busy_cores = min(spark.sparkContext.defaultParallelism, size // _MIN_RANGE_ROWS)
     return max(1, busy_cores, ceil(size / MAX_RANGE_ROWS))
+
+
+def even_range_count(rows: DataFrame, column: str) -> int | None:
+    """The ``range_count`` of ``rows``, or ``None`` if one value of ``column`` overfills a range.
+
+    Values are counted in lots by their hash, so that next to nothing is shuffled. A crowded value
+    shows as a lot far above the mean.
+    """
+    lots = rows.groupBy(F.pmod(F.xxhash64(column), _LOTS)).count()
+    sizes = [size for _, size in lots.collect()]
+    if max(sizes, default=0) - sum(sizes) / _LOTS > MAX_RANGE_ROWS:
+        return None
+    return range_count(rows.sparkSession, sum(sizes))

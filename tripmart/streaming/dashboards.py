@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.clock import hour_number, hour_start
+from tripmart.operators.ranges import even_range_count
 from tripmart.rules import TRIP_RULES, TripRules
 from tripmart.schemas import HOURLY_DEMAND, PICKUP
 from tripmart.sources.tables import DailyTable
@@ -21,14 +22,19 @@ def maintain_hourly_demand(
     """Keep the trips, passengers and revenue of each pickup zone and clock hour in ``target``.
 
     A better copy of a trip takes back what the earlier copy added, which a running sum cannot do,
-    so the touched hours are summed again from their surviving copies.
+    so the touched hours are summed again from their surviving copies. Each task takes a bounded
+    range of pickups, and so holds few trips and few hours. If one pickup time is too crowded for
+    that, copies are combined before the shuffle instead.
     """
     figures = Journal(raw.sparkSession, f"{state.folder}/hours", HOURLY_DEMAND, "window_start")
     key = ["window_start", "pulocationid"]
 
     def recount(change: Change) -> None:
+        records = change.rows()
+        if ranges := even_range_count(records, PICKUP):
+            records = records.repartitionByRange(ranges, PICKUP)
         hours = (
-            enrich(best_copies(change.rows()))
+            enrich(best_copies(records))
             .withColumn("window_start", hour_start(hour_number(F.col(PICKUP))))
             .groupBy(*key)
             .agg(
