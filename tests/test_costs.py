@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.compare import assert_same_table
 from tests.support.costs import TRIPS, cost_of
-from tests.support.rows import raw_frame, record, values
+from tests.support.rows import data_files, raw_frame, record, values
 from tripmart.operators import ranges
 from tripmart.operators.asof import join_next
 from tripmart.operators.frames import literal_frame
@@ -146,3 +147,23 @@ def test_hourly_demand_is_recounted_in_bounded_tasks(spark, request, small_range
 
     with settings(spark, ONE_SHUFFLE_PARTITION):
         assert max(cost_of(spark, recount).shuffled_rows) < 1.5 * ranges.MAX_RANGE_ROWS
+
+
+def test_building_the_fact_shuffles_each_trip_once(spark, trips_dir, small_ranges):
+    cost = cost_of(spark, lambda: plans.build_fact_trips(spark, trips_dir))
+    assert TRIPS <= sum(cost.shuffled_rows) < 1.1 * TRIPS
+
+
+def test_staging_in_ranges_gives_the_same_trips_in_few_files(spark, trips_dir, lake, small_ranges):
+    raw = inputs.raw_trips(spark, trips_dir)
+    better = raw.withColumn("total_amount", F.col("total_amount") + 1)
+    months = stage_months(lake, raw.union(better))
+    assert_same_table(lake.staged.read(), stage(better))
+    assert len(data_files(lake.staged.path)) < ranges.range_count(spark, 2 * TRIPS) + len(months)
+
+
+def test_the_copies_of_a_crowded_trip_reach_no_task_together(spark, copies_dir, small_ranges):
+    def build():
+        assert values(plans.build_fact_trips(spark, copies_dir), "total_amount") == [TRIPS]
+
+    assert max(cost_of(spark, build).shuffled_rows) < ranges.MAX_RANGE_ROWS

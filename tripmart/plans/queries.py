@@ -20,7 +20,7 @@ from tripmart.sources import catalog, inputs
 from tripmart.sources.lake import Lake
 from tripmart.sources.zones import read_zone_csv, write_zone_csv
 from tripmart.staging.deliveries import latest_deliveries
-from tripmart.staging.trips import stage, stage_by_month
+from tripmart.staging.trips import stage, stage_for_writing
 from tripmart.star import dimensions
 from tripmart.star.facts import fact_rows
 from tripmart.star.queries import stored_star
@@ -388,7 +388,7 @@ def migrate_weekday_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_with_fact(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake whose fact is built straight from the raw trips, with no staged copy between."""
     lake = Lake.scratch(spark)
-    trips = stage_by_month(inputs.raw_trips(spark, data_dir))
+    trips = stage_for_writing(inputs.raw_trips(spark, data_dir))
     lake.fact.replace_months(fact_rows(trips), clustered=True)
     return lake
 

@@ -14,7 +14,7 @@ from tripmart.rules import TRIP_RULES, TripRules
 from tripmart.schemas import DELIVERED_AT, FACT, PERIOD, SOURCE_PERIOD, WALL_CLOCK
 from tripmart.sources.lake import Lake
 from tripmart.staging.deliveries import latest_deliveries, merge_versions
-from tripmart.staging.trips import stage, stage_by_month
+from tripmart.staging.trips import stage, stage_for_writing
 from tripmart.staging.validity import valid_records
 from tripmart.star.facts import fact_rows
 
@@ -24,7 +24,7 @@ def reload_months(lake: Lake, reissued: DataFrame, rules: TripRules = TRIP_RULES
 
     A delivery without a valid row leaves its month as it is. Returns the months replaced.
     """
-    trips = stage_by_month(latest_deliveries(reissued), rules)
+    trips = stage_for_writing(latest_deliveries(reissued), rules)
     months = lake.staged.replace_months(trips, clustered=True)
     lake.corrections.record(months, "reload")
     return build_fact(lake, months)
@@ -56,7 +56,7 @@ def publish_versions(lake: Lake, reissued: DataFrame, rules: TripRules = TRIP_RU
     originals = lake.fact.read(never_reissued)
     history.record(originals.withColumn(DELIVERED_AT, F.lit(None).cast(WALL_CLOCK)), clustered=True)
 
-    delivered = stage_by_month(reissued, rules, per=[DELIVERED_AT])
+    delivered = stage_for_writing(reissued, rules, per=[DELIVERED_AT])
     history.record(fact_rows(delivered, keep=[DELIVERED_AT]), clustered=True)
     _put_newest_in_place(lake, history.read(months), months)
     return months

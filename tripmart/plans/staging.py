@@ -16,7 +16,7 @@ from tripmart.schemas import PERIOD, SOURCE_PERIOD, STAGED
 from tripmart.scratch import materialize
 from tripmart.sources.lake import Lake
 from tripmart.staging.compact import stage_compact
-from tripmart.staging.trips import best_copies, enrich, stage_by_month
+from tripmart.staging.trips import best_copies, enrich, stage_for_writing
 from tripmart.staging.validity import rejected_records, stray_records
 
 
@@ -35,7 +35,7 @@ def stage_months(
     corrected = {} if discard_corrections else lake.corrections.jobs()
     if corrected:
         _refuse_to_undo(corrected, months_in(raw, SOURCE_PERIOD) if months is None else months)
-    trips = stage_by_month(only_months(raw, months, SOURCE_PERIOD), rules)
+    trips = stage_for_writing(only_months(raw, months, SOURCE_PERIOD), rules)
     requested = lake.staged.stored_among(months) if months else []
     written = lake.staged.replace_months(trips, including=requested, clustered=True)
     lake.corrections.forget(written + requested)
@@ -49,7 +49,7 @@ def rebuild_staged(
     corrected = lake.corrections.jobs()
     if not discard_corrections:
         _refuse_to_undo(corrected, corrected)
-    lake.staged.overwrite(stage_by_month(raw, rules), clustered=True)
+    lake.staged.overwrite(stage_for_writing(raw, rules), clustered=True)
     lake.corrections.forget(corrected)
 
 

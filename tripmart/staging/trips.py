@@ -10,10 +10,12 @@ from tripmart.functions.keys import trip_key
 from tripmart.functions.labels import PAYMENT_LABELS, RATE_LABELS, decode
 from tripmart.functions.measures import metered_minutes, ratios, revenue
 from tripmart.operators.frames import projection
+from tripmart.operators.ranges import even_range_count
 from tripmart.rules import TRIP_RULES, TripRules
 from tripmart.schemas import NATURAL_KEY, PERIOD, PICKUP, STAGED
 from tripmart.session import built_once
-from tripmart.staging.validity import valid_records
+from tripmart.staging.conform import conform
+from tripmart.staging.validity import trip_checks, valid_records
 
 # Among the copies of a trip, the greatest in these columns survives; nulls lose.
 SURVIVOR_ORDER = (
@@ -40,6 +42,22 @@ def stage(raw: DataFrame, rules: TripRules = TRIP_RULES, per: Sequence[str] = ()
     return enrich(best_copies(valid_records(raw, rules, keep=per), per), keep=per)
 
 
+def stage_for_writing(
+    raw: DataFrame, rules: TripRules = TRIP_RULES, per: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of :func:`stage`, clustered by month. This counts the pickups of ``raw`` at once.
+
+    One shuffle into ranges of pickup time brings together both the copies of a trip and the trips
+    of a month. It cannot split a crowded pickup time, so such input takes :func:`stage_by_month`.
+    """
+    # Under this rule alone the count reads three columns, and still covers every valid record.
+    ranges = even_range_count(conform(raw).where(trip_checks(rules)["period"]), PICKUP)
+    if ranges is None:
+        return stage_by_month(raw, rules, per)
+    records = valid_records(raw, rules, keep=per).repartitionByRange(ranges, PICKUP)
+    return enrich(best_copies(records, per), keep=per)
+
+
 def stage_by_month(
     raw: DataFrame, rules: TripRules = TRIP_RULES, per: Sequence[str] = ()
 ) -> DataFrame:
