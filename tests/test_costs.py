@@ -28,6 +28,9 @@ from tripmart.staging.deliveries import merge_versions
 from tripmart.staging.trips import stage
 from tripmart.star.facts import sequenced_fact_rows
 from tripmart.streaming import queries as streaming
+from tripmart.streaming.feed import replay
+from tripmart.streaming.layers import maintain_staged
+from tripmart.streaming.state import StreamState
 
 ONE_SHUFFLE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
 
@@ -167,3 +170,12 @@ def test_the_copies_of_a_crowded_trip_reach_no_task_together(spark, copies_dir,
         assert values(plans.build_fact_trips(spark, copies_dir), "total_amount") == [TRIPS]
 
     assert max(cost_of(spark, build).shuffled_rows) < ranges.MAX_RANGE_ROWS
+
+
+def test_a_stream_shuffles_each_trip_of_a_new_month_once(spark, trips_dir, lake, tmp_path):
+    def start(stream):
+        return maintain_staged(stream, lake.staged, StreamState(f"{tmp_path}/state"))
+
+    cost = cost_of(spark, lambda: replay(inputs.raw_trips(spark, trips_dir), start, parts=1))
+    assert lake.staged.read().count() == TRIPS
+    assert TRIPS <= sum(cost.shuffled_rows) < 1.1 * TRIPS

@@ -36,7 +36,8 @@ def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], parts:
     spark = rows.sparkSession
     root = scratch_path(spark, "replay")
     folder = Folder(spark, root)
-    write_folders(rows.withColumn("part", _part_number(rows, parts)), root, ["part"])
+    dealt_out = rows.withColumn("part", _part_number(rows, parts))
+    write_folders(dealt_out, root, ["part"], compression="zstd")
     folder.make_subfolder("inbox")
     for part in range(parts):
         if folder.has(f"part={part}"):

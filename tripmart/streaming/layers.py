@@ -16,7 +16,7 @@ from tripmart.rules import RAW_LIMITS, TRIP_RULES, RawLimits, TripRules
 from tripmart.schemas import DELIVERED_AT, PERIOD, PICKUP
 from tripmart.sources.tables import DailyTable, MonthlyTable, Table
 from tripmart.staging.deliveries import latest_deliveries
-from tripmart.staging.trips import SURVIVOR_ORDER, best_copies, enrich, stage, stage_by_month
+from tripmart.staging.trips import SURVIVOR_ORDER, best_copies, enrich, stage, stage_for_writing
 from tripmart.staging.validity import valid_records
 from tripmart.star.facts import fact_rows
 from tripmart.streaming.journal import BATCH, Change
@@ -58,7 +58,7 @@ def maintain_staged(
         new = change.months.difference(staged.months())
         stale_days = {day for day in change.days if Month.of(day) not in current | new}
         if new:
-            trips = stage_by_month(change.journal.log.read(new), rules)
+            trips = stage_for_writing(change.journal.log.read(new), rules)
             staged.replace_months(trips, clustered=True)
         if current:
             new_trips, beaten_days = _compare(change.rows(current), change.batch)
@@ -100,7 +100,7 @@ def maintain_latest_facts(
             fact.extend(fact_rows(new_trips.where(in_months(extended)), lineage), extended)
         if replaced:
             records = latest_deliveries(change.journal.log.read(replaced))
-            trips = stage_by_month(records, rules, per=lineage)
+            trips = stage_for_writing(records, rules, per=lineage)
             fact.replace_months(fact_rows(trips, keep=lineage), clustered=True)
 
     return state.start_journaled(valid_records(reissued, rules, keep=lineage), apply)
